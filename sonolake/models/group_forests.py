@@ -1,0 +1,102 @@
+"""A separate isolation forest for every value of a column."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sonolake.functions.numeric import seeded_uniform
+from sonolake.models.isolation_forest import RAW_SCORE, IsolationForest, with_verdict
+from sonolake.models.isolation_trees import NODE_SCHEMA, Scorer, grow
+from sonolake.operators.percentiles import percentiles_by
+from sonolake.operators.skew import lookup_join
+from sonolake.schemas import DOUBLE, schema
+from sonolake.workspace import materialize
+
+
+def _matrix(rows: pa.Table, features: tuple[str, ...]) -> np.ndarray:
+    return np.array([rows[name].fill_null(0).to_numpy() for name in features], np.float64).T
+
+
+def _grow(pool: np.ndarray, n_trees: int, sample_size: int, seed: int) -> pd.DataFrame:
+    return grow(pool, range(n_trees), sample_size, np.random.default_rng(seed))
+
+
+@dataclass(frozen=True)
+class GroupForests:
+    """Scores each row against the other rows of its ``group`` alone; ``key`` tells rows apart.
+
+    A group of up to ``task_rows`` rows is fitted, scored and calibrated in one go by one task. A larger one is fitted
+    on a pool of bounded size, scored in shards of that many rows, and calibrated by a distributed exact percentile.
+    Which way a group takes depends only on its own size.
+    """
+
+    forest: IsolationForest
+    group: str
+    key: str
+    contamination: float
+    min_rows: int
+    task_rows: int = 100_000
+
+    def fit_transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``anomaly_score`` and ``anomaly_flag``; both are null in groups of fewer than ``min_rows`` rows."""
+        sizes = rows.groupBy(self.group).agg(F.count("*").alias("_size"))
+        large = sizes.where(F.col("_size") > self.task_rows)
+        if large.isEmpty():
+            scored = self._score_whole(rows)
+        else:
+            large = materialize(large)
+            sized = materialize(lookup_join(materialize(rows), large, self.group, "left", deal_by=[self.key]))
+            small = sized.where(F.col("_size").isNull()).drop("_size")
+            scored = self._score_whole(small).unionByName(self._score_in_shards(sized.dropna(subset="_size"), large))
+        return with_verdict(scored, F.col("_threshold")).select(*rows.columns, "anomaly_score", "anomaly_flag")
+
+    def _score_whole(self, rows: DataFrame) -> DataFrame:
+        features, key, contamination, min_rows = self.forest.features, self.key, self.contamination, self.min_rows
+        settings = self.forest.n_trees, self.forest.sample_size, self.forest.seed
+
+        def score_group(group: pa.Table) -> pa.Table:
+            group = group.sort_by(key)
+            scores = thresholds = pa.nulls(len(group), pa.float64())
+            if len(group) >= min_rows:
+                matrix = _matrix(group, features)
+                scores = Scorer(_grow(matrix, *settings), len(features)).score(matrix)
+                thresholds = np.full(len(group), np.quantile(scores, contamination))
+            return group.append_column(RAW_SCORE, [scores]).append_column("_threshold", [thresholds])
+
+        result = schema(rows.schema, **{RAW_SCORE: DOUBLE}, _threshold=DOUBLE)
+        return rows.groupBy(self.group).applyInArrow(score_group, result)
+
+    def _score_in_shards(self, rows: DataFrame, sizes: DataFrame) -> DataFrame:
+        features, group, key = self.forest.features, self.group, self.key
+        n_trees, sample_size, seed = self.forest.n_trees, self.forest.sample_size, self.forest.seed
+        node_schema = StructType.fromDDL(NODE_SCHEMA)
+
+        def grow_group(value: tuple, pool: pd.DataFrame) -> pd.DataFrame:
+            matrix = pool.sort_values(key)[list(features)].fillna(0).to_numpy(np.float64)
+            return _grow(matrix, n_trees, sample_size, seed).assign(**{group: value[0]})
+
+        def score_shard(shard: pa.Table, nodes: pa.Table) -> pa.Table:
+            scores = Scorer(nodes.to_pandas(), len(features)).score(_matrix(shard, features))
+            return shard.append_column(RAW_SCORE, [scores])
+
+        in_pool = seeded_uniform(seed, "tree pool", key) < n_trees * sample_size / F.col("_size")
+        pools = rows.where(in_pool).select(group, key, *features).groupBy(group)
+        forests = pools.applyInPandas(grow_group, schema(node_schema, **{group: rows.schema[group].dataType}))
+
+        n_shards = F.ceil(F.col("_size") / self.task_rows)
+        shards = rows.withColumn("_shard", F.pmod(F.xxhash64(key), n_shards)).drop("_size")
+        copies = forests.join(sizes, group).select(
+            F.col(group).alias("_group"), F.explode(F.sequence(F.lit(0), n_shards - 1)).alias("_copy"), *node_schema.names
+        )
+        paired = shards.groupBy(group, "_shard").cogroup(copies.groupBy("_group", "_copy"))
+        scored = materialize(paired.applyInArrow(score_shard, schema(shards.schema, **{RAW_SCORE: DOUBLE})).drop("_shard"))
+        thresholds = percentiles_by(scored, group, RAW_SCORE, [self.contamination])
+        thresholds = thresholds.select(group, F.col("percentile_value").alias("_threshold"))
+        return lookup_join(scored, materialize(thresholds), group, deal_by=[key])

@@ -1,0 +1,149 @@
+"""Ordered computations that never put a whole table, or a whole large key, through one task."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from sonolake.operators.skew import SAMPLES_PER_SLICE, hot_keys, is_among, slice_rows
+from sonolake.workspace import checkpoint, materialize
+
+SLICE = "_slice"
+BORROWED = "_borrowed"
+MAX_SLICES = 8192
+
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+# monotonically_increasing_id keeps the row's place within its partition in this many low bits.
+_ROW_BITS = 33
+
+
+@dataclass(frozen=True)
+class Series:
+    """The rows of each ``key`` in ascending ``order``, with hot keys cut into consecutive slices.
+
+    Windows run per key and slice, so a device with a third of all readings is worked on by many tasks. The cuts are
+    sampled rows. They lie on the whole ``order``, which must end in a tie-breaker, so even a flood of readings with
+    one timestamp is divided. Without hot keys every method is a plain window over the key.
+    """
+
+    key: str
+    order: tuple[str, ...]
+    is_hot: Column | None = None
+    slice_no: Column | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Series:
+        """Choose the cuts for ``rows``, which should be cheap to scan. There are about ``MAX_SLICES`` at most."""
+        hot = hot_keys(rows, key)
+        if not hot:
+            return cls(key, tuple(order))
+        is_hot, place = is_among(key, hot), F.struct(key, *order)
+        rows_per_slice = max(slice_rows(rows.sparkSession), sum(hot.values()) / MAX_SLICES)
+        sample = rows.where(is_hot).select(place.alias("place")).sample(SAMPLES_PER_SLICE / rows_per_slice, seed=0)
+
+        # A cut follows SAMPLES_PER_SLICE sampled rows of its own key, so the slice before it is at least that long.
+        position = F.row_number().over(Window.partitionBy(F.col("place")[key]).orderBy("place")) - 1
+        is_cut = (F.col("position") > 0) & (F.col("position") % SAMPLES_PER_SLICE == 0)
+        chosen = sample.withColumn("position", position).where(is_cut)
+        text, count = chosen.agg(F.to_json(F.sort_array(F.collect_list("place")), _EXACT_JSON), F.count("*")).first()
+        if not count:
+            return cls(key, tuple(order))
+        cuts = F.from_json(F.lit(text), ArrayType(sample.schema["place"].dataType), _EXACT_JSON)
+        return cls(key, tuple(order), is_hot, F.when(is_hot, _count_up_to(cuts, count, place)).otherwise(0))
+
+    @property
+    def is_sliced(self) -> bool:
+        """Whether some key is cut."""
+        return self.slice_no is not None
+
+    @property
+    def groups(self) -> list[str]:
+        """The columns that ``window`` partitions by."""
+        return [self.key, SLICE] if self.is_sliced else [self.key]
+
+    @property
+    def window(self) -> WindowSpec:
+        """The ordered window over the rows that ``sliced`` or ``with_lookback`` returns."""
+        return Window.partitionBy(*self.groups).orderBy(*self.order)
+
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the columns that ``window`` needs."""
+        return rows.withColumn(SLICE, self.slice_no) if self.is_sliced else rows
+
+    def with_lookback(self, rows: DataFrame, lookback: int) -> DataFrame:
+        """Lend each slice the last ``lookback`` rows of the one before. The copies have ``BORROWED`` set."""
+        own = self.sliced(rows).withColumn(BORROWED, F.lit(False))
+        if not self.is_sliced or lookback == 0:
+            return own
+        # Spark applies a limit on a rank before the shuffle, so only a few rows per slice and task are moved.
+        from_end = F.row_number().over(Window.partitionBy(*self.groups).orderBy(*map(F.desc, self.order)))
+        tails = self.sliced(rows.where(self.is_hot)).withColumn("_from_end", from_end)
+        tails = tails.where(F.col("_from_end") <= lookback).drop("_from_end")
+        reach = -(-lookback // SAMPLES_PER_SLICE)
+        later_slices = F.explode(F.sequence(F.col(SLICE) + 1, F.col(SLICE) + reach))
+        return own.unionByName(tails.withColumn(SLICE, later_slices).withColumn(BORROWED, F.lit(True)))
+
+    def looking_back(self, rows: DataFrame, lookback: int, columns: Mapping[str, Column]) -> DataFrame:
+        """Add ``columns``: expressions over ``window`` that reach at most ``lookback`` rows back."""
+        extended = self.with_lookback(rows, lookback).withColumns(dict(columns))
+        return extended.where(~F.col(BORROWED)).drop(SLICE, BORROWED)
+
+    def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """Add, for each of the non-null ``amounts``, its sum over the key's rows up to and including this one."""
+        so_far = self.window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        local = self.sliced(rows).withColumns({name: F.sum(amount).over(so_far) for name, amount in amounts.items()})
+        if not self.is_sliced:
+            return local
+        totals = self.sliced(rows.where(self.is_hot)).groupBy(*self.groups)
+        totals = totals.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
+        earlier = Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = totals.select(
+            F.col(self.key).alias("_carry_key"),
+            F.col(SLICE).alias("_carry_slice"),
+            *[F.sum(name).over(earlier).alias(f"_carry_of_{name}") for name in amounts],
+        )
+        same_slice = F.col(self.key).eqNullSafe(F.col("_carry_key")) & F.col(SLICE).eqNullSafe(F.col("_carry_slice"))
+        # One row per slice: the size is bounded by MAX_SLICES and MAX_HOT_KEYS, whatever the data.
+        joined = local.join(F.broadcast(carried), same_slice, "left")
+        whole = {name: F.col(name) + F.coalesce(f"_carry_of_{name}", F.lit(0)) for name in amounts}
+        return joined.withColumns(whole).drop(SLICE, *carried.columns)
+
+    def numbered(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add each row's place within its key, from 1."""
+        return self.running_totals(rows, {name: F.lit(1)})
+
+
+def _count_up_to(ascending: Column, length: int, value: Column) -> Column:
+    """How many elements of a sorted array are at most ``value``, by binary search."""
+    strides = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def advance(count: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(ascending, count + stride) <= value, count + stride).otherwise(count)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def _without_gaps(tagged: DataFrame, name: str, start: int) -> tuple[DataFrame, int]:
+    """Turn stored ``monotonically_increasing_id`` values into consecutive numbers, from one count per partition."""
+    partition = F.shiftright(name, _ROW_BITS).cast("int")
+    counts = dict(tagged.groupBy(partition).count().collect())
+    firsts = list(accumulate((counts.get(index, 0) for index in range(max(counts, default=0))), initial=start))
+    first = F.get(F.from_json(F.lit(json.dumps(firsts)), "array<bigint>"), partition)
+    return tagged.withColumn(name, first + F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)), sum(counts.values())
+
+
+def with_serial(rows: DataFrame, name: str, start: int = 1) -> tuple[DataFrame, int]:
+    """Number the rows from ``start`` without gaps, in no particular order and without a shuffle. Also counts them."""
+    return _without_gaps(materialize(rows.withColumn(name, F.monotonically_increasing_id())), name, start)
+
+
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
+    """Sort the rows and add their place in that order. The result's partitions follow the order too."""
+    tagged = checkpoint(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    return _without_gaps(tagged, name, start)[0]
