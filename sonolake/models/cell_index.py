@@ -8,6 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,7 +49,7 @@ def _train_centres(items: DataFrame, key: str, dimensions: int, seed: int) -> np
         return np.zeros((1, dimensions))
     sample = items.where(seeded_uniform(seed, "centres", key) < n_cells * _TRAINING_ROWS_PER_CELL / count)
     clustering = KMeans(featuresCol="embedding", k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", seed=seed)
-    return np.array(clustering.fit(sample.select("embedding")).clusterCenters())
+    return np.array(clustering.fit(sample.select(array_to_vector(F.col("embedding")).alias("embedding"))).clusterCenters())
 
 
 def _probes_for_recall(stored: DataFrame, key: str, centres: np.ndarray, recall: float, seed: int) -> int:
