@@ -17,24 +17,29 @@ def hours(count: int) -> Column:
     return F.make_dt_interval(hours=F.lit(count))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """The exact wall-clock seconds from ``start`` to ``end``."""
-    return (end - start).cast("decimal(18,6)")
-
-
-def epoch_seconds(time: Column) -> Column:
-    """The exact seconds since 1970-01-01 00:00."""
-    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+def micros_between(start: Column, end: Column) -> Column:
+    """The wall-clock microseconds from ``start`` to ``end``."""
+    return F.call_function("div", end - start, F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def epoch_micros(time: Column) -> Column:
     """The microseconds since 1970-01-01 00:00."""
-    return (epoch_seconds(time) * 1_000_000).cast("bigint")
+    return micros_between(F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), time)
+
 
+def day_of(column: str) -> Column:
+    """The calendar date of a time."""
+    return F.col(column).cast("date")
 
-def week_of(time: Column) -> Column:
+
+def week_of(column: str) -> Column:
     """The Monday on or before a time or date."""
-    return F.trunc(time.cast("date"), "week")
+    return F.trunc(day_of(column), "week")
+
+
+def month_of(column: str) -> Column:
+    """The first day of the month of a time or date."""
+    return F.trunc(day_of(column), "month")
 
 
 def micros_text(time: Column) -> Column:

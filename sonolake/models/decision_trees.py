@@ -1,33 +1,50 @@
-"""The arithmetic of decision trees over one-hot features, for the rows that one task holds.
+"""What one task does for the random forest: sending its rows down the trees, and counting them.
 
-A row is never expanded into its indicators. It is one integer code per column: a level's position, or a number's bin.
+A row is never expanded into its indicators. It is one integer code per column, and ``codes`` always has one line
+per column.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Mapping, Sized
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-BINS = 128
-UNSEEN = -1
 NO_SPLIT = -1
-# The ``feature`` under which a node's own rows are counted.
+# The code under which all rows of a node are counted.
 WHOLE_NODE = -1
+COUNT_SCHEMA = "node long, code long, zeros long, ones long"
 
+# NumPy is called a few times per node, so it is given more rows at a time than an Arrow batch holds.
+_ROWS_AT_ONCE = 100_000
 # The inverse distribution function of a Poisson variable with mean 1, in 4096 steps.
 _DRAW_BITS = 12
-_POISSON = np.searchsorted(
-    np.cumsum([1 / (math.e * math.factorial(k)) for k in range(10)]), (np.arange(1 << _DRAW_BITS) + 0.5) / (1 << _DRAW_BITS)
-).astype(np.uint8)
+_POISSON_CDF = np.cumsum([1 / (math.e * math.factorial(k)) for k in range(10)])
+_POISSON = np.searchsorted(_POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS).astype(np.uint8)
 
+Batch = TypeVar("Batch", bound=Sized)
 
-def code_matrix(codes: pa.Array, n_columns: int) -> np.ndarray:
-    """An Arrow column of code arrays as a matrix with one line per row."""
-    return codes.flatten().to_numpy().reshape(-1, n_columns).astype(np.intp)
+
+def in_bundles(batches: Iterable[Batch]) -> Iterator[list[Batch]]:
+    """Consecutive batches, in bundles of a bounded number of rows."""
+    bundle = []
+    for batch in batches:
+        bundle.append(batch)
+        if sum(map(len, bundle)) >= _ROWS_AT_ONCE:
+            yield bundle
+            bundle = []
+    if bundle:
+        yield bundle
+
+
+def code_matrix(codes: pa.Array) -> np.ndarray:
+    """An Arrow column of code arrays as a matrix."""
+    return np.ascontiguousarray(codes.flatten().to_numpy().reshape(len(codes), -1).T)
 
 
 def bootstrap_counts(row_hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:
@@ -35,108 +52,77 @@ def bootstrap_counts(row_hashes: np.ndarray, multiplier: np.uint64) -> np.ndarra
     return _POISSON.take(((row_hashes * multiplier) >> np.uint64(64 - _DRAW_BITS)).view(np.intp))
 
 
-class Router:
-    """Sends rows down the trees of a node table, whose first rows are the roots.
+class Trees:
+    """The trees of a node table, whose first rows are the roots.
 
     A row goes to a node's right child, which follows the left one, if its code in ``split_column`` is from
     ``split_low`` to ``split_high``.
     """
 
     def __init__(self, nodes: pd.DataFrame):
-        is_leaf = nodes["feature"].to_numpy() == NO_SPLIT
-        # A leaf sends every row left, to itself.
-        self.left = np.where(is_leaf, np.arange(len(nodes)), nodes["left_node"])
-        self.column = np.where(is_leaf, 0, nodes["split_column"]).astype(np.intp)
-        self.low = np.where(is_leaf, UNSEEN - 1, nodes["split_low"]).astype(np.intp)
-        self.width = np.where(is_leaf, 0, nodes["split_high"] - nodes["split_low"]).astype(np.uintp)
-        self.depths = nodes.groupby("tree_no")["node_depth"].max().to_numpy()
-
-    def descend(self, codes: np.ndarray, tree: int) -> np.ndarray:
-        """The leaf of one tree that each row ends in."""
-        node = np.full(len(codes), tree)
-        row_starts = np.arange(0, codes.size, codes.shape[1])
-        for _ in range(self.depths[tree]):
-            above_low = codes.take(row_starts + self.column.take(node)) - self.low.take(node)
-            # Read as unsigned, a code below the range is far above its width.
-            node = self.left.take(node) + (above_low.view(np.uintp) <= self.width.take(node))
-        return node
+        self.n_trees = nodes["tree_no"].nunique()
+        self.splits = nodes[["left_node", "split_column", "split_low", "split_high"]].to_numpy().tolist()
+        self.probabilities = nodes["probability"].tolist()
+
+    def leaves(self, tree: int, codes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf of one tree that some of the ``rows`` reach, with those rows."""
+        pending = [(tree, rows)]
+        while pending:
+            node, rows = pending.pop()
+            left, column, low, high = self.splits[node]
+            if not len(rows):
+                continue
+            if left == NO_SPLIT:
+                yield node, rows
+            else:
+                values = codes[column].take(rows)
+                goes_right = (values >= low) & (values <= high)
+                pending += [(left, rows[~goes_right]), (left + 1, rows[goes_right])]
+
+    def predict(self, codes: np.ndarray) -> np.ndarray:
+        """Each row's probability of class 1, as the mean over the trees."""
+        every_row, total = np.arange(codes.shape[1]), np.zeros(codes.shape[1])
+        for tree in range(self.n_trees):
+            for leaf, rows in self.leaves(tree, codes, every_row):
+                np.add.at(total, rows, self.probabilities[leaf])
+        return total / self.n_trees
 
 
 @dataclass(frozen=True)
-class Frontier:
-    """The nodes that may still split, and the features that each of them tries.
+class CodeCounter:
+    """Counts, per open node, tried code and class, the rows of the tree's bootstrap sample.
 
-    A node tries feature ``f`` if ``(f * stride + shift) % n_features < n_tried``. The stride has no divisor in common
-    with ``n_features``, so that is a random subset of exactly ``n_tried`` features, and it takes no table to look up.
+    ``tried`` gives each open node the columns to look at and the codes to count in them.
     """
 
-    nodes: np.ndarray
-    trees: np.ndarray
-    strides: np.ndarray
-    shifts: np.ndarray
-    n_features: int
-    n_numeric: int
-    n_tried: int
-
-    @classmethod
-    def draw(cls, open_nodes: pd.DataFrame, n_features: int, n_numeric: int, random: np.random.Generator) -> Frontier:
-        """Give each node the square root of the number of features to try."""
-        coprime = np.flatnonzero(np.gcd(np.arange(n_features), n_features) == 1)
-        strides, shifts = random.choice(coprime, len(open_nodes)), random.integers(n_features, size=len(open_nodes))
-        nodes, trees = open_nodes.index.to_numpy(), open_nodes["tree_no"].to_numpy()
-        return cls(nodes, trees, strides, shifts, n_features, n_numeric, math.isqrt(n_features))
-
-
-class SplitCounter:
-    """Counts, per frontier node, tried split and class, the bootstrap rows that the split would send right."""
-
-    def __init__(self, router: Router, frontier: Frontier, multipliers: np.ndarray):
-        self.router, self.frontier, self.multipliers = router, frontier, multipliers
-        size = len(frontier.nodes)
-        self.place = np.full(len(router.left), -1)
-        self.place[frontier.nodes] = np.arange(size)
-        self.in_node = np.zeros(size * 2, np.int64)
-        self.in_bin = np.zeros((frontier.n_numeric, size * 2 * BINS), np.int64)
-        self.with_level = np.zeros(size * 2 * frontier.n_tried, np.int64)
-        self.level = np.zeros((size, frontier.n_tried), np.int32)
-
-    def add(self, codes: np.ndarray, target: np.ndarray, row_hashes: np.ndarray) -> None:
-        """Count one batch of rows."""
-        frontier = self.frontier
-        n_categorical = codes.shape[1] - frontier.n_numeric
-        for tree in np.unique(frontier.trees):
-            draws = bootstrap_counts(row_hashes, self.multipliers[tree])
-            rows = np.flatnonzero(draws > 0)
-            place = self.place.take(self.router.descend(codes.take(rows, axis=0), tree))
-            rows, place = rows[place >= 0], place[place >= 0]
-            sample, weight = codes.take(rows, axis=0), draws.take(rows).astype(np.int64)
-            cell = place * 2 + target.take(rows)
-            np.add.at(self.in_node, cell, weight)
-            for bins, column in zip(self.in_bin, sample.T[n_categorical:]):
-                np.add.at(bins, cell * BINS + column, weight)
-            stride, shift = frontier.strides.take(place), frontier.shifts.take(place)
-            for column in sample.T[:n_categorical]:
-                slot = (column * stride + shift) % frontier.n_features
-                tried = np.flatnonzero(slot < frontier.n_tried)
-                np.add.at(self.with_level, cell[tried] * frontier.n_tried + slot[tried], weight[tried])
-                self.level[place[tried], slot[tried]] = column[tried]
-
-    def totals(self) -> pa.RecordBatch:
-        """``node``, ``feature``, the lowest code ``low`` that goes right, and the ``zeros`` and ``ones`` that do."""
-        frontier = self.frontier
-        size = len(frontier.nodes)
-        parts = [(np.arange(size), np.full(size, WHOLE_NODE), np.zeros(size, int), *self.in_node.reshape(size, 2).T)]
-
-        with_level = self.with_level.reshape(size, 2, frontier.n_tried)
-        place, slot = np.nonzero(with_level.any(axis=1))
-        parts.append((place, self.level[place, slot], self.level[place, slot], *with_level[place, :, slot].T))
-
-        for feature, bins in enumerate(self.in_bin, frontier.n_features - frontier.n_numeric):
-            tries = np.flatnonzero((feature * frontier.strides + frontier.shifts) % frontier.n_features < frontier.n_tried)
-            from_bin_up = bins.reshape(size, 2, BINS)[tries, :, ::-1].cumsum(axis=2)[:, :, ::-1]
-            place, low = np.nonzero(from_bin_up.any(axis=1))
-            parts.append((tries[place], np.full(len(place), feature), low, *from_bin_up[place, :, low].T))
-
-        place, feature, low, zeros, ones = (np.concatenate(column).astype(np.int64) for column in zip(*parts))
-        node = frontier.nodes[place].astype(np.int64)
-        return pa.record_batch({"node": node, "feature": feature, "low": low, "zeros": zeros, "ones": ones})
+    trees: Trees
+    tried: Mapping[int, tuple[np.ndarray, np.ndarray]]
+    multipliers: np.ndarray
+    n_codes: int
+
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Turn batches of ``codes``, ``target`` and ``hash`` into batches of ``COUNT_SCHEMA``."""
+        for bundle in in_bundles(batches):
+            if lines := list(self._count(pa.concat_batches(bundle))):
+                node, code, zeros, ones = np.concatenate(lines, axis=1).astype(np.int64)
+                counts = pa.record_batch({"node": node, "code": code, "zeros": zeros, "ones": ones})
+                yield counts.filter(zeros + ones > 0)
+
+    def _count(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        codes, target = code_matrix(batch["codes"]), batch["target"].to_numpy().astype(np.intp)
+        hashes = batch["hash"].to_numpy().view(np.uint64)
+        # A tried code has two cells of the histogram, one per class. All other codes share the first two.
+        first_cell = np.zeros(self.n_codes, np.intp)
+        for tree, multiplier in enumerate(self.multipliers):
+            draws = bootstrap_counts(hashes, multiplier)
+            for node, rows in self.trees.leaves(tree, codes, np.flatnonzero(draws > 0)):
+                if node not in self.tried:
+                    continue
+                columns, wanted = self.tried[node]
+                labels, weights, size = target.take(rows), draws.take(rows), 2 * len(wanted) + 2
+                first_cell[wanted] = np.arange(2, size, 2)
+                cells = [first_cell.take(codes[column].take(rows)) + labels for column in columns]
+                first_cell[wanted] = 0
+                counts = sum(np.bincount(cell, weights, size) for cell in cells).reshape(-1, 2)
+                counts[0] = counts.sum(axis=0) / len(columns)
+                yield np.vstack([np.full(len(counts), node), np.append(WHOLE_NODE, wanted), counts.T])

@@ -13,12 +13,12 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.operators.ordering import with_position
+from sonolake.operators.numbering import with_position
 from sonolake.operators.skew import lookup_join
-from sonolake.schemas import INT, STRING, schema
+from sonolake.schemas import BIGINT, INT, STRING, schema
 from sonolake.workspace import small_frame
 
-FEATURE_TABLE = schema(position=INT, feature=STRING, column_name=STRING, level=STRING)
+FEATURE_TABLE = schema(position=INT, feature=STRING, column_name=STRING, level=STRING, n_rows=BIGINT)
 BROADCAST_BYTES = 32 << 20
 
 _BYTES_PER_LEVEL = 64
@@ -33,7 +33,8 @@ def _level_key(level: Column) -> Column:
 class Encoding:
     """Each categorical column's levels in code-point order with null last, then the numeric columns, unscaled.
 
-    ``features`` has one row per position. ``level_counts`` and ``level_bytes`` give its size per categorical column.
+    ``features`` has one row per position, with the number of training rows of each level. ``level_counts`` and
+    ``level_bytes`` give that table's size per categorical column.
     """
 
     features: DataFrame
@@ -45,19 +46,20 @@ class Encoding:
     def fit(cls, rows: DataFrame, categorical: Sequence[str], numeric: Sequence[str]) -> Encoding:
         """Learn the levels that occur in ``rows``."""
         values = F.array(*[F.col(name).cast("string") for name in categorical])
-        distinct = rows.select(F.posexplode(values).alias("column_no", "level")).distinct()
+        distinct = rows.select(F.posexplode(values).alias("column_no", "level")).groupBy("column_no", "level").count()
         column_name = F.get(F.lit(list(categorical)), F.col("column_no"))
         levels = with_position(distinct, ["column_no", F.asc_nulls_last("level")], "position", start=0).select(
             F.col("position").cast("int"),
             F.concat(column_name, F.lit("_"), F.coalesce("level", F.lit("null"))).alias("feature"),
             column_name.alias("column_name"),
             "level",
+            F.col("count").alias("n_rows"),
         )
         weight = F.sum(F.octet_length(_level_key(F.col("level"))) + _BYTES_PER_LEVEL)
         counts, sizes = dict.fromkeys(categorical, 0), dict.fromkeys(categorical, 0)
         for name, count, size in levels.groupBy("column_name").agg(F.count("*"), weight).collect():
             counts[name], sizes[name] = count, size
-        numbers = [(position, name, name, None) for position, name in enumerate(numeric, sum(counts.values()))]
+        numbers = [(position, name, name, None, None) for position, name in enumerate(numeric, sum(counts.values()))]
         return cls(levels.union(small_frame(rows.sparkSession, numbers, FEATURE_TABLE)), counts, sizes, list(numeric))
 
     @property
@@ -70,6 +72,11 @@ class Encoding:
         """The length of the vector."""
         return sum(self.level_counts.values()) + len(self.numeric)
 
+    def positions(self, column: str) -> range:
+        """The positions of a categorical column's levels."""
+        first = sum(self.level_counts[earlier] for earlier in self.categorical[: self.categorical.index(column)])
+        return range(first, first + self.level_counts[column])
+
     def description(self) -> dict[str, Any]:
         """Everything but the table, ready to be saved as JSON and passed back to the constructor."""
         return {"level_counts": self.level_counts, "level_bytes": self.level_bytes, "numeric": self.numeric}

@@ -1,19 +1,21 @@
-"""Class-balanced logistic regression: fitted by MLlib, kept as a table of named coefficients, applied in SQL."""
+"""Class-balanced logistic regression: fitted by MLlib, kept as a table of named coefficients, applied by joins."""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from sonolake.functions.literals import array_literal
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
 from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
@@ -21,53 +23,105 @@ from sonolake.operators.splitting import weight_of_target
 from sonolake.schemas import DOUBLE, schema
 from sonolake.workspace import materialize
 
+# MLlib sends all coefficients to every executor in each iteration: 160 MB at this many.
+MAX_FEATURES = 20_000_000
+
+_MAX_CONTRAST_LEVELS = 32
 # Every iteration is a Spark job, so tasks are given enough rows to be worth scheduling.
 _ROWS_PER_TASK = 500_000
-
-
-def _as_vectors(training: TrainingSet) -> DataFrame:
-    """The training rows with sparse ``features`` and a ``weight``."""
-    counts = list(training.encoding.level_counts.values())
-    firsts = accumulate(counts[:-1], initial=0)
-    levels = {f"level_{index}": F.col("positions")[index] - first for index, first in enumerate(firsts)}
-    numbers = {f"number_{index}": F.col("numbers")[index] for index in range(len(training.ranges))}
-    # Declaring each column's number of levels spares the encoder a pass over the rows.
-    declared = [
-        level.cast("double").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
-        for (name, level), count in zip(levels.items(), counts)
-    ]
-    rows = training.rows.withColumns({**numbers, "weight": weight_of_target(training.class_weights)})
-    rows = rows.select("target", "weight", *declared, *numbers)
-    indicators = [f"{name}_indicators" for name in levels]
-    encoded = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False).fit(rows).transform(rows)
-    assembled = VectorAssembler(inputCols=[*indicators, *numbers], outputCol="features").transform(encoded)
-    return assembled.select("target", "weight", F.col("features").alias("features", metadata={"encoding": "one-hot"}))
+_MIN_TASKS = 4
+
+
+class _Design:
+    """The feature vector that the solver sees: the numbers, contrasts for short columns, indicators for long ones.
+
+    A column's indicators add up to the intercept, which leaves the solver a long flat valley to crawl along. A column
+    with few levels is therefore rotated onto the principal axes of its indicators. A rotation changes neither the
+    penalty nor the minimum, and it is undone afterwards, but the solver needs a third of the passes.
+    """
+
+    def __init__(self, encoding: Encoding):
+        self.encoding = encoding
+        short = [column for column, count in encoding.level_counts.items() if count <= _MAX_CONTRAST_LEVELS]
+        self.long = [column for column in encoding.categorical if column not in short]
+        levels = encoding.features.where(F.col("column_name").isin(short))
+        rows_at = dict(levels.select("position", "n_rows").collect())
+        self.contrasts = {}
+        for column in short:
+            counts = np.array([rows_at[position] for position in encoding.positions(column)])
+            shares = counts / counts.sum()
+            _, axes = np.linalg.eigh(np.diag(shares) - np.outer(shares, shares))
+            # The first axis is the constant one, which the intercept already covers.
+            self.contrasts[column] = axes[:, 1:]
+
+    def vectors(self, rows: DataFrame) -> DataFrame:
+        """Add ``features`` to rows with ``positions`` and ``numbers``."""
+        encoding = self.encoding
+        level_no = {
+            column: F.col("positions")[index] - encoding.positions(column).start
+            for index, column in enumerate(encoding.categorical)
+        }
+        rotated = [
+            F.get(array_literal(axes.tolist(), ArrayType(DOUBLE)), level_no[column])
+            for column, axes in self.contrasts.items()
+        ]
+        # Declaring each column's number of levels spares the encoder a pass over the rows.
+        declared = [
+            level_no[column].alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
+            for column, count in encoding.level_counts.items()
+        ]
+        rows = rows.select("*", array_to_vector(F.concat("numbers", *rotated)).alias("dense"), *declared)
+        indicators = [f"{column}_indicators" for column in self.long]
+        if indicators:
+            rows = OneHotEncoder(inputCols=self.long, outputCols=indicators, dropLast=False).fit(rows).transform(rows)
+        assembled = VectorAssembler(inputCols=["dense", *indicators], outputCol="features").transform(rows)
+        # The assembler describes every position in the column's metadata, which would travel with every task.
+        return assembled.withMetadata("features", {})
+
+    def coefficients(self, solution: np.ndarray) -> np.ndarray:
+        """The solver's coefficients in the positions of the encoding."""
+        widths = {column: axes.shape[1] for column, axes in self.contrasts.items()}
+        widths |= {column: self.encoding.level_counts[column] for column in self.long}
+        slopes, *blocks = np.split(solution, np.cumsum([len(self.encoding.numeric), *widths.values()]))
+        per_column = dict(zip(widths, blocks))
+        per_column |= {column: axes @ per_column[column] for column, axes in self.contrasts.items()}
+        return np.concatenate([*[per_column[column] for column in self.encoding.categorical], slopes])
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """Minimises the weighted sum of log losses plus half the sum of the squared coefficients, intercept aside."""
+    """Minimises the weighted sum of log losses plus half the sum of the squared coefficients, intercept aside.
+
+    ``tolerance`` is about how far even the coefficient of a level with a single row may stay from the minimum.
+    """
 
     max_iter: int = 1000
-    tolerance: float = 1e-10
+    tolerance: float = 1e-4
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit to convergence."""
-        # MLlib averages the loss over the weights, which add up to the number of rows.
-        estimator = LogisticRegression(
+        encoding = training.encoding
+        if encoding.n_features > MAX_FEATURES:
+            raise ValueError(f"A logistic model can have {MAX_FEATURES} features, not {encoding.n_features}")
+        # MLlib averages the loss over the weights, which add up to the number of rows, and it measures the gradient
+        # in standard deviations, which for a single row is one over the root of that number.
+        solver = LogisticRegression(
             labelCol="target",
             weightCol="weight",
             regParam=1 / training.size,
             standardization=False,
             maxIter=self.max_iter,
-            tol=self.tolerance,
+            tol=self.tolerance / math.sqrt(training.size),
         )
-        fitted = estimator.fit(_as_vectors(training).coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), 2)))
-        encoding = training.encoding
-        solution = {"position": np.arange(encoding.n_features, dtype=np.int32), "coefficient": fitted.coefficients.toArray()}
-        named = encoding.features.join(training.rows.sparkSession.createDataFrame(pa.table(solution)), "position")
-        slopes = solution["coefficient"][encoding.n_features - len(encoding.numeric) :].tolist()
-        return LogisticModel(replace(encoding, features=materialize(named)), fitted.intercept, slopes)
+        design = _Design(encoding)
+        rows = design.vectors(training.rows.withColumn("weight", weight_of_target(training.class_weights)))
+        fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
+
+        coefficients = design.coefficients(fitted.coefficients.toArray())
+        solution = pa.table({"position": np.arange(len(coefficients), dtype=np.int32), "coefficient": coefficients})
+        named = materialize(encoding.features.join(rows.sparkSession.createDataFrame(solution), "position"))
+        slopes = coefficients[encoding.n_features - len(encoding.numeric) :].tolist()
+        return LogisticModel(replace(encoding, features=named), fitted.intercept, slopes)
 
 
 @dataclass(frozen=True)
@@ -85,7 +139,8 @@ class LogisticModel:
         effects = [F.coalesce(F.col("_effects")[index], F.lit(0.0)) for index in range(len(self.encoding.categorical))]
         effects += [F.col(name) * slope for name, slope in zip(self.encoding.numeric, self.slopes)]
         probability = 1 / (1 + F.exp(-sum(effects, F.lit(self.intercept))))
-        return self.encoding.look_up(rows, "coefficient", "_effects").withColumn(PROBABILITY, probability).drop("_effects")
+        located = self.encoding.look_up(rows, "coefficient", "_effects")
+        return located.withColumn(PROBABILITY, probability).drop("_effects")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the encoding with its named coefficients."""

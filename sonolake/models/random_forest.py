@@ -8,8 +8,10 @@ best split, and only those splits come back.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import cached_property
 from typing import Any, ClassVar
 
 import numpy as np
@@ -20,72 +22,121 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import seeded_hash
 from sonolake.models.decision_trees import (
-    BINS,
+    COUNT_SCHEMA,
     NO_SPLIT,
-    UNSEEN,
     WHOLE_NODE,
-    Frontier,
-    Router,
-    SplitCounter,
+    CodeCounter,
+    Trees,
     code_matrix,
+    in_bundles,
 )
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
 from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
 from sonolake.schemas import DOUBLE
 
+BINS = 128
+
+_UNSEEN = -1
 _SPLIT_COLUMNS = ["feature", "split_column", "split_low", "split_high", "left_node"]
 
 
-def _codes(n_categorical: int, numbers: Sequence[Column], ranges: Sequence[Sequence[float]]) -> Column:
-    """A row's level ``positions``, then the bin of each number among equal parts of its training range."""
-    levels = [F.coalesce(F.col("positions")[index], F.lit(UNSEEN)) for index in range(n_categorical)]
-    scaled = [(number - low) * (BINS / ((high - low) or 1)) for number, (low, high) in zip(numbers, ranges)]
-    bins = [F.least(F.greatest(value, F.lit(0.0)), F.lit(BINS - 1.0)).cast("int") for value in scaled]
-    return F.array(*levels, *bins)
+@dataclass(frozen=True)
+class CodeBook:
+    """Numbers everything that a split can test.
 
+    The levels come first, with their positions in the encoding. Each numeric column follows with ``BINS`` codes, for
+    equal parts of its training range.
+    """
 
-def _leaves(tree_no: np.ndarray, depth: int, probability: np.ndarray) -> pd.DataFrame:
-    unsplit = dict.fromkeys(_SPLIT_COLUMNS, NO_SPLIT)
-    return pd.DataFrame({"tree_no": tree_no, "node_depth": depth, **unsplit, "gain": 0.0, "probability": probability})
+    level_counts: Sequence[int]
+    ranges: Sequence[Sequence[float]]
 
+    @property
+    def n_levels(self) -> int:
+        """The number of levels, which is also the first numeric feature and the first code of a bin."""
+        return sum(self.level_counts)
+
+    @cached_property
+    def column_ends(self) -> np.ndarray:
+        """The code after each column's last one."""
+        return np.cumsum([*self.level_counts, *[BINS] * len(self.ranges)])
+
+    def encode(self, positions: Column, numbers: Sequence[Column]) -> Column:
+        """A row's codes, one per column. A number outside the training range falls in the nearest bin."""
+        codes = [F.coalesce(positions[index], F.lit(_UNSEEN)) for index in range(len(self.level_counts))]
+        for index, (number, (low, high)) in enumerate(zip(numbers, self.ranges)):
+            scaled = (number - low) * (BINS / ((high - low) or 1))
+            bin_no = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(BINS - 1.0)).cast("int")
+            codes.append(bin_no + (self.n_levels + index * BINS))
+        return F.array(*codes)
+
+    def feature_of(self, code: Column) -> Column:
+        """The position in the encoding of the feature that a code belongs to."""
+        return F.when(code < self.n_levels, code).otherwise(self.n_levels + F.floor((code - self.n_levels) / BINS))
+
+    def column_of(self, codes: np.ndarray) -> np.ndarray:
+        """The column that each code belongs to."""
+        return np.searchsorted(self.column_ends, codes, side="right")
+
+    def draw(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+        """The columns and the codes of the square root of the number of features, picked at random."""
+        n_features = self.n_levels + len(self.ranges)
+        features = random.choice(n_features, math.isqrt(n_features), replace=False)
+        numeric = features[features >= self.n_levels] - self.n_levels
+        bins = [self.n_levels + index * BINS + np.arange(BINS) for index in numeric]
+        codes = np.concatenate([features[features < self.n_levels], *bins])
+        return np.flatnonzero(np.bincount(self.column_of(codes))), codes
+
+
+def _candidate_splits(counts: DataFrame, book: CodeBook) -> DataFrame:
+    """Per node and split, the ``zeros`` and ``ones`` that go right, and ``all_zeros`` and ``all_ones`` of the node."""
+    summed = counts.groupBy("node", "code").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
+    summed = summed.repartition("node").withColumn("feature", book.feature_of(F.col("code")))
+    this_code_and_above = Window.partitionBy("node", "feature").orderBy(F.desc("code"))
+    is_whole, node = F.col("code") == WHOLE_NODE, Window.partitionBy("node")
+    return summed.select(
+        "node",
+        "feature",
+        "code",
+        *[F.sum(name).over(this_code_and_above).alias(name) for name in ("zeros", "ones")],
+        *[F.max(F.when(is_whole, F.col(name))).over(node).alias(f"all_{name}") for name in ("zeros", "ones")],
+    ).where(F.col("zeros") + F.col("ones") < F.col("all_zeros") + F.col("all_ones"))
 
-def _best_splits(counts: DataFrame, class_weights: dict[int, float]) -> pd.DataFrame:
-    """Per node, the split that lowers the weighted Gini impurity most, and each side's probability of class 1."""
-    zeros, ones = F.sum("zeros") * class_weights[0], F.sum("ones") * class_weights[1]
-    splits = counts.repartition("node").groupBy("node", "feature", "low").agg(zeros.alias("zeros"), ones.alias("ones"))
-    # No split sends more rows right than the node has, so the greatest count is the node's own.
-    node = Window.partitionBy("node")
-    splits = splits.withColumns({"all_zeros": F.max("zeros").over(node), "all_ones": F.max("ones").over(node)})
-    whole, right = (F.col("all_zeros"), F.col("all_ones")), (F.col("zeros"), F.col("ones"))
-    left = whole[0] - right[0], whole[1] - right[1]
 
-    def probability(side: tuple[Column, Column]) -> Column:
-        return side[1] / (side[0] + side[1])
+def _merit(class_weights: dict[int, float]) -> Column:
+    """A struct that orders candidate splits by how much they lower the weighted Gini impurity."""
 
-    def impurity(side: tuple[Column, Column]) -> Column:
-        return 2 * side[0] * probability(side)
+    def side(zeros: Column, ones: Column) -> tuple[Column, Column]:
+        zeros, ones = zeros * class_weights[0], ones * class_weights[1]
+        probability = ones / (zeros + ones)
+        return probability, 2 * zeros * probability
 
-    choice = F.struct(
-        F.greatest(impurity(whole) - impurity(left) - impurity(right), F.lit(0.0)).alias("gain"),
+    _, impurity = side(F.col("all_zeros"), F.col("all_ones"))
+    right_probability, right_impurity = side(F.col("zeros"), F.col("ones"))
+    left_probability, left_impurity = side(F.col("all_zeros") - F.col("zeros"), F.col("all_ones") - F.col("ones"))
+    return F.struct(
+        F.greatest(impurity - left_impurity - right_impurity, F.lit(0.0)).alias("gain"),
         "feature",
-        "low",
-        probability(left).alias("left_probability"),
-        probability(right).alias("right_probability"),
+        "code",
+        left_probability.alias("left_probability"),
+        right_probability.alias("right_probability"),
     )
-    divides = (F.col("feature") != WHOLE_NODE) & (left[0] + left[1] > 0)
-    best = splits.where(divides).groupBy("node").agg(F.max(choice).alias("choice"))
-    return best.select("node", "choice.*").toArrow().to_pandas().sort_values("node")
 
 
-def _with_children(nodes: pd.DataFrame, best: pd.DataFrame, encoding: Encoding, depth: int) -> pd.DataFrame:
+def _leaves(tree_no: np.ndarray, depth: int, probability: np.ndarray) -> pd.DataFrame:
+    unsplit = dict.fromkeys(_SPLIT_COLUMNS, NO_SPLIT)
+    return pd.DataFrame({"tree_no": tree_no, "node_depth": depth, **unsplit, "gain": 0.0, "probability": probability})
+
+
+def _with_children(nodes: pd.DataFrame, best: pd.DataFrame, book: CodeBook, depth: int) -> pd.DataFrame:
     """The node table with the ``best`` splits made."""
-    feature, low, parent = (best[name].to_numpy() for name in ("feature", "low", "node"))
-    column_ends = np.cumsum([*encoding.level_counts.values(), *[1] * len(encoding.numeric)])
-    column = np.searchsorted(column_ends, feature, side="right")
-    high = np.where(column < len(encoding.categorical), low, BINS - 1)
+    parent, low = best["node"].to_numpy(), best["code"].to_numpy()
+    column = book.column_of(low)
+    high = np.where(low < book.n_levels, low, book.column_ends[column] - 1)
+    left_node = len(nodes) + 2 * np.arange(len(best))
     grown = nodes.copy()
-    grown.loc[parent, _SPLIT_COLUMNS] = np.column_stack([feature, column, low, high, len(nodes) + 2 * np.arange(len(best))])
+    grown.loc[parent, _SPLIT_COLUMNS] = np.column_stack([best["feature"], column, low, high, left_node])
     grown.loc[parent, "gain"] = best["gain"].to_numpy()
     probabilities = best[["left_probability", "right_probability"]].to_numpy().ravel()
     children = _leaves(nodes["tree_no"].to_numpy()[parent].repeat(2), depth + 1, probabilities)
@@ -101,16 +152,17 @@ class RandomForest:
     seed: int = 42
 
     def fit(self, training: TrainingSet) -> RandomForestModel:
-        """Grow the forest. Samples come from hashes and counts are whole, so row order and partitioning do not matter."""
-        encoding = training.encoding
-        numbers = [F.col("numbers")[index] for index in range(len(encoding.numeric))]
+        """Grow the forest. Samples come from hashes and counts are whole, so the order of the rows does not matter."""
+        book = CodeBook(list(training.encoding.level_counts.values()), training.ranges)
+        numbers = [F.col("numbers")[index] for index in range(len(training.ranges))]
         rows = training.rows.select(
-            _codes(len(encoding.categorical), numbers, training.ranges).alias("codes"),
+            book.encode(F.col("positions"), numbers).alias("codes"),
             "target",
             seeded_hash(self.seed, "bootstrap", "key").alias("hash"),
         )
         random = np.random.default_rng(self.seed)
-        multipliers = random.integers(1 << 64, size=self.n_estimators, dtype=np.uint64) | np.uint64(1)
+        multipliers = random.integers(2**64, size=self.n_estimators, dtype=np.uint64) | np.uint64(1)
+        best_split = F.max(_merit(training.class_weights)).alias("split")
 
         # The weights balance the classes, so a tree that never splits is undecided.
         nodes = _leaves(np.arange(self.n_estimators), 0, np.full(self.n_estimators, 0.5))
@@ -118,52 +170,42 @@ class RandomForest:
             is_open = (nodes["node_depth"] == depth) & nodes["probability"].between(0, 1, inclusive="neither")
             if not is_open.any():
                 break
-            frontier = Frontier.draw(nodes[is_open], encoding.n_features, len(encoding.numeric), random)
-            n_columns = len(encoding.categorical) + len(encoding.numeric)
-            counts = _count_splits(rows, n_columns, Router(nodes), frontier, multipliers)
-            nodes = _with_children(nodes, _best_splits(counts, training.class_weights), encoding, depth)
-        return RandomForestModel(encoding, training.ranges, nodes)
-
-
-def _count_splits(rows: DataFrame, n_columns: int, router: Router, frontier: Frontier, multipliers: np.ndarray) -> DataFrame:
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = SplitCounter(router, frontier, multipliers)
-        for batch in batches:
-            hashes = batch["hash"].to_numpy().view(np.uint64)
-            counter.add(code_matrix(batch["codes"], n_columns), batch["target"].to_numpy(), hashes)
-        yield counter.totals()
-
-    return rows.mapInArrow(count_partition, "node long, feature long, low long, zeros long, ones long")
+            tried = {node: book.draw(random) for node in nodes.index[is_open]}
+            counter = CodeCounter(Trees(nodes), tried, multipliers, book.column_ends[-1])
+            candidates = _candidate_splits(rows.mapInArrow(counter, COUNT_SCHEMA), book)
+            best = candidates.groupBy("node").agg(best_split).select("node", "split.*").toArrow()
+            nodes = _with_children(nodes, best.sort_by("node").to_pandas(), book, depth)
+        return RandomForestModel(training.encoding, book, nodes)
 
 
 @dataclass(frozen=True, eq=False)
 class RandomForestModel:
-    """A grown forest. The settings alone bound the size of ``nodes``."""
+    """A grown forest. The number of trees and their depth alone bound the size of ``nodes``."""
 
     name: ClassVar[str] = "random_forest"
 
     encoding: Encoding
-    ranges: Sequence[Sequence[float]]
+    book: CodeBook
     nodes: pd.DataFrame
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of class 1, the mean over the trees. An unseen level matches no indicator."""
-        router, leaf_probability = Router(self.nodes), self.nodes["probability"].to_numpy()
-        n_categorical, n_columns = len(self.encoding.categorical), len(self.encoding.categorical) + len(self.ranges)
+        trees = Trees(self.nodes)
 
         @F.arrow_udf(DOUBLE)
-        def forest_probability(batch: pa.Array) -> pa.Array:
-            codes, trees = code_matrix(batch, n_columns), range(len(router.depths))
-            return pa.array(sum(leaf_probability.take(router.descend(codes, tree)) for tree in trees) / len(trees))
+        def forest_probability(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for bundle in in_bundles(batches):
+                yield pa.array(trees.predict(code_matrix(pa.concat_arrays(bundle))))
 
-        located = self.encoding.look_up(rows, "position", "positions")
-        codes = _codes(n_categorical, [F.col(name).cast("double") for name in self.encoding.numeric], self.ranges)
-        return located.withColumn(PROBABILITY, forest_probability(codes)).drop("positions")
+        located = self.encoding.look_up(rows, "position", "_positions")
+        codes = self.book.encode(F.col("_positions"), [F.col(name).cast("double") for name in self.encoding.numeric])
+        return located.withColumn(PROBABILITY, forest_probability(codes)).drop("_positions")
 
     def importances(self) -> DataFrame:
         """Each ``feature`` with its share of a tree's impurity decrease, averaged over the trees. They add up to 1."""
         splits = self.nodes[self.nodes["gain"] > 0]
-        shares = (splits["gain"] / splits.groupby("tree_no")["gain"].transform("sum")).groupby(splits["feature"]).sum()
+        share_of_tree = splits["gain"] / splits.groupby("tree_no")["gain"].transform("sum")
+        shares = share_of_tree.groupby(splits["feature"]).sum()
         used = pa.table({"position": shares.index.to_numpy(np.int32), "importance": (shares / shares.sum()).to_numpy()})
         features = self.encoding.features
         # There are no more used features than nodes.
@@ -175,11 +217,12 @@ class RandomForestModel:
         self.encoding.features.write.parquet(f"{path}/features", "overwrite")
         nodes = pa.Table.from_pandas(self.nodes.reset_index(names="node_no"))
         spark.createDataFrame(nodes).coalesce(1).write.parquet(f"{path}/nodes", "overwrite")
-        write_description(spark, path, {"model": self.name, "encoding": self.encoding.description(), "ranges": self.ranges})
+        description = {"model": self.name, "encoding": self.encoding.description(), "codes": asdict(self.book)}
+        write_description(spark, path, description)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, saved: dict[str, Any]) -> RandomForestModel:
         """Read the model at ``path``, whose description is ``saved``."""
         encoding = Encoding(spark.read.schema(FEATURE_TABLE).parquet(f"{path}/features"), **saved["encoding"])
-        nodes = spark.read.parquet(f"{path}/nodes").toArrow().to_pandas()
-        return cls(encoding, saved["ranges"], nodes.sort_values("node_no", ignore_index=True).drop(columns="node_no"))
+        nodes = spark.read.parquet(f"{path}/nodes").toArrow().sort_by("node_no").drop_columns("node_no")
+        return cls(encoding, CodeBook(**saved["codes"]), nodes.to_pandas())

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import at_least, clamp
@@ -53,34 +53,23 @@ READING_RULES = FeedRules(("device_id", "reading_ts"))
 FEED_RULES = {"patients": PATIENT_RULES, "ultrasound_exams": EXAM_RULES, "device_telemetry": READING_RULES}
 
 
-def keep_first(rows: DataFrame, key: str, order: str = "arrival_no") -> DataFrame:
-    """The row with the lowest value of the unique ``order`` per key.
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("arrival_no",)) -> DataFrame:
+    """The first row of each key, in an ``order`` without ties.
 
-    As an aggregate this thins out repeats before the shuffle, and columns that nobody uses are never read.
+    Spark applies a limit on a rank before the shuffle too, so a key sends one row per task however often it repeats.
     """
-    firsts = [F.min_by(name, order).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*firsts).select(*rows.columns)
-
-
-def precedence() -> Column:
-    """Orders a key's versions for merging: a later delivery is greater, and within a delivery the earlier row."""
-    return F.struct("batch_date", F.bitwise_not("arrival_no").alias("earliness"))
-
-
-def keep_latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row with the greatest ``precedence`` per key."""
-    others = F.struct(*[name for name in rows.columns if name not in keys])
-    return rows.groupBy(*keys).agg(F.max_by(others, precedence()).alias("row")).select(*keys, "row.*")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def clean_patients(feed: DataFrame) -> DataFrame:
     """Each patient's first valid row. An invalid row does not claim its id."""
-    return keep_first(feed.where(PATIENT_RULES.is_valid), PATIENT_RULES.key)
+    return keep_first(feed.where(PATIENT_RULES.is_valid), [PATIENT_RULES.key])
 
 
 def clean_exams(feed: DataFrame) -> DataFrame:
     """Each exam's first valid row. An invalid row does not claim its id."""
-    return keep_first(feed.where(EXAM_RULES.is_valid), EXAM_RULES.key)
+    return keep_first(feed.where(EXAM_RULES.is_valid), [EXAM_RULES.key])
 
 
 def clean_readings(feed: DataFrame) -> DataFrame:
@@ -111,6 +100,6 @@ def rejections(feed: DataFrame, rules: FeedRules) -> DataFrame:
         return invalid
     valid = feed.where(rules.is_valid)
     claims = valid.groupBy(rules.key).agg(F.min("arrival_no").alias("kept_arrival_no"), F.count("*").alias("claims"))
-    contested = lookup_join(valid, claims.where(F.col("claims") > 1).drop("claims"), rules.key)
+    contested = lookup_join(valid, claims.where(F.col("claims") > 1).drop("claims"), rules.key, deal_by=["arrival_no"])
     repeats = contested.where(F.col("arrival_no") > F.col("kept_arrival_no"))
     return invalid.unionByName(repeats.withColumn("reason", F.lit("duplicate_key")))

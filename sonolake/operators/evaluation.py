@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import nan_to_null, ratio
-from sonolake.operators.ordering import Series
+from sonolake.operators.series import Series
 from sonolake.schemas import BIGINT, DOUBLE, STRING, schema
 from sonolake.workspace import materialize, small_frame
 

@@ -11,7 +11,7 @@ from sonolake.functions.clock import hours
 from sonolake.functions.numeric import rounded
 from sonolake.operators.flags import device_summary, is_flagged, tier, worst_first
 from sonolake.operators.intervals import Interval, interval_totals
-from sonolake.operators.ordering import with_position
+from sonolake.operators.numbering import with_position
 from sonolake.operators.rolling import device_series
 
 LOOKBACK_HOURS = 72
@@ -19,7 +19,7 @@ LOOKBACK_HOURS = 72
 
 def _totals_before(exams: DataFrame, readings: DataFrame, lookback: int, amounts: Mapping[str, Column]) -> DataFrame:
     before = Interval(F.col("exam_timestamp") - hours(lookback), F.col("exam_timestamp"))
-    return interval_totals(exams, "exam_id", before, readings, "arrival_no", "reading_ts", "device_id", amounts)
+    return interval_totals(exams, "exam_id", before, readings, "arrival_no", "reading_ts", amounts)
 
 
 def with_prior_errors(exams: DataFrame, readings: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
@@ -47,9 +47,9 @@ def quality_against_errors(exams: DataFrame) -> DataFrame:
 
 def inspection_list(flagged: DataFrame, exams: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """The devices in the order they should be inspected, with their sustained spikes and the exams made after a flag."""
-    series = device_series(flagged)
+    series = device_series(flagged, size=3)
     before, before_that = (F.lag("anomaly_flag", back, 0).over(series.window) for back in (1, 2))
-    marked = series.looking_back(flagged, 2, {"is_second_in_run": is_flagged() & (before == 1) & (before_that == 0)})
+    marked = series.looking_back(flagged, {"is_second_in_run": is_flagged() & (before == 1) & (before_that == 0)})
     devices = device_summary(marked, F.count_if("is_second_in_run").alias("sustained_spikes"))
 
     exam_times = exams.select("exam_id", "device_id", "exam_timestamp")

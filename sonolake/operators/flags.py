@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.clock import day_of
 from sonolake.functions.numeric import percent_half_even, ratio
 from sonolake.operators.intervals import Interval, interval_totals
-from sonolake.operators.ordering import with_position
+from sonolake.operators.numbering import with_position
 from sonolake.operators.percentiles import percentiles
 from sonolake.operators.rolling import device_series
 from sonolake.workspace import materialize
@@ -45,10 +46,11 @@ def tier() -> Column:
 
 
 def flag_lowest(scored: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Add the exact percentile of ``anomaly_score`` as ``threshold``, and ``anomaly_flag`` for scores strictly below it."""
+    """Add the exact percentile of ``anomaly_score`` as ``threshold``, and flag the scores strictly below it."""
     stored = materialize(scored)
     threshold = F.lit(percentiles(stored, "anomaly_score", [contamination])[0]).cast("double")
-    return stored.withColumns({"threshold": threshold, "anomaly_flag": (F.col("anomaly_score") < threshold).cast("int")})
+    flag = (F.col("anomaly_score") < threshold).cast("int")
+    return stored.withColumns({"threshold": threshold, "anomaly_flag": flag})
 
 
 def estimated_thresholds(scored: DataFrame, contaminations: Sequence[float] = CONTAMINATIONS) -> DataFrame:
@@ -130,7 +132,7 @@ def device_view(
     """One device's readings, newest first in ``view_position``. Given both dates, only from those whole days."""
     view = flagged.where(F.col("device_id") == device_id)
     if start and end:
-        view = view.where(F.col("reading_ts").cast("date").between(start, end))
+        view = view.where(day_of("reading_ts").between(start, end))
     if only_anomalies:
         view = view.where(is_flagged())
     return with_position(view, [F.desc("reading_ts"), F.desc("arrival_no")], "view_position")
@@ -138,7 +140,7 @@ def device_view(
 
 def review_figures(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each review, how many readings and anomalies its ``device_view`` holds."""
-    days = flagged.groupBy("device_id", F.col("reading_ts").cast("date").alias("date")).agg(
+    days = flagged.groupBy("device_id", F.unix_date(day_of("reading_ts")).alias("day")).agg(
         F.count("*").alias("readings"), F.count_if(is_flagged()).alias("anomalies")
     )
     first, after_last = F.unix_date("start_date"), F.unix_date("end_date") + 1
@@ -149,9 +151,7 @@ def review_figures(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
         F.when(is_limited, F.greatest(first, after_last)).otherwise(forever),
     )
     amounts = {"readings": F.col("readings"), "anomalies_in_view": F.col("anomalies")}
-    counted = interval_totals(
-        reviews, "review_id", span, days.withColumn("day", F.unix_date("date")), "day", "day", "device_id", amounts
-    )
+    counted = interval_totals(reviews, "review_id", span, days, "day", "day", amounts)
     in_view = F.when(F.col("only_anomalies"), F.col("anomalies_in_view")).otherwise(F.col("readings"))
     return counted.select(
         "review_id",
@@ -164,8 +164,8 @@ def review_figures(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def episodes(flagged: DataFrame) -> DataFrame:
     """The unbroken runs of flagged readings of each device. Only an unflagged reading ends one, not a gap in time."""
-    series = device_series(flagged)
-    marked = series.looking_back(flagged, 1, {"previous_flag": F.lag("anomaly_flag", 1, 0).over(series.window)})
+    series = device_series(flagged, size=2)
+    marked = series.looking_back(flagged, {"previous_flag": F.lag("anomaly_flag", 1, 0).over(series.window)})
     anomalies = marked.where(is_flagged())
     if series.is_sliced:
         anomalies = materialize(anomalies)

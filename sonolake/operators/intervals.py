@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.operators.ordering import Series
+from sonolake.operators.series import Series
 
+# Where an entry of the timeline stands among those with the same time.
 _BEFORE_EVENTS, _EVENT, _AFTER_EVENTS = 0, 1, 2
 
 
@@ -23,6 +24,18 @@ class Interval:
     includes_end: bool = False
 
 
+def _both_ends(interval: Interval, payload: Column) -> Column:
+    """The two timeline entries of an interval. Only the closing one carries the row's other columns."""
+
+    def entry(time: Column, side: int, sign: int, row: Column) -> Column:
+        return F.struct(time.alias("_time"), F.lit(side).alias("_side"), F.lit(sign).alias("_sign"), row.alias("_row"))
+
+    return F.array(
+        entry(interval.start, _BEFORE_EVENTS if interval.includes_start else _AFTER_EVENTS, -1, F.lit(None)),
+        entry(interval.end, _AFTER_EVENTS if interval.includes_end else _BEFORE_EVENTS, 1, payload),
+    )
+
+
 def interval_totals(
     rows: DataFrame,
     row_id: str,
@@ -30,8 +43,8 @@ def interval_totals(
     events: DataFrame,
     event_id: str,
     event_time: str,
-    key: str,
     amounts: Mapping[str, Column],
+    key: str = "device_id",
 ) -> DataFrame:
     """Add to each row the sums of ``amounts`` over the events of its ``key`` that lie in its interval; 0 for none.
 
@@ -39,29 +52,21 @@ def interval_totals(
     total at its end minus that at its start, so the work is one sort however much the intervals overlap. Both inputs
     should be cheap to scan.
     """
-
-    def ends(time: Column, side: int, sign: int, row: Column) -> Column:
-        return F.struct(time.alias("_time"), F.lit(side).alias("_side"), F.lit(sign).alias("_sign"), row.alias("_row"))
-
     others = [name for name in rows.columns if name not in (key, row_id)]
-    both_ends = F.array(
-        ends(interval.start, _BEFORE_EVENTS if interval.includes_start else _AFTER_EVENTS, -1, F.lit(None)),
-        ends(interval.end, _AFTER_EVENTS if interval.includes_end else _BEFORE_EVENTS, 1, F.struct(*others)),
-    )
-    marks = rows.select(key, F.col(row_id).alias("_id"), F.inline(both_ends))
-    happenings = events.select(
+    ends = rows.select(key, F.col(row_id).alias("_id"), F.inline(_both_ends(interval, F.struct(*others))))
+    timed_events = events.select(
         key,
         F.col(event_id).alias("_id"),
         F.col(event_time).alias("_time"),
         F.lit(_EVENT).alias("_side"),
         *[amount.alias(name) for name, amount in amounts.items()],
     )
-    timeline = happenings.unionByName(marks, allowMissingColumns=True)
+    timeline = timed_events.unionByName(ends, allowMissingColumns=True)
     series = Series.of(timeline, key, ["_time", "_side", "_id", "_sign"])
     running = series.running_totals(timeline, {name: F.coalesce(name, F.lit(0)) for name in amounts})
     return (
         running.where(F.col("_side") != _EVENT)
-        .groupBy(key, F.col("_id").alias(row_id))
+        .groupBy(F.col("_id").alias(row_id), key)
         .agg(
             *[F.max(F.col("_row")[name]).alias(name) for name in others],
             *[F.sum(F.col("_sign") * F.col(name)).alias(name) for name in amounts],

@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions.rules import any_of
-from sonolake.operators.ordering import Series
 from sonolake.operators.reshaping import column_values
+from sonolake.operators.series import Series
 from sonolake.operators.skew import lookup_join
 from sonolake.schemas import DOUBLE
 from sonolake.workspace import materialize

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
-from sonolake.functions.clock import epoch_seconds
+from sonolake.functions.clock import day_of, epoch_micros
 from sonolake.functions.numeric import is_missing, nan_to_null
 from sonolake.operators.percentiles import percentiles_of_columns
 from sonolake.operators.reshaping import column_values
@@ -94,7 +94,7 @@ def describe(rows: DataFrame) -> DataFrame:
     """
     times = [column.name for column in rows.schema if column.dataType == TIME]
     numbers = {column.name: F.col(column.name) for column in rows.schema if isinstance(column.dataType, NumericType)}
-    numbers |= {name: epoch_seconds(F.col(name)) for name in times}
+    numbers |= {name: epoch_micros(F.col(name)) / 1e6 for name in times}
     parts = []
     if numbers:
         as_doubles = rows.select(*[nan_to_null(value.cast("double")).alias(name) for name, value in numbers.items()])
@@ -130,7 +130,7 @@ def distinct_by_period(rows: DataFrame, time_column: str, columns: Mapping[str,
         for name, source in columns.items()
     ]
     dated = rows.where(F.col(time_column).isNotNull())
-    daily = dated.groupBy(F.col(time_column).cast("date").alias("day")).agg(F.count("*").alias("rows"), *sketches)
+    daily = dated.groupBy(day_of(time_column).alias("day")).agg(F.count("*").alias("rows"), *sketches)
     day = F.col("day").cast("string")
     periods = daily.withColumn("period_label", F.explode(F.array(day, F.left(day, F.length(day) - 3), F.lit("all"))))
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in columns]

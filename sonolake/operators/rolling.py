@@ -7,64 +7,59 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonolake.functions.clock import HOUR_MICROS, epoch_micros, hours
+from sonolake.functions.clock import HOUR_MICROS, epoch_micros, micros_between
 from sonolake.functions.numeric import rounded
 from sonolake.operators.intervals import Interval, interval_totals
-from sonolake.operators.ordering import BORROWED, SLICE, Series
+from sonolake.operators.series import BORROWED, SLICE, Series
 from sonolake.operators.skew import hot_keys, is_among
+from sonolake.workspace import materialize
 
 WINDOW_READINGS = 6
 READING_ORDER = ("reading_ts", "arrival_no")
 FEATURE_PLACES = 6
-ROLLING_FEATURES = (
-    "cpu_roll_mean",
-    "cpu_roll_std",
-    "mem_roll_mean",
-    "mem_roll_std",
-    "cpu_deviation",
-    "mem_deviation",
-    "error_roll_sum",
-)
+LOAD_FEATURES = ("cpu_roll_mean", "cpu_roll_std", "mem_roll_mean", "mem_roll_std", "cpu_deviation", "mem_deviation")
+ROLLING_FEATURES = (*LOAD_FEATURES, "error_roll_sum")
 # In the deviation score, one error counts as much as this many percentage points of load.
 ERROR_WEIGHT = 10
 
 _LOADS = {"cpu": "cpu_utilization", "mem": "memory_utilization"}
 
 
-def device_series(readings: DataFrame, order: Sequence[str] = READING_ORDER) -> Series:
-    """Each device's readings in time order; readings with the same time follow their arrival."""
-    return Series.of(readings, "device_id", order)
+def device_series(readings: DataFrame, size: int = WINDOW_READINGS, order: Sequence[str] = READING_ORDER) -> Series:
+    """Each device's readings by time and then arrival, for windows of ``size`` readings."""
+    return Series.of(readings, "device_id", order, lookback=size - 1)
 
 
-def _with_baselines(readings: DataFrame, series: Series, size: int, extra: Mapping[str, Column]) -> DataFrame:
-    frame = series.window.rowsBetween(1 - size, Window.currentRow)
+def _with_baselines(readings: DataFrame, series: Series, extra: Mapping[str, Column]) -> DataFrame:
     aggregates = {"error_roll_sum": F.sum("error_count"), **extra}
+    deviations = {}
     for load, column in _LOADS.items():
-        aggregates |= {f"{load}_roll_mean": F.avg(column), f"{load}_roll_std": F.stddev_samp(column)}
-    rolled = series.looking_back(readings, size - 1, {name: value.over(frame) for name, value in aggregates.items()})
-    return rolled.withColumns({f"{load}_deviation": F.col(c) - F.col(f"{load}_roll_mean") for load, c in _LOADS.items()})
+        aggregates[f"{load}_roll_mean"] = F.avg(column)
+        aggregates[f"{load}_roll_std"] = F.stddev_samp(column)
+        deviations[f"{load}_deviation"] = F.col(column) - F.col(f"{load}_roll_mean")
+    frame = series.window.rowsBetween(-series.lookback, Window.currentRow)
+    rolled = series.looking_back(readings, {name: value.over(frame) for name, value in aggregates.items()})
+    return rolled.withColumns(deviations)
 
 
 def with_rolling_features(
-    readings: DataFrame,
-    size: int = WINDOW_READINGS,
-    order: Sequence[str] = READING_ORDER,
-    extra: Mapping[str, Column] | None = None,
+    readings: DataFrame, series: Series | None = None, extra: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add ``ROLLING_FEATURES`` over each reading and the ``size - 1`` before it, however far apart in time.
+    """Add ``ROLLING_FEATURES`` over each reading and the five before it, however far apart in time.
 
-    A null takes a place in the window but is skipped. ``extra`` names further aggregates over the same window.
+    A null takes a place in the window but is skipped. A ``device_series`` can be passed in to choose another window
+    size or order, or to reuse its slices. ``extra`` names further aggregates over the same window.
     """
     extra = extra or {}
-    rolled = _with_baselines(readings, device_series(readings, order), size, extra)
+    rolled = _with_baselines(readings, series or device_series(readings), extra)
     rolled = rolled.fillna(0.0, [f"{load}_roll_std" for load in _LOADS])
-    loads = [rounded(F.col(name), FEATURE_PLACES).alias(name) for name in ROLLING_FEATURES if name != "error_roll_sum"]
+    loads = [rounded(F.col(name), FEATURE_PLACES).alias(name) for name in LOAD_FEATURES]
     return rolled.select(*readings.columns, *loads, "error_roll_sum", *extra)
 
 
 def with_deviation_score(readings: DataFrame, size: int = WINDOW_READINGS) -> DataFrame:
-    """Add an ``anomaly_score`` that needs no model: the further from the rolling baseline, and the more errors, the lower."""
-    rolled = _with_baselines(readings, device_series(readings), size, {})
+    """Add an ``anomaly_score`` that needs no model. It falls with the distance from the baseline and with errors."""
+    rolled = _with_baselines(readings, device_series(readings, size), {})
     terms = [F.abs("cpu_deviation"), F.abs("mem_deviation"), F.col("error_roll_sum") * ERROR_WEIGHT]
     distance = sum(F.coalesce(term, F.lit(0.0)) for term in terms)
     return rolled.select(*readings.columns, rounded(-distance, FEATURE_PLACES).alias("anomaly_score"))
@@ -76,72 +71,85 @@ def _summable_parts() -> dict[str, Column]:
     A window's sum is the difference of two running sums, which would lose digits as those grow. So each load is
     split into a coarse part, whose sums are exact, and a remainder too small to matter.
     """
-    parts = {"window_readings": F.lit(1), "_errors": F.col("error_count")}
-    parts["_errors_n"] = F.col("error_count").isNotNull().cast("int")
+    parts = {
+        "window_readings": F.lit(1),
+        "errors": F.col("error_count"),
+        "errors_n": F.col("error_count").isNotNull().cast("int"),
+    }
     for load, column in _LOADS.items():
         coarse = F.rint(F.col(column) * 1024) / 1024
-        parts |= {f"_{load}_coarse": coarse, f"_{load}_rest": F.col(column) - coarse}
-        parts[f"_{load}_n"] = F.col(column).isNotNull().cast("int")
+        parts[f"{load}_coarse"] = coarse
+        parts[f"{load}_rest"] = F.col(column) - coarse
+        parts[f"{load}_n"] = F.col(column).isNotNull().cast("int")
     return parts
 
 
+def _trailing_sums(readings: DataFrame, span: int, parts: Mapping[str, Column]) -> DataFrame:
+    """The sums of ``parts`` over the ``span`` of ``micros`` up to each reading, with one task per device."""
+    series = Series("device_id", ["micros"])
+    until_now = series.window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    until_start = series.window.rangeBetween(Window.unboundedPreceding, -span)
+    differences = {
+        name: F.sum(part).over(until_now) - F.coalesce(F.sum(part).over(until_start), F.lit(0))
+        for name, part in parts.items()
+    }
+    return series.looking_back(readings, differences).select("arrival_no", "device_id", "reading_ts", *parts)
+
+
+def _sliced_trailing_sums(readings: DataFrame, span: int, parts: Mapping[str, Column]) -> DataFrame:
+    """Like ``_trailing_sums``, for devices that are too large for one task."""
+    window = Interval(F.col("micros") - span, F.col("micros"), includes_start=False, includes_end=True)
+    ends = readings.select("arrival_no", "device_id", "reading_ts", "micros")
+    return interval_totals(ends, "arrival_no", window, readings, "arrival_no", "micros", parts).drop("micros")
+
+
 def clock_window_features(readings: DataFrame, span_hours: int = 6) -> DataFrame:
     """Per reading, the count, mean loads and error sum of its device's readings in the ``span_hours`` up to its time.
 
     The cost per reading does not depend on how many readings a window holds.
     """
-    parts, identity = _summable_parts(), ["arrival_no", "device_id", "reading_ts"]
-    timeline = Window.partitionBy("device_id").orderBy("_micros")
-    until_now = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    until_start = timeline.rangeBetween(Window.unboundedPreceding, -span_hours * HOUR_MICROS)
-    differences = [
-        (F.sum(part).over(until_now) - F.coalesce(F.sum(part).over(until_start), F.lit(0))).alias(name)
-        for name, part in parts.items()
-    ]
+    span, parts = span_hours * HOUR_MICROS, _summable_parts()
+    timed = readings.select("arrival_no", "device_id", "reading_ts", "error_count", *_LOADS.values())
+    timed = timed.withColumn("micros", epoch_micros(F.col("reading_ts")))
     hot = hot_keys(readings, "device_id")
-    is_hot = is_among("device_id", hot)
-    sums = readings.where(~is_hot).withColumn("_micros", epoch_micros(F.col("reading_ts"))).select(*identity, *differences)
+    sums = _trailing_sums(timed.where(~is_among("device_id", hot)), span, parts)
     if hot:
-        busy, now = readings.where(is_hot), F.col("reading_ts")
-        span = Interval(now - hours(span_hours), now, includes_start=False, includes_end=True)
-        sums = sums.unionByName(
-            interval_totals(busy.select(*identity), "arrival_no", span, busy, "arrival_no", "reading_ts", "device_id", parts)
-        )
-
-    def mean(load: str) -> Column:
-        return F.try_divide(F.col(f"_{load}_coarse") + F.col(f"_{load}_rest"), f"_{load}_n").alias(f"{load}_roll_mean")
-
-    errors = F.when(F.col("_errors_n") > 0, F.col("_errors")).alias("error_roll_sum")
-    return sums.select(*identity, "window_readings", *map(mean, _LOADS), errors)
+        busy = materialize(timed.where(is_among("device_id", hot)))
+        sums = sums.unionByName(_sliced_trailing_sums(busy, span, parts))
+    means = [
+        F.try_divide(F.col(f"{load}_coarse") + F.col(f"{load}_rest"), f"{load}_n").alias(f"{load}_roll_mean")
+        for load in _LOADS
+    ]
+    errors = F.when(F.col("errors_n") > 0, F.col("errors")).alias("error_roll_sum")
+    return sums.select("arrival_no", "device_id", "reading_ts", "window_readings", *means, errors)
 
 
 def reporting_gaps(readings: DataFrame) -> DataFrame:
     """The pairs of neighbouring reading times of a device that lie more than an hour apart."""
-    series = device_series(readings)
-    pairs = series.looking_back(readings, 1, {"gap_start": F.lag("reading_ts").over(series.window)})
-    length = F.col("reading_ts") - F.col("gap_start")
-    whole_hours_inside = F.call_function("div", length - F.expr("INTERVAL '0.000001' SECOND"), hours(1))
-    return pairs.where(length > hours(1)).select(
+    series = device_series(readings, size=2)
+    pairs = series.looking_back(readings, {"gap_start": F.lag("reading_ts").over(series.window)})
+    length = micros_between(F.col("gap_start"), F.col("reading_ts"))
+    whole_hours_inside = F.call_function("div", length - 1, F.lit(HOUR_MICROS))
+    gaps = pairs.select(
         "device_id", "gap_start", F.col("reading_ts").alias("gap_end"), whole_hours_inside.alias("missing_hours")
     )
+    return gaps.where(F.col("missing_hours") > 0)
 
 
-def error_trends(readings: DataFrame, priority_rises: int = 3, size: int = WINDOW_READINGS) -> DataFrame:
-    """Per device, how often and for how many readings in a row its rolling error sum rose."""
-    series = device_series(readings)
+def _rises_per_slice(readings: DataFrame, series: Series, size: int) -> DataFrame:
     window = series.window
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     error_sum, place = F.col("error_sum"), F.col("place")
     stall = F.when(~F.col("rises"), place)
     steps = (
-        series.with_lookback(readings, size)
+        series.arrange(readings)
         .withColumn("error_sum", F.sum("error_count").over(window.rowsBetween(1 - size, Window.currentRow)))
         .withColumn("rises", (error_sum > F.lag(error_sum).over(window)).eqNullSafe(True))
         .where(~F.col(BORROWED))
         .withColumn("place", F.row_number().over(window).cast("bigint"))
         .withColumn("streak", place - F.coalesce(F.max(stall).over(so_far), F.lit(0)))
     )
-    slices = steps.groupBy(*series.groups).agg(
+    return steps.groupBy(*series.groups).agg(
         F.count("*").alias("readings"),
         F.count_if("rises").alias("rise_count"),
         F.max("streak").alias("streak"),
@@ -149,12 +157,23 @@ def error_trends(readings: DataFrame, priority_rises: int = 3, size: int = WINDO
         F.coalesce(F.min(stall) - 1, F.count("*")).alias("leading_rises"),
         F.max(stall).alias("last_stall"),
     )
+
+
+def _with_streaks_across_slices(slices: DataFrame) -> DataFrame:
+    """The rises that a slice starts with continue a streak that began after the last stall of an earlier slice."""
+    earlier = Window.partitionBy("device_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    placed = slices.withColumn("offset", F.coalesce(F.sum("readings").over(earlier), F.lit(0)))
+    last_stall = F.coalesce(F.max(F.col("offset") + F.col("last_stall")).over(earlier), F.lit(0))
+    return placed.withColumn("streak", F.greatest("streak", F.col("offset") + F.col("leading_rises") - last_stall))
+
+
+def error_trends(readings: DataFrame, priority_rises: int = 3, size: int = WINDOW_READINGS) -> DataFrame:
+    """Per device, how often and for how many readings in a row its rolling error sum rose."""
+    # Comparing a window with the one before it takes one reading more than a window holds.
+    series = device_series(readings, size + 1)
+    slices = _rises_per_slice(readings, series, size)
     if series.is_sliced:
-        # The rises that a slice starts with continue a streak that began after the last stall of an earlier slice.
-        earlier = Window.partitionBy("device_id").orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        slices = slices.withColumn("offset", F.coalesce(F.sum("readings").over(earlier), F.lit(0)))
-        last_stall = F.coalesce(F.max(F.col("offset") + F.col("last_stall")).over(earlier), F.lit(0))
-        slices = slices.withColumn("streak", F.greatest("streak", F.col("offset") + F.col("leading_rises") - last_stall))
+        slices = _with_streaks_across_slices(slices)
     return slices.groupBy("device_id").agg(
         F.sum("readings").alias("total_readings"),
         F.sum("rise_count").alias("rise_count"),

@@ -12,17 +12,17 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.sources import files
-
 SLICE_ROWS_SETTING = "spark.sonolake.skew.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 16
 # A key that is not among this many largest ones holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1024
-MAX_SALTS = 1024
+MAX_SALTS = 4096
 
-_SMALL_FILE_COUNT = 32
-_SMALL_BYTES_PER_SLICE_ROW = 256
+# Below this many stored bytes per row of a slice, looking for skew takes longer than bearing it.
+_SMALL_INPUT_FACTOR = 128
+# Below this many stored bytes per core, a scan may have too few row groups to keep every core busy.
+_FEW_BYTES_PER_CORE = 32 << 20
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -30,19 +30,17 @@ def slice_rows(spark: SparkSession) -> int:
     return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), SAMPLES_PER_SLICE)
 
 
-def _is_small(rows: DataFrame) -> bool:
-    """Whether the rows come from so few bytes that looking for skew would take longer than bearing it."""
-    spark, sources = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(sources) <= _SMALL_FILE_COUNT:
-        return False
-    return sum(files.size(spark, source) for source in sources) < slice_rows(spark) * _SMALL_BYTES_PER_SLICE_ROW
+def estimated_bytes(rows: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``rows``, from the sizes of their files. Runs no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The values of ``key`` that fill two slices or more, with their estimated row counts. Reads only that column."""
-    if _is_small(rows):
+    per_slice = slice_rows(rows.sparkSession)
+    if estimated_bytes(rows) < per_slice * _SMALL_INPUT_FACTOR:
         return {}
-    rate = SAMPLES_PER_SLICE / slice_rows(rows.sparkSession)
+    rate = SAMPLES_PER_SLICE / per_slice
     counts = rows.select(key).sample(rate, seed=0).groupBy(key).count()
     largest = counts.where(F.col("count") >= 2 * SAMPLES_PER_SLICE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return {value: round(count / rate) for value, count in largest.collect()}
@@ -54,6 +52,10 @@ def is_among(key: str, values: Collection[Any]) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
+def _spark_will_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -64,14 +66,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table with at most one row per key; ``how`` is inner, left, semi or anti.
 
-    Facts with a hot value in the first key column are dealt out over several salts, and only those values' lookup
-    rows are repeated for each salt. Adaptive execution cannot do this where the lookup side is an aggregate.
+    A lookup within the session's broadcast threshold is left to Spark. Beyond it, facts with a hot value in the first
+    key column are dealt out over several salts, and only those values' lookup rows are repeated for each salt.
+    Adaptive execution does not split such a key where the lookup side is itself an aggregate.
 
     ``like`` is a cheaper frame with about the same key counts, such as the feed that the facts were cleaned from.
     ``deal_by`` names columns that tell a key's facts apart; by default all are used, so none can be pruned.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = hot_keys(facts if like is None else like, keys[0])
+    hot = {} if _spark_will_broadcast(lookup) else hot_keys(facts if like is None else like, keys[0])
     if not hot:
         return facts.join(lookup, keys, how)
     spread = min(math.ceil(max(hot.values()) / slice_rows(facts.sparkSession)), MAX_SALTS)
@@ -82,6 +85,6 @@ def lookup_join(
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
-    """Give every core a share of rows that come from only a few files, ahead of costly per-row work."""
+    """Give every core a share of a small input, ahead of costly per-row work. A large input is left as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _is_small(rows) and len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if estimated_bytes(rows) < cores * _FEW_BYTES_PER_CORE else rows

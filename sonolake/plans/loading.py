@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.operators.cleaning import FEED_RULES, rejections, unify_readings
+from sonolake.operators.merging import with_merge_action
 from sonolake.operators.quality import CONSTRAINTS, with_violations
 from sonolake.operators.reports import known_devices
 from sonolake.operators.reshaping import stack
@@ -19,7 +20,7 @@ from sonolake.schemas import EXAM, PATIENT, READING
 from sonolake.sources.clustered import inventory, write_clustered
 from sonolake.sources.inputs import read_input
 from sonolake.sources.tables import Table
-from sonolake.warehouse import Warehouse, merge_actions
+from sonolake.warehouse import Warehouse
 from sonolake.workspace import concurrently, materialize, scratch
 
 
@@ -66,7 +67,7 @@ def _merge_from(
     earlier, later = common.split_deliveries(read_input(table.spark, data_dir, name), cutoff)
     _, staged = concurrently(table.spark, lambda: merge(earlier, 1), lambda: warehouse.stage(name, later))
     merge(staged, 2)
-    return merge_actions(table.read(), 2)
+    return with_merge_action(table.read(), 2)
 
 
 def upsert_patients(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sonolake.operators.ordering import Series
+from sonolake.operators.series import Series
 from sonolake.schemas import DELIVERY, FEEDS, INPUTS, STRING, schema
 from sonolake.sources import files
 from sonolake.sources.formats import csv_header, read_csv

@@ -1,9 +1,14 @@
-"""Parquet tables whose changes become visible all at once."""
+"""Parquet tables whose changes become visible all at once.
+
+Plain Parquet folders cannot be overwritten safely while they are read, or by a job that may stop half-way. This is
+the smallest remedy: Spark writes every change to new folders, and then one small file lists the folders that now
+make up the table. Where Delta Lake or Iceberg is available, this class is the one place to put it.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -12,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sonolake.functions.clock import week_of
-from sonolake.operators.skew import lookup_join
 from sonolake.sources import files
-from sonolake.workspace import small_frame
+from sonolake.workspace import materialize, small_frame
+
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
@@ -28,21 +33,19 @@ class Version:
     counters: dict[str, int] = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
 class Table:
-    """A typed table for one writer at a time.
+    """A typed table at ``path``, for one writer at a time.
 
-    Spark writes each change to new folders; then one small file lists the folders that now make up the table. A job
-    that stops before that leaves the table as it was. A table with a ``time_column`` has a folder per week, and a
-    change rewrites only the weeks it touches. Replaced folders are left in place for readers that are still running.
-
-    ``schema`` applies to a new table. One that exists keeps the types it was declared with.
+    ``schema`` applies to a new table; one that exists keeps the types it was declared with. ``partition`` is an
+    expression with few values, such as a row's week, and lets a change read and rewrite only part of the table.
+    Replaced folders are left in place for readers that are still running.
     """
 
-    spark: SparkSession
-    path: str
-    schema: StructType
-    time_column: str | None = None
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self.partition = F.lit("all") if partition is None else partition
 
     def version(self) -> Version:
         """The current state."""
@@ -53,58 +56,64 @@ class Table:
 
     def declare(self) -> None:
         """Fix the table's columns and types, unless it exists already."""
-        if not self.version().number:
-            self._commit([], (), {})
+        current = self.version()
+        if not current.number:
+            self._commit(current, [], {})
 
     def counter(self, name: str, default: int = 0) -> int:
         """The value that was last committed under ``name``."""
         return self.version().counters.get(name, default)
 
+    def partitions(self) -> set[str]:
+        """The partitions that hold rows."""
+        return {_partition_of(folder) for folder in self.version().folders}
+
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
-        return not self.version().folders
-
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
-        """The current rows: all of them, or those of some periods."""
-        version = self.version()
-        columns = StructType.fromJson(version.columns)
-        folders = [f"{self.path}/{f}" for f in version.folders if periods is None or _period_of(f) in periods]
-        return self.spark.read.schema(columns).parquet(*folders) if folders else small_frame(self.spark, [], columns)
+        return not self.partitions()
 
-    def periods(self, rows: DataFrame, *time_columns: str) -> set[str]:
-        """The periods that the times of ``rows`` fall in. The calendar bounds their number."""
-        periods = F.array(*[self._period(name) for name in time_columns or [self.time_column]])
-        return {str(period) for (period,) in rows.select(F.explode(periods)).distinct().collect() if period}
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """The current rows: all of them, or those of some partitions."""
+        current = self.version()
+        columns = StructType.fromJson(current.columns)
+        folders = [folder for folder in current.folders if partitions is None or _partition_of(folder) in partitions]
+        if not folders:
+            return small_frame(self.spark, [], columns)
+        return self.spark.read.schema(columns).parquet(*[f"{self.path}/{folder}" for folder in folders])
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions that ``rows`` belong in."""
+        distinct = rows.select(self.partition.alias(_PARTITION)).distinct()
+        return {name for (name,) in distinct.select(F.col(_PARTITION).cast("string")).collect()}
+
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and with its types."""
+        columns = StructType.fromJson(self.version().columns)
+        return rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
 
     def unseen(self, rows: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
         """Those of ``rows``, one per key, whose key is not in the table.
 
-        Keys grow over time, so asking only for the range of the new ones lets the scan skip most stored files. The
-        range is taken from ``like``, if given: a cheaper frame that holds all those keys.
+        Keys grow over time, so asking only for the range of the new ones lets the scan skip most stored files, and
+        often spares the join. The range is taken from ``like``, if given: a cheaper frame that holds all those keys.
         """
         if self.is_empty():
             return rows
         low, high = (rows if like is None else like).agg(F.min(key), F.max(key)).first()
-        return rows.join(self.read().where(F.col(key).between(low, high)).select(key), key, "anti")
+        stored = self.read().where(F.col(key).between(low, high)).select(key)
+        return materialize(rows.join(stored, key, "anti")) if stored.count() else rows
 
     def append(self, rows: DataFrame, **counters: int) -> None:
         """Add rows, matching columns by name. Nothing is committed if there are none."""
+        current = self.version()
         if written := self._write(rows):
-            self._commit(written, (), counters)
-
-    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, **counters: int) -> None:
-        """Put ``rows`` in place of the whole table, or of some of its periods."""
-        self._commit(self._write(rows), periods, counters)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], moved_from: str | None = None, **counters: int) -> None:
-        """Store ``rows``, one per key and cheap to scan, in place of the stored rows with the same keys.
+            self._commit(current, current.folders + written, counters)
 
-        If a key's time can change, ``moved_from`` names the column of ``rows`` that holds its stored time.
-        """
-        periods = self.periods(rows, self.time_column, moved_from) if moved_from else self.periods(rows)
-        if periods:
-            untouched = lookup_join(self.read(periods), rows.select(*keys), keys, "anti")
-            self.replace(untouched.unionByName(self._conform(rows)), periods, **counters)
+    def replace(self, rows: DataFrame, partitions: Collection[str] | None = None, **counters: int) -> None:
+        """Put ``rows`` in place of the whole table, or of some of its partitions."""
+        current = self.version()
+        kept = [] if partitions is None else [f for f in current.folders if _partition_of(f) not in partitions]
+        self._commit(current, kept + self._write(rows), counters)
 
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not list, for whoever clears up once no job is running."""
@@ -112,31 +121,23 @@ class Table:
         unused = {folder for write in writes for folder in self._folders(write)} - set(self.version().folders)
         return sorted(f"{self.path}/{folder}" for folder in unused)
 
-    def _period(self, time_column: str | None) -> Column:
-        return week_of(F.col(time_column)) if time_column else F.lit("all")
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        columns = StructType.fromJson(self.version().columns)
-        return rows.select(*[F.col(column.name).cast(column.dataType) for column in columns])
-
     def _folders(self, write: str) -> list[str]:
         names = files.children(self.spark, f"{self.path}/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith("period=")]
+        return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"data/{uuid4().hex}"
-        laid_out = self._conform(rows).withColumn("period", self._period(self.time_column))
-        laid_out.write.partitionBy("period").parquet(f"{self.path}/{write}")
+        laid_out = self.conform(rows).withColumn(_PARTITION, self.partition)
+        laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
         return self._folders(write)
 
-    def _commit(self, written: list[str], replaced: Collection[str] | None, counters: dict[str, int]) -> None:
-        current = self.version()
-        kept = [] if replaced is None else [folder for folder in current.folders if _period_of(folder) not in replaced]
-        version = Version(current.columns, current.number + 1, kept + written, current.counters | counters)
+    def _commit(self, base: Version, folders: list[str], counters: dict[str, int]) -> None:
+        """Publish the version after ``base``; ``FileExistsError`` if another writer has done so in the meantime."""
+        version = Version(base.columns, base.number + 1, folders, base.counters | counters)
         draft = f"{self.path}/versions/{uuid4().hex}.draft"
         files.write_text(self.spark, draft, json.dumps(asdict(version)))
         files.rename(self.spark, draft, f"{self.path}/versions/{version.number:012d}.json")
 
 
-def _period_of(folder: str) -> str:
+def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]

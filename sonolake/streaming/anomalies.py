@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sonolake.functions.clock import week_of
 from sonolake.models.isolation_forest import IsolationForestModel
 from sonolake.operators.cleaning import clean_readings
-from sonolake.operators.rolling import WINDOW_READINGS, with_rolling_features
+from sonolake.operators.rolling import WINDOW_READINGS, device_series, with_rolling_features
 from sonolake.operators.skew import lookup_join
 from sonolake.schemas import BIGINT, BOOLEAN, DOUBLE, INPUTS, INT, STRING, TIME, schema
 from sonolake.sources.tables import Table
@@ -37,7 +38,7 @@ class AnomalyLog:
 
     def __init__(self, spark: SparkSession, path: str, model_path: str):
         self.model = IsolationForestModel.load(spark, model_path)
-        self.table = Table(spark, path, _FLAGS, "reading_ts")
+        self.table = Table(spark, path, _FLAGS, week_of("reading_ts"))
         self.recent = Table(spark, f"{path}/recent", INPUTS["device_telemetry"])
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -53,7 +54,8 @@ class AnomalyLog:
         # The remembered readings have no lateness, which keeps them out of the result.
         timeline = arrived.where(~F.col("is_late")).unionByName(recent, allowMissingColumns=True)
         if not is_committed(self.table, batch_id):
-            scored = self.model.transform(with_rolling_features(timeline, order=_ORDER).dropna(subset="is_late"))
+            features = with_rolling_features(timeline, device_series(timeline, order=_ORDER))
+            scored = self.model.transform(features.dropna(subset="is_late"))
             self.table.append(scored.unionByName(arrived.where("is_late"), allowMissingColumns=True), batch_id=batch_id)
         # Spark applies a limit on a rank before the shuffle, so a busy device sends only a few rows per task.
         age = F.row_number().over(Window.partitionBy("device_id").orderBy(*map(F.desc, _ORDER)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sonolake.functions.clock import day_of, month_of
 from sonolake.operators.cleaning import clean_readings
 from sonolake.schemas import BIGINT, DATE, DOUBLE, STRING, schema
 from sonolake.sources.tables import Table
@@ -19,7 +20,7 @@ class DailyTotals:
     """The table at ``path``. It stores sums and counts, so a late reading is simply added to its own day."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, schema(_KEY, _SUMS), "reading_date")
+        self.table = Table(spark, path, schema(_KEY, _SUMS), month_of("reading_date"))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start adding a stream of the telemetry feed."""
@@ -31,7 +32,7 @@ class DailyTotals:
             return
         contributions = clean_readings(feed).select(
             "device_id",
-            F.col("reading_ts").cast("date").alias("reading_date"),
+            day_of("reading_ts").alias("reading_date"),
             F.lit(1).alias("n_readings"),
             F.col("error_count").alias("total_errors"),
             F.col("cpu_utilization").alias("cpu_sum"),
@@ -39,9 +40,9 @@ class DailyTotals:
             F.col("memory_utilization").alias("memory_sum"),
             F.col("memory_utilization").isNotNull().cast("int").alias("memory_n"),
         )
-        periods = None if self.table.is_empty() else self.table.periods(contributions)
-        together = self.table.read(periods).unionByName(contributions).groupBy(*_KEY.names)
-        self.table.replace(together.agg(*[F.sum(name).alias(name) for name in _SUMS.names]), periods, batch_id=batch_id)
+        months = None if self.table.is_empty() else self.table.partitions_of(contributions)
+        together = self.table.read(months).unionByName(contributions).groupBy(*_KEY.names)
+        self.table.replace(together.agg(*[F.sum(name).alias(name) for name in _SUMS.names]), months, batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """The current totals and means."""

@@ -6,34 +6,41 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sonolake.operators.cleaning import clean_readings
-from sonolake.operators.rolling import ROLLING_FEATURES, WINDOW_READINGS, with_rolling_features
+from sonolake.functions.clock import day_of, week_of
+from sonolake.operators.cleaning import clean_readings, keep_first
+from sonolake.operators.rolling import LOAD_FEATURES, WINDOW_READINGS, device_series, with_rolling_features
 from sonolake.operators.skew import lookup_join
-from sonolake.schemas import BIGINT, DATE, DOUBLE, READING, STRING, schema
+from sonolake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, READING, STRING, schema
 from sonolake.sources.tables import Table
 from sonolake.streaming.runner import is_committed, keep_current
 from sonolake.workspace import concurrently, materialize
 
 _READING = schema(schema(arrival_no=BIGINT), READING)
-_FEATURES = schema(_READING, schema(**dict.fromkeys(ROLLING_FEATURES, DOUBLE)), error_roll_sum=BIGINT)
+_FEATURES = schema(_READING, **dict.fromkeys(LOAD_FEATURES, DOUBLE), error_roll_sum=BIGINT)
+_STORED = schema(_FEATURES, is_correction=BOOLEAN, batch_id=BIGINT)
 _CALENDAR = schema(device_id=STRING, day=DATE, readings=BIGINT, batch_id=BIGINT)
+_CORRECTIONS = "corrections"
 _DEVICE_DAY = ["device_id", "day"]
 
 
 def _with_day(readings: DataFrame) -> DataFrame:
-    return readings.withColumn("day", F.col("reading_ts").cast("date"))
+    return readings.withColumn("day", day_of("reading_ts"))
 
 
 class FeatureTable:
     """The table at ``path``.
 
     A new reading needs the five before it and changes the five after it, however far away in time they are. A small
-    calendar of how many readings each device has per day says where to find them, so a batch reads and recomputes
-    those days and not the history.
+    calendar of how many readings each device has per day says where to find them, so a batch recomputes those days
+    and not the history.
+
+    Late readings touch a few rows in many weeks. Instead of rewriting all those weeks, a batch appends the corrected
+    rows to a partition of their own, which ``read`` lays over the rest and ``compact`` folds in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, _FEATURES, "reading_ts")
+        partition = F.when(F.col("is_correction"), _CORRECTIONS).otherwise(week_of("reading_ts").cast("string"))
+        self.table = Table(spark, path, _STORED, partition)
         self.calendar = Table(spark, f"{path}/calendar", _CALENDAR)
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -42,46 +49,54 @@ class FeatureTable:
 
     def add(self, feed: DataFrame, batch_id: int) -> None:
         """Add one batch, unless it has been added before."""
-        if is_committed(self.table, batch_id):
-            return
-        new = clean_readings(feed).select(*_READING.names)
-        _, changed = concurrently(
-            self.table.spark, lambda: self._note_days(new, batch_id), lambda: self._changed_rows(new, batch_id)
-        )
-        if self.table.is_empty():
-            self.table.append(changed, batch_id=batch_id)
-        else:
-            self.table.upsert(materialize(changed), ["arrival_no"], batch_id=batch_id)
+        new = clean_readings(feed).select(*_READING.names).withColumn("is_correction", F.lit(False))
+        concurrently(self.table.spark, lambda: self._add_days(new, batch_id), lambda: self._add_rows(new, batch_id))
 
     def read(self) -> DataFrame:
         """Every reading so far with its current features."""
-        return self.table.read()
+        return self._corrected(self.table.partitions() - {_CORRECTIONS}).select(*_FEATURES.names)
+
+    def compact(self) -> None:
+        """Fold the corrections into their weeks, which makes reading cheaper. Run it while the stream is stopped."""
+        as_original = {"is_correction": F.lit(False)}
+        weeks = self.table.partitions_of(self.table.read({_CORRECTIONS}).withColumns(as_original))
+        self.table.replace(self._corrected(weeks).withColumns(as_original), weeks | {_CORRECTIONS})
 
-    def _note_days(self, new: DataFrame, batch_id: int) -> None:
+    def _corrected(self, weeks: set[str]) -> DataFrame:
+        corrections = keep_first(self.table.read({_CORRECTIONS}), ["arrival_no"], [F.desc("batch_id")])
+        return self.table.read(weeks).join(corrections, "arrival_no", "anti").unionByName(corrections)
+
+    def _add_days(self, new: DataFrame, batch_id: int) -> None:
         if not is_committed(self.calendar, batch_id):
             days = _with_day(new).groupBy(*_DEVICE_DAY).agg(F.count("*").alias("readings"))
             self.calendar.append(days.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
 
+    def _add_rows(self, new: DataFrame, batch_id: int) -> None:
+        if not is_committed(self.table, batch_id):
+            changed = with_rolling_features(new) if self.table.is_empty() else self._changed_rows(new, batch_id)
+            self.table.append(changed.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id)
+
     def _changed_rows(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The features of every reading, new or stored, whose window holds a new reading."""
-        if self.table.is_empty():
-            return with_rolling_features(new)
         days = materialize(self._days_within_reach(new, batch_id))
-        stored = _with_day(self.table.read(self.table.periods(days, "day")).select(*_READING.names))
-        nearby = lookup_join(stored, days, _DEVICE_DAY, "semi", deal_by=["arrival_no"]).drop("day")
-        both = new.withColumn("is_new", F.lit(True)).unionByName(nearby.withColumn("is_new", F.lit(False)))
-        return with_rolling_features(materialize(both), extra={"is_changed": F.max("is_new")}).where("is_changed")
+        weeks = self.table.partitions_of(days.withColumns({"reading_ts": F.col("day"), "is_correction": F.lit(False)}))
+        stored = self.table.read(weeks).select(*_READING.names).withColumn("is_correction", F.lit(True))
+        nearby = lookup_join(_with_day(stored), days, _DEVICE_DAY, "semi", deal_by=["arrival_no"]).drop("day")
+        # The slices are chosen on the whole weeks, so that the join runs only once.
+        series = device_series(new.unionByName(stored))
+        extra = {"is_unchanged": F.bool_and("is_correction")}
+        return with_rolling_features(new.unionByName(nearby), series, extra).where(~F.col("is_unchanged"))
 
     def _days_within_reach(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The stored days that get new readings, or that less than a window of readings separates from such a day."""
-        stored = self.calendar.read().where(F.col("batch_id") < batch_id).select(*_DEVICE_DAY, "readings", F.lit(False))
+        stored = self.calendar.read().where(F.col("batch_id") < batch_id).drop("batch_id")
         touched = _with_day(new).select(*_DEVICE_DAY, F.lit(0).alias("readings"), F.lit(True).alias("is_touched"))
-        days = touched.union(stored).groupBy(*_DEVICE_DAY)
+        days = touched.unionByName(stored, allowMissingColumns=True).groupBy(*_DEVICE_DAY)
         days = days.agg(F.sum("readings").alias("readings"), F.max("is_touched").alias("is_touched"))
-        for side, order in {"since": F.asc("day"), "until": F.desc("day")}.items():
+        for readings_between, order in {"since_touched": F.asc("day"), "until_touched": F.desc("day")}.items():
             so_far = Window.partitionBy("device_id").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
             at_touched_day = F.max(F.when(F.col("is_touched"), F.col("passed"))).over(so_far)
             days = days.withColumn("passed", F.sum("readings").over(so_far))
-            days = days.withColumn(side, F.col("passed") - F.col("readings") - at_touched_day)
-        is_near = F.least("since", "until") < WINDOW_READINGS - 1
+            days = days.withColumn(readings_between, F.col("passed") - F.col("readings") - at_touched_day)
+        is_near = F.least("since_touched", "until_touched") < WINDOW_READINGS - 1
         return days.where(is_near & (F.col("readings") > 0)).select(*_DEVICE_DAY)

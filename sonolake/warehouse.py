@@ -1,34 +1,42 @@
 """The star schema, and the two ways of filling it.
 
 A *load* adds what the warehouse has not seen and leaves stored rows alone. A *merge* also lets later deliveries
-correct stored rows. Either is all-or-nothing per table, and repeating one changes nothing.
+correct stored rows. Either is all-or-nothing per table, and repeating one changes no row. Feeds are scanned more than
+once, so they should come straight from files or from a stream's batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from sonolake.functions.clock import month_of, week_of
 from sonolake.operators import cleaning
-from sonolake.operators.ordering import with_serial
+from sonolake.operators.merging import keep_latest, merged
+from sonolake.operators.numbering import with_serial
 from sonolake.operators.quality import require_unique
 from sonolake.schemas import BIGINT, BOOLEAN, DELIVERY, DEVICE, DOUBLE, EXAM, INT, PATIENT, READING, TIME, schema
 from sonolake.sources.tables import Table
-from sonolake.workspace import materialize, store
+from sonolake.workspace import store
 
 # Where a stored row came from: its delivery, the load that wrote it, and how often its key has been corrected.
 LINEAGE = schema(DELIVERY, load_no=INT, revision=INT)
-READING_KEY = ("device_id", "reading_ts")
+SCORE_TYPE = DecimalType(4, 2)
+PERCENT_TYPE = DecimalType(5, 2)
 
 
 class Warehouse:
-    """The typed tables under ``root``. New ones keep measures as two-place decimals if ``rounded``, else as doubles."""
+    """The typed tables under ``root``.
+
+    New tables keep their measures as two-place decimals, or with ``rounded=False`` as the doubles that were delivered.
+    Loads and merges are numbered per table, unless the caller gives a ``load_no``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, rounded: bool = True):
-        score, percent = (DecimalType(4, 2), DecimalType(5, 2)) if rounded else (DOUBLE, DOUBLE)
+        score, percent = (SCORE_TYPE, PERCENT_TYPE) if rounded else (DOUBLE, DOUBLE)
         patient = schema(PATIENT, LINEAGE, created_at=TIME)
         device = schema(DEVICE, is_registered=BOOLEAN, has_exams=BOOLEAN, has_telemetry=BOOLEAN, created_at=TIME)
         exam = schema(EXAM, LINEAGE, image_quality_score=score, loaded_at=TIME)
@@ -38,8 +46,8 @@ class Warehouse:
         self.root = root
         self.patients = Table(spark, f"{root}/dim_patients", patient)
         self.devices = Table(spark, f"{root}/dim_devices", device)
-        self.exams = Table(spark, f"{root}/fact_ultrasound_exams", exam, "exam_timestamp")
-        self.telemetry = Table(spark, f"{root}/fact_device_telemetry", reading, "reading_ts")
+        self.exams = Table(spark, f"{root}/fact_ultrasound_exams", exam, month_of("exam_timestamp"))
+        self.telemetry = Table(spark, f"{root}/fact_device_telemetry", reading, week_of("reading_ts"))
 
     @property
     def tables(self) -> list[Table]:
@@ -58,7 +66,8 @@ class Warehouse:
 
     def readings(self) -> DataFrame:
         """The stored telemetry with the types of the feed, as the analyses take it."""
-        return self.telemetry.read().select(*DELIVERY.names, *[F.col(c.name).cast(c.dataType) for c in READING])
+        measures = [F.col(column.name).cast(column.dataType) for column in READING]
+        return self.telemetry.read().select(*DELIVERY.names, *measures)
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Land rows, unchecked, in the staging table ``stg_<name>`` in place of its earlier content."""
@@ -70,8 +79,8 @@ class Warehouse:
 
     def load_devices(self, devices: DataFrame) -> None:
         """Rebuild the device dimension. Columns that ``devices`` lacks stay null."""
-        complete = devices.unionByName(self.devices.read(periods=()), allowMissingColumns=True)
-        self.devices.replace(complete.withColumn("created_at", F.localtimestamp()))
+        absent = {name: F.lit(None) for name in self.devices.schema.names if name not in devices.columns}
+        self.devices.replace(devices.withColumns(absent | {"created_at": F.localtimestamp()}))
 
     def load_patients(self, feed: DataFrame, load_no: int | None = None) -> None:
         """Store the first valid row of each patient who is not stored yet."""
@@ -89,32 +98,34 @@ class Warehouse:
 
     def load_telemetry(self, feed: DataFrame, load_no: int | None = None) -> None:
         """Store every reading whose ``arrival_no`` is not stored yet, continuing ``telemetry_id`` without a gap."""
-        readings = self.telemetry.unseen(cleaning.clean_readings(feed), "arrival_no")
-        numbered, counters = self._with_telemetry_ids(readings)
-        _append(self.telemetry, numbered, load_no, **counters)
+        readings, last_id = self._with_telemetry_ids(self.telemetry.unseen(cleaning.clean_readings(feed), "arrival_no"))
+        _append(self.telemetry, readings, load_no, last_telemetry_id=last_id)
 
     def merge_patients(self, deliveries: DataFrame, load_no: int | None = None) -> None:
         """Store each patient's latest valid row."""
-        _merge(self.patients, deliveries.where(cleaning.PATIENT_RULES.is_valid), ["patient_id"], load_no)
+        valid = deliveries.where(cleaning.PATIENT_RULES.is_valid)
+        _merge(self.patients, valid, ["patient_id"], load_no, inherited=["created_at"])
 
     def merge_exams(self, deliveries: DataFrame, load_no: int | None = None) -> None:
         """Store each exam's latest valid row. An exam whose date changes leaves nothing under the old one."""
-        _merge(self.exams, deliveries.where(cleaning.EXAM_RULES.is_valid), ["exam_id"], load_no)
+        valid = deliveries.where(cleaning.EXAM_RULES.is_valid)
+        revised = self.exams.read().join(valid.select("exam_id").distinct(), "exam_id", "semi")
+        times = valid.select("exam_timestamp").union(revised.select("exam_timestamp"))
+        _merge(self.exams, valid, ["exam_id"], load_no, touching=times)
 
     def merge_telemetry(self, deliveries: DataFrame, load_no: int | None = None) -> None:
-        """Store the latest reading of each device and time. A corrected reading keeps its ``telemetry_id``."""
-        _merge(self.telemetry, cleaning.clean_readings(deliveries), READING_KEY, load_no, self._with_telemetry_ids)
+        """Store the latest reading of each device and time.
+
+        A corrected reading keeps its ``telemetry_id``. The ids drawn for superseded versions stay unused.
+        """
+        readings, last_id = self._with_telemetry_ids(cleaning.clean_readings(deliveries))
+        key = ["reading_ts", "device_id"]
+        _merge(self.telemetry, readings, key, load_no, readings, ["telemetry_id"], last_telemetry_id=last_id)
 
-    def _with_telemetry_ids(self, readings: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    def _with_telemetry_ids(self, readings: DataFrame) -> tuple[DataFrame, int]:
         last_id = self.telemetry.counter("last_telemetry_id")
         numbered, count = with_serial(readings, "telemetry_id", start=last_id + 1)
-        return numbered, {"last_telemetry_id": last_id + count}
-
-
-def merge_actions(stored: DataFrame, load_no: int) -> DataFrame:
-    """Add ``merge_action``: whether the merge with that number kept, inserted or updated each stored row."""
-    action = F.when(F.col("load_no") != load_no, "kept").when(F.col("revision") == 0, "inserted").otherwise("updated")
-    return stored.withColumn("merge_action", action)
+        return numbered, last_id + count
 
 
 def _stamped(rows: DataFrame, load_no: int) -> DataFrame:
@@ -132,26 +143,15 @@ def _merge(
     valid: DataFrame,
     keys: Sequence[str],
     load_no: int | None,
-    with_ids: Callable[[DataFrame], tuple[DataFrame, dict[str, int]]] | None = None,
+    touching: DataFrame | None = None,
+    inherited: Sequence[str] = (),
+    **counters: int,
 ) -> None:
-    """Store the rows of ``valid`` that are new or take precedence over the stored row of their key."""
-    load_no = load_no or table.counter("last_load_no") + 1
-    latest = cleaning.keep_latest(valid, keys)
+    """Merge ``valid`` into the partitions that the rows of ``touching`` belong in, or into the whole table."""
     if table.is_empty():
-        rows, counters = with_ids(latest) if with_ids else (latest, {})
-        _append(table, rows, load_no, **counters)
+        _append(table, keep_latest(valid, keys), load_no, **counters)
         return
-
-    time_can_change = table.time_column is not None and table.time_column not in keys
-    inherited = [name for name in ("created_at", "telemetry_id") if name in table.schema.names]
-    remembered = ["revision", *inherited, *([table.time_column] if time_can_change else [])]
-    stored = table.read(table.periods(valid) if table.time_column in keys else None)
-    held = stored.groupBy(*keys).agg(F.max(F.struct(cleaning.precedence().alias("rank"), *remembered)).alias("held"))
-    wins = F.col("held").isNull() | (cleaning.precedence() > F.col("held.rank"))
-    changes = latest.join(held, list(keys), "left").where(wins)
-    changes, counters = with_ids(changes) if with_ids else (materialize(changes), {})
-
-    carried = {name: F.coalesce(f"held.{name}", name) for name in inherited}
-    rows = _stamped(changes, load_no).withColumns({"revision": F.nvl(F.col("held.revision") + 1, F.lit(0)), **carried})
-    moved_from = f"held.{table.time_column}" if time_can_change else None
-    table.upsert(rows, keys, moved_from, last_load_no=load_no, **counters)
+    load_no = load_no or table.counter("last_load_no") + 1
+    partitions = None if touching is None else table.partitions_of(touching)
+    rows = merged(table.read(partitions), table.conform(_stamped(valid, load_no)), keys, inherited)
+    table.replace(rows, partitions, last_load_no=load_no, **counters)
