@@ -48,8 +48,9 @@ def _train_centres(items: DataFrame, key: str, dimensions: int, seed: int) -> np
     if n_cells < 2:
         return np.zeros((1, dimensions))
     sample = items.where(seeded_uniform(seed, "centres", key) < n_cells * _TRAINING_ROWS_PER_CELL / count)
-    clustering = KMeans(featuresCol="embedding", k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", seed=seed)
-    return np.array(clustering.fit(sample.select(array_to_vector(F.col("embedding")).alias("embedding"))).clusterCenters())
+    clustering = KMeans(k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", seed=seed)
+    vectors = sample.select(array_to_vector(F.col("embedding")).alias("features"))
+    return np.array(clustering.fit(vectors).clusterCenters())
 
 
 def _probes_for_recall(stored: DataFrame, key: str, centres: np.ndarray, recall: float, seed: int) -> int:

@@ -50,7 +50,7 @@ def load_classifier(spark: SparkSession, path: str) -> Classifier:
 
 
 def with_prediction(model: Classifier, records: DataFrame) -> DataFrame:
-    """Add ``follow_up_probability`` and the 0/1 ``predicted_followup``. A missing feature column is a ``ValueError``."""
+    """Add ``follow_up_probability`` and the 0/1 ``predicted_followup``. A missing feature is a ``ValueError``."""
     scored = model.transform(records).withColumnRenamed(PROBABILITY, "follow_up_probability")
     return scored.withColumn("predicted_followup", predicts_positive("follow_up_probability").cast("int"))
 

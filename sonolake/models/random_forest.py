@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import seeded_hash
+from sonolake.functions.rules import present
 from sonolake.models.decision_trees import (
     COUNT_SCHEMA,
     NO_SPLIT,
@@ -199,7 +200,8 @@ class RandomForestModel:
 
         located = self.encoding.look_up(rows, "position", "_positions")
         codes = self.book.encode(F.col("_positions"), [F.col(name).cast("double") for name in self.encoding.numeric])
-        return located.withColumn(PROBABILITY, forest_probability(codes)).drop("_positions")
+        probability = F.when(present(*self.encoding.numeric), forest_probability(codes))
+        return located.withColumn(PROBABILITY, probability).drop("_positions")
 
     def importances(self) -> DataFrame:
         """Each ``feature`` with its share of a tree's impurity decrease, averaged over the trees. They add up to 1."""

@@ -100,6 +100,7 @@ def rejections(feed: DataFrame, rules: FeedRules) -> DataFrame:
         return invalid
     valid = feed.where(rules.is_valid)
     claims = valid.groupBy(rules.key).agg(F.min("arrival_no").alias("kept_arrival_no"), F.count("*").alias("claims"))
-    contested = lookup_join(valid, claims.where(F.col("claims") > 1).drop("claims"), rules.key, deal_by=["arrival_no"])
-    repeats = contested.where(F.col("arrival_no") > F.col("kept_arrival_no"))
+    contested = claims.where(F.col("claims") > 1).drop("claims")
+    claimants = lookup_join(valid, contested, rules.key, deal_by=["arrival_no"])
+    repeats = claimants.where(F.col("arrival_no") > F.col("kept_arrival_no"))
     return invalid.unionByName(repeats.withColumn("reason", F.lit("duplicate_key")))

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.functions.numeric import nan_to_null, ratio
+from sonolake.functions.numeric import ratio
+from sonolake.functions.records import record
 from sonolake.operators.series import Series
 from sonolake.schemas import BIGINT, DOUBLE, STRING, schema
 from sonolake.workspace import materialize, small_frame
@@ -73,10 +74,7 @@ def confusion_counts(scored: DataFrame, models: Sequence[str]) -> DataFrame:
 def confusion_cells(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """The four cells of each model's confusion matrix, empty ones included."""
     cells = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
-    lines = [
-        F.struct(F.lit(actual).alias("actual"), F.lit(predicted).alias("predicted"), F.col(name).alias("row_count"))
-        for name, (actual, predicted) in cells.items()
-    ]
+    lines = [record(actual=actual, predicted=said, row_count=F.col(name)) for name, (actual, said) in cells.items()]
     return confusion_counts(scored, models).select("model", F.inline(F.array(*lines)))
 
 
@@ -110,10 +108,7 @@ def per_class_report(scored: DataFrame, models: Sequence[str]) -> DataFrame:
         "macro_avg": ({name: (zero[name] + one[name]) / 2 for name in one}, total),
         "weighted_avg": ({name: ratio(zero[name] * zeros + one[name] * ones, total) for name in one}, total),
     }
-    lines = [
-        F.struct(F.lit(row).alias("report_row"), *[v.alias(n) for n, v in measures.items()], support.alias("support"))
-        for row, (measures, support) in report.items()
-    ]
+    lines = [record(report_row=row, **measures, support=support) for row, (measures, support) in report.items()]
     return confusion_counts(scored, models).select("model", F.inline(F.array(*lines)))
 
 
@@ -133,27 +128,3 @@ def roc_points(scored: DataFrame, models: Sequence[str]) -> DataFrame:
         rate("negatives").alias("false_positive_rate"),
         rate("positives").alias("true_positive_rate"),
     )
-
-
-def side_by_side(runs: DataFrame, params: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Recorded runs with one column per named parameter and metric. The last entry of a name counts."""
-
-    def last(kind: str, name: str) -> Column:
-        entries = F.filter(f"{kind}s", lambda entry: entry[f"{kind}_name"] == name)
-        return F.try_element_at(entries, F.lit(-1))[f"{kind}_value"]
-
-    return runs.select(
-        "run_id",
-        "experiment",
-        *[last("param", name).alias(name) for name in params],
-        *[nan_to_null(last("metric", name)).alias(name) for name in metrics],
-    )
-
-
-def with_f1_rank(runs: DataFrame, preferred_model: str) -> DataFrame:
-    """Rank each experiment's runs that have an ``f1_score``. Ties go to ``preferred_model``, then the earlier run."""
-    has_score = F.col("f1_score").isNotNull()
-    keyed = runs.withColumns({"_falling": -F.col("f1_score"), "_other": ~F.col("model_type").eqNullSafe(preferred_model)})
-    series = Series.of(keyed, "experiment", ["_falling", "_other", "run_id"])
-    ranked = series.running_totals(keyed, {"f1_rank": has_score.cast("int")})
-    return ranked.select(*runs.columns, F.when(has_score, F.col("f1_rank")).alias("f1_rank"))

@@ -46,7 +46,7 @@ def quality_against_errors(exams: DataFrame) -> DataFrame:
 
 
 def inspection_list(flagged: DataFrame, exams: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """The devices in the order they should be inspected, with their sustained spikes and the exams made after a flag."""
+    """The devices in order of inspection, with their sustained spikes and the exams made after a flag."""
     series = device_series(flagged, size=3)
     before, before_that = (F.lag("anomaly_flag", back, 0).over(series.window) for back in (1, 2))
     marked = series.looking_back(flagged, {"is_second_in_run": is_flagged() & (before == 1) & (before_that == 0)})

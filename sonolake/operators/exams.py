@@ -39,6 +39,16 @@ def labelled_exams(patient_feed: DataFrame, exam_feed: DataFrame) -> DataFrame:
     return exams.withColumn("target", needs_follow_up().cast("int")).select(*LABELLED_EXAM.names)
 
 
+def exams_by_patient(patient_feed: DataFrame, exam_feed: DataFrame) -> DataFrame:
+    """Every clean patient once per clean exam, and a patient without any once with nulls.
+
+    An outer join could not split a patient with very many exams, so the two kinds of patient are joined apart.
+    """
+    examined = clean_exams(exam_feed).select("patient_id").distinct()
+    unexamined = clean_patients(patient_feed).select(*PATIENT.names).join(examined, "patient_id", "anti")
+    return unexamined.unionByName(_with_patients(patient_feed, exam_feed, "inner"), allowMissingColumns=True)
+
+
 def rule_probability() -> Column:
     """The rule of thumb over ``risk_category`` and ``age``. An unlisted category counts as the default one."""
     listed = [F.when(F.col("risk_category") == risk, percent) for risk, percent in RISK_PERCENT.items()]

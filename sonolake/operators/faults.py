@@ -44,11 +44,14 @@ def with_faults(readings: DataFrame, profile: FaultProfile = FaultProfile()) ->
     def draw(purpose: str, low: float = 0, high: float = 1) -> Column:
         return low + (high - low) * seeded_uniform(profile.seed, purpose, "arrival_no")
 
+    def raised(load: str, low: float, high: float) -> Column:
+        return clamp(F.col(load) + draw(load, low, high), *PERCENT_RANGE)
+
     fewest, most = profile.added_errors
     errors = F.col("error_count") + F.floor(draw("errors", fewest, most + 1))
     faulty = {
-        "cpu_utilization": clamp(F.col("cpu_utilization") + draw("cpu", *profile.added_cpu), *PERCENT_RANGE),
-        "memory_utilization": clamp(F.col("memory_utilization") + draw("memory", *profile.added_memory), *PERCENT_RANGE),
+        "cpu_utilization": raised("cpu_utilization", *profile.added_cpu),
+        "memory_utilization": raised("memory_utilization", *profile.added_memory),
         "error_count": clamp(errors, 0, _MAX_ERROR_COUNT).cast("int"),
         "uptime_flag": (draw("offline") >= profile.offline_share).cast("int"),
     }

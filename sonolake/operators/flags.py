@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.clock import day_of
 from sonolake.functions.numeric import percent_half_even, ratio
+from sonolake.functions.records import record
 from sonolake.operators.intervals import Interval, interval_totals
 from sonolake.operators.numbering import with_position
 from sonolake.operators.percentiles import percentiles
 from sonolake.operators.rolling import device_series
+from sonolake.schemas import BIGINT, DOUBLE, STRING, schema
 from sonolake.workspace import materialize
 
 CONTAMINATION = 0.05
 CONTAMINATIONS = (0.02, 0.05, 0.1)
+DEVICE_SUMMARY = schema(device_id=STRING, total_readings=BIGINT, anomaly_count=BIGINT, anomaly_rate_pct=DOUBLE)
 
 # The troubleshooting procedure: rates in percent at which a device is escalated or monitored, the readings it takes
 # to trust a rate, and the errors in one reading that count as a spike.
@@ -58,11 +61,11 @@ def estimated_thresholds(scored: DataFrame, contaminations: Sequence[float] = CO
     scores = materialize(scored.select("anomaly_score"))
     (estimates,) = scores.agg(F.percentile_approx("anomaly_score", list(contaminations), _SKETCH_ACCURACY)).first()
     lines = [
-        F.struct(
-            F.lit(contamination).alias("contamination"),
-            F.count("*").alias("total_readings"),
-            F.lit(threshold).cast("double").alias("threshold"),
-            F.count_if(F.col("anomaly_score") < F.lit(threshold)).alias("anomaly_count"),
+        record(
+            contamination=contamination,
+            total_readings=F.count("*"),
+            threshold=F.lit(threshold).cast("double"),
+            anomaly_count=F.count_if(F.col("anomaly_score") < F.lit(threshold)),
         )
         for contamination, threshold in zip(contaminations, estimates or [None] * len(contaminations))
     ]

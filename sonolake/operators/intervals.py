@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.records import record
 from sonolake.operators.series import Series
 
 # Where an entry of the timeline stands among those with the same time.
@@ -26,13 +27,11 @@ class Interval:
 
 def _both_ends(interval: Interval, payload: Column) -> Column:
     """The two timeline entries of an interval. Only the closing one carries the row's other columns."""
-
-    def entry(time: Column, side: int, sign: int, row: Column) -> Column:
-        return F.struct(time.alias("_time"), F.lit(side).alias("_side"), F.lit(sign).alias("_sign"), row.alias("_row"))
-
+    start_side = _BEFORE_EVENTS if interval.includes_start else _AFTER_EVENTS
+    end_side = _AFTER_EVENTS if interval.includes_end else _BEFORE_EVENTS
     return F.array(
-        entry(interval.start, _BEFORE_EVENTS if interval.includes_start else _AFTER_EVENTS, -1, F.lit(None)),
-        entry(interval.end, _AFTER_EVENTS if interval.includes_end else _BEFORE_EVENTS, 1, payload),
+        record(_time=interval.start, _side=start_side, _sign=-1, _row=None),
+        record(_time=interval.end, _side=end_side, _sign=1, _row=payload),
     )
 
 

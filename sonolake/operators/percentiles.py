@@ -14,6 +14,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.records import record
 from sonolake.functions.rules import any_of
 from sonolake.operators.reshaping import column_values
 from sonolake.operators.series import Series
@@ -141,7 +142,7 @@ def estimated_percentiles_by(
 
     def line(column: str) -> Column:
         estimates = F.percentile_approx(column, list(fractions.values()), math.ceil(1 / rank_error))
-        named = [estimates[index].alias(name) for index, name in enumerate(fractions)]
-        return F.struct(F.lit(column).alias("column_name"), F.count(column).alias("n_values"), *named)
+        named = {name: estimates[index] for index, name in enumerate(fractions)}
+        return record(column_name=column, n_values=F.count(column), **named)
 
     return rows.groupBy(key).agg(F.array(*map(line, columns)).alias("lines")).select(key, F.inline("lines"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from sonolake.functions.clock import day_of, epoch_micros
 from sonolake.functions.numeric import is_missing, nan_to_null
+from sonolake.functions.records import record
 from sonolake.operators.percentiles import percentiles_of_columns
 from sonolake.operators.reshaping import column_values
 from sonolake.schemas import DOUBLE, STRING, TIME
@@ -34,10 +35,7 @@ def text_columns(schema: StructType) -> list[str]:
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Per column, how many values are null or NaN, from one scan."""
-    per_column = [
-        F.struct(F.lit(column.name).alias("column_name"), F.count_if(is_missing(column)).alias("missing_count"))
-        for column in rows.schema
-    ]
+    per_column = [record(column_name=field.name, missing_count=F.count_if(is_missing(field))) for field in rows.schema]
     counted = rows.agg(F.count("*").alias("row_count"), F.array(*per_column).alias("columns"))
     return counted.select("row_count", F.inline("columns")).select(
         "column_name", "row_count", "missing_count", F.try_divide("missing_count", "row_count").alias("missing_share")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import is_missing
+from sonolake.functions.records import record
 from sonolake.functions.rules import any_of, names_where, present
 from sonolake.operators.skew import lookup_join
 
@@ -117,7 +118,7 @@ def constraint_violations(rows: DataFrame, declared: Constraints, tables: Mappin
         return is_large & ~is_missing(rows.schema[name]) & F.col(name).try_cast(data_type).isNull()
 
     def line(name: str, rule: str, count: Column) -> Column:
-        return F.struct(F.lit(name).alias("column_name"), F.lit(rule).alias("rule"), count.alias("violations"))
+        return record(column_name=name, rule=rule, violations=count)
 
     lines = [
         *[line(name, "not_null", F.count_if(F.col(name).isNull())) for name in declared.not_null],

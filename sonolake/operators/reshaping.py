@@ -24,4 +24,4 @@ def column_values(rows: DataFrame, data_type: DataType) -> DataFrame:
     cells = rows.select(*[F.col(name).cast(data_type) for name in rows.columns])
     blanks = [(name, None) for name in rows.columns]
     placeholders = small_frame(rows.sparkSession, blanks, schema(column_name=STRING, value=data_type))
-    return cells.unpivot([], rows.columns, "column_name", "value").union(placeholders.coalesce(1))
+    return cells.unpivot([], rows.columns, "column_name", "value").union(placeholders)

@@ -11,7 +11,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_JSON = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+from sonolake.functions.literals import EXACT_JSON
+from sonolake.functions.records import record
 
 
 def _link(resource_type: str, id_column: str) -> Column:
@@ -20,12 +21,12 @@ def _link(resource_type: str, id_column: str) -> Column:
 
 def _resource(resource_type: str, id_column: str, links: Mapping[str, Column], **members: Column) -> Column:
     resource_id = F.col(id_column).cast("string")
-    document = {"resourceType": F.lit(resource_type), "id": resource_id, **links, **members}
-    return F.struct(
-        F.lit(resource_type).alias("resource_type"),
-        resource_id.alias("resource_id"),
-        F.array(*links.values()).cast("array<string>").alias("refers_to"),
-        F.to_json(F.struct(*[value.alias(name) for name, value in document.items()]), _JSON).alias("document"),
+    document = record(resourceType=resource_type, id=resource_id, **links, **members)
+    return record(
+        resource_type=resource_type,
+        resource_id=resource_id,
+        refers_to=F.array(*links.values()).cast("array<string>"),
+        document=F.to_json(document, EXACT_JSON | {"ignoreNullFields": "false"}),
     )
 
 

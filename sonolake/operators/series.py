@@ -119,13 +119,14 @@ class Series:
 
         This is a binary search with one projection per step, which keeps it inside generated code.
         """
-        place, place_type = F.struct(self.key, *self.order), rows.select(self.key, *self.order).schema
-        passed = F.col("_passed")
-        rows = rows.withColumn("_passed", F.when(is_among(self.key, self.hot), 0))
+        place, passed, is_hot = F.col("_place"), F.col("_passed"), is_among(self.key, self.hot)
+        rows = rows.withColumn("_place", F.when(is_hot, F.struct(self.key, *self.order)))
+        rows = rows.withColumn("_passed", F.when(is_hot, 0))
+        place_type = rows.schema["_place"].dataType
         for step in reversed(range(len(self.marks).bit_length())):
             midpoints = array_literal(self.marks[2**step - 1 :: 2 ** (step + 1)], place_type)
             rows = rows.withColumn("_passed", passed * 2 + F.when(F.get(midpoints, passed) <= place, 1).otherwise(0))
-        return rows
+        return rows.drop("_place")
 
 
 def _sample_marks(

@@ -41,7 +41,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def file_report(parsed: DataFrame) -> DataFrame:
-    """Per file of parsed lines marked with ``is_record``: its records, its bad ones, and the rows a strict load takes."""
+    """Per file of parsed lines marked with ``is_record``: its records, its bad ones, and the rows to load."""
     is_bad = F.col("is_record") & F.col("is_bad")
     report = parsed.groupBy("file_path").agg(
         F.count_if("is_record").alias("records"),

@@ -112,7 +112,7 @@ def train_from_dataset(spark: SparkSession, dataset_path: str, output: str | Non
         spark,
         lambda: experiment.record(runs),
         lambda: followup.save_winner(spark, winner, f"{root}/models"),
-        lambda: write_csv(comparison.coalesce(1), f"{root}/model_comparison"),
+        lambda: write_csv(comparison, f"{root}/model_comparison"),
     )
     return comparison
 

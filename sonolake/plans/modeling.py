@@ -92,13 +92,3 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the full ROC curve of each baseline scorer, one point per distinct score."""
     return evaluation.roc_points(baseline_scores(common.labelled(spark, data_dir)), BASELINES)
-
-
-def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay recorded training runs side by side, and rank the classifiers of each experiment by F1."""
-    runs = evaluation.side_by_side(
-        read_input(spark, data_dir, "training_runs"),
-        params=["model_type", "contamination"],
-        metrics=["f1_score", "roc_auc", "overall_anomaly_rate"],
-    )
-    return evaluation.with_f1_rank(runs, preferred_model="random_forest")

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from sonolake.operators import reports
+from sonolake.operators.exams import exams_by_patient
 from sonolake.operators.quality import feed_checks
 from sonolake.plans import common
 from sonolake.schemas import BIGINT, EXAM, FEEDS, PATIENT, READING, STRING, schema
@@ -30,6 +31,11 @@ def patient_features(
     return _catalog(spark, output, database).create_table("patient_features", history)
 
 
+def patients_with_exams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every patient with each of their exams, keeping the patients who have none."""
+    return exams_by_patient(read_input(spark, data_dir, "patients"), read_input(spark, data_dir, "ultrasound_exams"))
+
+
 def device_uptime_stats(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:

@@ -11,6 +11,12 @@ PATIENT_HISTORY = f"""
     GROUP BY ALL
 """
 
+EXAMS_BY_PATIENT = f"""
+    SELECT patient_id, age, sex, risk_category, exam_id, device_id, exam_type, exam_timestamp, image_quality_score,
+           outcome_label
+    FROM ({CLEAN_PATIENTS}) LEFT JOIN ({CLEAN_EXAMS}) USING (patient_id)
+"""
+
 LIFETIME_STATISTICS = """
     SELECT device_id, count(*) AS telemetry_points,
            avg(cpu_usage) FILTER (NOT isnan(cpu_usage)) AS avg_cpu_usage,

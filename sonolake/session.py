@@ -7,6 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+APP_NAME = "sonolake"
+
 
 def local_session(
     cores: int | None = None, memory: str = "8g", settings: Mapping[str, str] | None = None
@@ -21,7 +23,13 @@ def local_session(
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("sonolake")
+    builder = SparkSession.builder.master(f"local[{cores}]").appName(APP_NAME)
     spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def job_session() -> SparkSession:
+    """The session that ``spark-submit`` configured, or a local one if the program was started without it."""
+    is_submitted = "PYSPARK_GATEWAY_PORT" in os.environ
+    return SparkSession.builder.appName(APP_NAME).getOrCreate() if is_submitted else local_session()

@@ -49,7 +49,7 @@ def _descend(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, root: str, suffix: str = MARKDOWN_SUFFIX) -> DataFrame:
-    """``source_path``, relative to ``root``, and the unchanged UTF-8 ``body`` of every file whose name ends in ``suffix``.
+    """The relative ``source_path`` and the unchanged UTF-8 ``body`` of every file whose name ends in ``suffix``.
 
     A tree without such a file raises ``FileNotFoundError``.
     """

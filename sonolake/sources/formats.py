@@ -9,28 +9,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sonolake.functions.literals import EXACT_JSON
 from sonolake.functions.numeric import finite_or_null, is_floating
 from sonolake.sources import files
 
+# If no value holds a line break, setting this to false lets several tasks share one large CSV file.
+MULTILINE_SETTING = "spark.sonolake.csv.multiLine"
+
 _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # With a null marker that no file contains, an empty field is still null but a quoted empty field is empty text.
 _UNUSED_NULL_MARKER = "\ufdd0"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of headed CSV files, replacing an earlier result. Name order follows the frame's sort order."""
-    rows.write.options(**_CSV, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode="overwrite")
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a folder of headed CSV files, by default in place of an earlier one. Name order follows sort order."""
+    rows.write.options(**_CSV, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode)
+
+
+def csv_read_options(spark: SparkSession) -> dict[str, str | bool]:
+    """The options for reading a folder tree of headed CSV files. A value unfit for its type fails the job."""
+    multiline = spark.conf.get(MULTILINE_SETTING, "true")
+    return _CSV | {
+        "nullValue": _UNUSED_NULL_MARKER,
+        "multiLine": multiline,
+        "recursiveFileLookup": True,
+        "mode": "FAILFAST",
+    }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = True) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a headed CSV file or a folder tree of them.
 
-    With a ``schema``, columns are taken by position and a value unfit for its type fails the job; without one,
-    names come from the header and types are inferred. If no value holds a line break, ``multiline=False`` lets
-    several tasks share one large file.
+    With a ``schema``, columns are taken by position. Without one, names come from the header and types are inferred.
     """
-    reader = spark.read.options(**_CSV, nullValue=_UNUSED_NULL_MARKER, multiLine=multiline, recursiveFileLookup=True)
-    return reader.csv(files.require(spark, path, "CSV input"), schema, inferSchema=schema is None, mode="FAILFAST")
+    reader = spark.read.options(**csv_read_options(spark))
+    return reader.csv(files.require(spark, path, "CSV input"), schema, inferSchema=schema is None)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -40,9 +53,8 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON object per row, replacing an earlier result. JSON has no NaN or infinity, so they become null."""
-    finite = rows.withColumns({f.name: finite_or_null(F.col(f.name)) for f in rows.schema if is_floating(f)})
-    writer = finite.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", ignoreNullFields=False)
-    writer.json(path, mode="overwrite")
+    finite = {column.name: finite_or_null(F.col(column.name)) for column in rows.schema if is_floating(column)}
+    rows.withColumns(finite).write.options(**EXACT_JSON, ignoreNullFields=False).json(path, mode="overwrite")
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType, as_array: bool = False) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,20 +16,36 @@ _ARRIVALS_PER_DAY = 10**13
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``<name>.parquet``.
+    """Read the table ``<name>.parquet``; ``FileNotFoundError`` if the input is missing.
 
-    A feed may instead be delivered as headed CSV, in ``<name>.csv`` or in files under ``<name>/``. A missing input
-    raises ``FileNotFoundError``.
+    A feed may instead be delivered as headed CSV, in ``<name>.csv`` or in files under ``<name>/``, and the uploaded
+    lines as the files themselves, under ``landing_lines/``.
     """
     table = f"{data_dir}/{name}.parquet"
-    if name in FEEDS and not files.exists(spark, table):
-        for path in (f"{data_dir}/{name}.csv", f"{data_dir}/{name}"):
-            if files.exists(spark, path):
-                return read_csv_feed(spark, path, name)
+    if not files.exists(spark, table):
+        delivered = [path for path in (f"{data_dir}/{name}.csv", f"{data_dir}/{name}") if files.exists(spark, path)]
+        if delivered and name in FEEDS:
+            return read_csv_feed(spark, delivered[0], name)
+        if delivered and name == "landing_lines":
+            return read_lines(spark, delivered[0])
     return spark.read.schema(INPUTS[name]).parquet(files.require(spark, table, f"{name} input"))
 
 
-def read_csv_feed(spark: SparkSession, path: str, name: str, multiline: bool = True) -> DataFrame:
+def _numbered_in_file_order(scan: DataFrame, group: str, value: Column, name: str) -> DataFrame:
+    """Add the column ``group`` to a file scan, and each row's place in its group by file name and then by line."""
+    rows = materialize(
+        scan.select(
+            "*",
+            value.alias(group),
+            F.col("_metadata.file_path").alias("_file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_line"),
+        )
+    )
+    return Series.of(rows, group, ["_file", "_block", "_line"]).numbered(rows, name)
+
+
+def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a feed's CSV files, working out ``batch_date`` and ``arrival_no`` unless the files start with them.
 
     A file belongs to the delivery of the last date in its path, or else of the day it was modified. Within a day,
@@ -37,20 +53,19 @@ def read_csv_feed(spark: SparkSession, path: str, name: str, multiline: bool = T
     rows keep them, and a load recognises the rows it has stored before.
     """
     if csv_header(spark, path)[: len(DELIVERY)] == DELIVERY.names:
-        return read_csv(spark, path, INPUTS[name], multiline)
+        return read_csv(spark, path, INPUTS[name])
     date_in_path = F.regexp_extract("_metadata.file_path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
-    lines = materialize(
-        read_csv(spark, path, FEEDS[name], multiline).select(
-            "*",
-            F.coalesce(date_in_path, F.col("_metadata.file_modification_time").cast("date")).alias("batch_date"),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-        )
-    )
-    numbered = Series.of(lines, "batch_date", ["_file", "_block", "_line"]).numbered(lines, "_place")
+    delivery = F.coalesce(date_in_path, F.col("_metadata.file_modification_time").cast("date"))
+    numbered = _numbered_in_file_order(read_csv(spark, path, FEEDS[name]), "batch_date", delivery, "_place")
     arrival_no = F.unix_date("batch_date").cast("bigint") * _ARRIVALS_PER_DAY + F.col("_place")
-    return numbered.withColumn("arrival_no", arrival_no).select(*INPUTS[name].names)
+    return materialize(numbered.withColumn("arrival_no", arrival_no).select(*INPUTS[name].names))
+
+
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``file_path``, ``line_no`` from 1 and ``line_text`` of every line of the files under ``root``."""
+    text = spark.read.text(files.require(spark, root, "upload folder"), recursiveFileLookup=True)
+    numbered = _numbered_in_file_order(text, "file_path", F.col("_metadata.file_path"), "line_no")
+    return materialize(numbered.select("file_path", "line_no", F.col("value").alias("line_text")))
 
 
 def read_records(spark: SparkSession, path: str, known: StructType) -> DataFrame:

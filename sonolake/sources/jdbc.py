@@ -11,7 +11,6 @@ from uuid import uuid4
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sonolake.workspace import small_frame
@@ -33,7 +32,7 @@ class Database:
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
-        """The database in the session's ``spark.sonolake.jdbc.url``; its sibling settings, such as ``user``, go along."""
+        """The database that ``spark.sonolake.jdbc.url`` names. Its sibling settings, such as ``user``, go along."""
         settings = spark.conf.getAll.items()
         given = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
         return cls(spark, given.pop("url"), given) if "url" in given else None

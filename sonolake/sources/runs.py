@@ -52,7 +52,7 @@ class Experiment:
             )
             for run in runs
         ]
-        small_frame(self.spark, rows, RUN).coalesce(1).write.parquet(f"{self.root}/training_runs.parquet", "append")
+        small_frame(self.spark, rows, RUN).write.parquet(f"{self.root}/training_runs.parquet", "append")
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:

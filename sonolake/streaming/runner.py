@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from sonolake.schemas import INPUTS
+from sonolake.sources.formats import csv_read_options
 from sonolake.sources.tables import Table
 from sonolake.workspace import scratch_scope
 
 
-def arriving_files(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that appear anywhere under ``folder``, oldest first, as a stream of the input ``name``."""
-    reader = spark.readStream.schema(INPUTS[name]).option("recursiveFileLookup", True)
+def arriving_files(
+    spark: SparkSession, folder: str, name: str, file_format: str = "parquet", files_per_batch: int | None = None
+) -> DataFrame:
+    """The files that appear anywhere under ``folder``, oldest first, as a stream with the schema of input ``name``."""
+    options = csv_read_options(spark) if file_format == "csv" else {"recursiveFileLookup": True}
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+        options["maxFilesPerTrigger"] = files_per_batch
+    return spark.readStream.load(folder, file_format, INPUTS[name], **options)
 
 
 def is_committed(table: Table, batch_id: int) -> bool:

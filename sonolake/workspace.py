@@ -81,9 +81,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
-    """A handful of rows as a local relation, which needs no Python worker to be read."""
+    """A handful of rows in one partition, which needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    return frame.coalesce(1) if records else frame
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
