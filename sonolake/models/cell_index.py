@@ -48,7 +48,8 @@ def _train_centres(items: DataFrame, key: str, dimensions: int, seed: int) -> np
     if n_cells < 2:
         return np.zeros((1, dimensions))
     sample = items.where(seeded_uniform(seed, "centres", key) < n_cells * _TRAINING_ROWS_PER_CELL / count)
-    clustering = KMeans(k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", seed=seed)
+    # The block solver fails when copies among the starting points leave it fewer centres than it was asked for.
+    clustering = KMeans(k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", solver="row", seed=seed)
     vectors = sample.select(array_to_vector(F.col("embedding")).alias("features"))
     return np.array(clustering.fit(vectors).clusterCenters())
 

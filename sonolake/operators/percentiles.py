@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from collections.abc import Iterable, Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Collection, Mapping, Sequence
+from itertools import accumulate, groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,57 +23,63 @@ from sonolake.operators.skew import lookup_join
 from sonolake.schemas import DOUBLE
 from sonolake.workspace import materialize
 
-# No more than about this many distinct values are ever fetched from the cluster.
+# No more than about this many values are fetched from the cluster at a time.
 FETCH_LIMIT = 100_000
-_SKETCH_ACCURACY = 2000
-_MARGIN = 1.5 / _SKETCH_ACCURACY
 
+# A bracket reaches this many standard deviations of a sampled rank to either side.
+_BRACKET_WIDTH = 4
 
-def _brackets(values: DataFrame, fractions: Sequence[float]) -> tuple[int, list[tuple[float, float]]]:
-    """Count the values, and estimate a narrow range of them around each fraction."""
-    ends = [min(max(fraction + side * _MARGIN, 0.0), 1.0) for fraction in fractions for side in (-1, 1)]
-    count, pivots = values.agg(F.count("*"), F.percentile_approx("value", ends, _SKETCH_ACCURACY)).first()
-    return count, sorted(set(zip(pivots[::2], pivots[1::2]))) if count else []
 
+class _Cell(NamedTuple):
+    """A stretch of the number line, with the exact number of values in it."""
 
-def _select(
-    values: DataFrame, count: int, brackets: list[tuple[float, float]], ranks: Iterable[int], fetch_limit: int
-) -> dict[int, float]:
-    """The values at zero-based ``ranks``.
+    least: float
+    greatest: float
+    size: int
 
-    The brackets' ends divide the number line into cells, which are counted exactly. Once the brackets are narrow
-    enough, every value inside them is a cell of its own. A rank that is not settled by its cell's least or greatest
-    value is looked for again among that cell's rows, so a poor estimate costs a pass and never the result.
-    """
+
+def _bracket(sample: Sequence[float], fraction: float) -> tuple[int, int]:
+    """The places in a sorted sample between which that percentile of all values almost surely lies."""
+    place = fraction * len(sample)
+    margin = _BRACKET_WIDTH * math.sqrt(place * (1 - fraction)) + 1
+    return max(int(place - margin), 0), min(int(place + margin), len(sample) - 1)
+
+
+def _count_cells(values: DataFrame, brackets: Sequence[tuple[float, float]], itemise: bool) -> list[_Cell]:
+    """Cut the number line at the brackets' ends, which get cells of their own; if ``itemise``, so does all between."""
     value = F.col("value")
-    ends = sorted({end for bracket in brackets for end in bracket})
-    cell = sum((value >= end).cast("int") + (value > end).cast("int") for end in ends)
-    if count <= fetch_limit:
-        grouping = [value]
-    elif count * len(brackets) * 4 * _MARGIN <= fetch_limit:
-        grouping = [cell, F.when(any_of(value.between(*bracket) for bracket in brackets), value)]
-    else:
-        grouping = [cell]
+    ends = {end for bracket in brackets for end in bracket}
+    grouping = [sum((value >= end).cast("int") + (value > end).cast("int") for end in ends)]
+    if itemise:
+        grouping.append(F.when(any_of(value.between(*bracket) for bracket in brackets), value))
     summary = [F.min(value).alias("least"), F.max(value).alias("greatest"), F.count("*").alias("size")]
-    cells = sorted(values.groupBy(*grouping).agg(*summary).select("least", "greatest", "size").collect())
-    starts = list(accumulate((size for _, _, size in cells), initial=0))
-
-    found, open_ranks = {}, {}
-    for rank in ranks:
-        index = bisect_right(starts, rank) - 1
-        least, greatest, _ = cells[index]
-        if rank == starts[index] or least == greatest:
-            found[rank] = least
-        elif rank == starts[index + 1] - 1:
-            found[rank] = greatest
+    cells = values.groupBy(*grouping).agg(*summary).select(*_Cell._fields).toArrow()
+    return sorted(_Cell(**cell) for cell in cells.to_pylist())
+
+
+def _values_at(values: DataFrame, count: int, ranks: Collection[int], fetch_limit: int) -> dict[int, float]:
+    """The values at zero-based ``ranks`` among ``count`` values, after Floyd and Rivest (1975).
+
+    A sample brackets each rank, and one scan counts the values below and inside the brackets. A rank that its cell
+    does not settle is looked for again among that cell's rows, so an unlucky sample costs a pass and never the result.
+    """
+    sample = values.sample(min(fetch_limit / count, 1.0), seed=0).toArrow()["value"].sort().to_numpy().tolist()
+    if len(sample) == count:
+        return {rank: sample[rank] for rank in ranks}
+    spans = {_bracket(sample, rank / count) for rank in ranks}
+    bracketed = len(set().union(*[range(*span) for span in spans])) / len(sample) * count
+    cells = _count_cells(values, [(sample[low], sample[high]) for low, high in spans], bracketed <= fetch_limit)
+    starts = list(accumulate((cell.size for cell in cells), initial=0))
+
+    found = {}
+    for index, in_cell in groupby(sorted(ranks), lambda rank: bisect_right(starts, rank) - 1):
+        cell, offsets = cells[index], [rank - starts[index] for rank in in_cell]
+        if cell.least == cell.greatest:
+            settled = dict.fromkeys(offsets, cell.least)
         else:
-            open_ranks.setdefault(index, []).append(rank - starts[index])
-    for index, inner_ranks in open_ranks.items():
-        least, greatest, size = cells[index]
-        inside = values.where(value.between(least, greatest))
-        _, narrower = _brackets(inside, [rank / size for rank in inner_ranks])
-        inner = _select(inside, size, [(least, least), *narrower], inner_ranks, fetch_limit)
-        found.update({starts[index] + rank: picked for rank, picked in inner.items()})
+            inside = materialize(values.where(F.col("value").between(cell.least, cell.greatest)))
+            settled = _values_at(inside, cell.size, offsets, fetch_limit)
+        found |= {starts[index] + offset: value for offset, value in settled.items()}
     return found
 
 
@@ -83,27 +90,19 @@ def _non_null(rows: DataFrame, column: Column | str) -> DataFrame:
 def percentiles(
     rows: DataFrame, column: Column | str, fractions: Sequence[float], fetch_limit: int = FETCH_LIMIT
 ) -> list[float | None]:
-    """The exact percentiles of one column, ``None`` without values.
-
-    Takes two scans of the column, two more for every further factor of several hundred in size, and no shuffle of it.
-    """
+    """The exact percentiles of a column without NaN; ``None`` without values. Scans it at most four times."""
     values = _non_null(rows, column)
-    count, brackets = _brackets(values, fractions)
+    count = values.count()
     if not count:
         return [None] * len(fractions)
     places = [fraction * (count - 1) for fraction in fractions]
-    ranks = {whole(place) for place in places for whole in (math.floor, math.ceil)}
-    at = _select(values, count, brackets, ranks, fetch_limit)
+    at = _values_at(values, count, {whole(place) for place in places for whole in (math.floor, math.ceil)}, fetch_limit)
     return [at[int(place)] + (at[math.ceil(place)] - at[int(place)]) * (place % 1) for place in places]
 
 
 def kth_smallest(rows: DataFrame, column: Column | str, k: int, count: int) -> float:
     """The value at place ``k``, from 1, among the column's ``count`` non-null values."""
-    values = _non_null(rows, column)
-    if count <= FETCH_LIMIT:
-        return values.orderBy("value").offset(k - 1).first()["value"]
-    _, brackets = _brackets(values, [k / count])
-    return _select(values, count, brackets, [k - 1], FETCH_LIMIT)[k - 1]
+    return _values_at(_non_null(rows, column), count, [k - 1], FETCH_LIMIT)[k - 1]
 
 
 def percentiles_by(rows: DataFrame, key: str, column: str, fractions: Sequence[float]) -> DataFrame:

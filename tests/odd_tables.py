@@ -35,7 +35,8 @@ UPLOADS = {
     "site 1/ultrasound_exams.csv": [
         "anything at all",
         "exam_id,patient_id,device_id,exam_type,exam_timestamp,image_quality_score,outcome_label",
-        *[f'{n},2," D ",😀,2026-02-28 23:59:59,{n}.5,"a,""b"""' for n in range(20)],
+        *[f'{n},2," D ",😀,2026-02-28 23:59:59,{n}.5,"a,""b"""' for n in range(19)],
+        '19,2,D,t,2026-01-01 00:00:00,0.5,"' + 'long ""text"", ' * 2000 + '"',
         '1,2,D,t,2026-01-01 00:00:00,"0,5",normal',
         '1,2,D,t,2026-01-01 00:00:00,0.5,"open',
         '1,2,D,t,2026-01-01 00:00:00,0.5,"closed"early',
@@ -48,7 +49,6 @@ UPLOADS = {
         "1,2,D,t,2026-01-01 00:00:00,0.5",
         "1,2,D,t,2026-01-01 00:00:00,0.5,normal,",
         "١,2,D,t,2026-01-01 00:00:00,0.5,normal",
-        '1,2,D,t,2026-01-01 00:00:00,0.5,"' + 'long ""text"", ' * 2000 + '"',
         " ",
     ],
 }
@@ -186,7 +186,8 @@ def _articles(random):
     def paragraph():
         return " ".join(random.choice(["probe", "cable", "gel", "fan", "öl", "探头", "😀"]) for _ in range(60))
 
-    manual = "# Manual" + "".join(f"\n## Part {n}\n{paragraph()}\n\n{paragraph()}\n### More\n{paragraph()}" for n in "123")
+    parts = [f"\n## Part {n}\n{paragraph()}\n\n{paragraph()}\n### More\n{paragraph()}" for n in range(3)]
+    manual = "".join(["# Manual", *parts])
     return [
         ("manual.md", manual),
         ("copies/the manual (2).md", manual),
