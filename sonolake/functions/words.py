@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+from functools import cache
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sonolake.functions.literals import array_literal
+from sonolake.schemas import STRING
+
+# Words that make a request without saying what it is about, beyond the usual stop words.
+_REQUEST_WORDS = ["describe", "explain", "please", "show", "tell"]
+
+
+@cache
+def _filler_words() -> list[str]:
+    return StopWordsRemover.loadDefaultStopWords("english") + _REQUEST_WORDS
+
+
+def words(text: Column) -> Column:
+    """The lower-cased runs of letters and digits."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+
 
-def distinct_words(text: Column) -> Column:
-    """The lower-cased runs of letters and digits, each once."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0))
+def topic_words(text: Column) -> Column:
+    """The words that say what a text is about, each once: all but the commonest English ones."""
+    return F.array_except(words(text), array_literal(_filler_words(), STRING))
 
 
 def sentences(text: Column) -> Column:

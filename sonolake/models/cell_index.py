@@ -22,6 +22,8 @@ MAX_CELLS = 4096
 _TRAINING_ROWS_PER_CELL = 64
 _TRAINING_PASSES = 4
 _TRIAL_QUESTIONS = 512
+# A real question lies further from its neighbours than an item does, so the trial looks further than a search will.
+_TRIAL_NEIGHBOURS = 3 * TOP_K
 _MIN_PROBES = 3
 _ROWS_AT_ONCE = 1024
 
@@ -58,7 +60,7 @@ def _probes_for_recall(stored: DataFrame, key: str, centres: np.ndarray, recall:
     """How many cells it takes to reach ``recall``, measured by searching exactly for some of the items themselves."""
     trial = stored.orderBy(seeded_hash(seed, "trial", key)).limit(_TRIAL_QUESTIONS).select("embedding").toArrow()
     questions = stored.sparkSession.createDataFrame(trial.append_column("question_id", [np.arange(len(trial))]))
-    hits = nearest(questions, stored.withColumnRenamed("cell", "home"), [key], centres.shape[1], TOP_K + 1)
+    hits = nearest(questions, stored.withColumnRenamed("cell", "home"), [key], centres.shape[1], _TRIAL_NEIGHBOURS)
     hits = hits.where(F.col("distance") > 0).toArrow()
     if not len(hits):
         return len(centres)

@@ -4,29 +4,31 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from sonolake.functions.literals import array_literal
+from sonolake.functions.records import record
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
 from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
 from sonolake.operators.splitting import weight_of_target
-from sonolake.schemas import DOUBLE, schema
-from sonolake.workspace import materialize
+from sonolake.schemas import DOUBLE, INT, schema
+from sonolake.workspace import materialize, scratch
 
 # MLlib sends all coefficients to every executor in each iteration: 160 MB at this many.
 MAX_FEATURES = 20_000_000
 
 _MAX_CONTRAST_LEVELS = 32
+_SPARSE = 0
 # Every iteration is a Spark job, so tasks are given enough rows to be worth scheduling.
 _ROWS_PER_TASK = 500_000
 _MIN_TASKS = 4
@@ -54,9 +56,17 @@ class _Design:
             # The first axis is the constant one, which the intercept already covers.
             self.contrasts[column] = axes[:, 1:]
 
-    def vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``features`` to rows with ``positions`` and ``numbers``."""
+    @property
+    def widths(self) -> dict[str, int]:
+        """How many places each categorical column takes after the numbers, in vector order."""
+        short = {column: axes.shape[1] for column, axes in self.contrasts.items()}
+        return short | {column: self.encoding.level_counts[column] for column in self.long}
+
+    def vector(self) -> Column:
+        """A row's ``numbers`` and level ``positions`` in the form in which MLlib stores a sparse vector."""
         encoding = self.encoding
+        *firsts, size = accumulate(self.widths.values(), initial=len(encoding.numeric))
+        first = dict(zip(self.widths, firsts))
         level_no = {
             column: F.col("positions")[index] - encoding.positions(column).start
             for index, column in enumerate(encoding.categorical)
@@ -65,29 +75,35 @@ class _Design:
             F.get(array_literal(axes.tolist(), ArrayType(DOUBLE)), level_no[column])
             for column, axes in self.contrasts.items()
         ]
-        # Declaring each column's number of levels spares the encoder a pass over the rows.
-        declared = [
-            level_no[column].alias(column, metadata={"ml_attr": {"type": "nominal", "num_vals": count}})
-            for column, count in encoding.level_counts.items()
-        ]
-        rows = rows.select("*", array_to_vector(F.concat("numbers", *rotated)).alias("dense"), *declared)
-        indicators = [f"{column}_indicators" for column in self.long]
-        if indicators:
-            rows = OneHotEncoder(inputCols=self.long, outputCols=indicators, dropLast=False).fit(rows).transform(rows)
-        assembled = VectorAssembler(inputCols=["dense", *indicators], outputCol="features").transform(rows)
-        # The assembler describes every position in the column's metadata, which would travel with every task.
-        return assembled.withMetadata("features", {})
+        dense_places = array_literal(range(first[self.long[0]] if self.long else size), INT)
+        return record(
+            type=F.lit(_SPARSE).cast("tinyint"),
+            size=size,
+            indices=F.concat(dense_places, *[F.array(first[column] + level_no[column]) for column in self.long]),
+            values=F.concat("numbers", *rotated, F.array_repeat(F.lit(1.0), len(self.long))),
+        )
 
     def coefficients(self, solution: np.ndarray) -> np.ndarray:
         """The solver's coefficients in the positions of the encoding."""
-        widths = {column: axes.shape[1] for column, axes in self.contrasts.items()}
-        widths |= {column: self.encoding.level_counts[column] for column in self.long}
-        slopes, *blocks = np.split(solution, np.cumsum([len(self.encoding.numeric), *widths.values()]))
-        per_column = dict(zip(widths, blocks))
+        slopes, *blocks = np.split(solution, np.cumsum([len(self.encoding.numeric), *self.widths.values()]))
+        per_column = dict(zip(self.widths, blocks))
         per_column |= {column: axes @ per_column[column] for column, axes in self.contrasts.items()}
         return np.concatenate([*[per_column[column] for column in self.encoding.categorical], slopes])
 
 
+def _weighted_vectors(training: TrainingSet, design: _Design) -> DataFrame:
+    """The rows as MLlib takes them.
+
+    They are stored as plain structs and read as vectors. MLlib's own encoder and assembler would describe every level
+    in the column's metadata, which for millions of devices outgrows the model.
+    """
+    spark = training.rows.sparkSession
+    path = f"{scratch(spark, 'vectors')}/rows"
+    weight = weight_of_target(training.class_weights)
+    training.rows.select("target", weight.alias("weight"), design.vector().alias("features")).write.parquet(path)
+    return spark.read.schema(schema(target=INT, weight=DOUBLE, features=VectorUDT())).parquet(path)
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises the weighted sum of log losses plus half the sum of the squared coefficients, intercept aside.
@@ -114,7 +130,7 @@ class Logistic:
             tol=self.tolerance / math.sqrt(training.size),
         )
         design = _Design(encoding)
-        rows = design.vectors(training.rows.withColumn("weight", weight_of_target(training.class_weights)))
+        rows = _weighted_vectors(training, design)
         fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
 
         coefficients = design.coefficients(fitted.coefficients.toArray())

@@ -8,12 +8,11 @@ from typing import Protocol
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.functions.words import distinct_words
+from sonolake.functions.words import topic_words
 from sonolake.schemas import VECTOR
 
 
@@ -29,19 +28,31 @@ class TextEncoder(Protocol):
 
 @dataclass(frozen=True)
 class HashedWords:
-    """Which words a text uses, hashed into a vector of length 1. Needs no model, and matches words, not meaning."""
+    """Which words a text uses, hashed into a vector of length 1. Needs no model, and matches words, not meaning.
+
+    A word's hash picks a dimension and a sign (Weinberger et al., 2009). With the sign, which MLlib's ``HashingTF``
+    lacks, unrelated words in one dimension cancel out on average instead of making long texts look alike.
+    """
 
     dimensions: int = 512
     name: str = "hashed-words"
 
     def encode(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the ``embedding`` of the non-null text in ``column``."""
+        dimensions = self.dimensions
+
+        @F.arrow_udf(VECTOR)
+        def scatter(texts: pa.Array) -> pa.Array:
+            hashes, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
+            vectors = np.zeros((len(texts), dimensions), np.float32)
+            vectors[text_no, hashes % dimensions] = np.where(hashes < 0, -1, 1)
+            vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+            return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * dimensions, vectors.ravel())
+
         # A text without words stands for itself: as a zero vector it would be every question's nearest neighbour.
-        terms = rows.withColumn("_terms", distinct_words(F.col(column)))
-        terms = terms.withColumn("_terms", F.when(F.size("_terms") > 0, F.col("_terms")).otherwise(F.array(column)))
-        hashed = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=self.dimensions, binary=True)
-        scaled = Normalizer(inputCol="_hashed", outputCol="_scaled").transform(hashed.transform(terms))
-        return scaled.select(*rows.columns, vector_to_array(F.col("_scaled"), "float32").alias("embedding"))
+        terms = F.when(F.size("_words") > 0, F.col("_words")).otherwise(F.array(column))
+        embedding = scatter(F.transform(terms, lambda term: F.xxhash64(term)))
+        return rows.withColumn("_words", topic_words(F.col(column))).withColumn("embedding", embedding).drop("_words")
 
 
 @dataclass(frozen=True)

@@ -8,11 +8,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sonolake.functions.words import distinct_words, sentences
+from sonolake.functions.words import sentences, topic_words, words
 from sonolake.schemas import STRING
 
 UNKNOWN_SOURCE = "unknown"
@@ -27,9 +26,6 @@ INSTRUCTIONS = (
 # A model answers a batch of (system message, user message) pairs.
 LanguageModel = Callable[[Sequence[tuple[str, str]]], Sequence[str]]
 
-# Words that make a request without saying what it is about, beyond the usual stop words.
-_REQUEST_WORDS = ["describe", "explain", "please", "show", "tell"]
-
 
 def _with_passages(questions: DataFrame, hits: DataFrame, text_column: str, how: str) -> DataFrame:
     source = F.coalesce("source_path", F.lit(UNKNOWN_SOURCE)).alias("source")
@@ -88,13 +84,12 @@ def quoted_answers(
     """Answer without a model, by quoting the retrieved sentences that share most words with the question.
 
     Each quote is followed by its source. The question is declined unless the quotes together hold at least
-    ``min_coverage`` of its meaningful words.
+    ``min_coverage`` of its topic words.
     """
-    filler = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english") + _REQUEST_WORDS)), " ")
 
     def candidates(hit: Column) -> Column:
         def candidate(sentence: Column) -> Column:
-            shared = F.array_intersect(distinct_words(sentence), "topic")
+            shared = F.array_intersect(words(sentence), "topic")
             return F.struct(shared.alias("shared"), hit["source"].alias("source"), F.trim(sentence).alias("text"))
 
         return F.transform(sentences(hit["text"]), candidate)
@@ -103,7 +98,7 @@ def quoted_answers(
     best_first = F.array_sort(F.array_distinct(relevant), lambda a, b: F.size(b["shared"]) - F.size(a["shared"]))
     quoted = (
         _with_passages(questions, hits, text_column, "left")
-        .withColumn("topic", F.array_except(distinct_words(F.col("question")), filler))
+        .withColumn("topic", topic_words(F.col("question")))
         .withColumn("quotes", F.slice(best_first, 1, quotes))
     )
     covered = F.size(F.array_distinct(F.flatten(F.col("quotes")["shared"])))

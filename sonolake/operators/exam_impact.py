@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.clock import hours
 from sonolake.functions.numeric import rounded
-from sonolake.operators.flags import device_summary, is_flagged, tier, worst_first
+from sonolake.operators.flags import device_summary, is_flagged, tier, with_episode_no, worst_first
 from sonolake.operators.intervals import Interval, interval_totals
 from sonolake.operators.numbering import with_position
-from sonolake.operators.rolling import device_series
+from sonolake.workspace import materialize
 
 LOOKBACK_HOURS = 72
 
@@ -45,20 +45,25 @@ def quality_against_errors(exams: DataFrame) -> DataFrame:
     )
 
 
-def inspection_list(flagged: DataFrame, exams: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
-    """The devices in order of inspection, with their sustained spikes and the exams made after a flag."""
-    series = device_series(flagged, size=3)
-    before, before_that = (F.lag("anomaly_flag", back, 0).over(series.window) for back in (1, 2))
-    marked = series.looking_back(flagged, {"is_second_in_run": is_flagged() & (before == 1) & (before_that == 0)})
-    devices = device_summary(marked, F.count_if("is_second_in_run").alias("sustained_spikes"))
-
-    exam_times = exams.select("exam_id", "device_id", "exam_timestamp")
-    exposure = _totals_before(exam_times, flagged.where(is_flagged()), lookback_hours, {"prior_flags": F.lit(1)})
-    exposure = exposure.groupBy("device_id").agg(
+def _exposure(flagged: DataFrame, exams: DataFrame, lookback_hours: int) -> DataFrame:
+    """Per device, its exams, and how many of them followed a flagged reading within the lookback."""
+    times = exams.select("exam_id", "device_id", "exam_timestamp")
+    counted = _totals_before(times, flagged.where(is_flagged()), lookback_hours, {"prior_flags": F.lit(1)})
+    return counted.groupBy("device_id").agg(
         F.count("*").alias("n_exams"), F.count_if(F.col("prior_flags") > 0).alias("exams_at_risk")
     )
-    listed = devices.join(exposure, "device_id", "left").fillna(0, ["n_exams", "exams_at_risk"])
-    listed = listed.withColumn("tier", tier()).select(
-        "device_id", "total_readings", "n_exams", "anomaly_rate_pct", "tier", "sustained_spikes", "exams_at_risk"
+
+
+def inspection_list(flagged: DataFrame, exams: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
+    """The devices in order of inspection, with their sustained spikes and the exams made after a flag."""
+    anomalies = materialize(flagged.where(is_flagged()))
+    spikes = with_episode_no(anomalies).groupBy("device_id", "episode_no").count().where(F.col("count") > 1)
+    listed = (
+        device_summary(flagged)
+        .join(spikes.groupBy("device_id").agg(F.count("*").alias("sustained_spikes")), "device_id", "left")
+        .join(_exposure(anomalies, exams, lookback_hours), "device_id", "left")
+        .fillna(0, ["sustained_spikes", "n_exams", "exams_at_risk"])
+        .withColumn("tier", tier())
     )
-    return with_position(listed, worst_first(), "inspection_rank")
+    columns = ["total_readings", "n_exams", "anomaly_rate_pct", "tier", "sustained_spikes", "exams_at_risk"]
+    return with_position(listed.select("device_id", *columns), worst_first(), "inspection_rank")

@@ -165,14 +165,24 @@ def review_figures(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def episodes(flagged: DataFrame) -> DataFrame:
-    """The unbroken runs of flagged readings of each device. Only an unflagged reading ends one, not a gap in time."""
-    series = device_series(flagged, size=2)
-    marked = series.looking_back(flagged, {"previous_flag": F.lag("anomaly_flag", 1, 0).over(series.window)})
-    anomalies = marked.where(is_flagged())
+def with_episode_no(flagged: DataFrame) -> DataFrame:
+    """The flagged readings, with the number of their unbroken run within their device.
+
+    Only an unflagged reading ends a run, not a gap in time. The readings carry ``previous_arrival_no``, so the
+    unflagged ones are never shuffled.
+    """
+    anomalies = flagged.where(is_flagged())
+    series = device_series(anomalies, size=2)
+    continues = F.lag("arrival_no").over(series.window) == F.col("previous_arrival_no")
+    marked = series.looking_back(anomalies, {"starts_episode": F.when(continues, 0).otherwise(1)})
     if series.is_sliced:
-        anomalies = materialize(anomalies)
-    numbered = series.running_totals(anomalies, {"episode_no": 1 - F.col("previous_flag")})
+        marked = materialize(marked)
+    return series.running_totals(marked, {"episode_no": F.col("starts_episode")})
+
+
+def episodes(flagged: DataFrame) -> DataFrame:
+    """One row per unbroken run of flagged readings, with its span, its kind and its peaks."""
+    numbered = with_episode_no(flagged)
     return numbered.groupBy("device_id", "episode_no").agg(
         F.min("reading_ts").alias("start_ts"),
         F.max("reading_ts").alias("end_ts"),

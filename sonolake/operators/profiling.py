@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
 from sonolake.functions.clock import day_of, epoch_micros
 from sonolake.functions.numeric import is_missing, nan_to_null
 from sonolake.functions.records import record
-from sonolake.operators.percentiles import percentiles_of_columns
+from sonolake.operators.percentiles import percentiles
 from sonolake.operators.reshaping import column_values
-from sonolake.schemas import DOUBLE, STRING, TIME
+from sonolake.schemas import STRING, TIME
+from sonolake.workspace import concurrently
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -57,17 +58,23 @@ def value_shares(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _describe_numbers(numbers: DataFrame, without_spread: Sequence[str]) -> DataFrame:
-    values = column_values(numbers, DOUBLE)
-    moments = values.groupBy("column_name").agg(
-        F.count("value").alias("n_values"),
-        F.avg("value").alias("mean_value"),
-        F.when(~F.col("column_name").isin(list(without_spread)), F.stddev_samp("value")).alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    at = [F.max(F.when(F.col("fraction") == q, F.col("percentile_value"))).alias(name) for name, q in QUARTILES.items()]
-    quartiles = percentiles_of_columns(numbers, list(QUARTILES.values())).groupBy("column_name").agg(*at)
-    return moments.join(quartiles, "column_name").select(*moments.columns[:-1], *QUARTILES, "max_value")
+    def line(name: str) -> Column:
+        found = percentiles(numbers, name, list(QUARTILES.values()))
+        quartiles = {label: F.lit(value).cast("double") for label, value in zip(QUARTILES, found)}
+        # Measured from the median, ids that are large but close together lose no digits.
+        spread = F.stddev_samp(F.col(name) - quartiles["p50"])
+        return record(
+            column_name=name,
+            n_values=F.count(name),
+            mean_value=F.avg(name),
+            std_value=F.when(F.lit(name not in without_spread), spread),
+            min_value=F.min(name),
+            **quartiles,
+            max_value=F.max(name),
+        )
+
+    lines = concurrently(numbers.sparkSession, *[partial(line, name) for name in numbers.columns])
+    return numbers.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
 
 
 def _describe_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

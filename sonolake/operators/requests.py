@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sonolake.functions.json_text import as_number, as_text, object_members
 from sonolake.functions.rules import names_where
 from sonolake.operators.cleaning import AGE_RANGE, QUALITY_RANGE
+from sonolake.operators.skew import spread_out
 from sonolake.schemas import DOUBLE, INT, STRING, schema
 
 # The members of a request, and the values that the enumerated ones may take.
@@ -21,7 +22,7 @@ EXAM_TYPES = ["abdominal", "cardiac", "obstetric", "vascular"]
 
 def distinct_requests(log: DataFrame) -> DataFrame:
     """One row per request from a log that delivers at least once, and whose repeats are exact copies."""
-    return log.select("request_id", "payload").distinct()
+    return spread_out(log.select("request_id", "payload").distinct())
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

@@ -30,16 +30,19 @@ def device_series(readings: DataFrame, size: int = WINDOW_READINGS, order: Seque
     return Series.of(readings, "device_id", order, lookback=size - 1)
 
 
+def link_to_previous(series: Series) -> dict[str, Column]:
+    """``previous_arrival_no``, by which any subset of the readings can still tell which of them were neighbours."""
+    return {"previous_arrival_no": F.lag("arrival_no").over(series.window)}
+
+
 def _with_baselines(readings: DataFrame, series: Series, extra: Mapping[str, Column]) -> DataFrame:
-    aggregates = {"error_roll_sum": F.sum("error_count"), **extra}
+    windowed = {"error_roll_sum": F.sum("error_count").over(series.frame), **extra}
     deviations = {}
     for load, column in _LOADS.items():
-        aggregates[f"{load}_roll_mean"] = F.avg(column)
-        aggregates[f"{load}_roll_std"] = F.stddev_samp(column)
+        windowed[f"{load}_roll_mean"] = F.avg(column).over(series.frame)
+        windowed[f"{load}_roll_std"] = F.stddev_samp(column).over(series.frame)
         deviations[f"{load}_deviation"] = F.col(column) - F.col(f"{load}_roll_mean")
-    frame = series.window.rowsBetween(-series.lookback, Window.currentRow)
-    rolled = series.looking_back(readings, {name: value.over(frame) for name, value in aggregates.items()})
-    return rolled.withColumns(deviations)
+    return series.looking_back(readings, windowed).withColumns(deviations)
 
 
 def with_rolling_features(
@@ -48,7 +51,7 @@ def with_rolling_features(
     """Add ``ROLLING_FEATURES`` over each reading and the five before it, however far apart in time.
 
     A null takes a place in the window but is skipped. A ``device_series`` can be passed in to choose another window
-    size or order, or to reuse its slices. ``extra`` names further aggregates over the same window.
+    size or order, or to reuse its slices. ``extra`` names further expressions over that series' window.
     """
     extra = extra or {}
     rolled = _with_baselines(readings, series or device_series(readings), extra)
@@ -58,11 +61,16 @@ def with_rolling_features(
 
 
 def with_deviation_score(readings: DataFrame, size: int = WINDOW_READINGS) -> DataFrame:
-    """Add an ``anomaly_score`` that needs no model. It falls with the distance from the baseline and with errors."""
-    rolled = _with_baselines(readings, device_series(readings, size), {})
+    """Add ``previous_arrival_no``, and an ``anomaly_score`` that needs no model.
+
+    The score falls with the distance from the rolling baseline, and with errors.
+    """
+    series = device_series(readings, size)
+    rolled = _with_baselines(readings, series, link_to_previous(series))
     terms = [F.abs("cpu_deviation"), F.abs("mem_deviation"), F.col("error_roll_sum") * ERROR_WEIGHT]
     distance = sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-    return rolled.select(*readings.columns, rounded(-distance, FEATURE_PLACES).alias("anomaly_score"))
+    score = rounded(-distance, FEATURE_PLACES).alias("anomaly_score")
+    return rolled.select(*readings.columns, "previous_arrival_no", score)
 
 
 def _summable_parts() -> dict[str, Column]:

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sonolake.functions.literals import EXACT_JSON, array_literal
-from sonolake.operators.skew import SAMPLES_PER_SLICE, hot_keys, is_among, slice_rows
+from sonolake.operators.skew import SAMPLES_PER_SLICE, estimated_bytes, is_among, is_small, slice_rows
 
 SLICE = "_slice"
 BORROWED = "_borrowed"
-MAX_SLICES = 8192
+# Slices grow with the table so that there are no more than about this many cuts.
+MAX_SLICES = 16_384
 
 _SORT_PREFIX = "_sort_prefix"
 # A slice is at least this many times as long as the part of it that the next slice borrows.
@@ -34,25 +35,30 @@ _SLICE_PER_MARGIN = 10
 class Series:
     """The rows of each ``key`` in ascending ``order``, which must end in a tie-breaker.
 
-    ``marks`` are rows of the ``hot`` keys, in order and in pairs: where the rows that a slice borrows begin, and where
+    ``marks`` are rows of the hot keys, in order and in pairs: where the rows that a slice borrows begin, and where
     its own begin. Marks hold the whole ``order``, so even a flood of readings with one timestamp is divided.
     """
 
     key: str
     order: Sequence[str]
     lookback: int = 0
-    hot: Sequence[Any] = ()
     marks: Sequence[dict[str, Any]] = ()
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str], lookback: int = 0) -> Series:
         """Choose the slices for ``rows``, which should be cheap to scan, and for frames of ``lookback`` rows back."""
-        hot = hot_keys(rows, key)
-        if not hot:
+        if is_small(rows):
             return cls(key, order, lookback)
-        rows_per_slice = max(slice_rows(rows.sparkSession), sum(hot.values()) // MAX_SLICES)
-        marks = _sample_marks(rows.where(is_among(key, hot)), key, order, lookback, rows_per_slice)
-        return cls(key, order, lookback, list(hot), marks)
+        rows_per_slice = slice_rows(rows.sparkSession)
+        # Rows that a tie-breaker tells apart take a byte or more each, so a modest input need not be counted.
+        if estimated_bytes(rows) > rows_per_slice * MAX_SLICES:
+            rows_per_slice = max(rows_per_slice, rows.count() // MAX_SLICES)
+        return cls(key, order, lookback, _sample_marks(rows, key, order, lookback, rows_per_slice))
+
+    @property
+    def is_hot(self) -> Column:
+        """True for the rows of the keys that are cut."""
+        return is_among(self.key, dict.fromkeys(mark.get(self.key) for mark in self.marks))
 
     @property
     def is_sliced(self) -> bool:
@@ -69,6 +75,11 @@ class Series:
         """The ordered window over the rows that ``arrange`` returns."""
         return Window.partitionBy(*self.groups).orderBy(*self.order)
 
+    @property
+    def frame(self) -> WindowSpec:
+        """``window``, limited to a row and the ``lookback`` before it."""
+        return self.window.rowsBetween(-self.lookback, Window.currentRow)
+
     def arrange(self, rows: DataFrame, borrow: bool = True) -> DataFrame:
         """Bring each slice together, with copies of the rows it borrows. The copies have ``BORROWED`` set."""
         sliced = self._sliced(rows, borrow)
@@ -87,7 +98,7 @@ class Series:
         within_slice = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
         totals = self.arrange(rows, borrow=False).withColumns(within_slice)
         if self.is_sliced:
-            # There is one row per slice, so MAX_SLICES and MAX_HOT_KEYS bound the broadcast whatever the data.
+            # There is one row per slice, so MAX_SLICES bounds the broadcast whatever the data.
             carried = F.broadcast(self._totals_before_slices(rows, amounts))
             totals = totals.join(carried, F.struct(self.key, SLICE) == F.col("_owner"), "left")
             whole = {name: F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0)) for name in amounts}
@@ -99,7 +110,7 @@ class Series:
         return self.running_totals(rows, {name: F.lit(1)})
 
     def _totals_before_slices(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
-        slices = self._sliced(rows.where(is_among(self.key, self.hot)), borrow=False).groupBy(self.key, SLICE)
+        slices = self._sliced(rows.where(self.is_hot), borrow=False).groupBy(self.key, SLICE)
         sums = slices.agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
         earlier = Window.partitionBy(self.key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts])
@@ -119,7 +130,7 @@ class Series:
 
         This is a binary search with one projection per step, which keeps it inside generated code.
         """
-        place, passed, is_hot = F.col("_place"), F.col("_passed"), is_among(self.key, self.hot)
+        place, passed, is_hot = F.col("_place"), F.col("_passed"), self.is_hot
         rows = rows.withColumn("_place", F.when(is_hot, F.struct(self.key, *self.order)))
         rows = rows.withColumn("_passed", F.when(is_hot, 0))
         place_type = rows.schema["_place"].dataType

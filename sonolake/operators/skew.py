@@ -19,8 +19,7 @@ SAMPLES_PER_SLICE = 16
 MAX_HOT_KEYS = 1024
 MAX_SALTS = 4096
 
-# Below this many stored bytes per row of a slice, looking for skew takes longer than bearing it.
-_SMALL_INPUT_FACTOR = 128
+_SMALL_BYTES_PER_SLICE_ROW = 128
 # Below this many stored bytes per core, a scan may have too few row groups to keep every core busy.
 _FEW_BYTES_PER_CORE = 32 << 20
 
@@ -35,12 +34,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether there are so few rows that looking for skew would take longer than bearing it."""
+    return estimated_bytes(rows) < slice_rows(rows.sparkSession) * _SMALL_BYTES_PER_SLICE_ROW
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict[Any, int]:
     """The values of ``key`` that fill two slices or more, with their estimated row counts. Reads only that column."""
-    per_slice = slice_rows(rows.sparkSession)
-    if estimated_bytes(rows) < per_slice * _SMALL_INPUT_FACTOR:
+    if is_small(rows):
         return {}
-    rate = SAMPLES_PER_SLICE / per_slice
+    rate = SAMPLES_PER_SLICE / slice_rows(rows.sparkSession)
     counts = rows.select(key).sample(rate, seed=0).groupBy(key).count()
     largest = counts.where(F.col("count") >= 2 * SAMPLES_PER_SLICE).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
     return {value: round(count / rate) for value, count in largest.collect()}

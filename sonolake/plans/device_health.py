@@ -75,4 +75,4 @@ def worst_device_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group consecutive flagged readings into episodes, to tell sustained spikes from isolated ones."""
-    return flags.episodes(_flagged(spark, data_dir, *READING_IDENTITY, *_MEASURES))
+    return flags.episodes(_flagged(spark, data_dir, *READING_IDENTITY, *_MEASURES, "previous_arrival_no"))

@@ -98,6 +98,28 @@ def upsert_telemetry(
     return merged.select(*READING.names, "batch_date", "merge_action")
 
 
+def merge_deliveries(spark: SparkSession, data_dir: str, output: str, since: date | None = None) -> DataFrame:
+    """Stage the deliveries of all three feeds, or those from a day on, and merge them into a lasting warehouse.
+
+    Returns how many rows of each table were kept, inserted and updated.
+    """
+    warehouse = _warehouse(spark, output)
+
+    def run(name: str, table: Table, merge: Callable[[DataFrame, int], None]) -> tuple[str, DataFrame]:
+        feed = read_input(spark, data_dir, name)
+        load_no = table.counter("last_load_no") + 1
+        merge(warehouse.stage(name, feed.where(F.col("batch_date") >= since) if since else feed), load_no)
+        actions = with_merge_action(table.read(), load_no).groupBy("merge_action")
+        return name, actions.agg(F.count("*").alias("row_count"))
+
+    counts = [
+        run("patients", warehouse.patients, warehouse.merge_patients),
+        run("ultrasound_exams", warehouse.exams, warehouse.merge_exams),
+        run("device_telemetry", warehouse.telemetry, warehouse.merge_telemetry),
+    ]
+    return stack(dict(counts), "feed")
+
+
 def constrained_exam_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load both dimensions, then only the exams that meet every declared constraint; quarantine the others."""
     warehouse = _warehouse(spark, output)

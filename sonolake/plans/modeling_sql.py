@@ -17,7 +17,7 @@ _NUMBER_STATISTICS = """
     SELECT '{column}' AS column_name, count(v) AS n_values, avg(v) AS mean_value, {spread} AS std_value,
            min(v) AS min_value, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
            quantile_cont(v, 0.75) AS p75, max(v) AS max_value
-    FROM (SELECT {value}::DOUBLE AS v FROM exams)
+    FROM (SELECT {value}::DOUBLE AS v, min(v) OVER () AS lowest FROM exams)
 """
 _TEXT_STATISTICS = """
     SELECT '{column}' AS column_name, coalesce(sum(n), 0)::BIGINT AS n_values, count(*) AS n_unique,
@@ -27,7 +27,7 @@ _TEXT_STATISTICS = """
 COLUMN_STATISTICS = f"WITH exams AS MATERIALIZED ({LABELLED_EXAMS})" + " UNION ALL BY NAME ".join(
     [
         *[
-            _NUMBER_STATISTICS.format(column=column, value=column, spread="stddev_samp(v)")
+            _NUMBER_STATISTICS.format(column=column, value=column, spread="stddev_samp(v - lowest)")
             for column in ("exam_id", "patient_id", "age", "image_quality_score", "target")
         ],
         _NUMBER_STATISTICS.format(column="exam_timestamp", value="epoch(exam_timestamp)", spread="NULL"),

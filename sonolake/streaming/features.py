@@ -84,7 +84,7 @@ class FeatureTable:
         nearby = lookup_join(_with_day(stored), days, _DEVICE_DAY, "semi", deal_by=["arrival_no"]).drop("day")
         # The slices are chosen on the whole weeks, so that the join runs only once.
         series = device_series(new.unionByName(stored))
-        extra = {"is_unchanged": F.bool_and("is_correction")}
+        extra = {"is_unchanged": F.bool_and("is_correction").over(series.frame)}
         return with_rolling_features(new.unionByName(nearby), series, extra).where(~F.col("is_unchanged"))
 
     def _days_within_reach(self, new: DataFrame, batch_id: int) -> DataFrame:

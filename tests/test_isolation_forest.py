@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sonolake.models.detector import READING_FOREST, fit_detector
+from sonolake.models.detector import READING_FOREST, Detection, fit_detector
 from sonolake.models.device_forests import DeviceForests
 from sonolake.models.isolation_forest import RAW_SCORE, IsolationForest, IsolationForestModel
 from sonolake.operators.rolling import with_rolling_features
@@ -86,7 +86,7 @@ def test_the_reloaded_forest_scores_like_a_walk_down_the_saved_trees(spark, odd_
 
 
 def test_row_order_does_not_change_the_forest(spark, sample_dir, saved_forest):
-    model, _ = fit_detector(common.readings(spark, sample_dir).repartition(5, "cpu_utilization"))
+    model = fit_detector(common.readings(spark, sample_dir).repartition(5, "cpu_utilization"))
     assert model.nodes.equals(IsolationForestModel.load(spark, saved_forest[0]).nodes)
 
 
@@ -96,8 +96,8 @@ def test_leaving_out_devices_without_a_pooled_reading_does_not_change_the_forest
         {"arrival_no": F.col("id"), "device_id": F.col("id") % 90_000, "reading_ts": -F.col("id"), **measures}
         | {"error_count": F.lit(0), "uptime_flag": F.lit(1)}
     )
-    forest = replace(READING_FOREST, n_trees=50, sample_size=16)
-    model, _ = fit_detector(readings, forest)
+    forest = replace(READING_FOREST, n_trees=50, sample_size=8)
+    model = Detection.run(readings, ["device_id"], [0.05], forest).models[0.05]
     assert model.nodes.equals(forest.fit(with_rolling_features(readings), "arrival_no").nodes)
 
 

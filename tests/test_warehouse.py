@@ -106,6 +106,21 @@ def test_repeated_and_outdated_deliveries_change_no_row(spark, warehouse):
     assert merge(1, LATER) == corrected
 
 
+def test_each_merge_reports_what_it_changed(spark, tmp_path):
+    def merge(day, **feeds):
+        counts = loading.merge_deliveries(spark, write_tables(tmp_path / day, **feeds), f"{tmp_path}/warehouse")
+        return tuples(counts, "feed", "merge_action", "row_count")
+
+    merge("first", patients=[patient(1, 1)], ultrasound_exams=[exam(1, 1)], device_telemetry=[])
+    corrections = [patient(2, 1, delivered=LATER), patient(3, 2, delivered=LATER)]
+    assert merge("second", patients=corrections, ultrasound_exams=[exam(1, 1)], device_telemetry=[reading(1, 0)]) == [
+        ("device_telemetry", "inserted", 1),
+        ("patients", "inserted", 1),
+        ("patients", "updated", 1),
+        ("ultrasound_exams", "kept", 1),
+    ]
+
+
 def test_every_clean_exam_is_stored_or_quarantined(spark, odd_dir, warehouse):
     verdicts = loading.constrained_exam_load(spark, odd_dir, warehouse.root)
     stored = warehouse.exams.read()
