@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sonolake.functions.numeric import seeded_hash, seeded_uniform
 from sonolake.models.storage import read_description, write_description
 from sonolake.operators.neighbours import TOP_K, nearest, nearest_in_cells, vector_matrix
-from sonolake.workspace import store
+from sonolake.workspace import materialize, store
 
 MAX_CELLS = 4096
 
@@ -46,12 +46,14 @@ def _nearest_cell(centres: np.ndarray) -> Column:
 def _train_centres(items: DataFrame, key: str, dimensions: int, seed: int) -> np.ndarray:
     """About as many centres as each will have items, up to ``MAX_CELLS``, from a sample of bounded size."""
     count = items.count()
-    n_cells = min(math.isqrt(count), MAX_CELLS)
+    wanted = min(math.isqrt(count), MAX_CELLS)
+    is_sampled = seeded_uniform(seed, "centres", key) * count < wanted * _TRAINING_ROWS_PER_CELL
+    # Copies of one vector would take up centres that could never differ.
+    sample = materialize(items.where(is_sampled).select("embedding").distinct())
+    n_cells = min(wanted, sample.count())
     if n_cells < 2:
         return np.zeros((1, dimensions))
-    sample = items.where(seeded_uniform(seed, "centres", key) < n_cells * _TRAINING_ROWS_PER_CELL / count)
-    # The block solver fails when copies among the starting points leave it fewer centres than it was asked for.
-    clustering = KMeans(k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", solver="row", seed=seed)
+    clustering = KMeans(k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", seed=seed)
     vectors = sample.select(array_to_vector(F.col("embedding")).alias("features"))
     return np.array(clustering.fit(vectors).clusterCenters())
 

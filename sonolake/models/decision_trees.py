@@ -7,17 +7,16 @@ per column.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sized
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sized
 from dataclasses import dataclass
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
 NO_SPLIT = -1
-# The code under which all rows of a node are counted.
-WHOLE_NODE = -1
+SAMPLE_SCHEMA = "tree_no long, zeros long, ones long"
 COUNT_SCHEMA = "node long, code long, zeros long, ones long"
 
 # NumPy is called a few times per node, so it is given more rows at a time than an Arrow batch holds.
@@ -44,7 +43,7 @@ def in_bundles(batches: Iterable[Batch]) -> Iterator[list[Batch]]:
 
 def code_matrix(codes: pa.Array) -> np.ndarray:
     """An Arrow column of code arrays as a matrix."""
-    return np.ascontiguousarray(codes.flatten().to_numpy().reshape(len(codes), -1).T)
+    return np.ascontiguousarray(codes.flatten().to_numpy().reshape(len(codes), -1).T, np.intp)
 
 
 def bootstrap_counts(row_hashes: np.ndarray, multiplier: np.uint64) -> np.ndarray:
@@ -77,7 +76,7 @@ class Trees:
             else:
                 values = codes[column].take(rows)
                 goes_right = (values >= low) & (values <= high)
-                pending += [(left, rows[~goes_right]), (left + 1, rows[goes_right])]
+                pending += [(left, rows.compress(~goes_right)), (left + 1, rows.compress(goes_right))]
 
     def predict(self, codes: np.ndarray) -> np.ndarray:
         """Each row's probability of class 1, as the mean over the trees."""
@@ -88,41 +87,62 @@ class Trees:
         return total / self.n_trees
 
 
+def count_samples(multipliers: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn batches of ``target`` and ``hash`` into each tree's numbers of bootstrap ``zeros`` and ``ones``."""
+    for batch in map(pa.concat_batches, in_bundles(batches)):
+        hashes, target = batch["hash"].to_numpy().view(np.uint64), batch["target"].to_numpy()
+        by_class = hashes[target == 0], hashes[target == 1]
+        zeros, ones = ([int(bootstrap_counts(rows, factor).sum()) for factor in multipliers] for rows in by_class)
+        yield pa.record_batch({"tree_no": np.arange(len(multipliers)), "zeros": zeros, "ones": ones})
+
+
+class Trial(NamedTuple):
+    """The codes that a node tries to split on, and the columns they occur in."""
+
+    codes: np.ndarray
+    columns: np.ndarray
+
+
 @dataclass(frozen=True)
 class CodeCounter:
     """Counts, per open node, tried code and class, the rows of the tree's bootstrap sample.
 
-    ``tried`` gives each open node the columns to look at and the codes to count in them.
+    ``trials`` holds the open nodes by tree and then by node.
     """
 
     trees: Trees
-    tried: Mapping[int, tuple[np.ndarray, np.ndarray]]
+    trials: Mapping[int, Mapping[int, Trial]]
     multipliers: np.ndarray
     n_codes: int
 
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of ``codes``, ``target`` and ``hash`` into batches of ``COUNT_SCHEMA``."""
-        for bundle in in_bundles(batches):
-            if lines := list(self._count(pa.concat_batches(bundle))):
+        for batch in map(pa.concat_batches, in_bundles(batches)):
+            if lines := list(self._count(batch)):
                 node, code, zeros, ones = np.concatenate(lines, axis=1).astype(np.int64)
                 counts = pa.record_batch({"node": node, "code": code, "zeros": zeros, "ones": ones})
                 yield counts.filter(zeros + ones > 0)
 
+    def _rows_with_any(self, trials: Collection[Trial], codes: np.ndarray) -> np.ndarray:
+        """The rows that some trial would count. In a large fleet most codes are rare, so these are few."""
+        is_tried = np.zeros(self.n_codes, bool)
+        is_tried[np.concatenate([trial.codes for trial in trials])] = True
+        columns = {column for trial in trials for column in trial.columns}
+        return np.flatnonzero(np.any([is_tried.take(codes[column]) for column in columns], axis=0))
+
     def _count(self, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         codes, target = code_matrix(batch["codes"]), batch["target"].to_numpy().astype(np.intp)
-        hashes = batch["hash"].to_numpy().view(np.uint64)
-        # A tried code has two cells of the histogram, one per class. All other codes share the first two.
+        hashes, draws = batch["hash"].to_numpy().view(np.uint64), np.zeros(len(batch), np.uint8)
+        # A tried code has two cells of the histogram, one per class. All other codes fall into the first two.
         first_cell = np.zeros(self.n_codes, np.intp)
-        for tree, multiplier in enumerate(self.multipliers):
-            draws = bootstrap_counts(hashes, multiplier)
-            for node, rows in self.trees.leaves(tree, codes, np.flatnonzero(draws > 0)):
-                if node not in self.tried:
-                    continue
-                columns, wanted = self.tried[node]
-                labels, weights, size = target.take(rows), draws.take(rows), 2 * len(wanted) + 2
-                first_cell[wanted] = np.arange(2, size, 2)
-                cells = [first_cell.take(codes[column].take(rows)) + labels for column in columns]
-                first_cell[wanted] = 0
-                counts = sum(np.bincount(cell, weights, size) for cell in cells).reshape(-1, 2)
-                counts[0] = counts.sum(axis=0) / len(columns)
-                yield np.vstack([np.full(len(counts), node), np.append(WHOLE_NODE, wanted), counts.T])
+        for tree, trials in self.trials.items():
+            relevant = self._rows_with_any(trials.values(), codes)
+            draws[relevant] = drawn = bootstrap_counts(hashes.take(relevant), self.multipliers[tree])
+            for node, rows in self.trees.leaves(tree, codes, relevant.compress(drawn > 0)):
+                if trial := trials.get(node):
+                    labels, weights, size = target.take(rows), draws.take(rows), 2 * len(trial.codes) + 2
+                    first_cell[trial.codes] = np.arange(2, size, 2)
+                    cells = [first_cell.take(codes[column].take(rows)) + labels for column in trial.columns]
+                    first_cell[trial.codes] = 0
+                    counts = sum(np.bincount(cell, weights, size) for cell in cells).reshape(-1, 2)[1:]
+                    yield np.vstack([np.full(len(counts), node), trial.codes, counts.T])

@@ -2,8 +2,8 @@
 
 MLlib's forest stores every row with a cell for every feature. With one indicator per device that is rows times
 devices, which grows with the square of the service. Here a row stays six integers, and all trees grow one level per
-pass over the data, after Panda et al., "PLANET" (2009): tasks count, Spark adds the counts up and picks each node's
-best split, and only those splits come back.
+pass over the data, after Panda et al., "PLANET" (2009): tasks count the classes on either side of every tried split,
+Spark adds the counts up, and the totals decide each node's split.
 """
 
 from __future__ import annotations
@@ -11,13 +11,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any, ClassVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import seeded_hash
@@ -25,10 +25,12 @@ from sonolake.functions.rules import present
 from sonolake.models.decision_trees import (
     COUNT_SCHEMA,
     NO_SPLIT,
-    WHOLE_NODE,
+    SAMPLE_SCHEMA,
     CodeCounter,
     Trees,
+    Trial,
     code_matrix,
+    count_samples,
     in_bundles,
 )
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
@@ -39,6 +41,7 @@ from sonolake.schemas import DOUBLE
 BINS = 128
 
 _UNSEEN = -1
+_CLASS_COUNTS = ["zeros", "ones"]
 _SPLIT_COLUMNS = ["feature", "split_column", "split_low", "split_high", "left_node"]
 
 
@@ -72,75 +75,75 @@ class CodeBook:
             codes.append(bin_no + (self.n_levels + index * BINS))
         return F.array(*codes)
 
-    def feature_of(self, code: Column) -> Column:
-        """The position in the encoding of the feature that a code belongs to."""
-        return F.when(code < self.n_levels, code).otherwise(self.n_levels + F.floor((code - self.n_levels) / BINS))
+    def feature_of(self, codes: np.ndarray) -> np.ndarray:
+        """The position in the encoding of the feature that each code belongs to."""
+        return np.where(codes < self.n_levels, codes, self.n_levels + (codes - self.n_levels) // BINS)
 
     def column_of(self, codes: np.ndarray) -> np.ndarray:
         """The column that each code belongs to."""
         return np.searchsorted(self.column_ends, codes, side="right")
 
-    def draw(self, random: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
-        """The columns and the codes of the square root of the number of features, picked at random."""
+    def draw(self, random: np.random.Generator) -> Trial:
+        """The codes of the square root of the number of features, picked at random."""
         n_features = self.n_levels + len(self.ranges)
         features = random.choice(n_features, math.isqrt(n_features), replace=False)
         numeric = features[features >= self.n_levels] - self.n_levels
         bins = [self.n_levels + index * BINS + np.arange(BINS) for index in numeric]
         codes = np.concatenate([features[features < self.n_levels], *bins])
-        return np.flatnonzero(np.bincount(self.column_of(codes))), codes
-
-
-def _candidate_splits(counts: DataFrame, book: CodeBook) -> DataFrame:
-    """Per node and split, the ``zeros`` and ``ones`` that go right, and ``all_zeros`` and ``all_ones`` of the node."""
-    summed = counts.groupBy("node", "code").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-    summed = summed.repartition("node").withColumn("feature", book.feature_of(F.col("code")))
-    this_code_and_above = Window.partitionBy("node", "feature").orderBy(F.desc("code"))
-    is_whole, node = F.col("code") == WHOLE_NODE, Window.partitionBy("node")
-    return summed.select(
-        "node",
-        "feature",
-        "code",
-        *[F.sum(name).over(this_code_and_above).alias(name) for name in ("zeros", "ones")],
-        *[F.max(F.when(is_whole, F.col(name))).over(node).alias(f"all_{name}") for name in ("zeros", "ones")],
-    ).where(F.col("zeros") + F.col("ones") < F.col("all_zeros") + F.col("all_ones"))
-
-
-def _merit(class_weights: dict[int, float]) -> Column:
-    """A struct that orders candidate splits by how much they lower the weighted Gini impurity."""
-
-    def side(zeros: Column, ones: Column) -> tuple[Column, Column]:
-        zeros, ones = zeros * class_weights[0], ones * class_weights[1]
-        probability = ones / (zeros + ones)
-        return probability, 2 * zeros * probability
-
-    _, impurity = side(F.col("all_zeros"), F.col("all_ones"))
-    right_probability, right_impurity = side(F.col("zeros"), F.col("ones"))
-    left_probability, left_impurity = side(F.col("all_zeros") - F.col("zeros"), F.col("all_ones") - F.col("ones"))
-    return F.struct(
-        F.greatest(impurity - left_impurity - right_impurity, F.lit(0.0)).alias("gain"),
-        "feature",
-        "code",
-        left_probability.alias("left_probability"),
-        right_probability.alias("right_probability"),
-    )
-
-
-def _leaves(tree_no: np.ndarray, depth: int, probability: np.ndarray) -> pd.DataFrame:
-    unsplit = dict.fromkeys(_SPLIT_COLUMNS, NO_SPLIT)
-    return pd.DataFrame({"tree_no": tree_no, "node_depth": depth, **unsplit, "gain": 0.0, "probability": probability})
-
-
-def _with_children(nodes: pd.DataFrame, best: pd.DataFrame, book: CodeBook, depth: int) -> pd.DataFrame:
-    """The node table with the ``best`` splits made."""
-    parent, low = best["node"].to_numpy(), best["code"].to_numpy()
+        return Trial(codes, np.flatnonzero(np.bincount(self.column_of(codes))))
+
+
+def _summed(counts: DataFrame, *keys: str) -> pd.DataFrame:
+    """Add up the tasks' counts. How many totals there are depends on the forest, not on the number of rows."""
+    totals = counts.groupBy(*keys).sum(*_CLASS_COUNTS).toDF(*keys, *_CLASS_COUNTS)
+    return totals.toArrow().to_pandas().sort_values(list(keys), ignore_index=True)
+
+
+def _impurity(class_counts: np.ndarray, weights: dict[int, float]) -> np.ndarray:
+    zeros, ones = class_counts[:, 0] * weights[0], class_counts[:, 1] * weights[1]
+    return 2 * zeros * ones / (zeros + ones)
+
+
+def _best_splits(counts: pd.DataFrame, nodes: pd.DataFrame, book: CodeBook, weights: dict[int, float]) -> pd.DataFrame:
+    """Per node, the split that lowers the weighted Gini impurity most, and the class counts that it sends right."""
+    splits = counts.assign(feature=book.feature_of(counts["code"].to_numpy()))
+    # A split on a number sends right its own bin and all higher ones.
+    splits[_CLASS_COUNTS] = splits[::-1].groupby(["node", "feature"])[_CLASS_COUNTS].cumsum()
+    right = splits[_CLASS_COUNTS].to_numpy()
+    left = nodes.loc[splits["node"], _CLASS_COUNTS].to_numpy() - right
+    divides = left.any(axis=1)
+    left, right = left[divides], right[divides]
+    gain = _impurity(left + right, weights) - _impurity(left, weights) - _impurity(right, weights)
+    splits = splits[divides].assign(gain=np.maximum(gain, 0))
+    return splits.loc[splits.groupby("node")["gain"].idxmax()]
+
+
+def _leaves(tree_no: np.ndarray, depth: int, class_counts: np.ndarray, weights: dict[int, float]) -> pd.DataFrame:
+    zeros, ones = class_counts.T
+    probability = ones * weights[1] / np.maximum(zeros * weights[0] + ones * weights[1], min(weights.values()))
+    rows = {"tree_no": tree_no, "node_depth": depth, "zeros": zeros, "ones": ones, "probability": probability}
+    return pd.DataFrame({**rows, **dict.fromkeys(_SPLIT_COLUMNS, NO_SPLIT), "gain": 0.0})
+
+
+def _roots(rows: DataFrame, multipliers: np.ndarray, weights: dict[int, float]) -> pd.DataFrame:
+    counts = rows.select("target", "hash").mapInArrow(partial(count_samples, multipliers), SAMPLE_SCHEMA)
+    totals = _summed(counts, "tree_no")
+    return _leaves(totals["tree_no"].to_numpy(), 0, totals[_CLASS_COUNTS].to_numpy(), weights)
+
+
+def _with_children(nodes: pd.DataFrame, best: pd.DataFrame, book: CodeBook, weights: dict[int, float]) -> pd.DataFrame:
+    """The node table with the ``best`` splits of its deepest level made."""
+    parents, low = nodes.loc[best["node"]], best["code"].to_numpy()
     column = book.column_of(low)
     high = np.where(low < book.n_levels, low, book.column_ends[column] - 1)
     left_node = len(nodes) + 2 * np.arange(len(best))
     grown = nodes.copy()
-    grown.loc[parent, _SPLIT_COLUMNS] = np.column_stack([best["feature"], column, low, high, left_node])
-    grown.loc[parent, "gain"] = best["gain"].to_numpy()
-    probabilities = best[["left_probability", "right_probability"]].to_numpy().ravel()
-    children = _leaves(nodes["tree_no"].to_numpy()[parent].repeat(2), depth + 1, probabilities)
+    grown.loc[parents.index, _SPLIT_COLUMNS] = np.column_stack([best["feature"], column, low, high, left_node])
+    grown.loc[parents.index, "gain"] = best["gain"].to_numpy()
+
+    right = best[_CLASS_COUNTS].to_numpy()
+    left_then_right = np.hstack([parents[_CLASS_COUNTS].to_numpy() - right, right]).reshape(-1, 2)
+    children = _leaves(parents["tree_no"].to_numpy().repeat(2), nodes["node_depth"].max() + 1, left_then_right, weights)
     return pd.concat([grown, children], ignore_index=True)
 
 
@@ -154,7 +157,7 @@ class RandomForest:
 
     def fit(self, training: TrainingSet) -> RandomForestModel:
         """Grow the forest. Samples come from hashes and counts are whole, so the order of the rows does not matter."""
-        book = CodeBook(list(training.encoding.level_counts.values()), training.ranges)
+        book, weights = CodeBook(list(training.encoding.level_counts.values()), training.ranges), training.class_weights
         numbers = [F.col("numbers")[index] for index in range(len(training.ranges))]
         rows = training.rows.select(
             book.encode(F.col("positions"), numbers).alias("codes"),
@@ -163,19 +166,17 @@ class RandomForest:
         )
         random = np.random.default_rng(self.seed)
         multipliers = random.integers(2**64, size=self.n_estimators, dtype=np.uint64) | np.uint64(1)
-        best_split = F.max(_merit(training.class_weights)).alias("split")
 
-        # The weights balance the classes, so a tree that never splits is undecided.
-        nodes = _leaves(np.arange(self.n_estimators), 0, np.full(self.n_estimators, 0.5))
+        nodes = _roots(rows, multipliers, weights)
         for depth in range(self.max_depth):
-            is_open = (nodes["node_depth"] == depth) & nodes["probability"].between(0, 1, inclusive="neither")
-            if not is_open.any():
+            impure = nodes[(nodes["node_depth"] == depth) & (nodes["zeros"] > 0) & (nodes["ones"] > 0)]
+            if impure.empty:
                 break
-            tried = {node: book.draw(random) for node in nodes.index[is_open]}
-            counter = CodeCounter(Trees(nodes), tried, multipliers, book.column_ends[-1])
-            candidates = _candidate_splits(rows.mapInArrow(counter, COUNT_SCHEMA), book)
-            best = candidates.groupBy("node").agg(best_split).select("node", "split.*").toArrow()
-            nodes = _with_children(nodes, best.sort_by("node").to_pandas(), book, depth)
+            by_tree = impure.groupby("tree_no").groups
+            trials = {tree: {node: book.draw(random) for node in by_tree[tree]} for tree in by_tree}
+            counts = rows.mapInArrow(CodeCounter(Trees(nodes), trials, multipliers, book.column_ends[-1]), COUNT_SCHEMA)
+            best = _best_splits(_summed(counts, "node", "code"), nodes, book, weights)
+            nodes = _with_children(nodes, best, book, weights)
         return RandomForestModel(training.encoding, book, nodes)
 
 

@@ -33,7 +33,9 @@ _ROUNDING_SLACK = 1e-10
 
 def has_vector(dimensions: int) -> Column:
     """True for an ``embedding`` of exactly that many finite values."""
-    return (F.size("embedding") == dimensions) & F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    # A search that finds nothing gives null, not false, if an element is null. NaN is greater than infinity.
+    lacks_minus_infinity_and_null = ~F.array_contains("embedding", F.lit(-math.inf).cast("float"))
+    return (F.size("embedding") == dimensions) & lacks_minus_infinity_and_null & (F.array_max("embedding") < math.inf)
 
 
 def vector_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:

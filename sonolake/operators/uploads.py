@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from sonolake.functions.csv_text import split_fields, typed_field
 from sonolake.functions.rules import all_of
-from sonolake.operators.skew import lookup_join
+from sonolake.operators.skew import lookup_join, spread_out
 from sonolake.schemas import BIGINT, DOUBLE
 
 HEADER_LINE = 1
@@ -31,9 +31,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     its values are then null.
     """
     fields = {column.name: F.get("_fields", index) for index, column in enumerate(schema)}
-    typed = lines.withColumn("_fields", split_fields(F.col("line_text"))).withColumns(
-        {column.name: typed_field(fields[column.name], column.dataType) for column in schema}
-    )
+    split = spread_out(lines).withColumn("_fields", split_fields(F.col("line_text")))
+    typed = split.withColumns({column.name: typed_field(fields[column.name], column.dataType) for column in schema})
     fits = [(field == "") | F.col(name).isNotNull() for name, field in fields.items()]
     is_sound = all_of([F.col("_fields").isNotNull(), F.size("_fields") == len(schema), *fits])
     values = [F.when(~F.col("is_bad"), F.col(name)).alias(name) for name in schema.names]
@@ -64,7 +63,7 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
     Lines are tallied by their number of fields first, and only the tally that matches the header is kept, so no file's
     lines ever have to meet in one place.
     """
-    split = lines.where(is_record() | (F.col("line_no") == HEADER_LINE)).select(
+    split = spread_out(lines.where(is_record() | (F.col("line_no") == HEADER_LINE))).select(
         "file_path", is_record().alias("is_record"), split_fields(F.col("line_text")).alias("fields")
     )
     cells = split.select("file_path", "is_record", F.size("fields").alias("width"), F.posexplode_outer("fields"))
