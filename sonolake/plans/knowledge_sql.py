@@ -1,4 +1,4 @@
-"""DuckDB statement of the exact search over the supplied vectors."""
+"""DuckDB statements of the exact search over the supplied vectors."""
 
 _HAS_VECTOR = "len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64"
 
@@ -14,3 +14,14 @@ NEAREST_PASSAGES = f"""
         ORDER BY distance, passage_id LIMIT 4
     )
 """
+
+QUESTION_CONTEXTS = f"""
+    SELECT question_id,
+           string_agg('[Source: ' || source || ']\n' || passage_text, '\n\n---\n\n' ORDER BY hit_rank) AS context,
+           list_sort(list(DISTINCT source)) AS sources, question AS user_message
+    FROM (SELECT *, coalesce(source_path, 'unknown') AS source FROM ({NEAREST_PASSAGES}))
+    JOIN kb_passages USING (passage_id)
+    JOIN kb_questions USING (question_id)
+    WHERE question IS NOT NULL
+    GROUP BY question_id, question
+"""

@@ -18,6 +18,18 @@ LOADED_EXAMS = f"""
     FROM ({CLEAN_EXAMS})
 """
 
+# Which reading gets which telemetry_id is open, so these two leave that column out.
+LOADED_READINGS = f"""
+    SELECT arrival_no, device_id, reading_ts, cpu_utilization::VARCHAR::DECIMAL(5, 2) AS cpu_utilization,
+           memory_utilization::VARCHAR::DECIMAL(5, 2) AS memory_utilization, error_count, uptime_flag
+    FROM ({CLEAN_READINGS})
+"""
+
+READINGS_BY_LOAD = f"""
+    SELECT arrival_no, 1 + (batch_date >= DATE '2026-04-01')::INTEGER AS load_no, * EXCLUDE (arrival_no, batch_date)
+    FROM ({CLEAN_READINGS})
+"""
+
 _MERGED = """
     SELECT * EXCLUDE (arrival_no, batch_date), batch_date,
            CASE WHEN batch_date < DATE '2026-04-01' THEN 'kept'

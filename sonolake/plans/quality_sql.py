@@ -100,3 +100,13 @@ MISSING_VALUES = " UNION ALL ".join(
     for table, columns in _COLUMNS.items()
     for column in columns
 )
+
+# The exact numbers that the sketches estimate.
+DISTINCT_BY_PERIOD = """
+    SELECT period_label, count(*) AS row_count, count(DISTINCT patient_id) AS approx_patients,
+           count(DISTINCT device_id) AS approx_devices
+    FROM ultrasound_exams,
+         unnest([strftime(exam_timestamp, '%Y-%m-%d'), strftime(exam_timestamp, '%Y-%m'), 'all']) AS p(period_label)
+    WHERE exam_timestamp IS NOT NULL
+    GROUP BY period_label
+"""

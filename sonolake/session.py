@@ -9,22 +9,30 @@ from pyspark.sql import SparkSession
 
 APP_NAME = "sonolake"
 
+# Spark's defaults suit a cluster. These keep every core of one machine busy on files of a few megabytes, and spare it
+# work that protects against nothing there.
+_SINGLE_MACHINE = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 def local_session(
     cores: int | None = None, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a single-machine session with one shuffle partition per core."""
     cores = cores or os.cpu_count() or 1
-    defaults = {
-        "spark.driver.memory": memory,
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.session.timeZone": "UTC",
-        "spark.ui.enabled": "false",
-        "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
-    }
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": str(cores)}
     builder = SparkSession.builder.master(f"local[{cores}]").appName(APP_NAME)
-    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_SINGLE_MACHINE, **sizes, **(settings or {})}).getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.clock import day_of
+
+# A page is the least that a lookup can read, and one entity has few rows a day. Parquet's default is 20,000.
+_ROWS_PER_PAGE = 2048
+
 
 def write_clustered(rows: DataFrame, path: str, entity: str, time_column: str, tie_breaker: str) -> DataFrame:
     """Store the rows in a folder per ``event_date``, sorted by entity and time, and return the stored table.
@@ -12,9 +17,10 @@ def write_clustered(rows: DataFrame, path: str, entity: str, time_column: str, t
     A date range then skips folders, and one entity skips files, row groups and pages by their statistics. Tasks get
     equal ranges of the whole sort key, so neither a busy day nor a busy entity is left to one of them.
     """
-    dated = rows.withColumn("event_date", F.col(time_column).cast("date"))
+    dated = rows.withColumn("event_date", day_of(time_column))
     order = ["event_date", entity, time_column, tie_breaker]
-    dated.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(path, "overwrite", "event_date")
+    writer = dated.repartitionByRange(*order).sortWithinPartitions(*order).write
+    writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path, "overwrite", partitionBy="event_date")
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 
 

@@ -23,6 +23,7 @@ MARKDOWN_SUFFIX = ".md"
 # Folders down to this depth are dealt out to tasks; each task walks what lies below its own.
 _FAN_OUT_DEPTH = 2
 _FILES_PER_BATCH = 256
+_FILES_PER_TASK = 10_000
 
 
 def open_tree(root: str) -> fs.FileSystem:
@@ -60,7 +61,8 @@ def read_documents(spark: SparkSession, root: str, suffix: str = MARKDOWN_SUFFIX
         entries = _descend(entries, root, recursive=False).repartition(tasks, "path")
     entries = _descend(entries, root, recursive=True)
     paths = materialize(entries.where(F.col("is_file") & F.col("path").endswith(suffix)).select("path"))
-    if paths.isEmpty():
+    count = paths.count()
+    if not count:
         raise FileNotFoundError(f"No {suffix} files under {root}")
 
     def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,4 +75,5 @@ def read_documents(spark: SparkSession, root: str, suffix: str = MARKDOWN_SUFFIX
                         bodies.append(file.read().decode())
                 yield pa.record_batch({"source_path": names, "body": pa.array(bodies, pa.string())})
 
-    return paths.repartition(tasks, "path").mapInArrow(read_files, "source_path string, body string")
+    dealt_out = paths.repartition(max(tasks, count // _FILES_PER_TASK), "path")
+    return dealt_out.mapInArrow(read_files, "source_path string, body string")

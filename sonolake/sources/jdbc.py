@@ -6,11 +6,12 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from sonolake.workspace import small_frame
@@ -19,6 +20,7 @@ logger = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.sonolake.jdbc."
 _APPEND_ATTEMPTS = 3
+_DATABASE_ERRORS = (Py4JJavaError, PySparkException)
 
 
 @dataclass(frozen=True)
@@ -37,63 +39,68 @@ class Database:
         given = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
         return cls(spark, given.pop("url"), given) if "url" in given else None
 
+    def query(self, statement: str) -> DataFrame:
+        """The result of a ``SELECT`` that the database runs, over one connection. For large results, see ``read``."""
+        return self._reader().option("query", statement).load()
+
+    def read(self, table: str, key: str, like: DataFrame | None = None) -> DataFrame:
+        """A whole table, or a subquery with an alias, read in parallel over ranges of its whole-number ``key``.
+
+        The ranges are equally wide, or if the keys are spread as in the frame ``like``, equally full.
+        """
+        cuts = sorted({int(cut) for cut in self._cuts(table, key, like)})
+        if not cuts:
+            return self._reader().jdbc(self.url, table)
+        ranges = [f'"{key}" >= {low} AND "{key}" < {high}' for low, high in pairwise(cuts)]
+        ends = [f'"{key}" < {cuts[0]} OR "{key}" IS NULL', f'"{key}" >= {cuts[-1]}']
+        return self._reader().jdbc(self.url, table, predicates=ranges + ends)
+
     def create_table(self, table: str, schema: StructType, key: str) -> None:
         """Create the table in the database's own types, with ``key`` as its primary key, unless it exists."""
-        if self._has_table(table):
-            return
-        declared = StructType([StructField(column.name, column.dataType, column.name != key) for column in schema])
-        small_frame(self.spark, [], declared).write.jdbc(self.url, table, properties=dict(self.properties))
-        self._execute(f'ALTER TABLE {table} ADD PRIMARY KEY ("{key}")')
+        try:
+            self.query(f"SELECT * FROM {table}")
+        except _DATABASE_ERRORS:
+            declared = StructType([StructField(column.name, column.dataType, column.name != key) for column in schema])
+            small_frame(self.spark, [], declared).write.jdbc(self.url, table, properties=dict(self.properties))
+            self.execute(f'ALTER TABLE {table} ADD PRIMARY KEY ("{key}")')
 
     def append_new(self, table: str, rows: DataFrame, key: str) -> None:
-        """Append, by column name, the rows whose ``key`` is not stored yet.
+        """Append, by column name, the rows whose ``key`` is not stored yet. They should be cheap to scan.
 
         Each task commits its own transaction. If an executor is lost just after that, the primary key refuses the
         repeated task, and the append starts over with the rows that are still missing.
         """
         properties = {**self.properties, "numPartitions": str(self.connections), "batchsize": "10000"}
         for attempt in range(1, _APPEND_ATTEMPTS + 1):
-            missing = rows.join(self.read(table, key).select(key), key, "anti")
+            stored = self.read(table, key).select(key)
+            missing = rows if stored.isEmpty() else rows.join(stored, key, "anti")
             try:
                 missing.write.jdbc(self.url, table, mode="append", properties=properties)
                 return
-            except (Py4JJavaError, PySparkException):
+            except _DATABASE_ERRORS:
                 if attempt == _APPEND_ATTEMPTS:
                     raise
                 logger.warning("Appending to %s failed; trying again with the rows that are still missing", table)
 
-    def read(self, table: str, key: str) -> DataFrame:
-        """The whole table, read in parallel over ranges of its whole-number ``key``."""
-        properties = {**self.properties, "preferTimestampNTZ": "true", "fetchsize": "10000"}
-        with self._statement() as statement:
-            bounds = statement.executeQuery(f'SELECT MIN("{key}"), MAX("{key}") FROM {table}')
-            bounds.next()
-            low, high = bounds.getObject(1), bounds.getObject(2)
-        if low is None:
-            return self.spark.read.jdbc(self.url, table, properties=properties).limit(0)
-        return self.spark.read.jdbc(self.url, table, key, low, high, self.connections, properties=properties)
-
-    def _has_table(self, table: str) -> bool:
-        with self._statement() as statement:
-            try:
-                statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-        return True
-
-    def _execute(self, sql: str) -> None:
-        with self._statement() as statement:
-            statement.execute(sql)
-
-    @contextmanager
-    def _statement(self) -> Iterator:
+    def execute(self, statement: str) -> None:
+        """Run a statement that returns no rows, which Spark's JDBC source cannot do."""
         jvm = self.spark._jvm
         properties = jvm.java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            with closing(connection.createStatement()) as statement:
-                yield statement
+            connection.createStatement().execute(statement)
+
+    def _reader(self) -> DataFrameReader:
+        options = {"url": self.url, "preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
+        return self.spark.read.format("jdbc").options(**options)
+
+    def _cuts(self, table: str, key: str, like: DataFrame | None) -> list[float]:
+        shares = [part / self.connections for part in range(1, self.connections)]
+        if like is not None:
+            return like.approxQuantile(key, shares, 0.01)
+        low, high = self.query(f'SELECT MIN("{key}") AS low, MAX("{key}") AS high FROM {table}').first()
+        return [] if low is None else [low + (high - low) * share for share in shares]
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from sonolake.operators import answering
 from sonolake.operators.chunking import SEPARATORS, split_text
 from sonolake.operators.neighbours import has_vector, nearest
 from sonolake.plans import knowledge
-from sonolake.plans.knowledge_sql import NEAREST_PASSAGES
+from sonolake.plans.knowledge_sql import NEAREST_PASSAGES, QUESTION_CONTEXTS
 from sonolake.sources.inputs import read_input
 from tests.odd_tables import odd_tables
 from tests.support import assert_same_rows, grouped, records, run_sql, tuples, write_tables
@@ -146,18 +146,9 @@ def test_the_index_finds_nine_in_ten_true_neighbours(spark, request, tables):
 
 
 def test_prompts_hold_the_passages_verbatim_and_in_order(spark, odd_dir):
-    hits = f"""
-        SELECT question_id, question, coalesce(hit.source_path, 'unknown') AS source, passage_text
-        FROM ({NEAREST_PASSAGES}) AS hit JOIN kb_passages USING (passage_id) JOIN kb_questions USING (question_id)
-        WHERE question IS NOT NULL ORDER BY hit_rank
-    """
-    expected = []
-    for question_id, rows in grouped(run_sql(odd_dir, hits), "question_id").items():
-        context = "\n\n---\n\n".join(f"[Source: {row['source']}]\n{row['passage_text']}" for row in rows)
-        sources = sorted({row["source"] for row in rows})
-        expected.append((question_id, context, sources, rows[0]["question"], answering.INSTRUCTIONS + context))
-    prompts = knowledge.grounded_prompts(spark, odd_dir)
-    assert tuples(prompts, *prompts.columns) == sorted(expected)
+    expected = run_sql(odd_dir, QUESTION_CONTEXTS)
+    with_instructions = [row | {"system_message": answering.INSTRUCTIONS + row["context"]} for row in expected]
+    assert_same_rows(knowledge.grounded_prompts(spark, odd_dir), with_instructions)
 
 
 def test_answers_quote_their_source_or_decline(spark, small_dir):

@@ -16,6 +16,7 @@ from sonolake.operators.profiling import distinct_by_period
 from sonolake.plans import device_health, quality, telemetry
 from sonolake.plans.common_sql import CLEAN_READINGS
 from sonolake.plans.device_health_sql import SCORED_READINGS
+from sonolake.plans.quality_sql import DISTINCT_BY_PERIOD
 from tests.support import NOON, frame, grouped, keyed, records, run_sql, tuples
 
 FRACTIONS = [0.0, 0.05, 0.5, 0.98, 1.0]
@@ -89,15 +90,8 @@ def test_estimated_ranges_are_values_near_their_rank(spark, request, tables):
 
 
 def test_small_distinct_counts_are_exact(spark, odd_dir):
-    exact = """
-        SELECT period_label, count(*) AS row_count, count(DISTINCT patient_id) AS approx_patients,
-               count(DISTINCT device_id) AS approx_devices
-        FROM ultrasound_exams,
-             unnest([strftime(exam_timestamp, '%Y-%m-%d'), strftime(exam_timestamp, '%Y-%m'), 'all']) AS p(period_label)
-        WHERE exam_timestamp IS NOT NULL GROUP BY ALL
-    """
     estimates = records(quality.approx_distinct_counts(spark, odd_dir))
-    assert keyed(estimates, "period_label") == keyed(run_sql(odd_dir, exact), "period_label")
+    assert keyed(estimates, "period_label") == keyed(run_sql(odd_dir, DISTINCT_BY_PERIOD), "period_label")
 
 
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):

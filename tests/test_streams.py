@@ -7,6 +7,7 @@ from sonolake.models.isolation_forest import IsolationForestModel
 from sonolake.operators.rolling import device_series, with_rolling_features
 from sonolake.plans import anomalies, common, streams
 from sonolake.plans.common_sql import CLEAN_EXAMS, CLEAN_READINGS
+from sonolake.plans.streams_sql import DAILY_TOTALS, LATE_READINGS
 from sonolake.plans.telemetry_sql import ROLLING_FEATURES
 from sonolake.schemas import INPUTS
 from sonolake.sources.formats import write_csv
@@ -78,12 +79,7 @@ def test_files_may_arrive_as_csv(spark, tmp_path, warehouse):
 
 def test_daily_totals_count_late_readings_once(spark, odd_dir, replay):
     path = replay("device_telemetry", lambda inbox, output: streams.stream_device_errors(spark, inbox, output))
-    totals = f"""
-        SELECT device_id, reading_ts::DATE AS reading_date, count(*) AS n_readings, sum(error_count) AS total_errors,
-               avg(cpu_utilization) AS avg_cpu_usage, avg(memory_utilization) AS avg_memory_usage
-        FROM ({CLEAN_READINGS}) GROUP BY ALL
-    """
-    assert_same_rows(DailyTotals(spark, path).read(), run_sql(odd_dir, totals))
+    assert_same_rows(DailyTotals(spark, path).read(), run_sql(odd_dir, DAILY_TOTALS))
 
 
 def test_streamed_features_equal_the_batch_features(spark, odd_dir, replay, at_scale):
@@ -110,17 +106,7 @@ def test_streamed_flags_equal_scoring_the_punctual_readings_at_once(spark, odd_d
     path = replay("device_telemetry", lambda *folders: streams.stream_anomaly_flags(spark, *folders, model_path))
     logged = AnomalyLog(spark, path, model_path).read()
 
-    overtaken = f"""
-        SELECT arrival_no, device_id, reading_ts, true AS is_late, NULL AS error_roll_sum, NULL AS anomaly_score,
-               NULL AS anomaly_flag
-        FROM ({CLEAN_READINGS}) AS this
-        WHERE EXISTS (
-            FROM device_telemetry AS other
-            WHERE other.device_id = this.device_id AND other.batch_date < this.batch_date
-              AND other.reading_ts > this.reading_ts
-        )
-    """
-    assert_same_rows(logged.where("is_late"), run_sql(odd_dir, overtaken))
+    assert_same_rows(logged.where("is_late"), run_sql(odd_dir, LATE_READINGS))
     punctual = common.readings(spark, odd_dir).join(logged.where("is_late"), "arrival_no", "anti")
     series = device_series(punctual, order=["reading_ts", "batch_date", "arrival_no"])
     scored = IsolationForestModel.load(spark, model_path).transform(with_rolling_features(punctual, series))

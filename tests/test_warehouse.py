@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sonolake.plans import loading, quality, reporting
-from sonolake.plans.common_sql import CLEAN_READINGS
+from sonolake.plans.loading_sql import LOADED_READINGS, READINGS_BY_LOAD
 from sonolake.schemas import FEEDS, INPUTS
 from sonolake.sources.formats import read_csv
 from sonolake.sources.inputs import read_input
@@ -37,23 +37,13 @@ def warehouse(spark, tmp_path):
 
 def test_loaded_telemetry_is_rounded_and_numbered_without_gaps(spark, odd_dir):
     loaded = loading.load_telemetry(spark, odd_dir)
-    rounded = f"""
-        SELECT * EXCLUDE (batch_date) REPLACE (
-            cpu_utilization::VARCHAR::DECIMAL(5, 2) AS cpu_utilization,
-            memory_utilization::VARCHAR::DECIMAL(5, 2) AS memory_utilization
-        ) FROM ({CLEAN_READINGS})
-    """
-    assert_same_rows(loaded.drop("telemetry_id"), run_sql(odd_dir, rounded))
+    assert_same_rows(loaded.drop("telemetry_id"), run_sql(odd_dir, LOADED_READINGS))
     assert tuples(loaded, "telemetry_id") == [(n + 1,) for n in range(loaded.count())]
 
 
 def test_appending_continues_the_ids_and_a_retry_changes_nothing(spark, odd_dir, tmp_path):
     stored = loading.append_telemetry(spark, odd_dir, str(tmp_path))
-    by_load = f"""
-        SELECT arrival_no, 1 + (batch_date >= '2026-04-01')::INTEGER AS load_no, * EXCLUDE (arrival_no, batch_date)
-        FROM ({CLEAN_READINGS})
-    """
-    assert_same_rows(stored.drop("telemetry_id"), run_sql(odd_dir, by_load))
+    assert_same_rows(stored.drop("telemetry_id"), run_sql(odd_dir, READINGS_BY_LOAD))
     assert [n for _, n in tuples(stored, "load_no", "telemetry_id")] == list(range(1, stored.count() + 1))
     assert_same_rows(loading.append_telemetry(spark, odd_dir, str(tmp_path)), stored)
     stamps = tuples(Warehouse(spark, str(tmp_path)).telemetry.read(), "loaded_at", "load_no")
