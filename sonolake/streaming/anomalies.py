@@ -71,6 +71,6 @@ def _with_lateness(readings: DataFrame, recent: DataFrame) -> DataFrame:
     before_this_batch = recent.withColumn("batch_date", F.lit(None).cast("date"))
     newest = readings.unionByName(before_this_batch).groupBy(*delivery).agg(F.max("reading_ts").alias("newest"))
     earlier = Window.partitionBy("device_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, -1)
-    horizons = newest.select(*delivery, F.max("newest").over(earlier).alias("horizon"))
+    horizons = materialize(newest.select(*delivery, F.max("newest").over(earlier).alias("horizon")))
     judged = lookup_join(readings, horizons, delivery, "left", deal_by=["arrival_no"])
     return judged.select(*readings.columns, (F.col("reading_ts") < F.col("horizon")).eqNullSafe(True).alias("is_late"))
