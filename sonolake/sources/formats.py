@@ -16,9 +16,15 @@ from sonolake.sources import files
 # If no value holds a line break, setting this to false lets several tasks share one large CSV file.
 MULTILINE_SETTING = "spark.sonolake.csv.multiLine"
 
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 # With a null marker that no file contains, an empty field is still null but a quoted empty field is empty text.
-_UNUSED_NULL_MARKER = "\ufdd0"
+_UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import date, datetime
+from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -24,6 +25,16 @@ def test_a_feed_survives_csv(spark, odd_dir, tmp_path, name):
     assert_same_rows(read_input(spark, str(tmp_path), name), feed)
 
 
+def test_any_text_survives_csv_and_other_tools_read_it_alike(spark, tmp_path):
+    # Every mix of up to three troublesome characters, made up for the test.
+    texts = ["".join(mix) for length in range(4) for mix in product('\r\n\0\t ,"\\#\ufeffa', repeat=length)]
+    rows = frame(spark, [(text, n) for n, text in enumerate([*texts, None])], "text string, id int")
+    write_csv(rows.coalesce(1), f"{tmp_path}/texts")
+    assert_same_rows(read_csv(spark, f"{tmp_path}/texts", rows.schema), rows)
+    with open(next(tmp_path.glob("texts/*.csv")), newline="", encoding="utf-8") as file:
+        assert [line["text"] for line in csv.DictReader(file)] == [*texts, ""]
+
+
 def test_csv_rows_arrive_in_line_order_when_tasks_share_a_file(spark, tmp_path, at_scale):
     lines = [",".join(PATIENT.names), *[f"{n},40,F,low" for n in range(600)]]
     (tmp_path / "patients/2026-03-02").mkdir(parents=True)

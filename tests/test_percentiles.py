@@ -35,7 +35,7 @@ def test_percentiles_equal_numpy(spark, values):
     assert percentiles(rows, "value", FRACTIONS) == pytest.approx(np.quantile(values, FRACTIONS), abs=1e-6)
 
 
-@pytest.mark.parametrize("fetch_limit", [5000, 20])
+@pytest.mark.parametrize("fetch_limit", [5000, 200])
 def test_percentiles_stay_exact_when_the_values_cannot_be_fetched(spark, fetch_limit):
     values = np.random.default_rng(0).standard_cauchy(60_000)
     values[::3] = 0.125
