@@ -90,7 +90,10 @@ def _non_null(rows: DataFrame, column: Column | str) -> DataFrame:
 def percentiles(
     rows: DataFrame, column: Column | str, fractions: Sequence[float], fetch_limit: int = FETCH_LIMIT
 ) -> list[float | None]:
-    """The exact percentiles of a column without NaN; ``None`` without values. Scans it at most four times."""
+    """The exact percentiles of a column without NaN; ``None`` without values.
+
+    The column is scanned three times, in a very large table once more per fraction, and never shuffled.
+    """
     values = _non_null(rows, column)
     count = values.count()
     if not count:

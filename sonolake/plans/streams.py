@@ -1,7 +1,8 @@
 """Jobs that follow a folder of arriving files.
 
-Each reads the Parquet or CSV files that appear under ``inbox``. It checks for new ones at the interval ``every``,
-such as ``"5 minutes"``, or without one stops when it has caught up. Started again, it goes on where it left off.
+Each reads the Parquet or CSV files that appear under ``inbox``, which have all columns of the input table. It checks
+for new ones at the interval ``every``, such as ``"5 minutes"``, or without one stops when it has caught up. Started
+again, it goes on where it left off.
 """
 
 from __future__ import annotations
