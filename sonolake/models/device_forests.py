@@ -15,7 +15,8 @@ from sonolake.functions.numeric import seeded_uniform
 from sonolake.models.isolation_forest import RAW_SCORE, IsolationForest, with_verdict
 from sonolake.models.isolation_trees import NODE_SCHEMA, Scorer, grow
 from sonolake.operators.percentiles import percentiles_by
-from sonolake.operators.rolling import with_rolling_features
+from sonolake.operators.rolling import READING_ORDER, WINDOW_READINGS, device_series, with_rolling_features
+from sonolake.operators.series import Series
 from sonolake.operators.skew import lookup_join
 from sonolake.schemas import BIGINT, DOUBLE, STRING, TIME, schema
 from sonolake.workspace import materialize
@@ -54,12 +55,12 @@ class DeviceForests:
             scored = self._score_whole(readings)
         else:
             of_small = lookup_join(readings, large, "device_id", "anti", deal_by=["arrival_no"])
-            of_large = lookup_join(readings, large, "device_id", deal_by=["arrival_no"])
-            scored = self._score_whole(of_small).unionByName(self._score_in_shards(of_large))
+            of_large = lookup_join(readings, large, "device_id", "semi", deal_by=["arrival_no"])
+            scored = self._score_whole(of_small).unionByName(self._score_in_shards(of_large, large))
         return with_verdict(scored, F.col("threshold")).drop("threshold")
 
-    def _features(self, readings: DataFrame, *carried: str) -> DataFrame:
-        return with_rolling_features(readings).select(*_IDENTITY.names, *self.forest.features, *carried)
+    def _features(self, readings: DataFrame, series: Series) -> DataFrame:
+        return with_rolling_features(readings, series).select(*_IDENTITY.names, *self.forest.features)
 
     def _score_whole(self, readings: DataFrame) -> DataFrame:
         features, contamination, min_rows = self.forest.features, self.contamination, self.min_rows
@@ -75,7 +76,9 @@ class DeviceForests:
             identity = device.select(_IDENTITY.names)
             return identity.append_column(RAW_SCORE, [scores]).append_column("threshold", [thresholds])
 
-        devices = self._features(readings).groupBy("device_id")
+        # No device needs slices, so the window's shuffle also serves the grouping.
+        unsliced = Series("device_id", READING_ORDER, lookback=WINDOW_READINGS - 1)
+        devices = self._features(readings, unsliced).groupBy("device_id")
         return devices.applyInArrow(score_device, schema(_SCORED, threshold=DOUBLE))
 
     def _forest_per_shard(self, rows: DataFrame) -> DataFrame:
@@ -93,14 +96,15 @@ class DeviceForests:
         )
         return forests.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
 
-    def _score_in_shards(self, readings: DataFrame) -> DataFrame:
+    def _score_in_shards(self, readings: DataFrame, sizes: DataFrame) -> DataFrame:
         features = self.forest.features
 
         def score_shard(shard: pa.Table, nodes: pa.Table) -> pa.Table:
             scores = Scorer(nodes.to_pandas(), len(features)).score(_matrix(shard, features))
             return shard.select(_IDENTITY.names).append_column(RAW_SCORE, [scores])
 
-        rows = materialize(self._features(readings, "size"))
+        rows = materialize(self._features(readings, device_series(readings)))
+        rows = lookup_join(rows, sizes, "device_id", deal_by=["arrival_no"])
         rows = rows.withColumn("shards", F.ceil(F.col("size") / self.task_rows))
         shards = rows.withColumn("shard", F.pmod(F.xxhash64("arrival_no"), "shards")).groupBy("device_id", "shard")
         forests = self._forest_per_shard(rows).groupBy("device_id", "shard")

@@ -22,7 +22,7 @@ from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
 from sonolake.operators.splitting import weight_of_target
 from sonolake.schemas import DOUBLE, INT, schema
-from sonolake.workspace import materialize, scratch
+from sonolake.workspace import materialize, scratch, scratch_scope
 
 # MLlib sends all coefficients to every executor in each iteration: 160 MB at this many.
 MAX_FEATURES = 20_000_000
@@ -130,8 +130,9 @@ class Logistic:
             tol=self.tolerance / math.sqrt(training.size),
         )
         design = _Design(encoding)
-        rows = _weighted_vectors(training, design)
-        fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
+        with scratch_scope():
+            rows = _weighted_vectors(training, design)
+            fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
 
         coefficients = design.coefficients(fitted.coefficients.toArray())
         solution = pa.table({"position": np.arange(len(coefficients), dtype=np.int32), "coefficient": coefficients})

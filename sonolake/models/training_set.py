@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sonolake.models.encoding import Encoding
 from sonolake.operators.skew import spread_out
 from sonolake.operators.splitting import CLASSES, balanced_weights
-from sonolake.workspace import materialize
+from sonolake.workspace import concurrently, materialize
 
 PROBABILITY = "probability"
 
@@ -29,13 +29,15 @@ class TrainingSet:
     def of(cls, labelled: DataFrame, key: str, categorical: Sequence[str], numeric: Sequence[str]) -> TrainingSet:
         """Learn the encoding of rows that are cheap to scan, and apply it. Both classes must occur."""
         numbers = [F.col(name).cast("double") for name in numeric]
-        counts, ranges = labelled.agg(
+        summary = labelled.agg(
             F.array(*[F.count_if(F.col("target") == label) for label in CLASSES]),
             F.array(*[F.array(F.min(number), F.max(number)) for number in numbers]),
-        ).first()
+        )
+        (counts, ranges), encoding = concurrently(
+            labelled.sparkSession, summary.first, lambda: Encoding.fit(labelled, categorical, numeric)
+        )
         if not all(counts):
             raise ValueError("A classifier needs training rows of both classes")
-        encoding = Encoding.fit(labelled, categorical, numeric)
         encoded = encoding.look_up(spread_out(labelled), "position", "positions")
         rows = encoded.select(F.col(key).alias("key"), "target", "positions", F.array(*numbers).alias("numbers"))
         return cls(materialize(rows), encoding, dict(zip(CLASSES, counts)), [tuple(ends) for ends in ranges])

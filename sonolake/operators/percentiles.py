@@ -21,7 +21,7 @@ from sonolake.operators.reshaping import column_values
 from sonolake.operators.series import Series
 from sonolake.operators.skew import lookup_join
 from sonolake.schemas import DOUBLE
-from sonolake.workspace import materialize
+from sonolake.workspace import materialize, scratch_scope
 
 # No more than about this many values are fetched from the cluster at a time.
 FETCH_LIMIT = 100_000
@@ -77,8 +77,9 @@ def _values_at(values: DataFrame, count: int, ranks: Collection[int], fetch_limi
         if cell.least == cell.greatest:
             settled = dict.fromkeys(offsets, cell.least)
         else:
-            inside = materialize(values.where(F.col("value").between(cell.least, cell.greatest)))
-            settled = _values_at(inside, cell.size, offsets, fetch_limit)
+            with scratch_scope():
+                inside = materialize(values.where(F.col("value").between(cell.least, cell.greatest)))
+                settled = _values_at(inside, cell.size, offsets, fetch_limit)
         found |= {starts[index] + offset: value for offset, value in settled.items()}
     return found
 

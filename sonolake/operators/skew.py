@@ -55,7 +55,7 @@ def is_among(key: str, values: Collection[Any]) -> Column:
     return listed | F.col(key).isNull() if None in values else listed
 
 
-def _spark_will_broadcast(rows: DataFrame) -> bool:
+def _fits_a_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -69,7 +69,7 @@ def lookup_join(
 ) -> DataFrame:
     """Join facts to a table with at most one row per key; ``how`` is inner, left, semi or anti.
 
-    A lookup within the session's broadcast threshold is left to Spark. Beyond it, facts with a hot value in the first
+    A lookup within the session's size threshold is broadcast. Beyond it, facts with a hot value in the first
     key column are dealt out over several salts, and only those values' lookup rows are repeated for each salt.
     Adaptive execution does not split such a key where the lookup side is itself an aggregate.
 
@@ -77,7 +77,9 @@ def lookup_join(
     ``deal_by`` names columns that tell a key's facts apart; by default all are used, so none can be pruned.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = {} if _spark_will_broadcast(lookup) else hot_keys(facts if like is None else like, keys[0])
+    if _fits_a_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), keys, how)
+    hot = hot_keys(facts if like is None else like, keys[0])
     if not hot:
         return facts.join(lookup, keys, how)
     spread = min(math.ceil(max(hot.values()) / slice_rows(facts.sparkSession)), MAX_SALTS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from sonolake.functions.numeric import seeded_hash
 from sonolake.functions.rules import any_of
 from sonolake.operators.percentiles import kth_smallest
+from sonolake.workspace import concurrently
 
 CLASSES = (0, 1)
 
@@ -49,7 +51,8 @@ def with_split(rows: DataFrame, key: str, test_share: Fraction = Fraction(1, 5),
         in_class = F.col("target") == label
         return in_class & (ticket <= kth_smallest(rows.where(in_class), ticket, quotas[label], counts[label]))
 
-    is_test = any_of(within_quota(label) for label in CLASSES if quotas[label])
+    searches = [partial(within_quota, label) for label in CLASSES if quotas[label]]
+    is_test = any_of(concurrently(rows.sparkSession, *searches))
     weights = balanced_weights({label: counts[label] - quotas[label] for label in CLASSES})
     split_name = F.when(is_test, "test").otherwise("train")
     return rows.withColumns({"split_name": split_name, "class_weight": weight_of_target(weights)})

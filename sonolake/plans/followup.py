@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.models import followup
 from sonolake.models.followup import CATEGORICAL_FEATURES, NUMERIC_FEATURES, Classifier, load_classifier
 from sonolake.models.logistic import Logistic
 from sonolake.models.random_forest import RandomForest, RandomForestModel
+from sonolake.models.training_set import TrainingSet
 from sonolake.operators.exams import LABELLED_EXAM
 from sonolake.operators.requests import REQUEST_FIELDS, check_requests, distinct_requests
 from sonolake.operators.skew import spread_out
@@ -20,7 +22,7 @@ from sonolake.plans import common
 from sonolake.sources.formats import write_csv
 from sonolake.sources.inputs import read_input, read_records
 from sonolake.sources.runs import Experiment, Run
-from sonolake.workspace import concurrently, materialize, scratch, small_frame, store
+from sonolake.workspace import concurrently, materialize, scratch, scratch_scope, small_frame, store
 
 RECORDED_METRICS = ["accuracy", "precision", "recall", "f1_score", "roc_auc"]
 
@@ -69,6 +71,20 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 15) -> Dat
     return ranked.select((F.col("pos") + 1).alias("importance_rank"), "col.feature", "col.importance")
 
 
+def _measure(models: Sequence[Classifier], held_out: DataFrame, train_rows: int) -> DataFrame:
+    """One row per model, computed once and kept in memory."""
+    measured = followup.compare(models, spread_out(held_out))
+    sizes = [F.lit(train_rows).cast("bigint").alias("train_rows"), F.expr("tp + fp + fn + tn").alias("test_rows")]
+    measured = measured.select("model", *sizes, *measured.drop("model").columns)
+    return small_frame(held_out.sparkSession, sorted(measured.collect()), measured.schema)
+
+
+def _run(estimator: Logistic | RandomForest, result: Row, experiment: Experiment) -> Run:
+    params = {"model_type": result["model"], "class_weight": "balanced", **asdict(estimator)}
+    metrics = {name: result[name] for name in RECORDED_METRICS}
+    return Run(result["model"], params, metrics, f"{experiment.artifacts}/{result['model']}")
+
+
 def train_from_dataset(spark: SparkSession, dataset_path: str, output: str | None = None) -> DataFrame:
     """Train both classifiers on a stored modeling dataset, Parquet or CSV, and compare them on held-out exams.
 
@@ -76,44 +92,30 @@ def train_from_dataset(spark: SparkSession, dataset_path: str, output: str | Non
     """
     root = output or scratch(spark, "experiments")
     experiment = Experiment(spark, root, "follow-up")
-    dataset = read_records(spark, dataset_path, LABELLED_EXAM).select(*_TRAINING_COLUMNS)
-    split = with_split(dataset, "exam_id")
-    training = followup.training_set(_part(split, "train"))
+    # The forest comes last, so it wins a tie.
+    estimators = [Logistic(), RandomForest()]
 
-    def fit_and_save(estimator: Logistic | RandomForest) -> Classifier:
+    def fit_and_save(estimator: Logistic | RandomForest, training: TrainingSet) -> Classifier:
         model = estimator.fit(training)
         model.save(spark, f"{experiment.artifacts}/{model.name}")
         return model
 
-    # The forest comes last, so it wins a tie.
-    estimators = [Logistic(), RandomForest()]
-    models = concurrently(spark, *[partial(fit_and_save, estimator) for estimator in estimators])
-    measured = followup.compare(models, spread_out(_part(split, "test")))
-    measured = measured.select(
-        "model",
-        F.lit(training.size).cast("bigint").alias("train_rows"),
-        F.expr("tp + fp + fn + tn").alias("test_rows"),
-        *measured.columns[1:],
-    )
-    results = {line["model"]: line for line in measured.collect()}
-    comparison = small_frame(spark, [results[model.name] for model in models], measured.schema)
-
-    runs = [
-        Run(
-            model.name,
-            {"model_type": model.name, "class_weight": "balanced", **asdict(estimator)},
-            {name: results[model.name][name] for name in RECORDED_METRICS},
-            f"{experiment.artifacts}/{model.name}",
+    with scratch_scope():
+        dataset = read_records(spark, dataset_path, LABELLED_EXAM).select(*_TRAINING_COLUMNS)
+        split = with_split(dataset, "exam_id")
+        training = followup.training_set(_part(split, "train"))
+        models = concurrently(spark, *[partial(fit_and_save, estimator, training) for estimator in estimators])
+        comparison = _measure(models, _part(split, "test"), training.size)
+
+        results = {line["model"]: line for line in comparison.collect()}
+        winner = next(model for model in models if results[model.name]["is_best"])
+        runs = [_run(estimator, results[model.name], experiment) for estimator, model in zip(estimators, models)]
+        concurrently(
+            spark,
+            lambda: experiment.record(runs),
+            lambda: followup.save_winner(spark, winner, f"{root}/models"),
+            lambda: write_csv(comparison, f"{root}/model_comparison"),
         )
-        for estimator, model in zip(estimators, models)
-    ]
-    winner = next(model for model in models if results[model.name]["is_best"])
-    concurrently(
-        spark,
-        lambda: experiment.record(runs),
-        lambda: followup.save_winner(spark, winner, f"{root}/models"),
-        lambda: write_csv(comparison, f"{root}/model_comparison"),
-    )
     return comparison
 
 

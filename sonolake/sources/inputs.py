@@ -71,9 +71,10 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 def read_records(spark: SparkSession, path: str, known: StructType) -> DataFrame:
     """Read a table whose columns may come in any order: Parquet if its name ends in ``.parquet``, else headed CSV.
 
-    CSV columns that ``known`` names get its types. Others stay text, so they pass through unchanged.
+    CSV columns that ``known`` names get its types. Others stay text, so they pass through unchanged. The files are
+    parsed once, so either way the result is cheap to scan.
     """
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(files.require(spark, path, "table"))
     types = {name: known[name].dataType if name in known.names else STRING for name in csv_header(spark, path)}
-    return read_csv(spark, path, schema(**types))
+    return materialize(read_csv(spark, path, schema(**types)))
