@@ -11,7 +11,7 @@ from sonolake.functions.clock import HOUR_MICROS, epoch_micros, micros_between
 from sonolake.functions.numeric import rounded
 from sonolake.operators.intervals import Interval, interval_totals
 from sonolake.operators.series import BORROWED, SLICE, Series
-from sonolake.operators.skew import hot_keys, is_among
+from sonolake.operators.skew import hot_keys, is_among, slice_rows
 from sonolake.workspace import materialize
 
 WINDOW_READINGS = 6
@@ -23,6 +23,9 @@ ROLLING_FEATURES = (*LOAD_FEATURES, "error_roll_sum")
 ERROR_WEIGHT = 10
 
 _LOADS = {"cpu": "cpu_utilization", "mem": "memory_utilization"}
+# Clock windows are computed in periods of this many spans, as long as a period holds no more than this many slices.
+_SPANS_PER_PERIOD = 16
+_SLICES_PER_PERIOD = 16
 
 
 def device_series(readings: DataFrame, size: int = WINDOW_READINGS, order: Sequence[str] = READING_ORDER) -> Series:
@@ -92,20 +95,38 @@ def _summable_parts() -> dict[str, Column]:
     return parts
 
 
+def _period(micros: Column, span: int) -> Column:
+    return F.call_function("div", micros, F.lit(span * _SPANS_PER_PERIOD))
+
+
+def _crowded_devices(readings: DataFrame, span: int) -> set[str]:
+    """The devices that have more readings in one period than a task should take."""
+    periods = readings.withColumn("period", F.struct("device_id", _period(F.col("micros"), span).alias("number")))
+    limit = _SLICES_PER_PERIOD * slice_rows(readings.sparkSession)
+    return {period["device_id"] for period, size in hot_keys(periods, "period").items() if size > limit}
+
+
 def _trailing_sums(readings: DataFrame, span: int, parts: Mapping[str, Column]) -> DataFrame:
-    """The sums of ``parts`` over the ``span`` of ``micros`` up to each reading, with one task per device."""
-    series = Series("device_id", ["micros"])
-    until_now = series.window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    until_start = series.window.rangeBetween(Window.unboundedPreceding, -span)
+    """The sums of ``parts`` over the ``span`` of ``micros`` up to each reading.
+
+    A window runs per device and period. A reading in the last span of a period is copied into the next one too.
+    """
+    own, reached = _period(F.col("micros"), span), _period(F.col("micros") + span, span)
+    copies = readings.withColumn("period", F.explode(F.sequence(own, reached)))
+    copies = copies.withColumn("sort_prefix", F.xxhash64("device_id", "period"))
+    timeline = Window.partitionBy("sort_prefix", "device_id", "period").orderBy("micros")
+    until_now = timeline.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    until_start = timeline.rangeBetween(Window.unboundedPreceding, -span)
     differences = {
         name: F.sum(part).over(until_now) - F.coalesce(F.sum(part).over(until_start), F.lit(0))
         for name, part in parts.items()
     }
-    return series.looking_back(readings, differences).select("arrival_no", "device_id", "reading_ts", *parts)
+    summed = copies.withColumns(differences).where(F.col("period") == own)
+    return summed.select("arrival_no", "device_id", "reading_ts", *parts)
 
 
 def _sliced_trailing_sums(readings: DataFrame, span: int, parts: Mapping[str, Column]) -> DataFrame:
-    """Like ``_trailing_sums``, for devices that are too large for one task."""
+    """Like ``_trailing_sums``, at three times the cost, however closely the readings crowd."""
     window = Interval(F.col("micros") - span, F.col("micros"), includes_start=False, includes_end=True)
     ends = readings.select("arrival_no", "device_id", "reading_ts", "micros")
     return interval_totals(ends, "arrival_no", window, readings, "arrival_no", "micros", parts).drop("micros")
@@ -119,10 +140,10 @@ def clock_window_features(readings: DataFrame, span_hours: int = 6) -> DataFrame
     span, parts = span_hours * HOUR_MICROS, _summable_parts()
     timed = readings.select("arrival_no", "device_id", "reading_ts", "error_count", *_LOADS.values())
     timed = timed.withColumn("micros", epoch_micros(F.col("reading_ts")))
-    hot = hot_keys(readings, "device_id")
-    sums = _trailing_sums(timed.where(~is_among("device_id", hot)), span, parts)
-    if hot:
-        busy = materialize(timed.where(is_among("device_id", hot)))
+    crowded = _crowded_devices(timed, span)
+    sums = _trailing_sums(timed.where(~is_among("device_id", crowded)), span, parts)
+    if crowded:
+        busy = materialize(timed.where(is_among("device_id", crowded)))
         sums = sums.unionByName(_sliced_trailing_sums(busy, span, parts))
     means = [
         F.try_divide(F.col(f"{load}_coarse") + F.col(f"{load}_rest"), f"{load}_n").alias(f"{load}_roll_mean")

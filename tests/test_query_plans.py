@@ -37,6 +37,12 @@ def test_rolling_features_take_one_scan_one_shuffle_and_one_sort(spark, odd_dir,
     assert re.search(r"hashpartitioning\(device_id#\d+, _slice", plan)
 
 
+def test_a_crowded_device_leaves_the_clock_windows_of_the_others_alone(spark, odd_dir, at_scale):
+    plan = physical_plan(telemetry.six_hour_features(spark, odd_dir))
+    assert re.search(r"NOT \(device_id#\d+ = DEV-000000\)", plan)
+    assert "_slice" in plan
+
+
 def test_a_report_reads_only_its_columns_and_filters_in_the_scan(spark, odd_dir):
     plan = physical_plan(telemetry.telemetry_gaps(spark, odd_dir))
     assert "ReadSchema: struct<arrival_no:bigint,device_id:string,reading_ts:timestamp_ntz>" in plan
