@@ -1,0 +1,90 @@
+"""Logistic regression with more levels than can be broadcast.
+
+Each categorical column's coefficients stay a table. Backfitting (Hastie and Tibshirani, 1986) improves one column at a
+time with the others held fixed. A row has one level per column, so all levels of a column take their Newton step in a
+single aggregation.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sonolake.functions.numeric import clamp
+from sonolake.models.training_set import TrainingSet
+from sonolake.operators.skew import lookup_join
+from sonolake.operators.splitting import weight_of_target
+from sonolake.workspace import materialize
+
+# Newton's method can overshoot on a level whose rows nearly all have one class.
+_MAX_STEP = 2
+
+
+class Solution(NamedTuple):
+    """The minimum of the penalised log loss. ``levels`` has a ``position`` and a ``coefficient`` per level."""
+
+    intercept: float
+    slopes: list[float]
+    levels: DataFrame
+
+
+class _Estimate:
+    """The coefficients so far. Each step improves some of them and returns how far it moved the furthest."""
+
+    def __init__(self, training: TrainingSet):
+        self.training = training
+        self.terms = [F.lit(1.0), *[F.col("numbers")[index] for index in range(len(training.ranges))]]
+        self.factors = np.zeros(len(self.terms))
+        self.levels: dict[int, DataFrame] = {}
+
+    def step_numbers(self) -> float:
+        """Improve the intercept and the slopes together."""
+        gradient = [F.sum(F.col("gradient") * term) for term in self.terms]
+        hessian = [F.array(*[F.sum(F.col("curvature") * one * other) for one in self.terms]) for other in self.terms]
+        gradient, hessian = self._with_derivatives().agg(F.array(*gradient), F.array(*hessian)).first()
+        penalty = np.diag([0.0] + [1.0] * (len(self.terms) - 1))
+        step = np.linalg.solve(hessian + penalty, gradient + penalty @ self.factors)
+        self.factors -= step
+        return np.abs(step).max()
+
+    def step_column(self, column_no: int) -> float:
+        """Improve every level of one categorical column."""
+        current = F.max(f"effect_{column_no}") if column_no in self.levels else F.lit(0.0)
+        step = clamp((F.sum("gradient") + current) / (F.sum("curvature") + 1), -_MAX_STEP, _MAX_STEP)
+        by_level = self._with_derivatives().groupBy(F.col("positions")[column_no].alias("position"))
+        stepped = materialize(by_level.agg((current - step).alias("coefficient"), F.abs(step).alias("moved")))
+        mean, moved = stepped.agg(F.avg("coefficient"), F.max("moved")).first()
+        # Handing the column's mean to the unpenalised intercept changes no prediction and lowers the penalty.
+        self.levels[column_no] = stepped.select("position", (F.col("coefficient") - mean).alias("coefficient"))
+        self.factors[0] += mean
+        return max(moved, abs(mean))
+
+    def _with_derivatives(self) -> DataFrame:
+        rows = self.training.rows
+        margin = sum(term * factor for term, factor in zip(self.terms, self.factors.tolist()))
+        for column_no, levels in self.levels.items():
+            position, effect = F.col("positions")[column_no].alias("position"), f"effect_{column_no}"
+            keys, effects = self.training.rows.select(position), levels.withColumnRenamed("coefficient", effect)
+            rows = lookup_join(rows.select("*", position), effects, "position", like=keys).drop("position")
+            margin += F.col(effect)
+        weight, probability = weight_of_target(self.training.class_weights), F.col("probability")
+        return (
+            rows.withColumn("probability", 1 / (1 + F.exp(-margin)))
+            .withColumn("gradient", weight * (probability - F.col("target")))
+            .withColumn("curvature", weight * probability * (1 - probability))
+        )
+
+
+def backfit(training: TrainingSet, max_iter: int, tolerance: float) -> Solution:
+    """Go through the columns until no coefficient moves by more than ``tolerance``."""
+    estimate = _Estimate(training)
+    for _ in range(max_iter):
+        moves = [estimate.step_numbers(), *map(estimate.step_column, range(len(training.encoding.categorical)))]
+        if max(moves) < tolerance:
+            break
+    intercept, *slopes = estimate.factors.tolist()
+    return Solution(intercept, slopes, reduce(DataFrame.union, estimate.levels.values()))

@@ -67,10 +67,15 @@ class Encoding:
         """The categorical columns, in vector order."""
         return list(self.level_counts)
 
+    @property
+    def n_levels(self) -> int:
+        """The number of indicators, which is also the position of the first numeric column."""
+        return sum(self.level_counts.values())
+
     @property
     def n_features(self) -> int:
         """The length of the vector."""
-        return sum(self.level_counts.values()) + len(self.numeric)
+        return self.n_levels + len(self.numeric)
 
     def positions(self, column: str) -> range:
         """The positions of a categorical column's levels."""

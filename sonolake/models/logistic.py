@@ -17,15 +17,17 @@ from pyspark.sql.types import ArrayType
 
 from sonolake.functions.literals import array_literal
 from sonolake.functions.records import record
+from sonolake.models.backfitting import Solution, backfit
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
 from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
 from sonolake.operators.splitting import weight_of_target
 from sonolake.schemas import DOUBLE, INT, schema
-from sonolake.workspace import materialize, scratch, scratch_scope
+from sonolake.workspace import materialize, scratch, scratch_scope, small_frame
 
-# MLlib sends all coefficients to every executor in each iteration: 160 MB at this many.
-MAX_FEATURES = 20_000_000
+# MLlib sends all coefficients to every executor in each iteration: 80 MB at this many. Beyond that, they are
+# fitted as tables.
+BROADCAST_FEATURES = 10_000_000
 
 _MAX_CONTRAST_LEVELS = 32
 _SPARSE = 0
@@ -104,6 +106,26 @@ def _weighted_vectors(training: TrainingSet, design: _Design) -> DataFrame:
     return spark.read.schema(schema(target=INT, weight=DOUBLE, features=VectorUDT())).parquet(path)
 
 
+def _solve_with_mllib(training: TrainingSet, max_iter: int, tolerance: float) -> Solution:
+    # MLlib averages the loss over the weights, which add up to the number of rows, and it measures the gradient in
+    # standard deviations, which for a single row is one over the root of that number.
+    solver = LogisticRegression(
+        labelCol="target",
+        weightCol="weight",
+        regParam=1 / training.size,
+        standardization=False,
+        maxIter=max_iter,
+        tol=tolerance / math.sqrt(training.size),
+    )
+    design = _Design(training.encoding)
+    with scratch_scope():
+        rows = _weighted_vectors(training, design)
+        fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
+    effects, slopes = np.split(design.coefficients(fitted.coefficients.toArray()), [training.encoding.n_levels])
+    levels = pa.table({"position": np.arange(len(effects), dtype=np.int32), "coefficient": effects})
+    return Solution(fitted.intercept, slopes.tolist(), training.rows.sparkSession.createDataFrame(levels))
+
+
 @dataclass(frozen=True)
 class Logistic:
     """Minimises the weighted sum of log losses plus half the sum of the squared coefficients, intercept aside.
@@ -117,28 +139,11 @@ class Logistic:
     def fit(self, training: TrainingSet) -> LogisticModel:
         """Fit to convergence."""
         encoding = training.encoding
-        if encoding.n_features > MAX_FEATURES:
-            raise ValueError(f"A logistic model can have {MAX_FEATURES} features, not {encoding.n_features}")
-        # MLlib averages the loss over the weights, which add up to the number of rows, and it measures the gradient
-        # in standard deviations, which for a single row is one over the root of that number.
-        solver = LogisticRegression(
-            labelCol="target",
-            weightCol="weight",
-            regParam=1 / training.size,
-            standardization=False,
-            maxIter=self.max_iter,
-            tol=self.tolerance / math.sqrt(training.size),
-        )
-        design = _Design(encoding)
-        with scratch_scope():
-            rows = _weighted_vectors(training, design)
-            fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
-
-        coefficients = design.coefficients(fitted.coefficients.toArray())
-        solution = pa.table({"position": np.arange(len(coefficients), dtype=np.int32), "coefficient": coefficients})
-        named = materialize(encoding.features.join(rows.sparkSession.createDataFrame(solution), "position"))
-        slopes = coefficients[encoding.n_features - len(encoding.numeric) :].tolist()
-        return LogisticModel(replace(encoding, features=named), fitted.intercept, slopes)
+        solve = _solve_with_mllib if encoding.n_features <= BROADCAST_FEATURES else backfit
+        intercept, slopes, levels = solve(training, self.max_iter, self.tolerance)
+        numbers = small_frame(levels.sparkSession, enumerate(slopes, encoding.n_levels), levels.schema)
+        named = materialize(encoding.features.join(levels.union(numbers), "position"))
+        return LogisticModel(replace(encoding, features=named), intercept, slopes)
 
 
 @dataclass(frozen=True)

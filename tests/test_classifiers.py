@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sonolake.models import encoding
+from sonolake.models import encoding, logistic
 from sonolake.models.followup import CATEGORICAL_FEATURES, NUMERIC_FEATURES, load_classifier
 from sonolake.models.logistic import Logistic
 from sonolake.models.random_forest import RandomForest
@@ -87,6 +87,12 @@ def test_the_logistic_model_reaches_the_minimum(spark, request, tables):
     assert fitted == pytest.approx(newton_probabilities(run_sql(data_dir, f"{LABELLED_EXAMS} ORDER BY 1")), rel=1e-3)
 
 
+def test_coefficients_too_many_to_broadcast_reach_the_same_minimum(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(logistic, "BROADCAST_FEATURES", 0)
+    _, fitted = zip(*tuples(followup.train_logistic(spark, odd_dir), "exam_id", "follow_up_probability"))
+    assert fitted == pytest.approx(newton_probabilities(run_sql(odd_dir, f"{LABELLED_EXAMS} ORDER BY 1")), rel=1e-3)
+
+
 def test_one_class_alone_is_an_error(examples):
     with pytest.raises(ValueError, match="both classes"):
         TrainingSet.of(examples.where("target = 1"), "id", ["kind"], ["size"])
