@@ -36,8 +36,13 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def spells(field: Column, data_type: DataType) -> Column:
+    """Whether a field is written like a number or time of that type, be its value in range or not."""
+    return field.rlike(rf"\A{_SPELLINGS[data_type]}\z")
+
+
 def typed_field(field: Column, data_type: DataType) -> Column:
     """The value that a field spells; null if it is empty or unfit for the type."""
     if data_type == STRING:
         return F.when(field != "", field)
-    return F.when(field.rlike(rf"\A{_SPELLINGS[data_type]}\z"), field.try_cast(data_type))
+    return F.when(spells(field, data_type), field.try_cast(data_type))

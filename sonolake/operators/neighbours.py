@@ -6,7 +6,6 @@ only each question's best few.
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Iterator, Sequence
 
@@ -17,7 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sonolake.schemas import BIGINT, DOUBLE, schema
+from sonolake.functions.literals import array_literal
+from sonolake.schemas import BIGINT, DOUBLE, INT, schema
 from sonolake.workspace import materialize
 
 TOP_K = 4
@@ -93,7 +93,7 @@ def _blocks_per_cell(rows: DataFrame, block_rows: int) -> Column:
     """How many blocks the rows of a row's cell make; null for a cell without any."""
     blocks = {cell: math.ceil(count / block_rows) for cell, count in rows.groupBy("cell").count().collect()}
     listed = [blocks.get(cell) for cell in range(max(blocks, default=0) + 1)]
-    return F.get(F.from_json(F.lit(json.dumps(listed)), "array<int>"), F.col("cell"))
+    return F.get(array_literal(listed, INT), F.col("cell"))
 
 
 def _pair_blocks(questions: DataFrame, items: DataFrame, ties: Sequence[str], k: int, block_rows: int) -> DataFrame:
@@ -110,14 +110,13 @@ def _pair_blocks(questions: DataFrame, items: DataFrame, ties: Sequence[str], k:
     offered = items.select("*", each_of(rows).alias("_row"), one_of(columns, *ties).alias("_column"))
 
     def search_pair(asked: pa.Table, block: pa.Table) -> pa.Table:
+        if not len(asked) or not len(block):
+            return pa.table({})
         ids = asked["question_id"].to_numpy()
         return _best_of_block(ids, vector_matrix(asked), block.drop_columns(["_row", "_column"]), ties, k)
 
-    def search_pair_if_any(asked: pa.Table, block: pa.Table) -> pa.Table:
-        return search_pair(asked, block) if len(asked) and len(block) else pa.table({})
-
     pair = ["cell", "_row", "_column"]
-    return asking.groupBy(*pair).cogroup(offered.groupBy(*pair)).applyInArrow(search_pair_if_any, _hit_schema(items))
+    return asking.groupBy(*pair).cogroup(offered.groupBy(*pair)).applyInArrow(search_pair, _hit_schema(items))
 
 
 def nearest_in_cells(

@@ -20,6 +20,8 @@ MAX_HOT_KEYS = 1024
 MAX_SALTS = 4096
 
 _SMALL_BYTES_PER_SLICE_ROW = 128
+# Size estimates come from compressed files, and rows take several times as much in memory.
+_EXPANSION_IN_MEMORY = 4
 # Below this many stored bytes per core, a scan may have too few row groups to keep every core busy.
 _FEW_BYTES_PER_CORE = 32 << 20
 
@@ -56,7 +58,7 @@ def is_among(key: str, values: Collection[Any]) -> Column:
 
 
 def _fits_a_broadcast(rows: DataFrame) -> bool:
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) * _EXPANSION_IN_MEMORY <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def lookup_join(

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sonolake.functions.csv_text import split_fields, typed_field
+from sonolake.functions.csv_text import spells, split_fields, typed_field
 from sonolake.functions.rules import all_of
 from sonolake.operators.skew import lookup_join, spread_out
 from sonolake.schemas import BIGINT, DOUBLE
 
 HEADER_LINE = 1
+# From the narrowest to the widest.
+INFERRED_TYPES = ["bigint", "double", "string"]
 
 
 def is_record() -> Column:
@@ -57,6 +59,14 @@ def records_of_sound_files(parsed: DataFrame) -> DataFrame:
     return lookup_join(records.where(~F.col("is_bad")), damaged, "file_path", "anti", deal_by=["line_no"])
 
 
+def _narrowest_type_no(field: Column) -> Column:
+    return (
+        F.when(~spells(field, DOUBLE), INFERRED_TYPES.index("string"))
+        .when(typed_field(field, BIGINT).isNull(), INFERRED_TYPES.index("double"))
+        .otherwise(INFERRED_TYPES.index("bigint"))
+    )
+
+
 def inferred_columns(lines: DataFrame) -> DataFrame:
     """Per file and header field: its name, the narrowest type that holds its values, and how many there are.
 
@@ -67,17 +77,19 @@ def inferred_columns(lines: DataFrame) -> DataFrame:
         "file_path", is_record().alias("is_record"), split_fields(F.col("line_text")).alias("fields")
     )
     cells = split.select("file_path", "is_record", F.size("fields").alias("width"), F.posexplode_outer("fields"))
-    field, has_value = F.col("col"), F.col("is_record") & (F.col("col") != "")
-    types = ["bigint", "double", "string"]
-    narrowest = (
-        F.when(typed_field(field, BIGINT).isNotNull(), types.index("bigint"))
-        .when(typed_field(field, DOUBLE).isNotNull(), types.index("double"))
-        .otherwise(types.index("string"))
-    )
-    tallies = cells.groupBy("file_path", "width", (F.col("pos") + 1).alias("column_no")).agg(
-        F.max(F.when(~F.col("is_record"), field)).alias("column_name"),
-        F.get(F.lit(types), F.max(F.when(has_value, narrowest))).alias("inferred_type"),
-        F.count_if(has_value).alias("n_values"),
+    field, is_value = F.col("col"), F.col("is_record") & (F.col("col") != "")
+    column = ["file_path", "width", "column_no"]
+    # With the name among the keys, the large aggregation holds only numbers and needs no sort.
+    named = cells.withColumns({"column_no": F.col("pos") + 1, "name": F.when(~F.col("is_record"), field)})
+    tallies = named.groupBy(*column, "name").agg(
+        F.max(F.when(is_value, _narrowest_type_no(field))).alias("type_no"),
+        F.count_if(is_value).alias("n_values"),
         F.count_if(F.col("is_record") & (field == "")).alias("n_missing"),
     )
-    return tallies.where(F.col("column_name").isNotNull()).drop("width")
+    columns = tallies.groupBy(*column).agg(
+        F.max("name").alias("column_name"),
+        F.get(F.lit(INFERRED_TYPES), F.max("type_no")).alias("inferred_type"),
+        F.sum("n_values").alias("n_values"),
+        F.sum("n_missing").alias("n_missing"),
+    )
+    return columns.where(F.col("column_name").isNotNull()).drop("width")

@@ -1,8 +1,10 @@
 """The star schema, and the two ways of filling it.
 
 A *load* adds what the warehouse has not seen and leaves stored rows alone. A *merge* also lets later deliveries
-correct stored rows. Either is all-or-nothing per table, and repeating one changes no row. Feeds are scanned more than
-once, so they should come straight from files or from a stream's batch.
+correct stored rows. Either is all-or-nothing per table, and repeating one changes no row. Keep to one of the two for a
+telemetry table: a load keeps repeated readings, and would bring back those that a merge has superseded.
+
+Feeds are scanned more than once, so they should come straight from files or from a stream's batch.
 """
 
 from __future__ import annotations

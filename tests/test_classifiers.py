@@ -16,9 +16,10 @@ from sonolake.models.random_forest import RandomForest
 from sonolake.models.training_set import TrainingSet
 from sonolake.operators.evaluation import evaluate
 from sonolake.operators.splitting import with_split
-from sonolake.plans import followup, modeling
+from sonolake.plans import common, followup, modeling
 from sonolake.plans.common_sql import LABELLED_EXAMS
 from sonolake.plans.modeling_sql import BASELINE_RISK
+from sonolake.workspace import materialize
 from tests.support import assert_same_rows, frame, keyed, records, run_sql, tuples
 
 EXAMPLE = "id int, kind string, size int, target int"
@@ -29,10 +30,10 @@ def area_under_curve(scores, targets):
     return np.mean((np.sign(np.subtract.outer(scores[targets == 1], scores[targets == 0])) + 1) / 2)
 
 
-def newton_probabilities(exams):
+def newton_probabilities(exams, categorical=CATEGORICAL_FEATURES):
     """The balanced, penalised logistic model at its exact minimum."""
     table = pd.DataFrame(exams)
-    levels = [pd.factorize(table[name], use_na_sentinel=False)[0] for name in CATEGORICAL_FEATURES]
+    levels = [pd.factorize(table[name], use_na_sentinel=False)[0] for name in categorical]
     indicators = [np.eye(codes.max() + 1)[codes] for codes in levels]
     matrix = np.column_stack([np.ones(len(table)), *indicators, table[list(NUMERIC_FEATURES)]])
     target = table["target"].to_numpy()
@@ -89,8 +90,10 @@ def test_the_logistic_model_reaches_the_minimum(spark, request, tables):
 
 def test_coefficients_too_many_to_broadcast_reach_the_same_minimum(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(logistic, "BROADCAST_FEATURES", 0)
-    _, fitted = zip(*tuples(followup.train_logistic(spark, odd_dir), "exam_id", "follow_up_probability"))
-    assert fitted == pytest.approx(newton_probabilities(run_sql(odd_dir, f"{LABELLED_EXAMS} ORDER BY 1")), rel=1e-3)
+    exams, categorical = materialize(common.labelled(spark, odd_dir)), ["device_id", "exam_type"]
+    model = Logistic().fit(TrainingSet.of(exams, "exam_id", categorical, NUMERIC_FEATURES))
+    fitted = records(model.transform(exams))
+    assert [row["probability"] for row in fitted] == pytest.approx(newton_probabilities(fitted, categorical), rel=1e-3)
 
 
 def test_one_class_alone_is_an_error(examples):
