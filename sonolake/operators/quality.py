@@ -96,7 +96,7 @@ def repeated_keys(feed: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def require_unique(rows: DataFrame, key: str) -> None:
     """Raise ``DataQualityError`` if a value of ``key`` occurs twice."""
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1).first()
+    repeated = rows.groupBy(key).count().where(F.col("count") > 1).orderBy(key).first()
     if repeated:
         raise DataQualityError(f"{key} {repeated[key]} occurs {repeated['count']} times")
 

@@ -1,6 +1,6 @@
 """Runnable jobs.
 
-Every job takes a session and the folder of the input tables, and returns its main result. A job that stores
+A batch job takes a session and the folder of its input, and returns its main result. A job that stores
 something also takes ``output``, the folder to store it in; without one it uses scratch space that lasts as long as
 the Spark application.
 
