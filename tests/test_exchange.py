@@ -7,6 +7,8 @@ from itertools import product
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from sonolake.plans import exchange
 from sonolake.plans.common_sql import CLEAN_EXAMS, CLEAN_PATIENTS
@@ -132,6 +134,21 @@ def test_a_repeated_database_append_stores_each_key_once(spark):
         assert_same_rows(stored, rows)
 
 
+def test_an_append_that_fails_half_way_goes_on_with_the_missing_rows(spark, monkeypatch):
+    rows = spark.range(100)
+
+    def write_half_and_fail(_, url, table, **options):
+        monkeypatch.undo()
+        rows.where("id < 50").write.jdbc(url, table, **options)
+        raise PySparkException("an executor was lost")
+
+    with embedded_database(spark) as database:
+        database.create_table("numbers", rows.schema, "id")
+        monkeypatch.setattr(DataFrameWriter, "jdbc", write_half_and_fail)
+        database.append_new("numbers", rows, "id")
+        assert_same_rows(database.read("numbers", "id", like=rows), rows)
+
+
 def test_connection_settings_come_from_the_session_and_are_never_shown(spark):
     # The address and the password are made up for the test, and nothing connects to them.
     given = {f"{SETTINGS_PREFIX}url": "jdbc:postgresql://example.invalid/db", f"{SETTINGS_PREFIX}password": "made-up"}

@@ -77,6 +77,19 @@ def test_files_may_arrive_as_csv(spark, tmp_path, warehouse):
     assert tuples(warehouse.telemetry.read(), *INPUTS["device_telemetry"].names) == rows
 
 
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    inbox = write_tables(tmp_path / "inbox", device_telemetry=[reading(1, 0, errors=2)])
+    query = streams.stream_device_errors(spark, inbox, f"{tmp_path}/totals", every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        write_tables(tmp_path / "next", device_telemetry=[reading(2, 1, errors=3)])
+        (tmp_path / "next").rename(tmp_path / "inbox/next")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(DailyTotals(spark, f"{tmp_path}/totals").read(), "n_readings", "total_errors") == [(2, 5)]
+
+
 def test_daily_totals_count_late_readings_once(spark, odd_dir, replay):
     path = replay("device_telemetry", lambda inbox, output: streams.stream_device_errors(spark, inbox, output))
     assert_same_rows(DailyTotals(spark, path).read(), run_sql(odd_dir, DAILY_TOTALS))

@@ -1,6 +1,7 @@
 """Stored tables change all at once or not at all, and scratch space stays where the cluster says."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -71,6 +72,12 @@ def test_unseen_drops_only_stored_keys(spark, table):
     assert tuples(table.unseen(rows(spark), "id"), "id") == []
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+        scratch(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
 def test_a_scope_releases_only_the_scratch_folders_made_inside_it(spark):
     lasting = scratch(spark, "lasting")
     with scratch_scope():
