@@ -16,6 +16,8 @@ from sonolake.operators.skew import estimated_bytes
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+SPACE = np.uint32(ord(" "))
+
 _CACHE_SIZED = 1 << 17
 _BLOCK_ROWS = 256
 _FEW_BYTES_PER_CORE = 3 << 20
@@ -40,6 +42,11 @@ def text_blocks(batches: Iterable[pa.RecordBatch], max_bytes: int = _CACHE_SIZED
             start += rows
 
 
+def row_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches into blocks of up to so many rows."""
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
 def runs_of(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by the integer column ``key`` into one batch per value."""
     pending, current = [], None
@@ -72,6 +79,17 @@ def code_points(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return points, np.fromiter(map(len, texts), np.int64, len(texts))
 
 
+def spaced_words(texts: list[str], margin: int) -> tuple[np.ndarray, np.ndarray]:
+    """``code_points`` in lower case, with spaces for ASCII punctuation and ``margin`` spaces around each text.
+
+    One more margin follows the last text, so that n-grams see the same around every text of a block.
+    """
+    padding = " " * margin
+    points, sizes = code_points([*(f"{padding}{text.lower()}{padding}" for text in texts), padding])
+    is_word = (points >= 0x80) | (points - ord("a") < 26) | (points - ord("0") < 10)
+    return np.where(is_word, points, SPACE), sizes[:-1]
+
+
 def offsets(lengths: np.ndarray) -> np.ndarray:
     """Where each of the consecutive runs of these lengths starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
