@@ -7,10 +7,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.llm.language import LanguageModel
 from sonolake.llm.mixing import Mix, cycled_weights, mix_sources
+from sonolake.llm.near_duplicates import near_duplicate_classes
+from sonolake.llm.neighbours import VectorIndex
 from sonolake.llm.packing import pack_pieces
+from sonolake.llm.quality import score_quality
 from sonolake.llm.secret_scan import BASE_RULES, Ledger
 from sonolake.llm.tokens import token_pieces
+from sonolake.llm.toxicity import ToxicityModel
 from sonolake.llm.warc import WebArchive
 from sonolake.workspace import scratch
 
@@ -72,3 +77,37 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger_dir: str | None =
         F.sha2(_listed(_findings_of(*kinds)), 256).alias("base_sha256"),
         _listed(F.col("findings")).alias("spans"),
     )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by five-word shingles and a similarity of 0.75, and whether it is kept."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index all embeddings, and find the ten nearest of each row whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), count=10)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good by content, by metadata and by both, and whether it is kept."""
+    return score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def _is_in_fold(fold: int, folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that never saw the third marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(1, 3)
+    predicted = LanguageModel.fit(docs.where(~held_out)).predict(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a model that never saw the labels of the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(0, 5)
+    scores = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out)).score(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
