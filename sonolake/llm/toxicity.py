@@ -26,8 +26,10 @@ from sonolake.workspace import materialize, scratch_scope
 _SHORTEST, _LONGEST = 3, 6
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
-# Means are taken per this many n-grams, a few sentences' worth, which keeps vectors near unit length.
-_MEAN_SCALE = 500.0
+# A shorter text is padded with zero vectors to this many n-grams, so that one chance hit cannot outweigh all else.
+_MIN_GRAMS = 3000
+# Means are taken per this many n-grams, about two pages, which keeps the vectors near unit length.
+_MEAN_SCALE = 16_000.0
 _DECAY = 1.0
 
 
@@ -62,7 +64,7 @@ class _Bags:
         rows = np.append(pairs >> 32, np.arange(len(texts)))
         counts = np.append(counts, totals - np.bincount(owners[own], minlength=len(texts)))
         vectors = np.append(pairs & 0xFFFFFFFF, np.zeros(len(texts), np.int64))
-        return cls(rows, vectors, _MEAN_SCALE * counts / np.maximum(totals, _MEAN_SCALE)[rows], len(texts))
+        return cls(rows, vectors, _MEAN_SCALE * counts / np.maximum(totals, _MIN_GRAMS)[rows], len(texts))
 
     def times(self, table: np.ndarray) -> np.ndarray:
         sums = [np.bincount(self.texts, self.shares * column[self.vectors], self.count) for column in table.T]
@@ -196,21 +198,22 @@ def _train(
 ) -> list[np.ndarray]:
     """Embeddings, softmax weights and bias by full-batch Adam, with both classes weighing the same.
 
-    The less over-represented an n-gram is, the more firmly its vector is held near zero.
+    The more common and the less over-represented an n-gram is, the more firmly its vector is held near zero.
     """
-    freedom = np.append(1.0, np.minimum(lifts / 4, 1) ** 2)[:, None]
+    usual_share = np.bincount(bags.vectors, bags.shares, len(lifts) + 1) / max(bags.count, 1)
+    freedom = (np.append(1.0, np.minimum(lifts / 4, 1) ** 2) / np.maximum(usual_share, 1))[:, None]
     output = np.random.default_rng(0).normal(0, dimensions**-0.5, (dimensions, 2))
     vectors, _, bias = parameters = [np.zeros((len(freedom), dimensions)), output, np.zeros(2)]
     moments = [[np.zeros_like(value), np.zeros_like(value)] for value in parameters]
     weights = (len(classes) / 2 / np.bincount(classes, minlength=2)[classes])[:, None]
     targets, by_vector = np.eye(2)[classes], bags.transposed(len(freedom))
     for step in range(1, steps + 1):
-        embeddings = freedom * vectors
+        embeddings, pace = freedom * vectors, rate * (1 - step / (steps + 1))
         errors = weights * (_softmax(bags.times(embeddings @ output) + bias) - targets)
         pulls = by_vector.times(errors)
         gradients = [freedom * (pulls @ output.T) + _DECAY * vectors, embeddings.T @ pulls + _DECAY * output]
         for value, gradient, (mean, square) in zip(parameters, [*gradients, errors.sum(axis=0)], moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            value -= rate * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+            value -= pace * mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     return [freedom * vectors, output, bias]
