@@ -17,3 +17,14 @@ EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 def array_literal(values: Sequence[Any], element_type: DataType) -> Column:
     """An array of JSON-like values that Catalyst folds into one constant. ``lit`` makes an expression per element."""
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type), EXACT_JSON)
+
+
+def count_below(bounds: Sequence[Any], element_type: DataType, value: Column) -> Column:
+    """How many of the ascending ``bounds`` are smaller than ``value``, by binary search; 0 for null."""
+    table = array_literal(bounds, element_type)
+    steps = F.lit([1 << bit for bit in reversed(range(max(len(bounds).bit_length(), 1)))])
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(table, below + step - 1) < value, below + step).otherwise(below)
+
+    return F.aggregate(steps, F.lit(0), advance)
