@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -15,6 +16,7 @@ _TOLERANCE = 1e-9
 # The configuration program stops within this share of its optimum. Every step is feasible, so it may also stop early.
 _OPTIMALITY_GAP = 1e-4
 _PIVOTS_PER_SIZE = 50
+_WELL_FILLED = 127 / 128
 
 
 @dataclass(frozen=True)
@@ -36,12 +38,14 @@ def plan_sequences(histogram: dict[int, int], capacity: int, groups: int, small_
     stock[list(histogram)] = list(histogram.values())
     large = np.where(np.arange(capacity + 1) > small_share * capacity, stock, 0)
     large[capacity] = 0
-    others = stock - large
     sizes, demands = round_up_in_groups(large, groups)
     patterns = []
     for slots, count in sorted(optimal_configurations(sizes, demands, capacity), reverse=True):
         patterns += _substitute(slots, count, large, capacity)
-    return _best_fit(patterns, large + others, capacity)
+    # The last configurations find few pieces left, and best fit may do better with theirs.
+    well_filled = [pattern for pattern in patterns if pattern.load >= _WELL_FILLED * capacity]
+    plans = [_best_fit(kept, stock, capacity) for kept in (patterns, well_filled)]
+    return min(plans, key=lambda plan: sum(pattern.count for pattern in plan))
 
 
 def round_up_in_groups(stock: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,19 +107,20 @@ def _most_valuable_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int)
 def _substitute(slots: list[int], count: int, stock: np.ndarray, capacity: int) -> list[Pattern]:
     """Move actual pieces from ``stock`` into ``count`` sequences of rounded ``slots``.
 
-    A slot takes the longest piece that fits it together with the room that rounding left unused. That wins the room
-    back, and only leaves shorter pieces to the slots that follow.
+    A slot takes the longest piece that fits it. The last slot also has all the room that rounding left unused, and
+    takes pieces while they fit. That wins the room back, and leaves only shorter pieces to the slots that follow.
     """
     patterns = []
     while count:
-        left, spare, chosen = stock.copy(), capacity - sum(slots), Counter()
-        for slot in slots:
-            spare += slot
-            if len(fitting := np.flatnonzero(left[: spare + 1])):
+        left, room, chosen = stock.copy(), capacity, Counter()
+        for limit in chain(slots[:-1], repeat(capacity)):
+            if len(fitting := np.flatnonzero(left[: min(limit, room) + 1])):
                 length = int(fitting[-1])
                 chosen[length] += 1
                 left[length] -= 1
-                spare -= length
+                room -= length
+            elif limit == capacity:
+                break
         if not chosen:
             break
         repeats = min(count, *(int(stock[length]) // times for length, times in chosen.items()))
@@ -126,10 +131,13 @@ def _substitute(slots: list[int], count: int, stock: np.ndarray, capacity: int)
 
 
 def _best_fit(patterns: list[Pattern], stock: np.ndarray, capacity: int) -> list[Pattern]:
-    """Put each piece, longest first, into the fullest sequence that has room for it, or else into a new one."""
+    """Put each piece that ``patterns`` lack, longest first, into the fullest sequence with room, or else a new one."""
     by_room: list[list[Pattern]] = [[] for _ in range(capacity + 1)]
+    stock = stock.copy()
     for pattern in [*patterns, Pattern((), int(stock.sum()))]:
         by_room[capacity - pattern.load].append(pattern)
+        for length, times in pattern.items:
+            stock[length] -= times * pattern.count
     for length in np.flatnonzero(stock)[::-1].tolist():
         left, room = int(stock[length]), length
         while left:
