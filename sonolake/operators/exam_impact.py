@@ -66,4 +66,5 @@ def inspection_list(flagged: DataFrame, exams: DataFrame, lookback_hours: int =
         .withColumn("tier", tier())
     )
     columns = ["total_readings", "n_exams", "anomaly_rate_pct", "tier", "sustained_spikes", "exams_at_risk"]
-    return with_position(listed.select("device_id", *columns), worst_first(), "inspection_rank")
+    ranked = with_position(listed.select("device_id", *columns), worst_first(), "inspection_rank")
+    return ranked.orderBy("inspection_rank")

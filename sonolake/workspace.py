@@ -74,12 +74,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return store(rows, f"{scratch(rows.sparkSession, 'step')}/rows")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, keeping their partitions and order."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:
     """A handful of rows in one partition, which needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

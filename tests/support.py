@@ -79,9 +79,9 @@ def grouped(rows, key):
 def run_sql(data_dir, statement):
     """The rows of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUTS:
-            if Path(f"{data_dir}/{name}.parquet").exists():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            if table.stem in statement:
+                connection.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         result = connection.sql(statement)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

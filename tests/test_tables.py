@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sonolake.operators.numbering import with_position
 from sonolake.schemas import BIGINT, DOUBLE, STRING, schema
 from sonolake.sources.tables import Table
 from sonolake.workspace import CHECKPOINT_SETTING, concurrently, scratch, scratch_scope
@@ -86,3 +87,11 @@ def test_a_scope_releases_only_the_scratch_folders_made_inside_it(spark):
     assert not any(Path(folder).exists() for folder in passing)
     assert Path(lasting).is_dir()
     assert Path(lasting).parent == Path(spark.conf.get(CHECKPOINT_SETTING))
+
+
+def test_numbering_leaves_no_file_behind_its_scope(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.rglob("part-*"))
+    with scratch_scope():
+        assert with_position(spark.range(50), ["id"], "place").count() == 50
+    assert set(shared.rglob("part-*")) == before
