@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions.numeric import seeded_uniform
@@ -38,8 +38,8 @@ class DeviceForests:
     """Scores each reading against the other readings of its device alone.
 
     A device with up to ``task_rows`` readings is fitted, scored and calibrated in one go by one task. A larger one is
-    fitted on a pool of bounded size, scored in shards of that many rows, and calibrated by a distributed exact
-    percentile. Which way a device takes depends only on its own size.
+    scored in shards of that many rows and calibrated by a distributed exact percentile. Both ways grow the trees on
+    the same pool of readings, which the seed and the device's count select, so ``task_rows`` changes no result.
     """
 
     forest: IsolationForest
@@ -62,23 +62,33 @@ class DeviceForests:
     def _features(self, readings: DataFrame, series: Series) -> DataFrame:
         return with_rolling_features(readings, series).select(*_IDENTITY.names, *self.forest.features)
 
+    @property
+    def _pool_rows(self) -> int:
+        return self.forest.n_trees * self.forest.sample_size
+
+    def _draw(self) -> Column:
+        """A reading is in its device's pool if this is below the pool's share of the device's readings."""
+        return seeded_uniform(self.forest.seed, "tree pool", "arrival_no")
+
     def _score_whole(self, readings: DataFrame) -> DataFrame:
         features, contamination, min_rows = self.forest.features, self.contamination, self.min_rows
         settings = self.forest.n_trees, self.forest.sample_size, self.forest.seed
+        pool_rows = self._pool_rows
 
         def score_device(device: pa.Table) -> pa.Table:
             device = device.sort_by("arrival_no")
             scores = thresholds = pa.nulls(len(device), pa.float64())
             if len(device) >= min_rows:
                 matrix = _matrix(device, features)
-                scores = Scorer(_grow(matrix, *settings), len(features)).score(matrix)
+                pool = matrix[device["draw"].to_numpy() < pool_rows / len(device)]
+                scores = Scorer(_grow(pool, *settings), len(features)).score(matrix)
                 thresholds = np.full(len(device), np.quantile(scores, contamination))
             identity = device.select(_IDENTITY.names)
             return identity.append_column(RAW_SCORE, [scores]).append_column("threshold", [thresholds])
 
         # No device needs slices, so the window's shuffle also serves the grouping.
         unsliced = Series("device_id", READING_ORDER, lookback=WINDOW_READINGS - 1)
-        devices = self._features(readings, unsliced).groupBy("device_id")
+        devices = self._features(readings, unsliced).withColumn("draw", self._draw()).groupBy("device_id")
         return devices.applyInArrow(score_device, schema(_SCORED, threshold=DOUBLE))
 
     def _forest_per_shard(self, rows: DataFrame) -> DataFrame:
@@ -90,7 +100,7 @@ class DeviceForests:
             matrix = pool.sort_values("arrival_no")[features].fillna(0).to_numpy(np.float64)
             return _grow(matrix, n_trees, sample_size, seed).assign(device_id=device[0], shards=device[1])
 
-        pools = rows.where(seeded_uniform(seed, "tree pool", "arrival_no") < n_trees * sample_size / F.col("size"))
+        pools = rows.where(self._draw() < self._pool_rows / F.col("size"))
         forests = pools.groupBy("device_id", "shards").applyInPandas(
             grow_for_device, f"{NODE_SCHEMA}, device_id string, shards bigint"
         )

@@ -4,46 +4,55 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonolake.functions.rules import present
+from sonolake.functions.numeric import finite_or_null
+from sonolake.functions.rules import all_of
 from sonolake.models.isolation_forest import RAW_SCORE, IsolationForest, IsolationForestModel
 from sonolake.operators.numbering import with_position
 from sonolake.operators.profiling import numeric_features
 from sonolake.workspace import materialize
 
+_WORST_FIRST = [RAW_SCORE, "device_id"]
+
+
+def with_outlier_verdict(devices: DataFrame, calibrated: IsolationForestModel) -> DataFrame:
+    """Replace the raw score by the verdict at one contamination; nulls for a device that was not scored."""
+    score = F.col(RAW_SCORE) - F.lit(calibrated.threshold)
+    verdict = {
+        "contamination": F.lit(calibrated.contamination),
+        "is_scored": score.isNotNull(),
+        "anomaly_score": score,
+        "is_anomaly": score < 0,
+    }
+    return devices.withColumns(verdict).drop(RAW_SCORE)
+
 
 @dataclass(frozen=True)
 class DeviceRanking:
-    """The devices by how unusual they are, the devices that lack a statistic, and the forest that ranked them."""
+    """The devices with their raw scores, those with a missing or infinite statistic, and the forest that scored."""
 
-    ranked: DataFrame
+    scored: DataFrame
     unscored: DataFrame
     forest: IsolationForestModel
 
     @classmethod
     def of(cls, statistics: DataFrame, n_trees: int = 100) -> DeviceRanking:
-        """Rank rows with one ``device_id`` each by all their numeric columns but ids. Nothing is filled in."""
+        """Score rows with one ``device_id`` each by all their numeric columns but ids. Nothing is filled in."""
         devices = materialize(statistics)
         settings = IsolationForest(tuple(numeric_features(devices.schema)), n_trees)
-        is_complete = present(*settings.features)
+        is_complete = all_of([finite_or_null(F.col(name).cast("double")).isNotNull() for name in settings.features])
         forest = settings.fit(devices.where(is_complete), "device_id")
-        scored = materialize(forest.with_raw_score(devices.where(is_complete)))
-        return cls(with_position(scored, [RAW_SCORE, "device_id"], "outlier_rank"), devices.where(~is_complete), forest)
-
-    def judged(self, calibrated: IsolationForestModel) -> DataFrame:
-        """Every device with its verdict at one contamination; nulls for a device that was not scored."""
-        score = F.col(RAW_SCORE) - F.lit(calibrated.threshold)
-        verdict = {
-            "contamination": F.lit(calibrated.contamination),
-            "is_scored": score.isNotNull(),
-            "anomaly_score": score,
-            "is_anomaly": score < 0,
-        }
-        return self.ranked.unionByName(self.unscored, allowMissingColumns=True).withColumns(verdict).drop(RAW_SCORE)
+        return cls(materialize(forest.with_raw_score(devices.where(is_complete))), devices.where(~is_complete), forest)
+
+    def ranked(self) -> DataFrame:
+        """Every device, with an ``outlier_rank`` if it was scored."""
+        numbered = with_position(self.scored, _WORST_FIRST, "outlier_rank")
+        return numbered.unionByName(self.unscored, allowMissingColumns=True)
 
     def worst(self, calibrated: IsolationForestModel, count: int) -> DataFrame:
-        """The ``count`` lowest-scoring devices with their statistics, worst first."""
-        leading = self.judged(calibrated).where(F.col("outlier_rank") <= count)
-        return leading.drop("contamination", "is_scored").orderBy("outlier_rank")
+        """The ``count`` lowest-scoring devices with their statistics, worst first. Only these are sorted."""
+        rank = F.row_number().over(Window.orderBy(*_WORST_FIRST)).cast("bigint")
+        leading = self.scored.orderBy(*_WORST_FIRST).limit(count).withColumn("outlier_rank", rank)
+        return with_outlier_verdict(leading, calibrated).drop("contamination", "is_scored")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sonolake.functions.rules import present
 from sonolake.models.detector import Detection
-from sonolake.models.device_outliers import DeviceRanking
+from sonolake.models.device_outliers import DeviceRanking, with_outlier_verdict
 from sonolake.models.isolation_forest import IsolationForestModel
 from sonolake.models.random_forest import RandomForestModel
 from sonolake.operators.flags import CONTAMINATION, CONTAMINATIONS, DEVICE_SUMMARY
@@ -85,18 +85,21 @@ def _older_units(spark: SparkSession, data_dir: str) -> DeviceRanking:
 def device_outliers(
     spark: SparkSession, data_dir: str, output: str | None = None, contaminations: Sequence[float] = CONTAMINATIONS
 ) -> DataFrame:
-    """Find the older units whose lifetime statistics are unusual. A unit with a missing statistic is not scored.
+    """Find the older units whose lifetime statistics are unusual. One missing or infinite leaves a unit unscored.
 
     Each contamination is recorded as a run with its model, its scored devices and, as CSV, the five worst of them.
     """
     experiment = Experiment(spark, output or scratch(spark, "experiments"), "device-outliers")
     ranking = _older_units(spark, data_dir)
-    models = ranking.forest.calibrated(ranking.ranked, contaminations)
+    ranked, models = concurrently(
+        spark, ranking.ranked, lambda: ranking.forest.calibrated(ranking.scored, contaminations)
+    )
+    judged = partial(with_outlier_verdict, ranked)
 
     def run(model: IsolationForestModel) -> Run:
         folder = f"{experiment.artifacts}/{model.contamination}"
         write_csv(ranking.worst(model, WORST_DEVICES), f"{folder}/worst_devices")
-        metrics = store(ranking.judged(model), f"{folder}/scored_devices").agg(
+        metrics = store(judged(model), f"{folder}/scored_devices").agg(
             F.avg(F.col("is_anomaly").cast("int")).alias("anomaly_rate"),
             F.avg("anomaly_score").alias("mean_score"),
             F.min("anomaly_score").alias("min_score"),
@@ -104,7 +107,7 @@ def device_outliers(
         return _saved_run(experiment, model, metrics.first().asDict(), n_features=len(model.settings.features))
 
     experiment.record(concurrently(spark, *[partial(run, model) for model in models]))
-    return reduce(DataFrame.unionByName, map(ranking.judged, models)).select(
+    return reduce(DataFrame.unionByName, map(judged, models)).select(
         "contamination", "device_id", "telemetry_points", "is_scored", "anomaly_score", "is_anomaly", "outlier_rank"
     )
 
@@ -112,7 +115,7 @@ def device_outliers(
 def top_anomalies(spark: SparkSession, data_dir: str, count: int = WORST_DEVICES) -> DataFrame:
     """Show the most unusual older units together with the lifetime statistics that make them so."""
     ranking = _older_units(spark, data_dir)
-    (model,) = ranking.forest.calibrated(ranking.ranked, [CONTAMINATION])
+    (model,) = ranking.forest.calibrated(ranking.scored, [CONTAMINATION])
     return ranking.worst(model, count)
 
 

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from sonolake.models.detector import READING_FOREST, Detection, fit_detector
 from sonolake.models.device_forests import DeviceForests
+from sonolake.models.device_outliers import DeviceRanking
 from sonolake.models.isolation_forest import RAW_SCORE, IsolationForest, IsolationForestModel
 from sonolake.operators.rolling import with_rolling_features
 from sonolake.plans import anomalies, common
 from sonolake.plans.telemetry_sql import ROLLING_FEATURES
-from tests.support import frame, grouped, keyed, records, run_sql, tuples
+from tests.support import frame, grouped, keyed, physical_plan, records, run_sql, tuples
 
 
 def typical_depth(n_rows):
@@ -141,6 +142,22 @@ def test_each_device_is_scored_against_itself(spark, sample_dir, task_rows):
     assert all(row == scored[row["arrival_no"]] for row in records(alone))
 
 
+def test_the_size_of_a_task_changes_no_score_or_flag(spark, sample_dir):
+    # With so few trees, most devices have more readings than their pool.
+    forests = DeviceForests(replace(READING_FOREST, n_trees=3), 0.05, min_rows=24, task_rows=50_000)
+    readings = common.readings(spark, sample_dir)
+    assert_same_rows(replace(forests, task_rows=300).fit_transform(readings), forests.fit_transform(readings))
+
+
+def test_a_device_with_an_infinite_statistic_is_left_unscored(spark):
+    rows = [(n, float(n % 7)) for n in range(30)] + [(30, float("inf")), (31, 99.0)]
+    ranking = DeviceRanking.of(frame(spark, rows, "device_id long, load double"), n_trees=20)
+    (model,) = ranking.forest.calibrated(ranking.scored, [0.05])
+    assert tuples(ranking.unscored, "device_id") == [(30,)]
+    assert tuples(ranking.worst(model, 1), "outlier_rank", "device_id") == [(1, 31)]
+    assert "TakeOrderedAndProject" in physical_plan(ranking.worst(model, 1))
+
+
 def test_devices_with_less_than_a_day_of_readings_are_not_scored(spark, odd_dir):
     for rows in grouped(records(anomalies.per_device_anomalies(spark, odd_dir)), "device_id").values():
         assert {(row["is_scored"], row["anomaly_flag"] is not None) for row in rows} == {(len(rows) >= 24,) * 2}
