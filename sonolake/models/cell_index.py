@@ -12,19 +12,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions.numeric import seeded_hash, seeded_uniform
 from sonolake.models.storage import read_description, write_description
-from sonolake.operators.neighbours import TOP_K, nearest, nearest_in_cells, vector_matrix
-from sonolake.workspace import materialize, store
+from sonolake.operators.neighbours import TOP_K, nearest_in_cells, vector_matrix
+from sonolake.workspace import materialize, scratch_scope, store
 
-MAX_CELLS = 4096
-
-_TRAINING_ROWS_PER_CELL = 64
-_TRAINING_PASSES = 4
-_TRIAL_QUESTIONS = 512
-# A real question lies further from its neighbours than an item does, so the trial looks further than a search will.
-_TRIAL_NEIGHBOURS = 3 * TOP_K
-_MIN_PROBES = 3
 _ROWS_AT_ONCE = 1024
 
 
@@ -43,56 +34,39 @@ def _nearest_cell(centres: np.ndarray) -> Column:
     return nearest_cell("embedding")
 
 
-def _train_centres(items: DataFrame, key: str, dimensions: int, seed: int) -> np.ndarray:
-    """About as many centres as each will have items, up to ``MAX_CELLS``, from a sample of bounded size."""
-    count = items.count()
-    wanted = min(math.isqrt(count), MAX_CELLS)
-    is_sampled = seeded_uniform(seed, "centres", key) * count < wanted * _TRAINING_ROWS_PER_CELL
-    # Copies of one vector would take up centres that could never differ.
-    sample = materialize(items.where(is_sampled).select("embedding").distinct())
-    n_cells = min(wanted, sample.count())
-    if n_cells < 2:
-        return np.zeros((1, dimensions))
-    clustering = KMeans(k=n_cells, maxIter=_TRAINING_PASSES, initMode="random", seed=seed)
-    vectors = sample.select(array_to_vector(F.col("embedding")).alias("features"))
-    return np.array(clustering.fit(vectors).clusterCenters())
-
-
-def _probes_for_recall(stored: DataFrame, key: str, centres: np.ndarray, recall: float, seed: int) -> int:
-    """How many cells it takes to reach ``recall``, measured by searching exactly for some of the items themselves."""
-    trial = stored.orderBy(seeded_hash(seed, "trial", key)).limit(_TRIAL_QUESTIONS).select("embedding").toArrow()
-    questions = stored.sparkSession.createDataFrame(trial.append_column("question_id", [np.arange(len(trial))]))
-    hits = nearest(questions, stored.withColumnRenamed("cell", "home"), [key], centres.shape[1], _TRIAL_NEIGHBOURS)
-    hits = hits.where(F.col("distance") > 0).toArrow()
-    if not len(hits):
-        return len(centres)
-    cell_ranks = _rough_distances(vector_matrix(trial), centres).argsort(axis=1).argsort(axis=1)
-    needed = cell_ranks[hits["question_id"].to_numpy(), hits["home"].to_numpy()] + 1
-    return max(int(np.quantile(needed, recall, method="higher")), _MIN_PROBES)
+def _train_centres(items: DataFrame, dimensions: int, passes: int, seed: int) -> np.ndarray:
+    """As many centres as each will have items, fitted on all of them."""
+    with scratch_scope():
+        # Copies of one vector would take up centres that could never differ.
+        distinct = materialize(items.select("embedding").distinct())
+        n_cells = math.isqrt(distinct.count())
+        if n_cells < 2:
+            return np.zeros((1, dimensions))
+        clustering = KMeans(k=n_cells, maxIter=passes, initMode="random", seed=seed)
+        vectors = distinct.select(array_to_vector(F.col("embedding")).alias("features"))
+        return np.array(clustering.fit(vectors).clusterCenters())
 
 
 @dataclass(frozen=True, eq=False)
 class CellIndex:
-    """A stored index. A search reads only the ``probes`` cells nearest to each question."""
+    """A stored index. Its centres grow with the root of the items: 50 MB for ten billion vectors of 64 values."""
 
     items: DataFrame
     key: str
     centres: np.ndarray
     sizes: np.ndarray
-    probes: int
 
     @staticmethod
-    def build(items: DataFrame, key: str, dimensions: int, path: str, recall: float = 0.98, seed: int = 42) -> None:
-        """Index and store every item. The number of probes is measured on the data, not assumed."""
+    def build(items: DataFrame, key: str, dimensions: int, path: str, passes: int = 4, seed: int = 42) -> None:
+        """Index and store every item, after so many ``passes`` of k-means."""
         items = items.select(key, "embedding")
-        centres = _train_centres(items, key, dimensions, seed)
+        centres = _train_centres(items, dimensions, passes, seed)
         # Rebalancing keeps a cell's items together but splits a cell that is too large for one task.
         by_cell = items.withColumn("cell", _nearest_cell(centres)).hint("rebalance", "cell")
         stored = store(by_cell.sortWithinPartitions("cell"), f"{path}/items")
         counts = dict(stored.groupBy("cell").count().collect())
         description = {
             "key": key,
-            "probes": _probes_for_recall(stored, key, centres, recall, seed),
             "sizes": [counts.get(cell, 0) for cell in range(len(centres))],
             "centres": centres.tolist(),
         }
@@ -103,11 +77,14 @@ class CellIndex:
         """Open a stored index; ``FileNotFoundError`` if there is none."""
         saved = read_description(spark, path)
         items = spark.read.parquet(f"{path}/items")
-        return cls(items, saved["key"], np.array(saved["centres"]), np.array(saved["sizes"]), saved["probes"])
+        return cls(items, saved["key"], np.array(saved["centres"]), np.array(saved["sizes"]))
+
+    def search(self, questions: DataFrame, k: int = TOP_K, probes: int | None = None) -> DataFrame:
+        """Each question's ``k`` nearest items in its ``probes`` nearest cells, with true distances.
 
-    def search(self, questions: DataFrame, k: int = TOP_K) -> DataFrame:
-        """Each question's ``k`` nearest items among those of its cells, with true distances."""
-        centres, sizes, probes = self.centres, self.sizes, self.probes
+        By default that is 2.5 times the root of the number of cells.
+        """
+        centres, sizes, probes = self.centres, self.sizes, probes or math.ceil(2.5 * math.sqrt(len(self.centres)))
 
         @F.arrow_udf("array<int>")
         def cells_to_probe(embeddings: pa.Array) -> pa.Array:

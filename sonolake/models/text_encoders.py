@@ -45,7 +45,10 @@ class HashedWords:
         def scatter(texts: pa.Array) -> pa.Array:
             hashes, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
             vectors = np.zeros((len(texts), dimensions), np.float32)
-            vectors[text_no, hashes % dimensions] = np.where(hashes < 0, -1, 1)
+            np.add.at(vectors, (text_no, hashes % dimensions), np.where(hashes < 0, -1, 1).astype(np.float32))
+            # Where all words cancel out, their dimensions count without a sign.
+            is_cancelled = ~vectors.any(axis=1)[text_no]
+            vectors[text_no[is_cancelled], hashes[is_cancelled] % dimensions] = 1
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * dimensions, vectors.ravel())
 

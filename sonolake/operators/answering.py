@@ -64,7 +64,10 @@ def _answers(rows: DataFrame, question: str, is_answered: Column, answer: Column
 def generated_answers(
     questions: DataFrame, hits: DataFrame, text_column: str, load_model: Callable[[], LanguageModel]
 ) -> DataFrame:
-    """Have the caller's language model answer each prompt. ``load_model`` runs once per task."""
+    """Have the caller's language model answer each prompt. ``load_model`` runs once per task.
+
+    A question without hits is declined without asking the model.
+    """
 
     @F.pandas_udf(STRING)
     def generate(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
@@ -75,7 +78,9 @@ def generated_answers(
     tasks = questions.sparkSession.sparkContext.defaultParallelism
     asked = prompts(questions, hits, text_column).repartition(tasks, "question_id")
     replies = asked.withColumn("reply", generate.asNondeterministic()("system_message", "user_message"))
-    return _answers(replies, "user_message", ~F.col("reply").contains(NO_ANSWER), F.col("reply"), F.col("sources"))
+    answers = _answers(replies, "user_message", ~F.col("reply").contains(NO_ANSWER), F.col("reply"), F.col("sources"))
+    without_hits = questions.where(F.col("question").isNotNull()).join(hits, "question_id", "anti")
+    return answers.union(_answers(without_hits, "question", F.lit(False), F.lit(NO_ANSWER), F.array()))
 
 
 def quoted_answers(

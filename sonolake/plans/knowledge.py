@@ -17,7 +17,7 @@ from sonolake.operators.neighbours import has_vector, nearest
 from sonolake.sources import files
 from sonolake.sources.corpus import MARKDOWN_SUFFIX, read_documents
 from sonolake.sources.inputs import read_input
-from sonolake.workspace import scratch, store
+from sonolake.workspace import materialize, scratch, store
 
 # The length of the vectors that come with the suppliers' passages and the standing questions.
 SUPPLIED_DIMENSIONS = 64
@@ -93,7 +93,7 @@ def answer_questions(
     questions = read_input(spark, data_dir, "kb_questions")
     hits = _vector_table(spark, data_dir, vector_path, encoder).search(questions)
     if load_model:
-        answers = answering.generated_answers(questions, hits, "chunk_text", load_model)
+        answers = answering.generated_answers(questions, materialize(hits), "chunk_text", load_model)
     else:
         answers = answering.quoted_answers(questions, hits, "chunk_text")
     return store(answers, f"{output or scratch(spark, 'search')}/answers")
@@ -119,8 +119,20 @@ def grounded_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     return answering.prompts(read_input(spark, data_dir, "kb_questions"), hits, "passage_text")
 
 
-def approx_knn_retrieve(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Index the passages at ``output``, and find nearly each question's four nearest without comparing every pair."""
-    path = output or scratch(spark, "index")
-    CellIndex.build(_with_vectors(spark, data_dir, "kb_passages"), "passage_id", SUPPLIED_DIMENSIONS, path)
-    return CellIndex.load(spark, path).search(_with_vectors(spark, data_dir, "kb_questions"))
+def build_passage_index(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Index the manual passages at ``output`` for approximate search, and return how many each cell holds."""
+    CellIndex.build(_with_vectors(spark, data_dir, "kb_passages"), "passage_id", SUPPLIED_DIMENSIONS, output)
+    return CellIndex.load(spark, output).items.groupBy("cell").count()
+
+
+def approx_knn_retrieve(
+    spark: SparkSession, data_dir: str, index_path: str | None = None, probes: int | None = None
+) -> DataFrame:
+    """Find nearly each question's four nearest passages in the stored index, which is built first if none is named.
+
+    More ``probes`` read more cells and miss fewer neighbours.
+    """
+    if index_path is None:
+        index_path = scratch(spark, "index")
+        build_passage_index(spark, data_dir, index_path)
+    return CellIndex.load(spark, index_path).search(_with_vectors(spark, data_dir, "kb_questions"), probes=probes)

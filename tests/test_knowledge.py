@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from sonolake.models.text_encoders import ModelEncoder
+from sonolake.models.text_encoders import HashedWords, ModelEncoder
 from sonolake.models.vector_table import VectorTable
 from sonolake.operators import answering
 from sonolake.operators.chunking import SEPARATORS, split_text
@@ -16,7 +16,7 @@ from sonolake.plans import knowledge
 from sonolake.plans.knowledge_sql import NEAREST_PASSAGES, QUESTION_CONTEXTS
 from sonolake.sources.inputs import read_input
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, grouped, records, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, frame, grouped, records, run_sql, tuples, write_tables
 
 # The articles and questions are made up for the tests.
 ARTICLES = [
@@ -145,6 +145,28 @@ def test_the_index_finds_nine_in_ten_true_neighbours(spark, request, tables):
     assert sum(row["distance"] <= fourth[row["question_id"]] * (1 + 1e-9) for row in hits) >= 0.9 * len(hits)
 
 
+def test_a_stored_index_gives_true_distances_and_with_all_cells_the_exact_hits(spark, odd_dir, tmp_path):
+    cells = knowledge.build_passage_index(spark, odd_dir, str(tmp_path)).count()
+    hits = knowledge.approx_knn_retrieve(spark, odd_dir, str(tmp_path), probes=2 * cells)
+    assert_same_rows(hits, run_sql(odd_dir, f"SELECT {', '.join(hits.columns)} FROM ({NEAREST_PASSAGES})"))
+
+
+def test_texts_that_share_most_words_lie_close_whatever_their_order(spark):
+    words = [f"w{n}" for n in range(60)]
+    texts = ["w1 w98", "w98 w1", " ".join(words[:30]), " ".join(words[3:33]), " ".join(words[30:])]
+    encoded = HashedWords().encode(frame(spark, list(enumerate(texts)), "id int, text string"), "text")
+    pair, reversed_pair, one, alike, other = np.array([vector for _, vector in tuples(encoded, "id", "embedding")])
+    assert pair @ reversed_pair == pytest.approx(1)
+    assert one @ alike > 0.8 > 0.3 > one @ other
+
+
+def test_a_question_without_hits_is_declined_without_asking_the_model(spark):
+    questions = frame(spark, [(1, "why?")], "question_id long, question string")
+    hits = frame(spark, [], "question_id long, hit_rank int, source_path string, text string")
+    answers = answering.generated_answers(questions, hits, "text", lambda: None)
+    assert tuples(answers, "question_id", "is_answered", "answer") == [(1, False, answering.NO_ANSWER)]
+
+
 def test_prompts_hold_the_passages_verbatim_and_in_order(spark, odd_dir):
     expected = run_sql(odd_dir, QUESTION_CONTEXTS)
     with_instructions = [row | {"system_message": answering.INSTRUCTIONS + row["context"]} for row in expected]
