@@ -7,7 +7,7 @@ per column.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sized
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence, Sized
 from dataclasses import dataclass
 from typing import NamedTuple, TypeVar
 
@@ -107,11 +107,12 @@ class Trial(NamedTuple):
 class CodeCounter:
     """Counts, per open node, tried code and class, the rows of the tree's bootstrap sample.
 
-    ``trials`` holds the open nodes by tree and then by node.
+    ``open_nodes`` lists them by tree, and ``draw`` gives a node's trial. Only one tree's trials are held at a time.
     """
 
     trees: Trees
-    trials: Mapping[int, Mapping[int, Trial]]
+    open_nodes: Mapping[int, Sequence[int]]
+    draw: Callable[[int], Trial]
     multipliers: np.ndarray
     n_codes: int
 
@@ -135,7 +136,8 @@ class CodeCounter:
         hashes, draws = batch["hash"].to_numpy().view(np.uint64), np.zeros(len(batch), np.uint8)
         # A tried code has two cells of the histogram, one per class. All other codes fall into the first two.
         first_cell = np.zeros(self.n_codes, np.intp)
-        for tree, trials in self.trials.items():
+        for tree, nodes in self.open_nodes.items():
+            trials = {node: self.draw(node) for node in nodes}
             relevant = self._rows_with_any(trials.values(), codes)
             draws[relevant] = drawn = bootstrap_counts(hashes.take(relevant), self.multipliers[tree])
             for node, rows in self.trees.leaves(tree, codes, relevant.compress(drawn > 0)):

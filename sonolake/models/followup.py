@@ -55,6 +55,13 @@ def with_prediction(model: Classifier, records: DataFrame) -> DataFrame:
     return scored.withColumn("predicted_followup", predicts_positive("follow_up_probability").cast("int"))
 
 
+def with_predicted_class(model: Classifier, records: DataFrame) -> DataFrame:
+    """Add only ``predicted_followup``. The records' own columns stay as they are, whatever they are called."""
+    features = [name for name in (*model.encoding.categorical, *model.encoding.numeric) if name in records.columns]
+    packed = records.select(*features, F.struct("*").alias("record"))
+    return with_prediction(model, packed).select("record.*", "predicted_followup")
+
+
 def answer_requests(model: Classifier, requests: DataFrame) -> DataFrame:
     """Validate each request and answer it if it is valid. An invalid one gets nulls, and its ``failed_fields``."""
     answer = {

@@ -1,129 +1,20 @@
-"""Class-balanced logistic regression: fitted by MLlib, kept as a table of named coefficients, applied by joins."""
+"""Class-balanced logistic regression, kept as a table of named coefficients and applied by joins."""
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from typing import Any, ClassVar
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from sonolake.functions.literals import array_literal
-from sonolake.functions.records import record
-from sonolake.models.backfitting import Solution, backfit
+from sonolake.functions.numeric import finite_or_null
+from sonolake.models import newton
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
 from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
-from sonolake.operators.splitting import weight_of_target
-from sonolake.schemas import DOUBLE, INT, schema
-from sonolake.workspace import materialize, scratch, scratch_scope, small_frame
-
-# MLlib sends all coefficients to every executor in each iteration: 80 MB at this many. Beyond that, they are
-# fitted as tables.
-BROADCAST_FEATURES = 10_000_000
-
-_MAX_CONTRAST_LEVELS = 32
-_SPARSE = 0
-# Every iteration is a Spark job, so tasks are given enough rows to be worth scheduling.
-_ROWS_PER_TASK = 500_000
-_MIN_TASKS = 4
-
-
-class _Design:
-    """The feature vector that the solver sees: the numbers, contrasts for short columns, indicators for long ones.
-
-    A column's indicators add up to the intercept, which leaves the solver a long flat valley to crawl along. A column
-    with few levels is therefore rotated onto the principal axes of its indicators. A rotation changes neither the
-    penalty nor the minimum, and it is undone afterwards, but the solver needs a third of the passes.
-    """
-
-    def __init__(self, encoding: Encoding):
-        self.encoding = encoding
-        short = [column for column, count in encoding.level_counts.items() if count <= _MAX_CONTRAST_LEVELS]
-        self.long = [column for column in encoding.categorical if column not in short]
-        levels = encoding.features.where(F.col("column_name").isin(short))
-        rows_at = dict(levels.select("position", "n_rows").collect())
-        self.contrasts = {}
-        for column in short:
-            counts = np.array([rows_at[position] for position in encoding.positions(column)])
-            shares = counts / counts.sum()
-            _, axes = np.linalg.eigh(np.diag(shares) - np.outer(shares, shares))
-            # The first axis is the constant one, which the intercept already covers.
-            self.contrasts[column] = axes[:, 1:]
-
-    @property
-    def widths(self) -> dict[str, int]:
-        """How many places each categorical column takes after the numbers, in vector order."""
-        short = {column: axes.shape[1] for column, axes in self.contrasts.items()}
-        return short | {column: self.encoding.level_counts[column] for column in self.long}
-
-    def vector(self) -> Column:
-        """A row's ``numbers`` and level ``positions`` in the form in which MLlib stores a sparse vector."""
-        encoding = self.encoding
-        *firsts, size = accumulate(self.widths.values(), initial=len(encoding.numeric))
-        first = dict(zip(self.widths, firsts))
-        level_no = {
-            column: F.col("positions")[index] - encoding.positions(column).start
-            for index, column in enumerate(encoding.categorical)
-        }
-        rotated = [
-            F.get(array_literal(axes.tolist(), ArrayType(DOUBLE)), level_no[column])
-            for column, axes in self.contrasts.items()
-        ]
-        dense_places = array_literal(range(first[self.long[0]] if self.long else size), INT)
-        return record(
-            type=F.lit(_SPARSE).cast("tinyint"),
-            size=size,
-            indices=F.concat(dense_places, *[F.array(first[column] + level_no[column]) for column in self.long]),
-            values=F.concat("numbers", *rotated, F.array_repeat(F.lit(1.0), len(self.long))),
-        )
-
-    def coefficients(self, solution: np.ndarray) -> np.ndarray:
-        """The solver's coefficients in the positions of the encoding."""
-        slopes, *blocks = np.split(solution, np.cumsum([len(self.encoding.numeric), *self.widths.values()]))
-        per_column = dict(zip(self.widths, blocks))
-        per_column |= {column: axes @ per_column[column] for column, axes in self.contrasts.items()}
-        return np.concatenate([*[per_column[column] for column in self.encoding.categorical], slopes])
-
-
-def _weighted_vectors(training: TrainingSet, design: _Design) -> DataFrame:
-    """The rows as MLlib takes them.
-
-    They are stored as plain structs and read as vectors. MLlib's own encoder and assembler would describe every level
-    in the column's metadata, which for millions of devices outgrows the model.
-    """
-    spark = training.rows.sparkSession
-    path = f"{scratch(spark, 'vectors')}/rows"
-    weight = weight_of_target(training.class_weights)
-    training.rows.select("target", weight.alias("weight"), design.vector().alias("features")).write.parquet(path)
-    return spark.read.schema(schema(target=INT, weight=DOUBLE, features=VectorUDT())).parquet(path)
-
-
-def _solve_with_mllib(training: TrainingSet, max_iter: int, tolerance: float) -> Solution:
-    # MLlib averages the loss over the weights, which add up to the number of rows, and it measures the gradient in
-    # standard deviations, which for a single row is one over the root of that number.
-    solver = LogisticRegression(
-        labelCol="target",
-        weightCol="weight",
-        regParam=1 / training.size,
-        standardization=False,
-        maxIter=max_iter,
-        tol=tolerance / math.sqrt(training.size),
-    )
-    design = _Design(training.encoding)
-    with scratch_scope():
-        rows = _weighted_vectors(training, design)
-        fitted = solver.fit(rows.coalesce(max(math.ceil(training.size / _ROWS_PER_TASK), _MIN_TASKS)))
-    effects, slopes = np.split(design.coefficients(fitted.coefficients.toArray()), [training.encoding.n_levels])
-    levels = pa.table({"position": np.arange(len(effects), dtype=np.int32), "coefficient": effects})
-    return Solution(fitted.intercept, slopes.tolist(), training.rows.sparkSession.createDataFrame(levels))
+from sonolake.schemas import DOUBLE, schema
+from sonolake.workspace import scratch, scratch_scope, small_frame, store
 
 
 @dataclass(frozen=True)
@@ -131,18 +22,21 @@ class Logistic:
     """Minimises the weighted sum of log losses plus half the sum of the squared coefficients, intercept aside.
 
     ``tolerance`` is about how far even the coefficient of a level with a single row may stay from the minimum.
+    ``dense_levels`` of the levels are solved for in memory, which changes the path to the minimum and not the minimum.
     """
 
     max_iter: int = 1000
     tolerance: float = 1e-4
+    dense_levels: int = 48
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        """Fit to convergence."""
-        encoding = training.encoding
-        solve = _solve_with_mllib if encoding.n_features <= BROADCAST_FEATURES else backfit
-        intercept, slopes, levels = solve(training, self.max_iter, self.tolerance)
-        numbers = small_frame(levels.sparkSession, enumerate(slopes, encoding.n_levels), levels.schema)
-        named = materialize(encoding.features.join(levels.union(numbers), "position"))
+        """Fit to convergence, or raise ``NotConvergedError``."""
+        encoding, spark = training.encoding, training.rows.sparkSession
+        path = f"{scratch(spark, 'coefficients')}/rows"
+        with scratch_scope():
+            intercept, slopes, levels = newton.solve(training, self.max_iter, self.tolerance, self.dense_levels)
+            numbers = small_frame(spark, enumerate(slopes, encoding.n_levels), levels.schema)
+            named = store(encoding.features.join(levels.union(numbers), "position"), path)
         return LogisticModel(replace(encoding, features=named), intercept, slopes)
 
 
@@ -157,9 +51,9 @@ class LogisticModel:
     slopes: list[float]
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of class 1. An unseen level contributes nothing."""
+        """Add the ``probability`` of class 1. An unseen level adds nothing; a missing or NaN number gives null."""
         effects = [F.coalesce(F.col("_effects")[index], F.lit(0.0)) for index in range(len(self.encoding.categorical))]
-        effects += [F.col(name) * slope for name, slope in zip(self.encoding.numeric, self.slopes)]
+        effects += [finite_or_null(F.col(name)) * slope for name, slope in zip(self.encoding.numeric, self.slopes)]
         probability = 1 / (1 + F.exp(-sum(effects, F.lit(self.intercept))))
         located = self.encoding.look_up(rows, "coefficient", "_effects")
         return located.withColumn(PROBABILITY, probability).drop("_effects")

@@ -3,7 +3,7 @@
 MLlib's forest stores every row with a cell for every feature. With one indicator per device that is rows times
 devices, which grows with the square of the service. Here a row stays six integers, and all trees grow one level per
 pass over the data, after Panda et al., "PLANET" (2009): tasks count the classes on either side of every tried split,
-Spark adds the counts up, and the totals decide each node's split.
+and the task that receives a node's counts chooses its split. Only those choices come back, one row per node.
 """
 
 from __future__ import annotations
@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.functions.numeric import seeded_hash
-from sonolake.functions.rules import present
+from sonolake.functions.literals import count_below
+from sonolake.functions.numeric import finite_or_null, seeded_hash
+from sonolake.functions.rules import all_of
 from sonolake.models.decision_trees import (
     COUNT_SCHEMA,
     NO_SPLIT,
@@ -36,25 +37,26 @@ from sonolake.models.decision_trees import (
 from sonolake.models.encoding import FEATURE_TABLE, Encoding
 from sonolake.models.storage import write_description
 from sonolake.models.training_set import PROBABILITY, TrainingSet
+from sonolake.operators.numbering import with_position
 from sonolake.schemas import DOUBLE
-
-BINS = 128
+from sonolake.workspace import concurrently, materialize, scratch_scope
 
 _UNSEEN = -1
 _CLASS_COUNTS = ["zeros", "ones"]
 _SPLIT_COLUMNS = ["feature", "split_column", "split_low", "split_high", "left_node"]
+_BEST_SCHEMA = f"{COUNT_SCHEMA}, feature long, gain double"
 
 
 @dataclass(frozen=True)
 class CodeBook:
     """Numbers everything that a split can test.
 
-    The levels come first, with their positions in the encoding. Each numeric column follows with ``BINS`` codes, for
-    equal parts of its training range.
+    The levels come first, with their positions in the encoding. Each numeric column follows with one code for every
+    stretch between two of its ``split_points``.
     """
 
     level_counts: Sequence[int]
-    ranges: Sequence[Sequence[float]]
+    split_points: Sequence[Sequence[float]]
 
     @property
     def n_levels(self) -> int:
@@ -64,39 +66,47 @@ class CodeBook:
     @cached_property
     def column_ends(self) -> np.ndarray:
         """The code after each column's last one."""
-        return np.cumsum([*self.level_counts, *[BINS] * len(self.ranges)])
+        return np.cumsum([*self.level_counts, *[len(points) + 1 for points in self.split_points]])
+
+    @cached_property
+    def bins(self) -> list[np.ndarray]:
+        """The codes of each numeric column."""
+        ends = self.column_ends[len(self.level_counts) :]
+        return [np.arange(end - len(points) - 1, end) for end, points in zip(ends, self.split_points)]
 
     def encode(self, positions: Column, numbers: Sequence[Column]) -> Column:
-        """A row's codes, one per column. A number outside the training range falls in the nearest bin."""
+        """A row's codes, one per column."""
         codes = [F.coalesce(positions[index], F.lit(_UNSEEN)) for index in range(len(self.level_counts))]
-        for index, (number, (low, high)) in enumerate(zip(numbers, self.ranges)):
-            scaled = (number - low) * (BINS / ((high - low) or 1))
-            bin_no = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(BINS - 1.0)).cast("int")
-            codes.append(bin_no + (self.n_levels + index * BINS))
+        for number, points, bins in zip(numbers, self.split_points, self.bins):
+            codes.append(count_below(points, DOUBLE, number) + int(bins[0]))
         return F.array(*codes)
 
     def feature_of(self, codes: np.ndarray) -> np.ndarray:
         """The position in the encoding of the feature that each code belongs to."""
-        return np.where(codes < self.n_levels, codes, self.n_levels + (codes - self.n_levels) // BINS)
+        return np.where(codes < self.n_levels, codes, self.n_levels + self.column_of(codes) - len(self.level_counts))
 
     def column_of(self, codes: np.ndarray) -> np.ndarray:
         """The column that each code belongs to."""
         return np.searchsorted(self.column_ends, codes, side="right")
 
-    def draw(self, random: np.random.Generator) -> Trial:
-        """The codes of the square root of the number of features, picked at random."""
-        n_features = self.n_levels + len(self.ranges)
-        features = random.choice(n_features, math.isqrt(n_features), replace=False)
+    def draw(self, seed: int, node: int) -> Trial:
+        """The codes of the square root of the number of features, picked at random but alike in every task."""
+        n_features = self.n_levels + len(self.split_points)
+        features = np.random.default_rng([seed, node]).choice(n_features, math.isqrt(n_features), replace=False)
         numeric = features[features >= self.n_levels] - self.n_levels
-        bins = [self.n_levels + index * BINS + np.arange(BINS) for index in numeric]
-        codes = np.concatenate([features[features < self.n_levels], *bins])
+        codes = np.concatenate([features[features < self.n_levels], *[self.bins[index] for index in numeric]])
         return Trial(codes, np.flatnonzero(np.bincount(self.column_of(codes))))
 
 
-def _summed(counts: DataFrame, *keys: str) -> pd.DataFrame:
-    """Add up the tasks' counts. How many totals there are depends on the forest, not on the number of rows."""
-    totals = counts.groupBy(*keys).sum(*_CLASS_COUNTS).toDF(*keys, *_CLASS_COUNTS)
-    return totals.toArrow().to_pandas().sort_values(list(keys), ignore_index=True)
+def _split_points(rows: DataFrame, number: Column, max_bins: int) -> list[float]:
+    """Midpoints between neighbouring distinct values: all of them, or evenly spaced ones if there are too many."""
+    values = rows.select(number.alias("value")).distinct()
+    chosen = values.limit(max_bins + 1).collect()
+    if len(chosen) > max_bins:
+        ranked = with_position(values, ["value"], "rank", start=0)
+        chosen = ranked.where(F.col("rank") * max_bins % ranked.count() < max_bins).collect()
+    ordered = np.sort([row["value"] for row in chosen])
+    return (ordered[:-1] / 2 + ordered[1:] / 2).tolist()
 
 
 def _impurity(class_counts: np.ndarray, weights: dict[int, float]) -> np.ndarray:
@@ -118,6 +128,20 @@ def _best_splits(counts: pd.DataFrame, nodes: pd.DataFrame, book: CodeBook, weig
     return splits.loc[splits.groupby("node")["gain"].idxmax()]
 
 
+def _choose_splits(counts: DataFrame, nodes: pd.DataFrame, book: CodeBook, weights: dict[int, float]) -> pd.DataFrame:
+    """Bring each node's counts to one task, and return its best split."""
+    class_counts = nodes[_CLASS_COUNTS]
+
+    def choose(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals = None
+        for bundle in in_bundles(parts):
+            totals = pd.concat([totals, *bundle]).groupby(["node", "code"], as_index=False).sum()
+        if totals is not None:
+            yield _best_splits(totals, class_counts, book, weights)
+
+    return counts.repartition("node").mapInPandas(choose, _BEST_SCHEMA).toArrow().sort_by("node").to_pandas()
+
+
 def _leaves(tree_no: np.ndarray, depth: int, class_counts: np.ndarray, weights: dict[int, float]) -> pd.DataFrame:
     zeros, ones = class_counts.T
     probability = ones * weights[1] / np.maximum(zeros * weights[0] + ones * weights[1], min(weights.values()))
@@ -127,7 +151,8 @@ def _leaves(tree_no: np.ndarray, depth: int, class_counts: np.ndarray, weights:
 
 def _roots(rows: DataFrame, multipliers: np.ndarray, weights: dict[int, float]) -> pd.DataFrame:
     counts = rows.select("target", "hash").mapInArrow(partial(count_samples, multipliers), SAMPLE_SCHEMA)
-    totals = _summed(counts, "tree_no")
+    totals = counts.groupBy("tree_no").sum(*_CLASS_COUNTS).toDF("tree_no", *_CLASS_COUNTS)
+    totals = totals.toArrow().sort_by("tree_no").to_pandas()
     return _leaves(totals["tree_no"].to_numpy(), 0, totals[_CLASS_COUNTS].to_numpy(), weights)
 
 
@@ -149,35 +174,40 @@ def _with_children(nodes: pd.DataFrame, best: pd.DataFrame, book: CodeBook, weig
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Trees on bootstrap samples, split by Gini impurity among the square root of the number of features."""
+    """Trees on bootstrap samples, split by Gini impurity among the square root of the number of features.
+
+    A number can be split between any two of its values, or if it has more than ``max_bins``, at that many places.
+    """
 
     n_estimators: int = 200
     max_depth: int = 8
     seed: int = 42
+    max_bins: int = 4096
 
     def fit(self, training: TrainingSet) -> RandomForestModel:
         """Grow the forest. Samples come from hashes and counts are whole, so the order of the rows does not matter."""
-        book, weights = CodeBook(list(training.encoding.level_counts.values()), training.ranges), training.class_weights
-        numbers = [F.col("numbers")[index] for index in range(len(training.ranges))]
-        rows = training.rows.select(
-            book.encode(F.col("positions"), numbers).alias("codes"),
-            "target",
-            seeded_hash(self.seed, "bootstrap", "key").alias("hash"),
-        )
+        rows, encoding = training.rows, training.encoding
+        numbers = [F.col("numbers")[index] for index in range(len(encoding.numeric))]
+        with scratch_scope():
+            searches = [partial(_split_points, rows, number, self.max_bins) for number in numbers]
+            book = CodeBook(list(encoding.level_counts.values()), concurrently(rows.sparkSession, *searches))
+            codes, row_hash = book.encode(F.col("positions"), numbers), seeded_hash(self.seed, "bootstrap", "key")
+            coded = materialize(rows.select(codes.alias("codes"), "target", row_hash.alias("hash")))
+            return RandomForestModel(encoding, book, self._grow(coded, book, training.class_weights))
+
+    def _grow(self, rows: DataFrame, book: CodeBook, weights: dict[int, float]) -> pd.DataFrame:
         random = np.random.default_rng(self.seed)
         multipliers = random.integers(2**64, size=self.n_estimators, dtype=np.uint64) | np.uint64(1)
-
         nodes = _roots(rows, multipliers, weights)
         for depth in range(self.max_depth):
             impure = nodes[(nodes["node_depth"] == depth) & (nodes["zeros"] > 0) & (nodes["ones"] > 0)]
             if impure.empty:
                 break
-            by_tree = impure.groupby("tree_no").groups
-            trials = {tree: {node: book.draw(random) for node in by_tree[tree]} for tree in by_tree}
-            counts = rows.mapInArrow(CodeCounter(Trees(nodes), trials, multipliers, book.column_ends[-1]), COUNT_SCHEMA)
-            best = _best_splits(_summed(counts, "node", "code"), nodes, book, weights)
+            by_tree = {tree: numbers.tolist() for tree, numbers in impure.groupby("tree_no").groups.items()}
+            count = CodeCounter(Trees(nodes), by_tree, partial(book.draw, self.seed), multipliers, book.column_ends[-1])
+            best = _choose_splits(rows.mapInArrow(count, COUNT_SCHEMA), impure, book, weights)
             nodes = _with_children(nodes, best, book, weights)
-        return RandomForestModel(training.encoding, book, nodes)
+        return nodes
 
 
 @dataclass(frozen=True, eq=False)
@@ -200,8 +230,9 @@ class RandomForestModel:
                 yield pa.array(trees.predict(code_matrix(pa.concat_arrays(bundle))))
 
         located = self.encoding.look_up(rows, "position", "_positions")
-        codes = self.book.encode(F.col("_positions"), [F.col(name).cast("double") for name in self.encoding.numeric])
-        probability = F.when(present(*self.encoding.numeric), forest_probability(codes))
+        numbers = [finite_or_null(F.col(name).cast("double")) for name in self.encoding.numeric]
+        codes = self.book.encode(F.col("_positions"), numbers)
+        probability = F.when(all_of([number.isNotNull() for number in numbers]), forest_probability(codes))
         return located.withColumn(PROBABILITY, probability).drop("_positions")
 
     def importances(self) -> DataFrame:

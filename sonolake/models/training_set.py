@@ -23,24 +23,20 @@ class TrainingSet:
     rows: DataFrame
     encoding: Encoding
     class_counts: dict[int, int]
-    ranges: list[tuple[float, float]]
 
     @classmethod
     def of(cls, labelled: DataFrame, key: str, categorical: Sequence[str], numeric: Sequence[str]) -> TrainingSet:
         """Learn the encoding of rows that are cheap to scan, and apply it. Both classes must occur."""
         numbers = [F.col(name).cast("double") for name in numeric]
-        summary = labelled.agg(
-            F.array(*[F.count_if(F.col("target") == label) for label in CLASSES]),
-            F.array(*[F.array(F.min(number), F.max(number)) for number in numbers]),
-        )
-        (counts, ranges), encoding = concurrently(
+        summary = labelled.agg(*[F.count_if(F.col("target") == label) for label in CLASSES])
+        counts, encoding = concurrently(
             labelled.sparkSession, summary.first, lambda: Encoding.fit(labelled, categorical, numeric)
         )
         if not all(counts):
             raise ValueError("A classifier needs training rows of both classes")
         encoded = encoding.look_up(spread_out(labelled), "position", "positions")
         rows = encoded.select(F.col(key).alias("key"), "target", "positions", F.array(*numbers).alias("numbers"))
-        return cls(materialize(rows), encoding, dict(zip(CLASSES, counts)), [tuple(ends) for ends in ranges])
+        return cls(materialize(rows), encoding, dict(zip(CLASSES, counts)))
 
     @property
     def size(self) -> int:

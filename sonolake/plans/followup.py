@@ -159,11 +159,11 @@ def score_table(
     """Add a follow-up prediction to every record of a table, keeping all its columns.
 
     The records are the Parquet or CSV files at ``records_path``, or else the clean exams without their outcome.
-    Without ``model_path``, a model is trained first.
+    Without ``model_path``, a model is trained first. A record with a missing or NaN number gets no prediction.
     """
     model = load_classifier(spark, model_path or winner_path(spark, data_dir))
     if records_path:
         records = read_records(spark, records_path, LABELLED_EXAM)
     else:
         records = common.labelled(spark, data_dir).drop("outcome_label", "target")
-    return followup.with_prediction(model, records).select(*records.columns, "predicted_followup")
+    return followup.with_predicted_class(model, records)

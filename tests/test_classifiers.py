@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sonolake.models import encoding, logistic
+from sonolake.models import encoding
 from sonolake.models.followup import CATEGORICAL_FEATURES, NUMERIC_FEATURES, load_classifier
 from sonolake.models.logistic import Logistic
+from sonolake.models.newton import NotConvergedError
 from sonolake.models.random_forest import RandomForest
 from sonolake.models.training_set import TrainingSet
 from sonolake.operators.evaluation import evaluate
@@ -88,12 +89,18 @@ def test_the_logistic_model_reaches_the_minimum(spark, request, tables):
     assert fitted == pytest.approx(newton_probabilities(run_sql(data_dir, f"{LABELLED_EXAMS} ORDER BY 1")), rel=1e-3)
 
 
-def test_coefficients_too_many_to_broadcast_reach_the_same_minimum(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(logistic, "BROADCAST_FEATURES", 0)
-    exams, categorical = materialize(common.labelled(spark, odd_dir)), ["device_id", "exam_type"]
-    model = Logistic().fit(TrainingSet.of(exams, "exam_id", categorical, NUMERIC_FEATURES))
-    fitted = records(model.transform(exams))
-    assert [row["probability"] for row in fitted] == pytest.approx(newton_probabilities(fitted, categorical), rel=1e-3)
+def test_all_devices_and_a_stray_label_may_stay_in_the_table(spark, sample_dir):
+    exams = common.labelled(spark, sample_dir)
+    exams = materialize(exams.union(exams.orderBy("exam_id").limit(1).withColumn("exam_type", F.lit("stray"))))
+    training = TrainingSet.of(exams, "exam_id", CATEGORICAL_FEATURES, NUMERIC_FEATURES)
+    model = Logistic(dense_levels=training.encoding.n_levels - training.encoding.level_counts["device_id"] - 1)
+    fitted = records(model.fit(training).transform(exams))
+    assert [row["probability"] for row in fitted] == pytest.approx(newton_probabilities(fitted), rel=1e-3)
+
+
+def test_a_fit_that_does_not_converge_is_an_error(training):
+    with pytest.raises(NotConvergedError):
+        Logistic(max_iter=1).fit(training)
 
 
 def test_one_class_alone_is_an_error(examples):
@@ -108,7 +115,13 @@ def test_stumps_split_where_the_classes_part(training):
     telling = roots[roots["name"].isin(["kind_a", "size"])]
     assert set(telling["name"]) == {"kind_a", "size"}
     assert set(model.nodes["probability"][telling["left_node"] + 1]) == {1}
-    assert set(roots["split_low"][roots["name"] == "size"]) == {4 + 70 * 128 // 99}
+    assert set(roots["split_low"][roots["name"] == "size"]) == {4 + 70}
+    assert model.book.split_points == [[size + 0.5 for size in range(99)]]
+
+
+def test_a_number_with_more_values_than_bins_is_split_at_even_ranks(training):
+    model = RandomForest(n_estimators=1, max_depth=0, max_bins=4).fit(training)
+    assert model.book.split_points == [[12.5, 37.5, 62.5]]
 
 
 def test_the_forest_learns_the_rule_whatever_the_row_order(spark, examples, training, tmp_path):

@@ -101,6 +101,17 @@ def test_an_uploaded_table_keeps_its_columns_and_agrees_with_a_request(spark, od
     assert scored == upload | {"predicted_followup": int(answer["follow_up_required"])}
 
 
+@pytest.mark.parametrize("name", ["logistic_regression", "random_forest"])
+def test_uploads_may_use_any_column_name_and_nan_is_missing(spark, comparison, experiment_dir, tmp_path, name):
+    model_path = dict(tuples(read_runs(spark, experiment_dir), "run_name", "model_path"))[name]
+    upload = REQUEST | dict.fromkeys(["probability", "follow_up_probability", "_level", "record", "a.b"], "mine")
+    lines = [upload, upload.values(), (upload | {"image_quality_score": "NaN"}).values()]
+    (tmp_path / "upload.csv").write_text("\n".join(",".join(map(str, line)) for line in lines))
+    scored = records(followup.score_table(spark, "", model_path, f"{tmp_path}/upload.csv"))
+    assert [row.pop("predicted_followup") is None for row in scored] == [False, True]
+    assert scored[0] == upload
+
+
 def test_a_missing_feature_column_is_named(spark, odd_dir, model_path, tmp_path):
     (tmp_path / "upload.csv").write_text(",".join(name for name in REQUEST_FIELDS.names if name != "exam_type"))
     with pytest.raises(ValueError, match="exam_type"):
