@@ -137,6 +137,8 @@ def distinct_by_period(rows: DataFrame, time_column: str, columns: Mapping[str,
     dated = rows.where(F.col(time_column).isNotNull())
     daily = dated.groupBy(day_of(time_column).alias("day")).agg(F.count("*").alias("rows"), *sketches)
     day = F.col("day").cast("string")
-    periods = daily.withColumn("period_label", F.explode(F.array(day, F.left(day, F.length(day) - 3), F.lit("all"))))
+    periods = daily.withColumn("period_label", F.explode(F.array(day, F.left(day, F.length(day) - 3))))
     estimates = [F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name) for name in columns]
-    return periods.groupBy("period_label").agg(F.sum("rows").alias("row_count"), *estimates)
+    figures = [F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"), *estimates]
+    whole_span = daily.agg(F.lit("all").alias("period_label"), *figures)
+    return periods.groupBy("period_label").agg(*figures).union(whole_span)

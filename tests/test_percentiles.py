@@ -94,6 +94,10 @@ def test_small_distinct_counts_are_exact(spark, odd_dir):
     assert keyed(estimates, "period_label") == keyed(run_sql(odd_dir, DISTINCT_BY_PERIOD), "period_label")
 
 
+def test_an_empty_feed_still_has_its_whole_span(spark, empty_dir):
+    assert [tuple(row) for row in quality.approx_distinct_counts(spark, empty_dir).collect()] == [("all", 0, 0, 0)]
+
+
 def test_large_distinct_counts_are_close_and_ignore_repeats(spark):
     time = F.lit(NOON).cast("timestamp_ntz") + F.lit(timedelta(days=1)) * (F.col("id") % 3)
     visits = spark.range(300_000).withColumn("time", time)
