@@ -24,7 +24,9 @@ from sonolake.plans import (
     modeling,
     quality,
     reporting,
+    stored,
     streams,
+    technicians,
     telemetry,
 )
 from sonolake.session import job_session
@@ -37,10 +39,12 @@ _MODULES = [
     loading,
     exchange,
     reporting,
+    stored,
     quality,
     telemetry,
     device_health,
     anomalies,
+    technicians,
     experiments,
     modeling,
     followup,
@@ -53,6 +57,7 @@ _OPTIONS = {
     str: {},
     str | None: {},
     int: {"type": int},
+    int | None: {"type": int},
     float: {"type": float},
     bool: {"action": argparse.BooleanOptionalAction},
     date: {"type": date.fromisoformat},

@@ -83,6 +83,12 @@ def clean_readings(feed: DataFrame) -> DataFrame:
     )
 
 
+def valid_rows(feed: DataFrame, name: str) -> DataFrame:
+    """The valid rows of the feed ``name``, cleaned but with every version of a key."""
+    rules = FEED_RULES[name]
+    return clean_readings(feed) if rules is READING_RULES else feed.where(rules.is_valid)
+
+
 def unify_readings(current: DataFrame, legacy: DataFrame) -> DataFrame:
     """Clean readings of both telemetry schemas. A flag and a duration of uptime are different things and stay apart."""
     new = current.select(F.lit("current").alias("schema_family"), "*").drop("arrival_no", "batch_date")

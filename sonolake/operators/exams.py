@@ -33,10 +33,16 @@ def _with_patients(patient_feed: DataFrame, exam_feed: DataFrame, how: str) -> D
     return lookup_join(exams, patients, "patient_id", how, like=exam_feed, deal_by=["exam_id"])
 
 
+def labelled(patients: DataFrame, exams: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """The exams of known patients, with the patient's attributes and a 0/1 ``target``. See ``lookup_join``."""
+    attributes = patients.select(*PATIENT.names)
+    joined = lookup_join(exams.select(*EXAM.names), attributes, "patient_id", like=like, deal_by=["exam_id"])
+    return joined.withColumn("target", needs_follow_up().cast("int")).select(*LABELLED_EXAM.names)
+
+
 def labelled_exams(patient_feed: DataFrame, exam_feed: DataFrame) -> DataFrame:
-    """Clean exams of clean patients, with the patient's attributes and a 0/1 ``target``."""
-    exams = _with_patients(patient_feed, exam_feed, "inner")
-    return exams.withColumn("target", needs_follow_up().cast("int")).select(*LABELLED_EXAM.names)
+    """The clean exams of clean patients, ``labelled``."""
+    return labelled(clean_patients(patient_feed), clean_exams(exam_feed), like=exam_feed)
 
 
 def exams_by_patient(patient_feed: DataFrame, exam_feed: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sonolake.functions.clock import day_of
@@ -15,6 +15,7 @@ from sonolake.operators.intervals import Interval, interval_totals
 from sonolake.operators.numbering import with_position
 from sonolake.operators.percentiles import percentiles
 from sonolake.operators.rolling import device_series
+from sonolake.operators.skew import lookup_join
 from sonolake.schemas import BIGINT, DOUBLE, STRING, schema
 from sonolake.workspace import materialize
 
@@ -30,6 +31,8 @@ ENOUGH_READINGS = 24
 SPIKE_ERRORS = 3
 
 _SKETCH_ACCURACY = 4000
+_FOREVER = 2**31 - 1
+_BY_URGENCY = ["no_action", "monitor", "escalate"]
 
 
 def is_flagged() -> Column:
@@ -94,19 +97,42 @@ def device_tiers(flagged: DataFrame) -> DataFrame:
     return device_summary(flagged, spikes.alias("spikes")).withColumns(qualified).drop("spikes")
 
 
+def tier_changes(flagged: DataFrame) -> DataFrame:
+    """Per device and delivery: its figures and tier so far, and whether that tier is more urgent than the last."""
+    deliveries = flagged.groupBy("device_id", "batch_date").agg(
+        F.count("*").alias("total_readings"), F.count_if(is_flagged()).alias("anomaly_count")
+    )
+    in_order = Window.partitionBy("device_id").orderBy("batch_date")
+    so_far = deliveries.withColumns({name: F.sum(name).over(in_order) for name in ("total_readings", "anomaly_count")})
+    rated = so_far.withColumn("anomaly_rate_pct", percent_half_even(F.col("anomaly_count"), F.col("total_readings")))
+    tiers = rated.withColumn("tier", tier()).withColumn("previous_tier", F.lag("tier", 1, "no_action").over(in_order))
+    urgency, before = (F.array_position(F.lit(_BY_URGENCY), F.col(name)) for name in ("tier", "previous_tier"))
+    return tiers.withColumn("is_alert", urgency > before)
+
+
+def headline_figures() -> list[Column]:
+    """Aggregates over a device summary: the devices, their overall rate, and the worst device with its rate."""
+    return [
+        F.count("*").alias("n_devices"),
+        (F.sum("anomaly_count") * 100 / F.sum("total_readings")).alias("overall_rate_pct"),
+        F.min_by("device_id", F.struct(-F.col("anomaly_rate_pct"), "device_id")).alias("worst_device_id"),
+        F.max("anomaly_rate_pct").alias("worst_rate_pct"),
+    ]
+
+
 def fleet_figures(flagged: DataFrame) -> DataFrame:
     """One row for the whole fleet. Its rate is a ratio of sums, not a mean of the devices' rates."""
     devices = device_summary(flagged, F.sum("anomaly_score").alias("score_sum"), F.min("anomaly_score").alias("lowest"))
     total, anomalies = F.sum("total_readings"), F.sum("anomaly_count")
+    n_devices, overall_rate, *worst = headline_figures()
     return devices.agg(
-        F.count("*").alias("n_devices"),
+        n_devices,
         F.coalesce(total, F.lit(0)).alias("total_readings"),
         F.coalesce(anomalies, F.lit(0)).alias("anomaly_count"),
-        (anomalies * 100 / total).alias("overall_rate_pct"),
+        overall_rate,
         (F.sum("score_sum") / total).alias("mean_score"),
         F.min("lowest").alias("min_score"),
-        F.min_by("device_id", F.struct(-F.col("anomaly_rate_pct"), "device_id")).alias("worst_device_id"),
-        F.max("anomaly_rate_pct").alias("worst_rate_pct"),
+        *worst,
     )
 
 
@@ -138,20 +164,41 @@ def device_view(
         view = view.where(day_of("reading_ts").between(start, end))
     if only_anomalies:
         view = view.where(is_flagged())
-    return with_position(view, [F.desc("reading_ts"), F.desc("arrival_no")], "view_position")
+    return with_position(view, [F.desc("reading_ts"), F.desc("arrival_no")], "view_position").orderBy("view_position")
 
 
 def review_figures(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
     """For each review, how many readings and anomalies its ``device_view`` holds."""
+    return _review_counts(flagged, reviews).drop("readings_in_range")
+
+
+def review_details(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``review_figures`` with all readings in the review's date range, and the newest reading of its view."""
+    reading, key = F.struct("reading_ts", "arrival_no"), ["device_id", "day"]
+    days = flagged.groupBy("device_id", F.unix_date(day_of("reading_ts")).alias("day")).agg(
+        F.max(reading).alias("newest"), F.max(F.when(is_flagged(), reading)).alias("newest_flagged")
+    )
+    last_day = F.coalesce(F.when(F.col("start_date").isNotNull(), F.unix_date("end_date")), F.lit(_FOREVER))
+    ends = reviews.select("review_id", "only_anomalies", "device_id", last_day.alias("day"))
+    # A device has one row per day here, however many readings and reviews it has.
+    timeline = ends.select(*key, F.lit(True).alias("is_end")).distinct().unionByName(days, allowMissingColumns=True)
+    so_far = Window.partitionBy("device_id").orderBy("day")
+    latest = timeline.withColumns({name: F.max(name).over(so_far) for name in ("newest", "newest_flagged")})
+    found = lookup_join(ends, materialize(latest.where("is_end")), key, deal_by=["review_id"])
+    newest = F.when(F.col("only_anomalies"), F.col("newest_flagged")).otherwise(F.col("newest"))["arrival_no"]
+    counted = _review_counts(flagged, reviews).join(found.select("review_id", newest.alias("newest")), "review_id")
+    return counted.withColumn("newest_arrival_no", F.expr("IF(readings_in_view > 0, newest, NULL)")).drop("newest")
+
+
+def _review_counts(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
     days = flagged.groupBy("device_id", F.unix_date(day_of("reading_ts")).alias("day")).agg(
         F.count("*").alias("readings"), F.count_if(is_flagged()).alias("anomalies")
     )
     first, after_last = F.unix_date("start_date"), F.unix_date("end_date") + 1
     is_limited = first.isNotNull() & after_last.isNotNull()
-    forever = 2**31 - 1
     span = Interval(
-        F.when(is_limited, first).otherwise(-forever),
-        F.when(is_limited, F.greatest(first, after_last)).otherwise(forever),
+        F.when(is_limited, first).otherwise(-_FOREVER),
+        F.when(is_limited, F.greatest(first, after_last)).otherwise(_FOREVER),
     )
     amounts = {"readings": F.col("readings"), "anomalies_in_view": F.col("anomalies")}
     counted = interval_totals(reviews, "review_id", span, days, "day", "day", amounts)
@@ -159,6 +206,7 @@ def review_figures(flagged: DataFrame, reviews: DataFrame) -> DataFrame:
     return counted.select(
         "review_id",
         "device_id",
+        F.col("readings").alias("readings_in_range"),
         in_view.alias("readings_in_view"),
         "anomalies_in_view",
         ratio(F.col("anomalies_in_view") * 100, in_view).alias("rate_in_view_pct"),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.rules import any_of
 from sonolake.operators.cleaning import keep_first
 
 
@@ -23,17 +24,25 @@ def _precedence(version: Column) -> Column:
     return F.struct(version["batch_date"].alias("delivery"), F.bitwise_not(version["arrival_no"]).alias("earliness"))
 
 
-def merged(stored: DataFrame, incoming: DataFrame, keys: Sequence[str], inherited: Sequence[str] = ()) -> DataFrame:
+def merged(
+    stored: DataFrame,
+    incoming: DataFrame,
+    keys: Sequence[str],
+    inherited: Sequence[str] = (),
+    overruling: Sequence[str] = (),
+) -> DataFrame:
     """The stored rows with the incoming ones, which have the same columns, inserted or put in their place.
 
     A corrected row keeps its ``inherited`` columns and its ``revision`` goes up. A version that takes no precedence
-    over the stored one changes nothing, so deliveries can be merged twice, or out of order.
+    over the stored one changes nothing, so deliveries can be merged twice, or out of order. If ``overruling`` names
+    columns, a version wins instead whenever it differs from the stored one in any of them.
     """
     old, new = F.col("_old"), F.col("_new")
     corrected = new.withField("revision", old["revision"] + 1)
     for name in inherited:
         corrected = corrected.withField(name, old[name])
-    supersedes = new.isNotNull() & (_precedence(new) > _precedence(old))
+    differs = any_of(~new[name].eqNullSafe(old[name]) for name in overruling)
+    supersedes = new.isNotNull() & (differs if overruling else _precedence(new) > _precedence(old))
     winner = F.when(old.isNull(), new).when(supersedes, corrected).otherwise(old)
 
     values = F.struct(*[name for name in stored.columns if name not in keys])

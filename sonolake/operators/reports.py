@@ -58,6 +58,14 @@ def exam_history(patients: DataFrame, exams: DataFrame) -> DataFrame:
     return history.fillna(0, ["total_exams", "follow_up_count"])
 
 
+def as_figures(report: DataFrame) -> DataFrame:
+    """A report of a key and then numbers, as one row of ``group_key``, ``measure`` and ``value`` per number."""
+    key, *measures = report.columns
+    numbers = [F.col(name).cast("double") for name in measures]
+    cells = report.select(F.col(key).cast("string").alias("group_key"), *numbers)
+    return cells.unpivot("group_key", measures, "measure", "value")
+
+
 def lifetime_statistics(legacy: DataFrame) -> DataFrame:
     """Load, errors and longest uptime per device, from uncleaned telemetry of the older schema."""
     return legacy.groupBy("device_id").agg(

@@ -14,9 +14,9 @@ from sonolake.workspace import small_frame
 
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """Put frames of the same shape below each other, with their names in a first column ``label``."""
+    """Put frames below each other, with their names in a first column ``label`` and nulls for columns they lack."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items()]
-    return reduce(DataFrame.unionByName, labelled)
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
 
 
 def column_values(rows: DataFrame, data_type: DataType) -> DataFrame:

@@ -59,6 +59,29 @@ def records_of_sound_files(parsed: DataFrame) -> DataFrame:
     return lookup_join(records.where(~F.col("is_bad")), damaged, "file_path", "anti", deal_by=["line_no"])
 
 
+def delivery_folder() -> Column:
+    """The name of a file's folder, which is the date of its delivery; empty if it has none."""
+    return F.coalesce(F.try_element_at(F.split("file_path", "/"), F.lit(-2)), F.lit(""))
+
+
+def as_deliveries(records: DataFrame) -> DataFrame:
+    """Add the date of each record's folder, and a negative ``arrival_no`` that no feed row has."""
+    arrival_no = F.bitwise_not(F.shiftrightunsigned(F.xxhash64("file_path", "line_no"), 1))
+    return records.withColumns({"arrival_no": arrival_no, "batch_date": delivery_folder().try_cast("date")})
+
+
+def load_status() -> Column:
+    """What became of a record. ``is_valid`` is null unless it was staged, and ``was_stored`` unless it won its key."""
+    return (
+        F.when(F.col("is_bad"), "bad_record")
+        .when(F.col("is_valid").isNull(), "file_refused")
+        .when(~F.col("is_valid"), "invalid")
+        .when(F.col("was_stored").isNull(), "superseded")
+        .when(F.col("was_stored"), "updated")
+        .otherwise("inserted")
+    )
+
+
 def _narrowest_type_no(field: Column) -> Column:
     return (
         F.when(~spells(field, DOUBLE), INFERRED_TYPES.index("string"))

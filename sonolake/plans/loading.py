@@ -16,7 +16,7 @@ from sonolake.operators.reports import known_devices
 from sonolake.operators.reshaping import stack
 from sonolake.plans import common
 from sonolake.plans.common import DEFAULT_CUTOFF
-from sonolake.schemas import EXAM, PATIENT, READING
+from sonolake.schemas import EXAM, FEEDS, PATIENT, READING
 from sonolake.sources.clustered import inventory, write_clustered
 from sonolake.sources.inputs import read_input
 from sonolake.sources.tables import Table
@@ -31,21 +31,21 @@ def _warehouse(spark: SparkSession, output: str | None, rounded: bool = True) ->
 def load_patients(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the patient feed, load each patient's first valid row, and return the dimension as stored."""
     warehouse = _warehouse(spark, output)
-    warehouse.load_patients(read_input(spark, data_dir, "patients"))
+    warehouse.load_new(data_dir, "patients")
     return warehouse.patients.read().select(*PATIENT.names)
 
 
 def load_exams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate the exam feed, load each exam's first valid row, and return the fact table as stored."""
     warehouse = _warehouse(spark, output)
-    warehouse.load_exams(read_input(spark, data_dir, "ultrasound_exams"))
+    warehouse.load_new(data_dir, "ultrasound_exams")
     return warehouse.exams.read().select(*EXAM.names)
 
 
 def load_telemetry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Clean the telemetry feed, load it with gapless surrogate keys, and return the fact table as stored."""
     warehouse = _warehouse(spark, output)
-    warehouse.load_telemetry(read_input(spark, data_dir, "device_telemetry"))
+    warehouse.load_new(data_dir, "device_telemetry")
     return warehouse.telemetry.read().select("arrival_no", "telemetry_id", *READING.names)
 
 
@@ -99,25 +99,22 @@ def upsert_telemetry(
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str, output: str, since: date | None = None) -> DataFrame:
-    """Stage the deliveries of all three feeds, or those from a day on, and merge them into a lasting warehouse.
+    """Merge the new deliveries of all three feeds, or those from a day on, into a lasting warehouse.
 
     Returns how many rows of each table were kept, inserted and updated.
     """
     warehouse = _warehouse(spark, output)
 
-    def run(name: str, table: Table, merge: Callable[[DataFrame, int], None]) -> tuple[str, DataFrame]:
-        feed = read_input(spark, data_dir, name)
+    def run(name: str) -> DataFrame:
+        table = warehouse.table_of(name)
+        extract = warehouse.extract(data_dir, name, F.col("batch_date") >= since if since else None)
         load_no = table.counter("last_load_no") + 1
-        merge(warehouse.stage(name, feed.where(F.col("batch_date") >= since) if since else feed), load_no)
-        actions = with_merge_action(table.read(), load_no).groupBy("merge_action")
-        return name, actions.agg(F.count("*").alias("row_count"))
-
-    counts = [
-        run("patients", warehouse.patients, warehouse.merge_patients),
-        run("ultrasound_exams", warehouse.exams, warehouse.merge_exams),
-        run("device_telemetry", warehouse.telemetry, warehouse.merge_telemetry),
-    ]
-    return stack(dict(counts), "feed")
+        table.declare()
+        warehouse.merge(name, extract.rows, load_no)
+        extract.finish()
+        return with_merge_action(table.read(), load_no).groupBy("merge_action").agg(F.count("*").alias("row_count"))
+
+    return stack({name: run(name) for name in FEEDS}, "feed")
 
 
 def constrained_exam_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

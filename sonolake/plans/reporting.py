@@ -1,4 +1,4 @@
-"""The SQL layer: feature tables and reporting views."""
+"""The SQL layer: feature tables and reporting views. Without an ``output``, they last only for the session."""
 
 from __future__ import annotations
 
@@ -12,23 +12,19 @@ from sonolake.operators.exams import exams_by_patient
 from sonolake.operators.quality import feed_checks
 from sonolake.plans import common
 from sonolake.schemas import BIGINT, EXAM, FEEDS, PATIENT, READING, STRING, schema
-from sonolake.sources.catalog import DEFAULT_DATABASE, Catalog, publish_view
+from sonolake.sources.catalog import DEFAULT_DATABASE, open_catalog, publish_view
 from sonolake.sources.inputs import read_input
-from sonolake.workspace import concurrently, scratch, small_frame
+from sonolake.workspace import concurrently, small_frame
 
 logger = logging.getLogger(__name__)
 
 
-def _catalog(spark: SparkSession, output: str | None, database: str) -> Catalog:
-    return Catalog(spark, output or scratch(spark, "reporting"), database)
-
-
 def patient_features(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Rebuild the table of each patient's exam count, mean image quality and follow-up count."""
     history = reports.exam_history(common.patients(spark, data_dir), common.exams(spark, data_dir))
-    return _catalog(spark, output, database).create_table("patient_features", history)
+    return open_catalog(spark, output, database).create_table("patient_features", history)
 
 
 def patients_with_exams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +37,7 @@ def device_uptime_stats(
 ) -> DataFrame:
     """Rebuild the table of each older unit's load, errors and longest uptime."""
     statistics = reports.lifetime_statistics(read_input(spark, data_dir, "legacy_telemetry"))
-    return _catalog(spark, output, database).create_table("device_uptime_stats", statistics)
+    return open_catalog(spark, output, database).create_table("device_uptime_stats", statistics)
 
 
 def _session_view(spark: SparkSession, name: str, **tables: DataFrame) -> DataFrame:
@@ -71,7 +67,7 @@ def reporting_refresh(
 
     A check is a table of its offending rows. One that fails is logged and does not stop the run.
     """
-    catalog = _catalog(spark, output, database)
+    catalog = open_catalog(spark, output, database)
     base = {
         "patients": common.patients(spark, data_dir).select(*PATIENT.names),
         "exams": common.exams(spark, data_dir).select(*EXAM.names),

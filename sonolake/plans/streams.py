@@ -1,52 +1,103 @@
 """Jobs that follow a folder of arriving files.
 
-Each reads the Parquet or CSV files that appear under ``inbox``, which have all columns of the input table. It checks
-for new ones at the interval ``every``, such as ``"5 minutes"``, or without one stops when it has caught up. Started
-again, it goes on where it left off.
+Each reads the Parquet or CSV files that appear under ``inbox``, ``files_per_batch`` at a time. They have all columns of
+the input table, except that the jobs which fill the warehouse also take plain CSV with only a feed's own columns. A
+job checks for new files at the interval ``every``, such as ``"5 minutes"``, or without one stops when it has caught up.
+Started again, it goes on where it left off.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from sonolake.schemas import FEEDS, STRING, schema
+from sonolake.sources.deliveries import feed_pattern
+from sonolake.sources.files import literal_pattern, require
+from sonolake.sources.tables import Table
 from sonolake.streaming import ingest
-from sonolake.streaming.anomalies import AnomalyLog
+from sonolake.streaming.anomalies import AnomalyLog, compact_anomaly_log
 from sonolake.streaming.daily_totals import DailyTotals
 from sonolake.streaming.features import FeatureTable
 from sonolake.streaming.runner import arriving_files
-from sonolake.streaming.scoring import AnswerLog
+from sonolake.streaming.scoring import AnswerLog, answer_table
 from sonolake.warehouse import Warehouse
+from sonolake.workspace import small_frame
+
+FILES_PER_BATCH = 1000
+
+
+def stream_csv_deliveries(
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    every: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Load the three feeds' plain daily CSV files into the warehouse as they arrive, each once and unrounded."""
+    warehouse = Warehouse(spark, warehouse_dir, rounded=False)
+    patterns = {feed: feed_pattern(inbox, feed) for feed in FEEDS}
+    return ingest.ingest_csv_files(warehouse, inbox, patterns, every, files_per_batch)
 
 
 def stream_ingest(
-    spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Clean telemetry as it arrives, and append each reading to the fact table exactly once."""
-    feed = arriving_files(spark, inbox, "device_telemetry", file_format)
-    return ingest.ingest_telemetry(feed, Warehouse(spark, warehouse_dir), every)
+    """Clean telemetry as it arrives, and append each reading to the fact table exactly once and unrounded."""
+    warehouse = Warehouse(spark, warehouse_dir, rounded=False)
+    if file_format == "csv":
+        patterns = {"device_telemetry": literal_pattern(inbox)}
+        return ingest.ingest_csv_files(warehouse, inbox, patterns, every, files_per_batch)
+    feed = arriving_files(spark, inbox, "device_telemetry", file_format, files_per_batch)
+    return ingest.ingest_telemetry(feed, warehouse, every)
 
 
 def stream_exam_ingest(
-    spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    warehouse_dir: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Validate exams as they arrive, and store each once however often it is sent."""
-    feed = arriving_files(spark, inbox, "ultrasound_exams", file_format)
-    return ingest.ingest_exams(feed, Warehouse(spark, warehouse_dir), every)
+    """Validate exams as they arrive, and store each once and unrounded, however often it is sent."""
+    warehouse = Warehouse(spark, warehouse_dir, rounded=False)
+    if file_format == "csv":
+        patterns = {"ultrasound_exams": literal_pattern(inbox)}
+        return ingest.ingest_csv_files(warehouse, inbox, patterns, every, files_per_batch)
+    feed = arriving_files(spark, inbox, "ultrasound_exams", file_format, files_per_batch)
+    return ingest.ingest_exams(feed, warehouse, every)
 
 
 def stream_features(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep the rolling feature table current, correcting it when readings come late."""
-    return FeatureTable(spark, output).follow(arriving_files(spark, inbox, "device_telemetry", file_format), every)
+    feed = arriving_files(spark, inbox, "device_telemetry", file_format, files_per_batch)
+    return FeatureTable(spark, output).follow(feed, every)
 
 
 def stream_device_errors(
-    spark: SparkSession, inbox: str, output: str, every: str | None = None, file_format: str = "parquet"
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    every: str | None = None,
+    file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Keep each device's daily error and load totals current."""
-    return DailyTotals(spark, output).follow(arriving_files(spark, inbox, "device_telemetry", file_format), every)
+    feed = arriving_files(spark, inbox, "device_telemetry", file_format, files_per_batch)
+    return DailyTotals(spark, output).follow(feed, every)
 
 
 def stream_anomaly_flags(
@@ -56,10 +107,14 @@ def stream_anomaly_flags(
     model_path: str,
     every: str | None = None,
     file_format: str = "parquet",
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Flag readings as they arrive with a saved detector, and mark those that come too late to be scored."""
+    """Flag readings as they arrive with a saved detector, and mark those that come too late to be scored.
+
+    Lateness is judged between whole deliveries, so limit a batch only if each delivery is one file.
+    """
     log = AnomalyLog(spark, output, model_path)
-    return log.follow(arriving_files(spark, inbox, "device_telemetry", file_format), every)
+    return log.follow(arriving_files(spark, inbox, "device_telemetry", file_format, files_per_batch), every)
 
 
 def stream_scoring(
@@ -69,7 +124,26 @@ def stream_scoring(
     model_path: str,
     every: str | None = None,
     file_format: str = "parquet",
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Validate and answer prediction requests as they arrive, with one saved model."""
     log = AnswerLog(spark, output, model_path)
-    return log.follow(arriving_files(spark, inbox, "prediction_requests", file_format), every)
+    return log.follow(arriving_files(spark, inbox, "prediction_requests", file_format, files_per_batch), every)
+
+
+def compact_stream_output(spark: SparkSession, output: str, stream: str) -> DataFrame:
+    """Gather the small files that the stopped job named ``stream`` has written to ``output``.
+
+    Returns the replaced folders of earlier runs, which can then be cleared.
+    """
+    compactions = {
+        "stream_features": lambda: FeatureTable(spark, output).compact(),
+        "stream_device_errors": lambda: DailyTotals(spark, output).compact(),
+        "stream_anomaly_flags": lambda: compact_anomaly_log(spark, output),
+        "stream_scoring": lambda: answer_table(spark, output).compact(),
+    }
+    if stream not in compactions:
+        raise ValueError(f"The stream must be one of {', '.join(compactions)}")
+    table = Table(spark, require(spark, output, "stream output"), schema())
+    compactions[stream]()
+    return small_frame(spark, zip(table.unused_folders()), schema(unused_folder=STRING))

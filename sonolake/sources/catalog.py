@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sonolake.sources import files
+from sonolake.workspace import materialize
 
 DEFAULT_DATABASE = "sonolake"
 
@@ -43,6 +44,30 @@ class Catalog:
         return self.spark.table(self.full_name(name))
 
 
+class SessionCatalog:
+    """Stands in for a ``Catalog`` where nothing is to last: tables lie in scratch space, named in this session only."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def full_name(self, name: str) -> str:
+        """The name as it is written in SQL."""
+        return f"`{name}`"
+
+    def create_table(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute and name a table, and return it."""
+        return publish_view(materialize(rows), name)
+
+    def create_view(self, name: str, statement: str) -> DataFrame:
+        """Name a statement, and return its result."""
+        return publish_view(self.spark.sql(statement), name)
+
+
+def open_catalog(spark: SparkSession, location: str | None, database: str) -> Catalog | SessionCatalog:
+    """The database at ``location``. Without one, the shared catalog is left alone."""
+    return Catalog(spark, location, database) if location else SessionCatalog(spark)
+
+
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
     """Give a frame a name in its own session, storing nothing, and return it as read by that name."""
     rows.createOrReplaceTempView(name)

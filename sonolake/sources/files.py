@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def literal_pattern(path: str) -> str:
+    """The glob pattern that matches just ``path``."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether some file or folder matches a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """Return ``path``, or raise ``FileNotFoundError`` saying ``what`` should have been there."""
     if not exists(spark, path):
@@ -75,13 +87,26 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
-class TemporaryFolder:
-    """A new folder that is removed on ``release``, or else when the Spark application ends."""
+class NewFolder:
+    """A folder that this run makes under a new name. The library removes nothing but these and what they hold."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
-        self.path = f"{parent}/{label}-{uuid4().hex}"
+        self.name = f"{label}-{uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._spark = spark
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
+
+    def release_part(self, name: str) -> None:
+        """Remove one of the folders inside it."""
+        self._system.delete(_locate(self._spark, f"{self.path}/{name}")[1], True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed on ``release``, or else when the Spark application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
         self._system.deleteOnExit(self._location)
 
     def release(self) -> None:

@@ -5,6 +5,10 @@ Spark's defaults trim text, cut times to milliseconds and read empty text as nul
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,9 +17,6 @@ from sonolake.functions.literals import EXACT_JSON
 from sonolake.functions.numeric import finite_or_null, is_floating
 from sonolake.sources import files
 
-# If no value holds a line break, setting this to false lets several tasks share one large CSV file.
-MULTILINE_SETTING = "spark.sonolake.csv.multiLine"
-
 _CSV = {
     "header": True,
     "escape": '"',
@@ -27,14 +28,16 @@ _CSV = {
 _UNUSED_NULL_MARKER = "\ufdd0null\ufdd0"
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a folder of headed CSV files, by default in place of an earlier one. Name order follows sort order."""
-    rows.write.options(**_CSV, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode)
+def write_csv(rows: DataFrame, path: str, mode: str = "overwrite", folders: Sequence[str] = ()) -> None:
+    """Write a folder of headed CSV files, by default in place of an earlier one. Name order follows sort order.
+
+    The columns named in ``folders`` go into the paths and not into the files.
+    """
+    rows.write.partitionBy(*folders).options(**_CSV, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path, mode)
 
 
-def csv_read_options(spark: SparkSession) -> dict[str, str | bool]:
+def csv_read_options(multiline: bool = True) -> dict[str, str | bool]:
     """The options for reading a folder tree of headed CSV files. A value unfit for its type fails the job."""
-    multiline = spark.conf.get(MULTILINE_SETTING, "true")
     return _CSV | {
         "nullValue": _UNUSED_NULL_MARKER,
         "multiLine": multiline,
@@ -43,18 +46,36 @@ def csv_read_options(spark: SparkSession) -> dict[str, str | bool]:
     }
 
 
+def parse_csv(
+    spark: SparkSession, paths: Sequence[str], schema: StructType, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Parse headed CSV files of any size into the table that ``keep`` stores, which must use every column.
+
+    Tasks share each file by lines. A quoted line break then shows as a malformed record, and the files are read again
+    with one task each. A record that is malformed even so is an error.
+    """
+    patterns = [files.literal_pattern(path) for path in paths]
+    try:
+        return keep(spark.read.options(**csv_read_options(multiline=False)).csv(patterns, schema))
+    except (Py4JJavaError, PySparkException) as error:
+        if "MALFORMED_RECORD" not in str(error):
+            raise
+    return keep(spark.read.options(**csv_read_options()).csv(patterns, schema))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV file or a folder tree of them.
+    """Read a headed CSV file or a folder tree of them, with one task per file. See ``parse_csv`` for large ones.
 
     With a ``schema``, columns are taken by position. Without one, names come from the header and types are inferred.
     """
-    reader = spark.read.options(**csv_read_options(spark))
+    reader = spark.read.options(**csv_read_options())
     return reader.csv(files.require(spark, path, "CSV input"), schema, inferSchema=schema is None)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of the first file at ``path``."""
-    return spark.read.options(**_CSV, recursiveFileLookup=True).csv(files.require(spark, path, "CSV input")).columns
+    pattern = files.literal_pattern(files.require(spark, path, "CSV input"))
+    return spark.read.options(**_CSV, recursiveFileLookup=True).csv(pattern).columns
 
 
 def write_json(rows: DataFrame, path: str) -> None:

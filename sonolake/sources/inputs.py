@@ -2,70 +2,47 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sonolake.operators.series import Series
-from sonolake.schemas import DELIVERY, FEEDS, INPUTS, STRING, schema
+from sonolake.schemas import FEEDS, INPUTS, STRING, schema
 from sonolake.sources import files
-from sonolake.sources.formats import csv_header, read_csv
+from sonolake.sources.deliveries import feed_pattern, read_csv_feed
+from sonolake.sources.formats import csv_header, parse_csv
 from sonolake.workspace import materialize
 
-_ARRIVALS_PER_DAY = 10**13
+
+def is_csv_feed(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether an input is a feed that comes as CSV files and not as a table."""
+    is_table = files.exists(spark, f"{data_dir}/{name}.parquet")
+    return name in FEEDS and not is_table and files.matches_any(spark, feed_pattern(data_dir, name))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table ``<name>.parquet``; ``FileNotFoundError`` if the input is missing.
 
-    A feed may instead be delivered as headed CSV, in ``<name>.csv`` or in files under ``<name>/``, and the uploaded
-    lines as the files themselves, under ``landing_lines/``.
+    A feed may instead be delivered as headed CSV, in ``<name>.csv``, ``<date>/<name>.csv`` or files under ``<name>/``,
+    and the uploaded lines as the files themselves, under ``landing_lines/``.
     """
     table = f"{data_dir}/{name}.parquet"
-    if not files.exists(spark, table):
-        delivered = [path for path in (f"{data_dir}/{name}.csv", f"{data_dir}/{name}") if files.exists(spark, path)]
-        if delivered and name in FEEDS:
-            return read_csv_feed(spark, delivered[0], name)
-        if delivered and name == "landing_lines":
-            return read_lines(spark, delivered[0])
-    return spark.read.schema(INPUTS[name]).parquet(files.require(spark, table, f"{name} input"))
-
-
-def _numbered_in_file_order(scan: DataFrame, group: str, value: Column, name: str) -> DataFrame:
-    """Add the column ``group`` to a file scan, and each row's place in its group by file name and then by line."""
-    rows = materialize(
-        scan.select(
-            "*",
-            value.alias(group),
-            F.col("_metadata.file_path").alias("_file"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_line"),
-        )
-    )
-    return Series.of(rows, group, ["_file", "_block", "_line"]).numbered(rows, name)
-
-
-def read_csv_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a feed's CSV files, working out ``batch_date`` and ``arrival_no`` unless the files start with them.
-
-    A file belongs to the delivery of the last date in its path, or else of the day it was modified. Within a day,
-    rows arrive in file name and line order. Numbers depend on no other day, so once a day's delivery is complete its
-    rows keep them, and a load recognises the rows it has stored before.
-    """
-    if csv_header(spark, path)[: len(DELIVERY)] == DELIVERY.names:
-        return read_csv(spark, path, INPUTS[name])
-    date_in_path = F.regexp_extract("_metadata.file_path", r".*([0-9]{4}-[0-9]{2}-[0-9]{2})", 1).try_cast("date")
-    delivery = F.coalesce(date_in_path, F.col("_metadata.file_modification_time").cast("date"))
-    numbered = _numbered_in_file_order(read_csv(spark, path, FEEDS[name]), "batch_date", delivery, "_place")
-    arrival_no = F.unix_date("batch_date").cast("bigint") * _ARRIVALS_PER_DAY + F.col("_place")
-    return materialize(numbered.withColumn("arrival_no", arrival_no).select(*INPUTS[name].names))
+    if files.exists(spark, table):
+        return spark.read.schema(INPUTS[name]).parquet(table)
+    if is_csv_feed(spark, data_dir, name):
+        return read_csv_feed(spark, data_dir, name)
+    if name == "landing_lines":
+        return read_lines(spark, f"{data_dir}/{name}")
+    raise FileNotFoundError(f"No {name} input at {table}")
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``line_text`` of every line of the files under ``root``."""
     text = spark.read.text(files.require(spark, root, "upload folder"), recursiveFileLookup=True)
-    numbered = _numbered_in_file_order(text, "file_path", F.col("_metadata.file_path"), "line_no")
-    return materialize(numbered.select("file_path", "line_no", F.col("value").alias("line_text")))
+    place = [F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line")]
+    lines = materialize(text.select("_metadata.file_path", F.col("value").alias("line_text"), *place))
+    numbered = Series.of(lines, "file_path", ["block", "line"]).numbered(lines, "line_no")
+    return materialize(numbered.select("file_path", "line_no", "line_text"))
 
 
 def read_records(spark: SparkSession, path: str, known: StructType) -> DataFrame:
@@ -77,4 +54,4 @@ def read_records(spark: SparkSession, path: str, known: StructType) -> DataFrame
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(files.require(spark, path, "table"))
     types = {name: known[name].dataType if name in known.names else STRING for name in csv_header(spark, path)}
-    return materialize(read_csv(spark, path, schema(**types)))
+    return parse_csv(spark, [path], schema(**types), materialize)

@@ -8,7 +8,8 @@ make up the table. Where Delta Lake or Iceberg is available, this class is the o
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+from collections import Counter
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
@@ -21,6 +22,8 @@ from sonolake.sources import files
 from sonolake.workspace import materialize, small_frame
 
 _PARTITION = "part"
+# The folders that this run has written rows to, by path.
+_own_writes: dict[str, files.NewFolder] = {}
 
 
 @dataclass(frozen=True)
@@ -38,14 +41,31 @@ class Table:
 
     ``schema`` applies to a new table; one that exists keeps the types it was declared with. ``partition`` is an
     expression with few values, such as a row's week, and lets a change read and rewrite only part of the table.
-    Replaced folders are left in place for readers that are still running.
+    Files are sorted by the columns in ``order``. Replaced folders are left in place for readers that are still running.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition: Column | None = None,
+        order: Sequence[str] = (),
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.partition = F.lit("all") if partition is None else partition
+        self.order = order
+
+    @property
+    def name(self) -> str:
+        """The name of the table's folder."""
+        return self.path.rpartition("/")[2]
+
+    def exists(self) -> bool:
+        """Whether the table has been declared or written."""
+        return self.version().number > 0
 
     def version(self) -> Version:
         """The current state."""
@@ -115,6 +135,19 @@ class Table:
         kept = [] if partitions is None else [f for f in current.folders if _partition_of(f) not in partitions]
         self._commit(current, kept + self._write(rows), counters)
 
+    def compact(self, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite, through ``fold``, the partitions that lie in several folders. Nobody else may be using the table.
+
+        The replaced folders that this run wrote are then freed. Those of earlier runs stay in ``unused_folders``.
+        """
+        pieces = Counter(map(_partition_of, self.version().folders))
+        if scattered := {partition for partition, count in pieces.items() if count > 1}:
+            self.replace(fold(self.read(scattered)), scattered)
+        for folder in self.unused_folders():
+            write, _, part = folder.rpartition("/")
+            if write in _own_writes:
+                _own_writes[write].release_part(part)
+
     def unused_folders(self) -> list[str]:
         """The folders that the current version does not list, for whoever clears up once no job is running."""
         writes = [f"data/{name}" for name in files.children(self.spark, f"{self.path}/data")]
@@ -126,10 +159,12 @@ class Table:
         return [f"{write}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        write = f"data/{uuid4().hex}"
-        laid_out = self.conform(rows).withColumn(_PARTITION, self.partition)
-        laid_out.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-        return self._folders(write)
+        """Rebalancing gives a partition as few files as its size allows, and shares a large one among many tasks."""
+        write = files.NewFolder(self.spark, f"{self.path}/data", "write")
+        _own_writes[write.path] = write
+        laid_out = self.conform(rows).withColumn(_PARTITION, self.partition).hint("rebalance", _PARTITION)
+        laid_out.sortWithinPartitions(_PARTITION, *self.order).write.parquet(write.path, "append", _PARTITION)
+        return self._folders(f"data/{write.name}")
 
     def _commit(self, base: Version, folders: list[str], counters: dict[str, int]) -> None:
         """Publish the version after ``base``; ``FileExistsError`` if another writer has done so in the meantime."""

@@ -33,39 +33,57 @@ class AnomalyLog:
 
     A reading is late when an earlier delivery brought its device a later time. It is recorded without a score and
     enters no window, so a written row never has to change, and the only state is each device's last five readings.
+    A batch appends to that state and uses only its own devices' part of it.
     Deliveries must appear whole, for instance as a folder moved into place, and in order.
     """
 
     def __init__(self, spark: SparkSession, path: str, model_path: str):
         self.model = IsolationForestModel.load(spark, model_path)
-        self.table = Table(spark, path, _FLAGS, week_of("reading_ts"))
-        self.recent = Table(spark, f"{path}/recent", INPUTS["device_telemetry"])
+        self.table, self.recent = _tables(spark, path)
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start flagging a stream of the telemetry feed."""
-        return keep_current(self.table, feed, self.add, every)
+        return keep_current(self.table.path, feed, self.add, every)
 
     def add(self, feed: DataFrame, batch_id: int) -> None:
         """Flag one batch of whole deliveries. The state moves on last, so a repeated batch finds it as it was."""
         if is_committed(self.recent, batch_id):
             return
-        recent = self.recent.read()
-        arrived = materialize(_with_lateness(clean_readings(feed), recent))
+        readings = clean_readings(feed)
+        devices = materialize(readings.select("device_id").distinct())
+        recent = materialize(_last_few(self.recent.read().join(devices, "device_id", "semi")))
+        arrived = materialize(_with_lateness(readings, recent))
         # The remembered readings have no lateness, which keeps them out of the result.
         timeline = arrived.where(~F.col("is_late")).unionByName(recent, allowMissingColumns=True)
         if not is_committed(self.table, batch_id):
             features = with_rolling_features(timeline, device_series(timeline, order=_ORDER))
             scored = self.model.transform(features.dropna(subset="is_late"))
             self.table.append(scored.unionByName(arrived.where("is_late"), allowMissingColumns=True), batch_id=batch_id)
-        # Spark applies a limit on a rank before the shuffle, so a busy device sends only a few rows per task.
-        age = F.row_number().over(Window.partitionBy("device_id").orderBy(*map(F.desc, _ORDER)))
-        self.recent.replace(timeline.withColumn("age", age).where(F.col("age") < WINDOW_READINGS), batch_id=batch_id)
+        self.recent.append(_last_few(timeline).dropna(subset="is_late"), batch_id=batch_id)
 
     def read(self) -> DataFrame:
         """Every reading so far."""
         return self.table.read()
 
 
+def compact_anomaly_log(spark: SparkSession, path: str) -> None:
+    """Gather small files and forget the readings that no window needs. Run it while the stream is stopped."""
+    table, recent = _tables(spark, path)
+    table.compact()
+    recent.compact(_last_few)
+
+
+def _tables(spark: SparkSession, path: str) -> tuple[Table, Table]:
+    recent = Table(spark, f"{path}/recent", INPUTS["device_telemetry"], order=["device_id"])
+    return Table(spark, path, _FLAGS, week_of("reading_ts")), recent
+
+
+def _last_few(readings: DataFrame) -> DataFrame:
+    """Spark applies a limit on a rank before the shuffle, so a busy device sends only a few rows per task."""
+    age = F.row_number().over(Window.partitionBy("device_id").orderBy(*map(F.desc, _ORDER)))
+    return readings.withColumn("age", age).where(F.col("age") < WINDOW_READINGS).drop("age")
+
+
 def _with_lateness(readings: DataFrame, recent: DataFrame) -> DataFrame:
     delivery = ["device_id", "batch_date"]
     before_this_batch = recent.withColumn("batch_date", F.lit(None).cast("date"))

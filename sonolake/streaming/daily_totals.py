@@ -16,15 +16,19 @@ _KEY = schema(device_id=STRING, reading_date=DATE)
 _SUMS = schema(n_readings=BIGINT, total_errors=BIGINT, cpu_sum=DOUBLE, cpu_n=BIGINT, memory_sum=DOUBLE, memory_n=BIGINT)
 
 
+def _summed(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_KEY.names).agg(*[F.sum(name).alias(name) for name in _SUMS.names])
+
+
 class DailyTotals:
-    """The table at ``path``. It stores sums and counts, so a late reading is simply added to its own day."""
+    """The table at ``path``. A batch appends its own sums and counts and reads nothing, however late its readings."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, schema(_KEY, _SUMS), month_of("reading_date"))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start adding a stream of the telemetry feed."""
-        return keep_current(self.table, feed, self.add, every)
+        return keep_current(self.table.path, feed, self.add, every)
 
     def add(self, feed: DataFrame, batch_id: int) -> None:
         """Add one batch, unless it has been added before."""
@@ -40,13 +44,15 @@ class DailyTotals:
             F.col("memory_utilization").alias("memory_sum"),
             F.col("memory_utilization").isNotNull().cast("int").alias("memory_n"),
         )
-        months = None if self.table.is_empty() else self.table.partitions_of(contributions)
-        together = self.table.read(months).unionByName(contributions).groupBy(*_KEY.names)
-        self.table.replace(together.agg(*[F.sum(name).alias(name) for name in _SUMS.names]), months, batch_id=batch_id)
+        self.table.append(_summed(contributions), batch_id=batch_id)
+
+    def compact(self) -> None:
+        """Add up the batches' sums for good, which makes reading cheaper. Run it while the stream is stopped."""
+        self.table.compact(_summed)
 
     def read(self) -> DataFrame:
         """The current totals and means."""
-        return self.table.read().select(
+        return _summed(self.table.read()).select(
             *_KEY.names,
             "n_readings",
             "total_errors",

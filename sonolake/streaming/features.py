@@ -41,11 +41,11 @@ class FeatureTable:
     def __init__(self, spark: SparkSession, path: str):
         partition = F.when(F.col("is_correction"), _CORRECTIONS).otherwise(week_of("reading_ts").cast("string"))
         self.table = Table(spark, path, _STORED, partition)
-        self.calendar = Table(spark, f"{path}/calendar", _CALENDAR)
+        self.calendar = Table(spark, f"{path}/calendar", _CALENDAR, order=["device_id"])
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start adding a stream of the telemetry feed."""
-        return keep_current(self.table, feed, self.add, every)
+        return keep_current(self.table.path, feed, self.add, every)
 
     def add(self, feed: DataFrame, batch_id: int) -> None:
         """Add one batch, unless it has been added before."""
@@ -61,6 +61,8 @@ class FeatureTable:
         as_original = {"is_correction": F.lit(False)}
         weeks = self.table.partitions_of(self.table.read({_CORRECTIONS}).withColumns(as_original))
         self.table.replace(self._corrected(weeks).withColumns(as_original), weeks | {_CORRECTIONS})
+        self.table.compact()
+        self.calendar.compact()
 
     def _corrected(self, weeks: set[str]) -> DataFrame:
         corrections = keep_first(self.table.read({_CORRECTIONS}), ["arrival_no"], [F.desc("batch_id")])
@@ -90,6 +92,7 @@ class FeatureTable:
     def _days_within_reach(self, new: DataFrame, batch_id: int) -> DataFrame:
         """The stored days that get new readings, or that less than a window of readings separates from such a day."""
         stored = self.calendar.read().where(F.col("batch_id") < batch_id).drop("batch_id")
+        stored = stored.join(materialize(new.select("device_id").distinct()), "device_id", "semi")
         touched = _with_day(new).select(*_DEVICE_DAY, F.lit(0).alias("readings"), F.lit(True).alias("is_touched"))
         days = touched.unionByName(stored, allowMissingColumns=True).groupBy(*_DEVICE_DAY)
         days = days.agg(F.sum("readings").alias("readings"), F.max("is_touched").alias("is_touched"))

@@ -2,18 +2,62 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sonolake.sources import files
+from sonolake.sources.deliveries import FileLog, delivery_columns, list_files
 from sonolake.streaming.runner import keep_current
 from sonolake.warehouse import Warehouse
+from sonolake.workspace import concurrently
+
+_FILE_STATUS = "path string, modificationTime timestamp, length long, content binary"
 
 
 def ingest_telemetry(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Clean arriving readings and append each to the fact table exactly once, however late it is."""
-    return keep_current(warehouse.telemetry, feed, lambda batch, _: warehouse.load_telemetry(batch), every)
+    return keep_current(warehouse.telemetry.path, feed, lambda batch, _: warehouse.load_telemetry(batch), every)
 
 
 def ingest_exams(feed: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Store the first valid row of each arriving exam, and drop its repeats however much later they come."""
-    return keep_current(warehouse.exams, feed, lambda batch, _: warehouse.load_exams(batch), every)
+    return keep_current(warehouse.exams.path, feed, lambda batch, _: warehouse.load_exams(batch), every)
+
+
+def ingest_csv_files(
+    warehouse: Warehouse,
+    inbox: str,
+    patterns: Mapping[str, str],
+    every: str | None = None,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Load each feed's CSV files, which match its glob pattern in ``patterns``, exactly once.
+
+    The stream brings the files' names, and the feed's declared schema reads them, so tasks can share a large file.
+    Spark offers files by modification time. A batch therefore takes all waiting files up to its latest delivery date,
+    which keeps deliveries in order wherever batches begin and end.
+    """
+    spark = warehouse.spark
+
+    def load(feed: str, last_day: date) -> None:
+        table, stage = warehouse.table_of(feed), partial(warehouse.stage, feed)
+        table.declare()
+        if files.matches_any(spark, patterns[feed]):
+            listing = list_files(spark, inbox, patterns[feed]).where(F.col("batch_date") <= last_day)
+            extract = FileLog(table).extract(listing, feed, stage)
+            warehouse.load(feed, extract.rows)
+            extract.finish()
+
+    def load_batch(batch: DataFrame, _: int) -> None:
+        (last_day,) = batch.agg(F.max("batch_date")).first()
+        concurrently(spark, *[partial(load, feed, last_day) for feed in patterns])
+
+    options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch or 2**31 - 1}
+    arrivals = spark.readStream.load(inbox, "binaryFile", _FILE_STATUS, **options)
+    folder = warehouse.table_of(*patterns).path if len(patterns) == 1 else warehouse.root
+    return keep_current(folder, arrivals.select(*delivery_columns(spark, inbox)), load_batch, every)

@@ -22,7 +22,7 @@ def arriving_files(
     spark: SparkSession, folder: str, name: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
     """The files that appear anywhere under ``folder``, oldest first, as a stream with the schema of input ``name``."""
-    options = csv_read_options(spark) if file_format == "csv" else {"recursiveFileLookup": True}
+    options = csv_read_options() if file_format == "csv" else {"recursiveFileLookup": True}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
     return spark.readStream.load(folder, file_format, INPUTS[name], **options)
@@ -34,16 +34,16 @@ def is_committed(table: Table, batch_id: int) -> bool:
 
 
 def keep_current(
-    table: Table, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None = None
+    folder: str, stream: DataFrame, apply: Callable[[DataFrame, int], None], every: str | None = None
 ) -> StreamingQuery:
-    """Start applying a stream's batches to a table: at intervals such as ``"5 minutes"``, or until it is drained.
+    """Start applying a stream's batches: at intervals such as ``"5 minutes"``, or until it is drained.
 
-    The stream's progress lies inside the table's folder, so the two cannot be reset apart.
+    The stream's progress lies inside the ``folder`` that it fills, so the two cannot be reset apart.
     """
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             apply(batch, batch_id)
 
-    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{table.path}/stream")
+    writer = stream.writeStream.foreachBatch(apply_batch).option("checkpointLocation", f"{folder}/stream")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -22,16 +22,21 @@ _ANSWERS = schema(
 )
 
 
+def answer_table(spark: SparkSession, path: str) -> Table:
+    """The answers at ``path``, sorted so that looking for a range of requests skips most of them."""
+    return Table(spark, path, _ANSWERS, order=["request_id"])
+
+
 class AnswerLog:
     """The table at ``path``: one answer or rejection per request, all by the model saved at ``model_path``."""
 
     def __init__(self, spark: SparkSession, path: str, model_path: str):
         self.model = load_classifier(spark, model_path)
-        self.table = Table(spark, path, _ANSWERS)
+        self.table = answer_table(spark, path)
 
     def follow(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start answering a stream of the request log."""
-        return keep_current(self.table, requests, lambda batch, _: self.add(batch), every)
+        return keep_current(self.table.path, requests, lambda batch, _: self.add(batch), every)
 
     def add(self, log: DataFrame) -> None:
         """Answer the requests that have no answer yet."""

@@ -10,8 +10,9 @@ Feeds are scanned more than once, so they should come straight from files or fro
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -20,7 +21,9 @@ from sonolake.operators import cleaning
 from sonolake.operators.merging import keep_latest, merged
 from sonolake.operators.numbering import with_serial
 from sonolake.operators.quality import require_unique
-from sonolake.schemas import BIGINT, BOOLEAN, DELIVERY, DEVICE, DOUBLE, EXAM, INT, PATIENT, READING, TIME, schema
+from sonolake.schemas import BIGINT, BOOLEAN, DELIVERY, DEVICE, DOUBLE, EXAM, FEEDS, INT, PATIENT, READING, TIME, schema
+from sonolake.sources.deliveries import Extract, FileLog, feed_pattern, list_files
+from sonolake.sources.inputs import is_csv_feed, read_input
 from sonolake.sources.tables import Table
 from sonolake.workspace import store
 
@@ -28,6 +31,11 @@ from sonolake.workspace import store
 LINEAGE = schema(DELIVERY, load_no=INT, revision=INT)
 SCORE_TYPE = DecimalType(4, 2)
 PERCENT_TYPE = DecimalType(5, 2)
+MERGE_KEYS = {
+    "patients": ["patient_id"],
+    "ultrasound_exams": ["exam_id"],
+    "device_telemetry": ["reading_ts", "device_id"],
+}
 
 
 class Warehouse:
@@ -45,11 +53,24 @@ class Warehouse:
         reading = schema(
             READING, LINEAGE, cpu_utilization=percent, memory_utilization=percent, telemetry_id=BIGINT, loaded_at=TIME
         )
-        self.root = root
-        self.patients = Table(spark, f"{root}/dim_patients", patient)
+        self.spark, self.root = spark, root
+        self.patients = Table(spark, f"{root}/dim_patients", patient, order=["patient_id"])
         self.devices = Table(spark, f"{root}/dim_devices", device)
-        self.exams = Table(spark, f"{root}/fact_ultrasound_exams", exam, month_of("exam_timestamp"))
-        self.telemetry = Table(spark, f"{root}/fact_device_telemetry", reading, week_of("reading_ts"))
+        self.exams = Table(spark, f"{root}/fact_ultrasound_exams", exam, month_of("exam_timestamp"), ["exam_id"])
+        self.telemetry = Table(spark, f"{root}/fact_device_telemetry", reading, week_of("reading_ts"), ["arrival_no"])
+
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str, feeds: Sequence[str] = tuple(FEEDS)) -> Warehouse:
+        """Open a warehouse; ``FileNotFoundError`` unless it has the tables of these feeds."""
+        warehouse = cls(spark, root)
+        for table in map(warehouse.table_of, feeds):
+            if not table.exists():
+                raise FileNotFoundError(f"No {table.name} in {root}")
+        return warehouse
+
+    def table_of(self, feed: str) -> Table:
+        """The table that a feed fills."""
+        return dict(zip(FEEDS, [self.patients, self.exams, self.telemetry]))[feed]
 
     @property
     def tables(self) -> list[Table]:
@@ -64,13 +85,52 @@ class Warehouse:
     def publish(self) -> None:
         """Let this session's SQL read the current version of each table by its name."""
         for table in self.tables:
-            table.read().createOrReplaceTempView(table.path.rpartition("/")[2])
+            table.read().createOrReplaceTempView(table.name)
 
     def readings(self) -> DataFrame:
         """The stored telemetry with the types of the feed, as the analyses take it."""
         measures = [F.col(column.name).cast(column.dataType) for column in READING]
         return self.telemetry.read().select(*DELIVERY.names, *measures)
 
+    def stored_exams(self) -> DataFrame:
+        """The stored exams with the types of the feed."""
+        return self.exams.read().select(*[F.col(column.name).cast(column.dataType) for column in EXAM])
+
+    def extract(self, data_dir: str, feed: str, days: Column | None = None) -> Extract:
+        """A feed's rows, or those whose ``batch_date`` meets ``days``. Of CSV files, only new ones are staged."""
+        days = F.lit(True) if days is None else days
+        if is_csv_feed(self.spark, data_dir, feed):
+            listing = list_files(self.spark, data_dir, feed_pattern(data_dir, feed)).where(days)
+            return FileLog(self.table_of(feed)).extract(listing, feed, partial(self.stage, feed))
+        return Extract(read_input(self.spark, data_dir, feed).where(days))
+
+    def load(self, feed: str, rows: DataFrame) -> None:
+        """Load rows of the named feed."""
+        dict(zip(FEEDS, [self.load_patients, self.load_exams, self.load_telemetry]))[feed](rows)
+
+    def merge(self, feed: str, rows: DataFrame, load_no: int | None = None) -> None:
+        """Merge rows of the named feed."""
+        dict(zip(FEEDS, [self.merge_patients, self.merge_exams, self.merge_telemetry]))[feed](rows, load_no)
+
+    def load_new(self, data_dir: str, feed: str, days: Column | None = None) -> None:
+        """Load what ``extract`` finds."""
+        extract = self.extract(data_dir, feed, days)
+        self.table_of(feed).declare()
+        self.load(feed, extract.rows)
+        extract.finish()
+
+    def overwrite(self, feed: str, valid: DataFrame) -> None:
+        """Put valid rows, one per key, in place of the stored ones however recent. Equal rows change nothing."""
+        table, keys, touching, counters = self.table_of(feed), MERGE_KEYS[feed], None, {}
+        if table is self.exams:
+            touching = self._old_and_new_times(valid)
+        elif table is self.telemetry:
+            valid, counters["last_telemetry_id"] = self._with_telemetry_ids(valid)
+            touching = valid
+        inherited = [name for name in (*DELIVERY.names, "created_at", "telemetry_id") if name in table.schema.names]
+        values = [name for name in FEEDS[feed].names if name not in keys]
+        _merge(table, valid, keys, None, touching, inherited, values, **counters)
+
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
         """Land rows, unchecked, in the staging table ``stg_<name>`` in place of its earlier content."""
         return store(rows, f"{self.root}/stg_{name}")
@@ -111,9 +171,7 @@ class Warehouse:
     def merge_exams(self, deliveries: DataFrame, load_no: int | None = None) -> None:
         """Store each exam's latest valid row. An exam whose date changes leaves nothing under the old one."""
         valid = deliveries.where(cleaning.EXAM_RULES.is_valid)
-        revised = self.exams.read().join(valid.select("exam_id").distinct(), "exam_id", "semi")
-        times = valid.select("exam_timestamp").union(revised.select("exam_timestamp"))
-        _merge(self.exams, valid, ["exam_id"], load_no, touching=times)
+        _merge(self.exams, valid, ["exam_id"], load_no, touching=self._old_and_new_times(valid))
 
     def merge_telemetry(self, deliveries: DataFrame, load_no: int | None = None) -> None:
         """Store the latest reading of each device and time.
@@ -121,9 +179,13 @@ class Warehouse:
         A corrected reading keeps its ``telemetry_id``. The ids drawn for superseded versions stay unused.
         """
         readings, last_id = self._with_telemetry_ids(cleaning.clean_readings(deliveries))
-        key = ["reading_ts", "device_id"]
+        key = MERGE_KEYS["device_telemetry"]
         _merge(self.telemetry, readings, key, load_no, readings, ["telemetry_id"], last_telemetry_id=last_id)
 
+    def _old_and_new_times(self, exams: DataFrame) -> DataFrame:
+        revised = self.exams.read().join(exams.select("exam_id").distinct(), "exam_id", "semi")
+        return exams.select("exam_timestamp").union(revised.select("exam_timestamp"))
+
     def _with_telemetry_ids(self, readings: DataFrame) -> tuple[DataFrame, int]:
         last_id = self.telemetry.counter("last_telemetry_id")
         numbered, count = with_serial(readings, "telemetry_id", start=last_id + 1)
@@ -147,6 +209,7 @@ def _merge(
     load_no: int | None,
     touching: DataFrame | None = None,
     inherited: Sequence[str] = (),
+    overruling: Sequence[str] = (),
     **counters: int,
 ) -> None:
     """Merge ``valid`` into the partitions that the rows of ``touching`` belong in, or into the whole table."""
@@ -155,5 +218,5 @@ def _merge(
         return
     load_no = load_no or table.counter("last_load_no") + 1
     partitions = None if touching is None else table.partitions_of(touching)
-    rows = merged(table.read(partitions), table.conform(_stamped(valid, load_no)), keys, inherited)
+    rows = merged(table.read(partitions), table.conform(_stamped(valid, load_no)), keys, inherited, overruling)
     table.replace(rows, partitions, last_load_no=load_no, **counters)

@@ -9,15 +9,29 @@ import numpy as np
 import pytest
 
 from sonolake.models.isolation_forest import IsolationForestModel
+from sonolake.operators.flags import tier_changes
 from sonolake.operators.rolling import ROLLING_FEATURES
-from sonolake.plans import anomalies, experiments
+from sonolake.plans import anomalies, experiments, technicians
 from sonolake.plans.common import DEFAULT_CUTOFF
 from sonolake.plans.common_sql import CLEAN_EXAMS, CLEAN_READINGS
 from sonolake.plans.reporting_sql import LIFETIME_STATISTICS
+from sonolake.sources.detections import StoredDetection
 from sonolake.sources.formats import read_csv
 from sonolake.sources.runs import read_runs
+from sonolake.sources.tables import Table
 from tests.odd_tables import odd_tables
-from tests.support import assert_same_rows, grouped, keyed, records, run_sql, tuples, write_tables
+from tests.support import (
+    DAY,
+    assert_same_rows,
+    frame,
+    grouped,
+    keyed,
+    physical_plan,
+    records,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 def flag_rate(readings):
@@ -159,3 +173,61 @@ def test_unusual_devices_are_ranked_and_incomplete_ones_left_unscored(spark, odd
 )
 def test_a_fleet_without_readings_is_no_error(spark, empty_dir, job, rows):
     assert len(job(spark, empty_dir).collect()) == rows
+
+
+def test_the_technicians_reports_follow_from_the_stored_flags(spark, odd_dir, report_dir, detected, at_scale):
+    devices = grouped(detected, "device_id")
+    rates = {name: round(100 * np.mean([row["anomaly_flag"] for row in rows]), 2) for name, rows in devices.items()}
+    worst = min(rates, key=lambda name: (-rates[name], name))
+    overall = 100 * sum(row["anomaly_flag"] for row in detected) / len(detected)
+    expected = []
+    for review in run_sql(odd_dir, "FROM device_reviews"):
+        start, end, rows = review["start_date"], review["end_date"], devices.get(review["device_id"], [])
+        in_range = [row for row in rows if not (start and end) or start <= row["reading_ts"].date() <= end]
+        view = [row for row in in_range if row["anomaly_flag"] or not review["only_anomalies"]]
+        flagged = sum(row["anomaly_flag"] for row in view)
+        newest = max(((row["reading_ts"], row["arrival_no"]) for row in view), default=(None, None))[1]
+        figures = len(in_range), len(view), flagged, 100 * flagged / max(len(view), 1), newest
+        fleet = len(devices), overall, worst, rates[worst]
+        expected.append(pytest.approx((review["review_id"], review["device_id"], *figures, *fleet)))
+    reports = technicians.technician_reports(spark, odd_dir, str(report_dir))
+    assert tuples(reports, *reports.columns) == sorted(expected, key=lambda line: line.expected[0])
+
+    newest_first = sorted(devices[worst], key=lambda row: (row["reading_ts"], row["arrival_no"]), reverse=True)
+    assert records(technicians.detected_readings(spark, str(report_dir)).drop("view_position")) == newest_first
+    assert technicians.detected_worst_series(spark, str(report_dir)).count() == 2 * len(newest_first)
+
+
+def test_a_drill_down_is_a_pruned_lookup(spark, report_dir, detected):
+    plan = physical_plan(StoredDetection(spark, str(report_dir)).lookup("DEV-1", DAY, DAY))
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "EqualTo(device_id,DEV-1)" in plan
+    assert "Window" not in plan and "Exchange" not in plan
+
+
+def test_missing_detector_output_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="detector output"):
+        technicians.detected_fleet_figures(spark, str(tmp_path))
+
+
+def test_a_device_alerts_when_its_tier_worsens_and_again_after_recovering(spark):
+    deliveries = [(0, 19), (1, 0), (0, 0), (0, 5), (3, 0), (1, 0)]
+    rows = [
+        ("DEV-1", DAY + timedelta(day), flag)
+        for day, (flagged, normal) in enumerate(deliveries)
+        for flag in [1] * flagged + [0] * normal
+    ]
+    checks = tier_changes(frame(spark, rows, "device_id string, batch_date date, anomaly_flag int"))
+    assert tuples(checks, "total_readings", "anomaly_rate_pct", "tier", "is_alert") == [
+        (19, 0.0, "no_action", False),
+        (20, 5.0, "monitor", True),
+        (25, 4.0, "no_action", False),
+        (28, 14.29, "escalate", True),
+        (29, 17.24, "escalate", False),
+    ]
+
+
+def test_a_rerun_records_no_alert_twice(spark, training_dir, tmp_path):
+    anomalies.anomaly_alerts(spark, training_dir, str(tmp_path))
+    alerts = anomalies.anomaly_alerts(spark, training_dir, str(tmp_path)).where("is_alert")
+    assert not alerts.isEmpty()
+    assert_same_rows(Table(spark, f"{tmp_path}/alerts", alerts.schema).read(), alerts)

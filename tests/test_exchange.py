@@ -13,7 +13,7 @@ from pyspark.sql import DataFrameWriter
 from sonolake.plans import exchange
 from sonolake.plans.common_sql import CLEAN_EXAMS, CLEAN_PATIENTS
 from sonolake.schemas import FEEDS, PATIENT
-from sonolake.sources.formats import MULTILINE_SETTING, read_csv, read_json, write_csv
+from sonolake.sources.formats import read_csv, read_json, write_csv
 from sonolake.sources.inputs import read_input
 from sonolake.sources.jdbc import SETTINGS_PREFIX, Database, embedded_database
 from tests.odd_tables import UPLOADS
@@ -41,7 +41,7 @@ def test_csv_rows_arrive_in_line_order_when_tasks_share_a_file(spark, tmp_path,
     lines = [",".join(PATIENT.names), *[f"{n},40,F,low" for n in range(600)]]
     (tmp_path / "patients/2026-03-02").mkdir(parents=True)
     (tmp_path / "patients/2026-03-02/feed.csv").write_text("\n".join(lines))
-    with settings(spark, {MULTILINE_SETTING: "false", "spark.sql.files.maxPartitionBytes": "1000"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         feed = read_input(spark, str(tmp_path), "patients")
     arrived = [row[1:] for row in tuples(feed, "arrival_no", "batch_date", "patient_id")]
     assert arrived == [(date(2026, 3, 2), n) for n in range(600)]
@@ -71,9 +71,10 @@ def test_uploaded_files_are_staged_wholly_or_not_at_all(spark, tmp_path):
     ]
     staged = spark.read.parquet(f"{tmp_path}/out/stg_patients")
     assert tuples(staged, *PATIENT.names) == [(1, 40, "F", "low"), (1, 40, "F", "low"), (2, 7, 'M, "x"', None)]
+    assert staged.select("file_path", "line_no").dropna().distinct().count() == 3
     refused = spark.read.parquet(f"{tmp_path}/out/stg_ultrasound_exams")
     assert refused.isEmpty()
-    assert refused.schema == FEEDS["ultrasound_exams"]
+    assert refused.drop("file_path", "line_no").schema == FEEDS["ultrasound_exams"]
 
 
 def test_sound_lines_of_a_damaged_file_are_saved_and_the_rest_quarantined(spark, odd_dir, tmp_path):

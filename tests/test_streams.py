@@ -53,9 +53,14 @@ def replay(tmp_path, monkeypatch):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    unrounded = Warehouse(spark, f"{tmp_path}/out", rounded=False)
-    unrounded.declare()
-    return unrounded
+    return Warehouse(spark, f"{tmp_path}/out")
+
+
+@pytest.fixture(scope="module")
+def model_path(spark, odd_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("model"))
+    anomalies.train_detector(spark, odd_dir, path)
+    return path
 
 
 def test_each_reading_is_ingested_exactly_once(spark, odd_dir, replay, warehouse):
@@ -93,6 +98,26 @@ def test_a_running_stream_picks_up_new_files(spark, tmp_path):
 def test_daily_totals_count_late_readings_once(spark, odd_dir, replay):
     path = replay("device_telemetry", lambda inbox, output: streams.stream_device_errors(spark, inbox, output))
     assert_same_rows(DailyTotals(spark, path).read(), run_sql(odd_dir, DAILY_TOTALS))
+    assert streams.compact_stream_output(spark, path, "stream_device_errors").isEmpty()
+    assert_same_rows(DailyTotals(spark, path).read(), run_sql(odd_dir, DAILY_TOTALS))
+    assert DailyTotals(spark, path).table.read().count() == len(run_sql(odd_dir, DAILY_TOTALS))
+
+
+def test_a_batch_of_one_device_writes_nothing_for_the_others(spark, tmp_path, model_path):
+    fleet = [reading(10 * device + hour, hour, f"DEV-{device}") for device in range(40) for hour in range(8)]
+    totals, features = DailyTotals(spark, f"{tmp_path}/totals"), FeatureTable(spark, f"{tmp_path}/features")
+    log = AnomalyLog(spark, f"{tmp_path}/flags", model_path)
+    tables = [totals.table, features.table, features.calendar, log.table, log.recent]
+
+    def files_after(rows, batch_id):
+        for stream in (totals, features, log):
+            stream.add(frame(spark, rows, "device_telemetry"), batch_id)
+        return [set(table.read().inputFiles()) for table in tables]
+
+    history, now = files_after(fleet, 0), files_after([reading(999, 9, "DEV-1")], 1)
+    assert [spark.read.parquet(*(new - old)).count() for old, new in zip(history, now)] == [1] * len(tables)
+    streams.compact_stream_output(spark, log.table.path, "stream_anomaly_flags")
+    assert log.recent.read().count() == 40 * 5
 
 
 def test_streamed_features_equal_the_batch_features(spark, odd_dir, replay, at_scale):
@@ -113,9 +138,7 @@ def test_a_late_reading_corrects_the_next_five_however_far_away(spark, tmp_path)
     assert_same_rows(features.read(), run_sql(write_tables(tmp_path, device_telemetry=sparse), ROLLING_FEATURES))
 
 
-def test_streamed_flags_equal_scoring_the_punctual_readings_at_once(spark, odd_dir, tmp_path, replay, at_scale):
-    model_path = f"{tmp_path}/model"
-    anomalies.train_detector(spark, odd_dir, model_path)
+def test_streamed_flags_equal_scoring_the_punctual_readings_at_once(spark, odd_dir, model_path, replay, at_scale):
     path = replay("device_telemetry", lambda *folders: streams.stream_anomaly_flags(spark, *folders, model_path))
     logged = AnomalyLog(spark, path, model_path).read()
 
