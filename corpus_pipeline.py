@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes ``(spark, docs, sf_dir)``, works on all that the stage before it kept, and is stored as Parquet before
-the next one starts. All but the last return the columns of the documents.
+the next one starts. All but the last return the columns of the documents, extra ones included whatever their names, and
+an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ from sonolake.llm.queries import read_table, sequence_layout, training_mix
 from sonolake.llm.secret_scan import Ledger
 from sonolake.workspace import scratch, scratch_scope, store
 
+# A document stays if one language is likelier than all others together.
+MIN_LANGUAGE_SCORE = 0.5
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Make ``n_chars`` agree with a text that may have changed."""
@@ -22,27 +26,36 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the languages learned from the corpus's own labels."""
-    return keep_languages(docs, LanguageModel.fit(docs))
+    """Drop the documents that are clearly in none of the languages learned from the corpus's own labels.
+
+    Null texts and those without a letter go, as does everything if no row has a ``lang``. A null ``lang`` is filled in.
+    """
+    return keep_languages(docs, LanguageModel.fit(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    """Keep one document of each group of near copies. Repeated rows become one; those without id stay."""
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every credential. All documents stay."""
+    """Mask every credential. All rows stay, and a null text stays null."""
     return _recounted(Ledger(spark).redact(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or leave out documents until every source has its target number of words."""
+    """Repeat, cut or leave out documents until every source has its target number of words.
+
+    A repeat keeps its ``doc_id``. A null source is a source of its own, and a text without words is left out.
+    """
     return _recounted(training_mix(docs).taken_documents(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document, repeats included, its place in a training sequence."""
+    """Give every piece of every document, repeats included, its place in a training sequence.
+
+    A null or empty text is one end-of-document token.
+    """
     return sequence_layout(docs)
 
 
