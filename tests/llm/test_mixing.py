@@ -48,7 +48,8 @@ def taken(mix):
 
 
 def test_every_source_meets_its_capped_target_and_no_document_exceeds_two_epochs(taken):
-    assert Counter((row["doc_id"], row["size"]) for row in taken) == {(row[0], len(words_of(row[1]))): 1 for row in ROWS}
+    once_each = {(doc_id, len(words_of(text))): 1 for doc_id, text, *_ in ROWS}
+    assert Counter((row["doc_id"], row["size"]) for row in taken) == once_each
     sources = grouped(taken, "source")
     sizes = {source: sum(row["size"] for row in rows) for source, rows in sources.items()}
     in_order = sorted(sizes, key=lambda source: (source is None, source))

@@ -6,7 +6,7 @@ from sonolake.llm.quality import QualityModel, document_features, score_quality
 from sonolake.llm.queries import read_table
 from sonolake.workspace import materialize
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
-from tests.support import frame, records, tuples
+from tests.support import frame, records
 
 LABEL = "doc_id long, quality int"
 
