@@ -15,7 +15,7 @@ from sonolake.models.isolation_forest import RAW_SCORE, IsolationForest, Isolati
 from sonolake.operators.rolling import with_rolling_features
 from sonolake.plans import anomalies, common
 from sonolake.plans.telemetry_sql import ROLLING_FEATURES
-from tests.support import frame, grouped, keyed, physical_plan, records, run_sql, tuples
+from tests.support import assert_same_rows, frame, grouped, keyed, physical_plan, records, run_sql, tuples
 
 
 def typical_depth(n_rows):
