@@ -60,7 +60,8 @@ def load_uploads(spark: SparkSession, data_dir: str, warehouse_dir: str) -> Data
         staged = warehouse.stage(name, uploads.records_of_sound_files(parsed).select(*_RECORD, *FEEDS[name].names))
         keys, held = MERGE_KEYS[name], warehouse.table_of(name).read().withColumn("was_stored", F.lit(True))
         winners = keep_first(valid_rows(staged, name), keys, [uploads.delivery_folder().desc(), *_RECORD])
-        return parsed, staged, materialize(winners.join(held.select(*keys, "was_stored"), keys, "left"))
+        winners = winners.join(held.select(*keys, "was_stored"), keys, "left").fillna({"was_stored": False})
+        return parsed, staged, materialize(winners)
 
     accounts = {}
     for name, (parsed, staged, winners) in zip(FEEDS, _for_each_feed(spark, stage)):
