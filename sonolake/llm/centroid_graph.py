@@ -7,6 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _NEAR_LINKS = 24
+_SHADOW = 4
 _SPLIT_STEPS = 5
 _LLOYD_STEPS = 4
 _BLOCK_CELLS = 1 << 22
@@ -72,7 +73,7 @@ class CentroidGraph:
     def closure(self, vectors: np.ndarray, replicas: int, ratio: float, beam: int = 16) -> tuple[np.ndarray, ...]:
         """The row, list and replica number of each posting. Replica 0 is in the list of the nearest centroid.
 
-        A vector also joins lists at most ``ratio`` times as far away, unless the list's centroid is ``ratio`` times
+        A vector also joins lists at most ``ratio`` times as far away, unless the list's centroid is four times
         closer to one that it has joined than to the vector: queries would read those two lists together anyway.
         """
         lists, distances = self.search(vectors, beam)
@@ -81,7 +82,8 @@ class CentroidGraph:
             rows = rows[is_open[rows].any(axis=1)]
             place = is_open[rows].argmax(axis=1)
             postings.append((rows, lists[rows, place], np.full(len(rows), replica)))
-            is_open[rows] &= self._distances(self.centroids[lists[rows, place]], lists[rows]) * ratio >= distances[rows]
+            apart = self._distances(self.centroids[lists[rows, place]], lists[rows])
+            is_open[rows] &= _SHADOW * apart >= distances[rows]
             is_open[rows, place] = False
         return tuple(map(np.concatenate, zip(*postings)))
 

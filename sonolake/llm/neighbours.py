@@ -64,7 +64,7 @@ class VectorIndex:
         path: str | None = None,
         sample_rows: int = 131_072,
         replicas: int = 4,
-        replica_ratio: float = 1.5,
+        replica_ratio: float = 1.1,
         target_recall: float = 0.985,
     ) -> VectorIndex:
         """Index every vector into a new folder. The square root of their number gives the number of lists.
