@@ -16,8 +16,8 @@ from sonolake.llm.queries import read_table, sequence_layout, training_mix
 from sonolake.llm.secret_scan import Ledger
 from sonolake.workspace import scratch, scratch_scope, store
 
-# A document stays if one language is likelier than all others together.
-MIN_LANGUAGE_SCORE = 0.5
+# Below one half, so that a document split evenly between two languages stays.
+MIN_LANGUAGE_SCORE = 0.4
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
