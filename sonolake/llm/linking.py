@@ -3,6 +3,9 @@
 Each member is first tried against one central member, its hub, and takes the hub's id as its label if they match.
 That settles a large group of near copies in linear time. Members with equal labels are connected already, so only
 those with different labels are compared afterwards, in cells of bounded size that report a spanning forest.
+
+The members of a group's largest label are its hosts, and the others its guests. A label meets the guests of all its
+groups in one go, so near copies that share a hundred groups are still sent out only once.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.llm.arrays import runs_of
@@ -37,8 +40,10 @@ def matching_components(nodes: DataFrame, groups: DataFrame, matcher: Matcher, b
     ``groups`` has a row of ``group`` and ``id`` for every membership.
     """
     labels = materialize(_hub_labels(nodes, matcher))
-    cells = _cells(groups.join(labels, "id"), block_rows * _MEMBER_BYTES).join(nodes.select("id", "payload"), "id")
-    cells = cells.repartition(shuffle_partitions(nodes.sparkSession), "cell").sortWithinPartitions("cell", "is_main")
+    guests, block_bytes = _guests(groups.join(labels, "id")), block_rows * _MEMBER_BYTES
+    cells = _cells_among_guests(guests, block_bytes).union(_cells_with_hosts(guests, labels, block_bytes))
+    cells = cells.join(nodes.select("id", "payload"), "id")
+    cells = cells.repartition(shuffle_partitions(nodes.sparkSession), "cell").sortWithinPartitions("cell", "is_host")
     forests = cells.mapInArrow(partial(_link_cells, matcher=matcher), "a long, b long")
     return connected_components(forests.union(labels.select("id", "label")))
 
@@ -55,25 +60,43 @@ def _hub_labels(nodes: DataFrame, matcher: Matcher) -> DataFrame:
     return pairs.select("id", label.alias("label"), F.greatest(F.length("payload"), F.lit(_MEMBER_BYTES)).alias("size"))
 
 
-def _cells(members: DataFrame, block_bytes: int) -> DataFrame:
-    """Deal the members of the groups that have several labels into cells of two blocks.
-
-    A group's main label fills blocks of its own, and two of those never meet. Every other two blocks meet once.
-    """
+def _guests(members: DataFrame) -> DataFrame:
+    """The memberships outside their group's ``host`` label, with the number and total size of such labels."""
     members = materialize(members)
     by_label = members.groupBy("group", "label").agg(F.sum("size").alias("size"))
-    layout = by_label.groupBy("group").agg(
-        F.max(F.struct("size", "label"))["label"].alias("main_label"),
-        F.ceil(F.max("size") / block_bytes).alias("main_blocks"),
-        F.ceil((F.sum("size") - F.max("size")) / block_bytes).alias("other_blocks"),
+    groups = by_label.groupBy("group").agg(
+        F.max(F.struct("size", "label"))["label"].alias("host"),
+        (F.count("*") - 1).alias("guest_labels"),
+        (F.sum("size") - F.max("size")).alias("guest_size"),
     )
-    open_members = lookup_join(members, materialize(layout.where("other_blocks > 0")), "group", deal_by=["id"])
-    is_main, mains, others = F.col("label") == F.col("main_label"), F.col("main_blocks"), F.col("other_blocks")
-    block = F.when(is_main, others + F.pmod(F.xxhash64("id"), mains)).otherwise(F.pmod(F.xxhash64("id"), others))
-    partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + mains) - 1)
-    met = open_members.withColumn("block", block).withColumn("partner", F.explode(partners)).where("block != partner")
-    cell = F.xxhash64("group", F.least("block", "partner"), F.greatest("block", "partner"))
-    return met.select(cell.alias("cell"), "id", "label", is_main.alias("is_main"))
+    mixed = lookup_join(members, materialize(groups.where("guest_labels > 0")), "group", deal_by=["id"])
+    return materialize(mixed.where("label != host"))
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks)
+
+
+def _cells_among_guests(guests: DataFrame, block_bytes: int) -> DataFrame:
+    """Every two blocks of a group's guests meet in one cell. A single block is a cell of its own."""
+    blocks = F.ceil(F.col("guest_size") / block_bytes)
+    met = guests.where("guest_labels > 1").withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    met = met.where((_block(blocks) != F.col("partner")) | (blocks == 1))
+    cell = F.xxhash64("group", F.least(_block(blocks), "partner"), F.greatest(_block(blocks), "partner"))
+    return met.select(cell.alias("cell"), "id", "label", F.lit(False).alias("is_host"))
+
+
+def _cells_with_hosts(guests: DataFrame, labels: DataFrame, block_bytes: int) -> DataFrame:
+    """Every block of a label's members meets every block of its guests."""
+    is_host, partner = F.col("label") == F.col("host"), F.col("partner")
+    rows = guests.select(*labels.columns, "host").distinct().union(labels.withColumn("host", F.col("label")))
+    blocks = [F.ceil(F.sum(F.when(side, F.col("size"))) / block_bytes) for side in (is_host, ~is_host)]
+    layout = materialize(rows.groupBy("host").agg(*blocks).toDF("host", "hosts", "guests").dropna())
+    own, other = (F.when(side, F.col("hosts")).otherwise(F.col("guests")) for side in (is_host, ~is_host))
+    met = lookup_join(rows, layout, "host", like=labels.selectExpr("label AS host"), deal_by=["id"])
+    met = met.withColumn("partner", F.explode(F.sequence(F.lit(0), other - 1)))
+    pair = F.when(is_host, F.array(_block(own), partner)).otherwise(F.array(partner, _block(own)))
+    return met.select(F.xxhash64(F.lit("hosted"), "host", pair).alias("cell"), "id", "label", is_host.alias("is_host"))
 
 
 def _link_cells(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator[pa.RecordBatch]:
@@ -83,10 +106,12 @@ def _link_cells(batches: Iterator[pa.RecordBatch], matcher: Matcher) -> Iterator
 
 
 def _spanning_links(cell: pa.RecordBatch, matcher: Matcher) -> Iterator[tuple[int, int]]:
-    """Compare each member outside the main label, which comes last, with the later ones not yet connected to it."""
+    """Compare each guest with the hosts, which come last, or else with later guests, unless connected already."""
     labels, match = cell["label"].to_numpy().copy(), matcher(cell["payload"].to_pylist())
-    for row in range(cell["is_main"].false_count):
-        matched = match(row, row + 1 + np.flatnonzero(labels[row + 1 :] != labels[row]))
+    guests = cell["is_host"].false_count
+    for row in range(guests):
+        first = guests if guests < cell.num_rows else row + 1
+        matched = match(row, first + np.flatnonzero(labels[first:] != labels[row]))
         if len(matched):
             joined = np.unique(labels[matched])
             yield from ((labels[row], label) for label in joined)
