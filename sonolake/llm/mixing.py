@@ -20,7 +20,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonolake.llm.groups import first_of_each, unused_name, with_shuffled_total_before, with_total_before
+from sonolake.llm.groups import (
+    first_of_each,
+    shuffle_partitions,
+    unused_name,
+    with_shuffled_total_before,
+    with_total_before,
+)
 from sonolake.operators.numbering import with_position
 from sonolake.operators.skew import lookup_join
 from sonolake.workspace import materialize
@@ -192,7 +198,9 @@ def _fill_slots(counts: DataFrame, sources: DataFrame, block_words: int, seed: i
             "shard_slots": F.sum("slots").over(in_shard),
         }
     )
-    draws = lookup_join(counts, sources, "source_no")
+    # Few bytes of counts stand for many slots, so Spark must not be left to merge them into few tasks.
+    tasks = shuffle_partitions(counts.sparkSession)
+    draws = lookup_join(counts, sources, "source_no").repartition(tasks, "shard", "source_no")
     draws = draws.withColumn("nth", F.explode(F.sequence(F.lit(0), F.col("slots") - 1)))
     draw, size = F.col("first_draw") + F.col("nth"), F.col("source_size")
     epoch, turn, full_blocks = _floor_div(draw, F.col("blocks")), draw % F.col("blocks"), _floor_div(size, block_words)
