@@ -221,7 +221,8 @@ def _segments(documents: DataFrame, slots: DataFrame, block_words: int) -> DataF
     spanned = F.explode(F.sequence(_floor_div(start, block_words), _floor_div(end - 1, block_words)))
     parts = documents.where(start < end).select("document", "source_no", "start", "size", spanned.alias("block"))
     first, last = F.greatest(start, block_start), F.least(end, block_start + F.col("wanted"))
-    taken = parts.join(slots, ["source_no", "block"]).where(first < last)
+    # Spark judges the slots by the size of their counts, and would broadcast them.
+    taken = parts.join(slots.hint("merge"), ["source_no", "block"]).where(first < last)
     return taken.select(
         "shard",
         "slot",

@@ -85,6 +85,7 @@ def test_taken_documents_keep_their_columns_and_need_no_python(docs, mix, taken)
     assert words == {row["doc_id"]: row["taken"] for row in taken if row["taken"]}
     assert mixed.columns == docs.columns
     assert not re.findall("Python|InArrow|InPandas|Cartesian|NestedLoop", physical_plan(mixed))
+    assert re.search(r"SortMergeJoin \[source_no#\w+, block#", physical_plan(mix.segments))
 
 
 def test_the_partitioning_changes_nothing(docs, taken, at_scale):
