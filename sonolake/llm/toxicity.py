@@ -5,8 +5,7 @@ probabilities. Vectors and softmax are trained together. A misspelling that was
 most vectors, with the word it imitates.
 
 Abuse is a few words among hundreds, and a vector for every n-gram would let the model memorise the others instead. So
-n-grams get their own vector only where all labelled rows show them to be over-represented in toxic texts. The rest
-share one.
+n-grams get their own vector only if the toxic training texts have them clearly more often. The rest share one.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.llm.arrays import SPACE, distinct, gram_hashes, offsets, spaced_words, strings, text_blocks, texts_of
-from sonolake.llm.groups import one_per_id, sample_of_each, with_texts
+from sonolake.llm.groups import sample_of_each, with_texts
 from sonolake.workspace import materialize, scratch_scope
 
 _SHORTEST, _LONGEST = 3, 6
@@ -58,8 +57,8 @@ class _Bags:
     @classmethod
     def of(cls, texts: list[str], vector_of: np.ndarray) -> _Bags:
         owners, buckets = _subwords(texts)
-        vectors, totals = vector_of[buckets], np.bincount(owners, minlength=len(texts))
-        own = np.flatnonzero(vectors)
+        vectors, totals = vector_of.take(buckets), np.bincount(owners, minlength=len(texts))
+        own = np.flatnonzero(vectors != 0)
         pairs, counts = np.unique(owners[own].astype(np.int64) << 32 | vectors[own], return_counts=True)
         rows = np.append(pairs >> 32, np.arange(len(texts)))
         counts = np.append(counts, totals - np.bincount(owners[own], minlength=len(texts)))
@@ -103,23 +102,23 @@ class ToxicityModel:
         sample_rows: int = 20_000,
         max_vectors: int = 4096,
         min_evidence: float = 12.0,
+        min_lift: float = 4.0,
         dimensions: int = 16,
         steps: int = 300,
     ) -> ToxicityModel:
-        """Learn ``labels.toxic``, joined by ``doc_id``. Vectors are fitted on at most ``sample_rows`` whole texts.
+        """Learn ``labels.toxic``, joined by ``doc_id``, from at most ``sample_rows`` whole texts.
 
-        Up to ``max_vectors`` n-grams get their own, if their likelihood-ratio statistic reaches ``min_evidence``.
+        Up to ``max_vectors`` n-grams get their own vector: those that toxic texts have ``min_lift`` times as often,
+        with a likelihood-ratio statistic of ``min_evidence``.
         Labels other than 0 and 1 are ignored, and an id that has both is toxic. Without labels every score is 0.5.
         """
         toxic = F.col("toxic").cast("int")
         labels = labels.where(toxic.isin(0, 1)).groupBy("doc_id").agg(F.max(toxic).alias("toxic"))
         with scratch_scope():
             labels = materialize(labels.join(docs.select("doc_id"), "doc_id", "semi"))
-            counts = dict(labels.groupBy("toxic").count().collect())
-            class_sizes = np.array([counts.get(0, 0), counts.get(1, 0)])
-            labelled = one_per_id(docs.select("doc_id", "text").join(labels, "doc_id"))
-            buckets, lifts = _telling_buckets(labelled, class_sizes.tolist(), max_vectors, min_evidence)
-            bags, classes = _sample_bags(with_texts(sample_of_each(labels, "toxic", sample_rows), docs), buckets)
+            sample = materialize(with_texts(sample_of_each(labels, "toxic", sample_rows), docs))
+            buckets, lifts = _telling_buckets(sample, max_vectors, min_evidence, min_lift)
+            bags, classes = _sample_bags(sample, buckets)
         return cls(buckets, *_train(bags, classes, lifts, dimensions, steps))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -153,13 +152,12 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield pa.record_batch({"bucket": seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _telling_buckets(
-    labelled: DataFrame, class_sizes: list[int], limit: int, min_evidence: float
-) -> tuple[np.ndarray, np.ndarray]:
+def _telling_buckets(sample: DataFrame, limit: int, min_evidence: float, min_lift: float) -> tuple[np.ndarray, ...]:
     """The buckets most over-represented in toxic texts, and the logarithm of how many times each is."""
+    class_sizes = sample.agg(*[F.count_if(F.col("toxic") == label) for label in (0, 1)]).first()
     if not all(class_sizes):
         return np.zeros(0, np.int64), np.zeros(0)
-    counts = labelled.mapInArrow(_document_counts, "bucket long, clean int, toxic int")
+    counts = texts_of(sample, "toxic").mapInArrow(_document_counts, "bucket long, clean int, toxic int")
     counts = counts.groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     (clean_rows, toxic_rows), clean, toxic = class_sizes, F.col("clean"), F.col("toxic")
 
@@ -168,9 +166,9 @@ def _telling_buckets(
 
     apart = likelihood(clean, clean_rows) + likelihood(toxic, toxic_rows)
     evidence = 2 * (apart - likelihood(clean + toxic, clean_rows + toxic_rows))
-    lift = F.log(toxic / toxic_rows * (clean_rows + 1) / (clean + 0.5))
-    telling = counts.where((lift > 0) & (evidence >= min_evidence)).orderBy(evidence.desc(), "bucket").limit(limit)
-    chosen = telling.select("bucket", lift.alias("lift")).toArrow().sort_by("bucket")
+    lift = toxic / toxic_rows * (clean_rows + 1) / (clean + 0.5)
+    telling = counts.where((lift >= min_lift) & (evidence >= min_evidence)).orderBy(evidence.desc(), "bucket")
+    chosen = telling.limit(limit).select("bucket", F.log(lift).alias("lift")).toArrow().sort_by("bucket")
     return chosen["bucket"].to_numpy(), chosen["lift"].to_numpy()
 
 
