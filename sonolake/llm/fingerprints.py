@@ -103,15 +103,27 @@ def fingerprints_of(texts: list[str], min_chars: int) -> list[str]:
     return [f"{root:016x}{row.tobytes().hex()}" for root, row in zip(roots.tolist(), cells, strict=True)]
 
 
-def fingerprint(text: Column | str, min_chars: int = 8) -> Column:
-    """The fingerprint of a text. Phrases shorter than ``min_chars`` are too common to tell texts apart."""
+def fingerprints(*texts: Column | str, min_chars: int = 8) -> Column:
+    """The fingerprints of several texts, as an array. A text that recurs among neighbouring rows is parsed once.
+
+    Phrases shorter than ``min_chars`` are too common to tell texts apart.
+    """
 
-    @F.arrow_udf("string")
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        blocks = (strings(block["text"]) for block in text_blocks([pa.record_batch({"text": texts})]))
-        return pa.array([value for block in blocks for value in fingerprints_of(block, min_chars)], pa.string())
+    @F.arrow_udf("array<string>")
+    def of_columns(*columns: pa.Array) -> pa.Array:
+        encoded = pa.concat_arrays([column.cast(pa.large_string()).fill_null("") for column in columns])
+        encoded = encoded.dictionary_encode()
+        blocks = (strings(block["text"]) for block in text_blocks([pa.record_batch({"text": encoded.dictionary})]))
+        prints = pa.array([value for block in blocks for value in fingerprints_of(block, min_chars)], pa.string())
+        by_row = encoded.indices.to_numpy().reshape(len(columns), -1).T
+        return pa.ListArray.from_arrays(np.arange(len(by_row) + 1) * len(columns), prints.take(by_row.ravel()))
 
-    return fingerprints(text)
+    return of_columns(*texts)
+
+
+def fingerprint(text: Column | str, min_chars: int = 8) -> Column:
+    """The fingerprint of one text."""
+    return fingerprints(text, min_chars=min_chars)[0]
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
