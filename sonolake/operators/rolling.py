@@ -26,6 +26,7 @@ _LOADS = {"cpu": "cpu_utilization", "mem": "memory_utilization"}
 # Clock windows are computed in periods of this many spans, as long as a period holds no more than this many slices.
 _SPANS_PER_PERIOD = 16
 _SLICES_PER_PERIOD = 16
+_MINUTE_MICROS = HOUR_MICROS // 60
 
 
 def device_series(readings: DataFrame, size: int = WINDOW_READINGS, order: Sequence[str] = READING_ORDER) -> Series:
@@ -38,6 +39,24 @@ def link_to_previous(series: Series) -> dict[str, Column]:
     return {"previous_arrival_no": F.lag("arrival_no").over(series.window)}
 
 
+def within_reach(readings: DataFrame, series: Series, is_wanted: Column) -> DataFrame:
+    """A subset of clean readings in which those that ``is_wanted`` marks have the same windows as in the whole.
+
+    A device without a wanted reading is left out. A hot device keeps only the minutes that a wanted window reaches
+    into, however long the gaps between them. The wanted readings must be of bounded number, as up to one row for each
+    place in their windows is broadcast.
+    """
+    minute = F.call_function("div", epoch_micros(F.col("reading_ts")), F.lit(_MINUTE_MICROS))
+    timed, keys = readings.withColumn("_period", F.when(series.is_hot, minute).otherwise(0)), ["device_id", "_period"]
+    periods = timed.where(series.is_hot | is_wanted).groupBy(keys)
+    periods = periods.agg(F.count("*").alias("size"), F.bool_or(is_wanted).alias("is_wanted"))
+    backwards = Window.partitionBy("device_id").orderBy(F.desc("_period"))
+    periods = periods.withColumn("later", F.sum("size").over(backwards) - F.col("size"))
+    reach = F.max(F.when(F.col("is_wanted"), F.col("later") + F.col("size") + series.lookback)).over(backwards)
+    reached = periods.withColumn("reach", reach).where("later < reach").select(keys)
+    return timed.join(F.broadcast(reached), keys, "semi").select(readings.columns)
+
+
 def _with_baselines(readings: DataFrame, series: Series, extra: Mapping[str, Column]) -> DataFrame:
     windowed = {"error_roll_sum": F.sum("error_count").over(series.frame), **extra}
     deviations = {}
