@@ -12,6 +12,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.functions.names import unused_name
+
 SLICE_ROWS_SETTING = "spark.sonolake.skew.sliceRows"
 DEFAULT_SLICE_ROWS = 50_000
 SAMPLES_PER_SLICE = 16
@@ -85,10 +87,10 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, keys, how)
     spread = min(math.ceil(max(hot.values()) / slice_rows(facts.sparkSession)), MAX_SALTS)
-    salts = F.when(is_among(keys[0], hot), spread).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*(deal_by or facts.columns)), salts))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salt, salts = unused_name("_salt", facts, lookup), F.when(is_among(keys[0], hot), spread).otherwise(1)
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(*(deal_by or facts.columns)), salts))
+    repeated = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*keys, salt], how).drop(salt)
 
 
 def spread_out(rows: DataFrame) -> DataFrame:
