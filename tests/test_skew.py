@@ -1,5 +1,6 @@
 """Hot keys are really split, and splitting them changes no result."""
 
+from dataclasses import replace
 from random import Random
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from sonolake.models.detector import READING_FOREST, fit_detector
 from sonolake.operators.intervals import Interval, interval_totals
 from sonolake.operators.numbering import with_position, with_serial
-from sonolake.operators.rolling import device_series, with_rolling_features
+from sonolake.operators.rolling import device_series, with_rolling_features, within_reach
 from sonolake.operators.series import Series
 from sonolake.operators.skew import SLICE_ROWS_SETTING, hot_keys, lookup_join
 from sonolake.workspace import materialize
@@ -27,6 +29,17 @@ def skewed(spark):
     return materialize(spark.range(ROWS).withColumns({"key": key, "time": time, "value": F.hash("id", "id")}))
 
 
+@pytest.fixture(scope="module")
+def fleet(spark):
+    """Many small devices, and a hot one whose readings come in floods, at equal times and hours apart."""
+    random = Random(0)
+    hours = [*(random.random() * 4 for _ in range(3000)), *[2.0] * 40, *range(5, 3000, 3)]
+    times = [("hot", hour) for hour in hours] + [(f"DEV-{no % 400}", no // 400) for no in range(8000)]
+    random.shuffle(times)
+    rows = [reading(no, hour, device, cpu=100 * random.random()) for no, (device, hour) in enumerate(times)]
+    return materialize(frame(spark, rows, "device_telemetry"))
+
+
 @pytest.fixture
 def short_slices(spark):
     with settings(spark, {SLICE_ROWS_SETTING: "500", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -119,3 +132,25 @@ def test_a_missing_value_takes_a_place_in_the_window(spark):
 
     pairs = with_rolling_features(readings, device_series(readings, size=2))
     assert [mean for _, mean in tuples(pairs, "arrival_no", "cpu_roll_mean")] == [10, 15, 20, 40, 45, 55, 65, 85]
+
+
+def test_a_salted_join_keeps_columns_named_like_its_own(spark, skewed, short_slices):
+    facts = skewed.withColumn("_salt", F.col("id"))
+    lookup = frame(spark, [("hot", "first"), ("2", "second")], "key string, __SALT string")
+    assert_same_rows(lookup_join(facts, lookup, "key"), facts.join(lookup, "key"))
+
+
+def test_wanted_readings_keep_their_windows_in_a_small_part_of_the_fleet(fleet, short_slices):
+    series, is_wanted = device_series(fleet), F.col("arrival_no") % 150 == 0
+    near = within_reach(fleet, series, is_wanted)
+    assert series.is_sliced
+    assert_same_rows(*(with_rolling_features(rows, series).where(is_wanted) for rows in (near, fleet)))
+    for devices in (series.is_hot, ~series.is_hot):
+        assert near.where(devices).count() < fleet.where(devices).count() / 4
+
+
+def test_the_detector_grows_the_same_forest_on_the_readings_near_its_pool(fleet, short_slices, monkeypatch):
+    forest = replace(READING_FOREST, n_trees=50, sample_size=8)
+    on_all = fit_detector(fleet, forest).nodes
+    monkeypatch.setattr("sonolake.models.detector._SPARSE_POOL_SHARE", 1.0)
+    assert not on_all.empty and fit_detector(fleet, forest).nodes.equals(on_all)
