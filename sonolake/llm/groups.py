@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sonolake.functions.names import unused_name
 from sonolake.workspace import materialize, scratch, scratch_scope, store
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -19,14 +20,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A working name, made from ``name``, that none of the columns of ``rows`` has."""
-    taken = {column.lower() for column in rows.columns}
-    while name.lower() in taken:
-        name = f"_{name}"
-    return name
-
-
 @contextmanager
 def keeping_only_result(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Give a block a function that stores its result. Its other scratch tables and its shuffle files are freed."""
@@ -41,7 +34,7 @@ def keeping_only_result(spark: SparkSession) -> Iterator[Callable[[DataFrame], D
 
 def first_of_each(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key. Every task thins its own rows before the shuffle."""
-    place = unused_name(rows, "_place")
+    place = unused_name("_place", rows)
     numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(place) == 1).drop(place)
 

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.names import unused_name
 from sonolake.llm.arrays import (
     as_binary,
     as_matrix,
@@ -26,7 +27,7 @@ from sonolake.llm.arrays import (
     text_blocks,
     texts_of,
 )
-from sonolake.llm.groups import sample_of_each, unused_name, with_texts
+from sonolake.llm.groups import sample_of_each, with_texts
 from sonolake.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -134,7 +135,7 @@ def keep_languages(
 
     All columns stay as they are, except that the prediction fills a null ``lang``.
     """
-    name = unused_name(docs, "_guess")
+    name = unused_name("_guess", docs)
     language, wanted = F.col(name)["lang_pred"], set(model.languages if languages is None else languages)
     is_kept = language.isin(*sorted(wanted - {UNDETERMINED})) & (F.col(name)["score"] >= min_score)
     kept = docs.withColumn(name, model.language_of(docs)).where(is_kept)

@@ -20,13 +20,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sonolake.llm.groups import (
-    first_of_each,
-    shuffle_partitions,
-    unused_name,
-    with_shuffled_total_before,
-    with_total_before,
-)
+from sonolake.functions.names import unused_name
+from sonolake.llm.groups import first_of_each, shuffle_partitions, with_shuffled_total_before, with_total_before
 from sonolake.operators.numbering import with_position
 from sonolake.operators.skew import lookup_join
 from sonolake.workspace import materialize
@@ -106,7 +101,7 @@ class Mix:
 
     def taken_documents(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, once for each epoch that takes from them. A text taken in part is cut to that part."""
-        key, take = unused_name(docs, "_document"), unused_name(docs, "_take")
+        key, take = unused_name("_document", docs), unused_name("_take", docs)
         runs = F.sort_array(F.collect_list(F.struct("first_word", "words")))
         takes = self.segments.groupBy(F.col("document").alias(key), "epoch", "size")
         takes = takes.agg(F.when(F.sum("words") < F.col("size"), runs).alias(take)).select(key, take)

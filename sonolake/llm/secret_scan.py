@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sonolake.llm.groups import unused_name
+from sonolake.functions.names import unused_name
 from sonolake.operators.skew import lookup_join
 from sonolake.sources import files
 from sonolake.workspace import materialize, scratch, scratch_scope
@@ -121,7 +121,7 @@ class Ledger:
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
         """Every row and column of ``docs``, with ``mask`` in place of each secret. Other texts stay as they are."""
         self._update(docs.select(F.struct("doc_id").alias("path"), "text"))
-        blob, found = unused_name(docs, "_blob"), unused_name(docs, "_findings")
+        blob, found = unused_name("_blob", docs), unused_name("_findings", docs)
 
         @F.arrow_udf("string")
         def masked(texts: pa.Array, findings: pa.Array) -> pa.Array:

@@ -39,6 +39,13 @@ def test_redaction_masks_the_secrets_and_touches_nothing_else(spark):
         assert [row[name] for name in ("text", *CLASHING)] == [expected, *CLASHING]
 
 
+def test_a_much_copied_text_is_masked_in_every_row_and_keeps_its_columns(spark, at_scale):
+    docs = with_clashing_columns(spark, [(no, f"key {HEX}", "en", "web") for no in range(200)])
+    redacted = Ledger(spark).redact(docs, "#")
+    assert redacted.columns == docs.columns
+    assert tuples(redacted, "doc_id", "text", *CLASHING) == [(no, "key #", *CLASHING) for no in range(200)]
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(history, rules):
         ledger = Ledger(spark, str(tmp_path), rules)
