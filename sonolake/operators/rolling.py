@@ -46,7 +46,9 @@ def within_reach(readings: DataFrame, series: Series, is_wanted: Column) -> Data
     into, however long the gaps between them. The wanted readings must be of bounded number, as up to one row for each
     place in their windows is broadcast.
     """
-    minute = F.call_function("div", epoch_micros(F.col("reading_ts")), F.lit(_MINUTE_MICROS))
+    time, is_wall_clock = F.col("reading_ts"), dict(readings.dtypes)["reading_ts"] == "timestamp_ntz"
+    micros = epoch_micros(time) if is_wall_clock else F.unix_micros(time.cast("timestamp"))
+    minute = F.call_function("div", micros, F.lit(_MINUTE_MICROS))
     timed, keys = readings.withColumn("_period", F.when(series.is_hot, minute).otherwise(0)), ["device_id", "_period"]
     periods = timed.where(series.is_hot | is_wanted).groupBy(keys)
     periods = periods.agg(F.count("*").alias("size"), F.bool_or(is_wanted).alias("is_wanted"))
