@@ -91,21 +91,23 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         command.add_argument("--save", help="store the result there, as CSV if the name ends in .csv, else as Parquet")
 
 
-def parser() -> argparse.ArgumentParser:
-    """The parser of the whole command line."""
+def parser(offered: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """The parser of a command line for the ``offered`` jobs, by default those of the job modules."""
     root = argparse.ArgumentParser(prog="sonolake", description="Spark jobs for a remote ultrasound service.")
     commands = root.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for job in offered or jobs().values():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0].replace("%", "%%")
-        _add_options(commands.add_parser(name, help=summary, description=description), job)
+        _add_options(commands.add_parser(job.__name__, help=summary, description=description), job)
     return root
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, offered: Sequence[Job] = ()
+) -> None:
     """Run one job. A stream is followed until it ends; a table is stored if asked for, and else previewed."""
-    options = vars(parser().parse_args(arguments))
-    job, destination = jobs()[options.pop("job")], options.pop("save", None)
+    options, by_name = vars(parser(offered).parse_args(arguments)), {job.__name__: job for job in offered} or jobs()
+    job, destination = by_name[options.pop("job")], options.pop("save", None)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("sonolake").setLevel(logging.INFO)
 
