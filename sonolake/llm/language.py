@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.functions.names import unused_name
@@ -28,6 +28,7 @@ from sonolake.llm.arrays import (
     texts_of,
 )
 from sonolake.llm.groups import sample_of_each, with_texts
+from sonolake.llm.saved_models import load_arrays, save_arrays
 from sonolake.workspace import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -101,6 +102,16 @@ class LanguageModel:
         weights = np.vstack([part @ coefficients for part in np.array_split(basis, len(basis) // 4096 + 1)])
         return cls(tuple(languages), grams, weights, longest)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        save_arrays(spark, path, "language", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` stored at ``path``."""
+        saved = load_arrays(spark, path, "language")
+        return cls(tuple(saved["languages"].tolist()), saved["grams"], saved["weights"], saved["longest"].item())
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``lang_pred`` and its ``score`` from 0 to 1 for every row, also repeated ones or without id.
 

@@ -14,11 +14,12 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.llm.arrays import as_binary, as_matrix, gram_hashes, sigmoid, text_blocks, texts_of, utf8
 from sonolake.llm.groups import first_of_each, keeping_only_result, sample_of_each
+from sonolake.llm.saved_models import load_arrays, save_arrays
 from sonolake.workspace import materialize
 
 _CONTENT_BITS = 9
@@ -152,6 +153,16 @@ class QualityModel:
             model = cls(weights, base, (*model.exchanged, lessons.num_rows))
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder. It suits features of the metadata columns that it was fitted on."""
+        save_arrays(spark, path, "quality", **self.weights, base=self.base_log_odds, exchanged=self.exchanged)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityModel:
+        """The model that ``save`` stored at ``path``."""
+        saved = load_arrays(spark, path, "quality")
+        return cls({view: saved[view] for view in _VIEWS}, saved["base"].item(), tuple(saved["exchanged"].tolist()))
+
     def score(self, features: DataFrame) -> DataFrame:
         """For each row of ``document_features``, the chance that it is good by each view and by both, as ``score``."""
         weights, base = self.weights, self.base_log_odds

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.llm.arrays import SPACE, distinct, gram_hashes, offsets, spaced_words, strings, text_blocks, texts_of
 from sonolake.llm.groups import sample_of_each, with_texts
+from sonolake.llm.saved_models import load_arrays, save_arrays
 from sonolake.workspace import materialize, scratch_scope
 
 _SHORTEST, _LONGEST = 3, 6
@@ -121,6 +122,15 @@ class ToxicityModel:
             bags, classes = _sample_bags(sample, buckets)
         return cls(buckets, *_train(bags, classes, lifts, dimensions, steps))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder."""
+        save_arrays(spark, path, "toxicity", **vars(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` stored at ``path``."""
+        return cls(**load_arrays(spark, path, "toxicity"))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``score`` and ``predicted`` (1 from a score of 0.5) for every row, also repeated or without id.
 
