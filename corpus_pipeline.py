@@ -10,15 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake import cli
 from sonolake.llm.language import LanguageModel, keep_languages
 from sonolake.llm.near_duplicates import drop_near_duplicates
-from sonolake.llm.queries import read_table, sequence_layout, training_mix
+from sonolake.llm.queries import filled_sequences, read_table, sequence_layout, training_mix
 from sonolake.llm.secret_scan import Ledger
+from sonolake.sources import files
 from sonolake.workspace import scratch, scratch_scope, store
 
 # Below one half, so that a document split evenly between two languages stays.
 MIN_LANGUAGE_SCORE = 0.4
 
+_PROGRESS = "finished_stages.txt"
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Make ``n_chars`` agree with a text that may have changed."""
@@ -68,10 +72,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to the ``documents`` in ``sf_dir``, storing each under ``output`` or in scratch space."""
+def _finished_stages(spark: SparkSession, output: str) -> list[str]:
+    """What the latest run completed. Folders of later stages may be left from a run before it, and do not count."""
+    log = f"{output}/{_PROGRESS}"
+    return files.read_text(spark, log).split() if files.exists(spark, log) else []
+
+
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply all stages to the ``documents`` in ``sf_dir``, storing each under ``output`` or in scratch space.
+
+    With ``resume``, a run that was stopped goes on after the last stage that it finished.
+    """
     docs, output = read_table(spark, sf_dir, "documents"), output or scratch(spark, "corpus")
+    finished = _finished_stages(spark, output) if resume else []
+    if not finished:
+        files.write_text(spark, f"{output}/{_PROGRESS}", "")
     for name, stage in STAGES:
+        if name in finished:
+            docs = spark.read.parquet(f"{output}/{name}")
+            continue
         with scratch_scope():
             docs = store(stage(spark, docs, sf_dir), f"{output}/{name}")
+        finished.append(name)
+        files.write_text(spark, f"{output}/{_PROGRESS}", "\n".join(finished))
     return docs
+
+
+def training_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """What a trainer reads: the token ids of every sequence that the finished run in ``output`` laid out."""
+    *_, (mixed, _), (packed, _) = STAGES
+    if packed not in _finished_stages(spark, output):
+        raise FileNotFoundError(f"No finished run at {output}")
+    return filled_sequences(spark.read.parquet(f"{output}/{packed}"), spark.read.parquet(f"{output}/{mixed}"))
+
+
+if __name__ == "__main__":
+    cli.main(offered=[run, training_sequences])

@@ -7,11 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sonolake.llm.groups import first_of_each
 from sonolake.llm.language import LanguageModel
 from sonolake.llm.mixing import Mix, cycled_weights, mix_sources
 from sonolake.llm.near_duplicates import near_duplicate_classes
 from sonolake.llm.neighbours import VectorIndex
-from sonolake.llm.packing import pack_pieces
+from sonolake.llm.packing import assemble_sequences, pack_pieces
 from sonolake.llm.quality import score_quality
 from sonolake.llm.secret_scan import BASE_RULES, Ledger
 from sonolake.llm.tokens import token_pieces
@@ -47,11 +48,26 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     return records.select("page_id", size, "payload_digest", "record_type", "refers_to")
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    return token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def sequence_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum in place of its ids."""
-    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
-    pieces = token_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs, tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
+
+
+def filled_sequences(layout: DataFrame, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Put the token ids back into the stored ``sequence_layout`` of ``docs``, and assemble its sequences.
+
+    Pieces are matched by their checksum, so a text or tokenizer that has changed since is an error.
+    """
+    key = F.struct("doc_id", "piece", "length", "ids_crc32").alias("key")
+    pieces = first_of_each(_pieces(docs, tokenizer_dir).select(key, "ids"), ["key"], ["ids"])
+    placed = layout.select(key, "doc_id", "sequence_id", "offset").join(pieces, "key", "left")
+    missing = F.raise_error(F.concat(F.lit("No text gives the piece "), F.to_json("key")))
+    return assemble_sequences(placed.withColumn("ids", F.coalesce("ids", missing)))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

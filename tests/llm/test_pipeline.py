@@ -1,10 +1,18 @@
 """Every stage of the pipeline takes effect on what the one before it kept."""
 
+import zlib
 from collections import Counter
 
+import pytest
+from pyspark.errors import PySparkException
+
 import corpus_pipeline
+from sonolake import cli
+from sonolake.llm.__main__ import JOBS
+from sonolake.llm.queries import filled_sequences, sequence_layout
+from sonolake.llm.tokens import ID_BYTES
 from tests.llm.corpus import odd_documents, prose, with_clashing_columns
-from tests.support import records
+from tests.support import keyed, records, tuples
 
 
 def run(spark, tmp_path, rows):
@@ -36,6 +44,53 @@ def test_each_stage_does_its_work_and_keeps_clean_documents(spark, tmp_path):
     assert all(row["n_chars"] == len(row["text"]) for row in mixed)
     assert ids(row for row in packed if row["piece"] == 0) == ids(mixed)
 
+    sequences = keyed(records(corpus_pipeline.training_sequences(spark, f"{tmp_path}/stages")), "sequence_id")
+    assert sum(len(row["ids"]) for row in sequences.values()) == ID_BYTES * sum(row["length"] for row in packed)
+    for piece in packed:
+        tokens = sequences[piece["sequence_id"]]["ids"][ID_BYTES * piece["offset"] :][: ID_BYTES * piece["length"]]
+        assert zlib.crc32(tokens) == piece["ids_crc32"]
+
+
+def test_a_layout_is_not_filled_from_a_text_that_has_changed(spark):
+    before, after = (with_clashing_columns(spark, [(1, text, "en", "web")]) for text in ("one text", "two texts"))
+    with pytest.raises(PySparkException, match="No text gives the piece"):
+        filled_sequences(sequence_layout(before), after).collect()
+
+
+def test_a_stopped_run_resumes_after_its_own_last_stage(spark, tmp_path, monkeypatch):
+    started, broken, output = [], set(), f"{tmp_path}/stages"
+
+    def stage(name):
+        def add_name(spark, docs, sf_dir):
+            started.append(name)
+            if name in broken:
+                raise InterruptedError(name)
+            return docs.selectExpr(f"concat(text, '{name}') AS text")
+
+        return name, add_name
+
+    def run_on(text, **options):
+        with_clashing_columns(spark, [(1, text, "en", "web")]).write.parquet(f"{tmp_path}/{text}/documents.parquet")
+        return corpus_pipeline.run(spark, f"{tmp_path}/{text}", output, **options)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(name) for name in "abc"])
+    assert tuples(run_on("old", resume=True), "text") == [("oldabc",)]
+    broken.add("b")
+    with pytest.raises(InterruptedError):
+        run_on("new")
+    with pytest.raises(FileNotFoundError):
+        corpus_pipeline.training_sequences(spark, output)
+    broken.clear()
+    assert tuples(corpus_pipeline.run(spark, f"{tmp_path}/new", output, resume=True), "text") == [("newabc",)]
+    assert started == [*"abc", *"ab", *"bc"]
+
+
+def test_corpus_jobs_run_from_the_command_line(spark, tmp_path, sample_dir):
+    cli.main(["secret_findings", "--data-dir", sample_dir, "--save", f"{tmp_path}/found"], spark, JOBS)
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert tuples(spark.read.parquet(f"{tmp_path}/found"), "doc_id") == tuples(docs, "doc_id")
+    assert cli.parser([corpus_pipeline.run]).parse_args(["run", "--sf-dir", sample_dir, "--resume"]).resume
+
 
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert run(spark, tmp_path, []) == [[]] * len(corpus_pipeline.STAGES)
