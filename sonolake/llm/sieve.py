@@ -1,0 +1,53 @@
+"""Finding some rows of a large table without shuffling the others.
+
+A join that fetches a few texts by id would send every text over the network. A blocked Bloom filter (Putze, Sanders and
+Singler, 2007) of the wanted ids sorts the rows where they lie instead. It only shapes the plan: no wanted row is ever
+missed, and the exact join that follows drops the few that pass by chance.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from sonolake.functions.names import unused_name
+
+_PROBES = 4
+_PROBE_BITS = 6
+# With so many keys in each 64-bit word, about one in 200 other rows passes, and about half of them.
+_ROOMY, _SATURATED = 4, 32
+
+
+class Sifted(NamedTuple):
+    """Every row is in one of the two, and every wanted row in ``likely``."""
+
+    likely: DataFrame
+    others: DataFrame
+
+
+def sift(rows: DataFrame, key: Column, wanted: DataFrame, max_words: int = 1 << 21) -> Sifted:
+    """Split ``rows`` by whether their integer ``key`` may be in the only column of the stored table ``wanted``.
+
+    A null key is a key like any other. At most ``max_words`` words are broadcast, by default enough for 67 million
+    keys. With more keys than they can tell apart, nothing is broadcast and every row is likely.
+    """
+    count = wanted.count()
+    if count > _SATURATED * max_words:
+        return Sifted(rows, rows.limit(0))
+    words, number, bits = min(count // _ROOMY + 1, max_words), unused_name("_word", rows), unused_name("_bits", rows)
+    word, mask = _place(wanted[0], words)
+    bloom = F.broadcast(wanted.groupBy(word.alias(number)).agg(F.bit_or(mask).alias(bits)))
+    word, mask = _place(key, words)
+    is_likely = (word == F.col(number)) & (mask.bitwiseAND(F.bitwise_not(bits)) == 0)
+    return Sifted(rows.join(bloom, is_likely, "semi"), rows.join(bloom, is_likely, "anti"))
+
+
+def _place(key: Column, words: int) -> tuple[Column, Column]:
+    """The number of a key's word, and the bits that it sets there."""
+    code, one = F.xxhash64(key.cast("long")), F.lit(1).cast("long")
+    probes = (F.shiftright(code, probe * _PROBE_BITS).bitwiseAND(63).cast("int") for probe in range(_PROBES))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in probes))
+    return F.shiftrightunsigned(code, _PROBES * _PROBE_BITS) % words, mask
