@@ -25,6 +25,7 @@ from sonolake.llm.arrays import GOLDEN, as_binary, distinct, mixed, offsets, tex
 from sonolake.llm.groups import first_of_each, keeping_only_result, one_per_id, with_group_totals
 from sonolake.llm.hamming_join import SYMBOL, HammingIndex, hamming_clusters
 from sonolake.llm.linking import matching_components
+from sonolake.llm.sieve import sift
 from sonolake.operators.skew import lookup_join
 from sonolake.workspace import materialize
 
@@ -113,7 +114,7 @@ def _sketches(docs: DataFrame, width: int, index: HammingIndex) -> DataFrame:
 
 
 def _with_full_sets(candidates: DataFrame, docs: DataFrame, width: int, index: HammingIndex) -> DataFrame:
-    """Add a ``payload``: the signature followed by the whole shingle set."""
+    """Add a ``payload``: the signature followed by the whole shingle set. The other texts stay where they lie."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
@@ -121,8 +122,8 @@ def _with_full_sets(candidates: DataFrame, docs: DataFrame, width: int, index: H
             payloads = [head.tobytes() + tail.tobytes() for head, tail in zip(minhash(sets, index.symbols), sets)]
             yield block.drop_columns("text").append_column("payload", pa.array(payloads, pa.binary()))
 
-    texts = one_per_id(docs.select("doc_id", "text").join(candidates, F.col("doc_id") == F.col("id")))
-    texts = texts.select("id", "cluster", "hub", "text")
+    likely = sift(docs.select("doc_id", "text"), F.col("doc_id"), candidates.select("id")).likely
+    texts = one_per_id(likely.join(candidates, F.col("doc_id") == F.col("id"))).select("id", "cluster", "hub", "text")
     return texts.mapInArrow(shingle, "id long, cluster long, hub long, payload binary")
 
 
