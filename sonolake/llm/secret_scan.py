@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.functions.names import unused_name
+from sonolake.llm.sieve import sift
 from sonolake.operators.skew import lookup_join
 from sonolake.sources import files
 from sonolake.workspace import materialize, scratch, scratch_scope
@@ -139,7 +140,8 @@ class Ledger:
     def _update(self, versions: DataFrame) -> DataFrame:
         """Scan what is unseen, and return the ``blob`` of each ``path``.
 
-        The text of a blob is fetched through just one of its paths, so a much copied file crowds no task.
+        The text of a blob is fetched through just one of its paths, so a much copied file crowds no task. Once the
+        ledger knows most blobs, their texts are not shuffled either.
         """
         paths, holder = materialize(versions.select("path", _blob().alias("blob"))), F.xxhash64("path")
         blobs = paths.select("blob", holder.alias("holder")).unionByName(self.entries(), allowMissingColumns=True)
@@ -147,7 +149,9 @@ class Ledger:
         blobs = blobs.groupBy("blob").agg(F.min("holder").alias("holder"), due.alias("due"))
         with scratch_scope():
             unseen = materialize(blobs.where(F.col("holder").isNotNull() & (F.size("due") > 0)))
-            if not unseen.isEmpty():
+            if count := unseen.count():
+                if 2 * count < paths.count():
+                    versions = sift(versions, holder, unseen.select("holder")).likely
                 texts = versions.select(_blob().alias("blob"), holder.alias("holder"), "text")
                 work = texts.join(unseen, ["holder", "blob"]).select("blob", "due", "text")
                 run = f"scan-{uuid4().hex}"

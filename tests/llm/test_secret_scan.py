@@ -46,6 +46,16 @@ def test_a_much_copied_text_is_masked_in_every_row_and_keeps_its_columns(spark,
     assert tuples(redacted, "doc_id", "text", *CLASHING) == [(no, "key #", *CLASHING) for no in range(200)]
 
 
+def test_a_few_new_versions_among_many_known_ones_are_all_scanned(spark, tmp_path, at_scale):
+    known = [(no, f"note {no}", "en", "web") for no in range(300)]
+    new = [(doc_id, f"{doc_id} {HEX}", "en", "web") for doc_id in (None, 7, *range(300, 330))]
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.scan(with_clashing_columns(spark, known))
+    found = ledger.scan(with_clashing_columns(spark, known + new)).where("size(findings) > 0")
+    assert tuples(found, "doc_id") == [row[:1] for row in new]
+    assert ledger.entries().count() == len(known + new)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, tmp_path):
     def scan(history, rules):
         ledger = Ledger(spark, str(tmp_path), rules)
