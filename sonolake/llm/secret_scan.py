@@ -120,8 +120,11 @@ class Ledger:
         return joined.select("path.*", F.coalesce("findings", F.array()).alias("findings"))
 
     def redact(self, docs: DataFrame, mask: str = "[REDACTED]") -> DataFrame:
-        """Every row and column of ``docs``, with ``mask`` in place of each secret. Other texts stay as they are."""
-        self._update(docs.select(F.struct("doc_id").alias("path"), "text"))
+        """Every row and column of ``docs``, with ``mask`` in place of each secret.
+
+        Other texts stay as they are, and are sifted out before the join with the findings.
+        """
+        paths = self._update(docs.select(F.struct("doc_id").alias("path"), "text"))
         blob, found = unused_name("_blob", docs), unused_name("_findings", docs)
 
         @F.arrow_udf("string")
@@ -129,10 +132,13 @@ class Ledger:
             pairs = zip(texts.to_pylist(), findings.to_pylist(), strict=True)
             return pa.array([_masked(text, spans, mask) if spans else None for text, spans in pairs], pa.string())
 
-        findings = self._findings().toDF(blob, found)
-        joined = lookup_join(docs.withColumn(blob, _blob()), findings, blob, "left", deal_by=["doc_id"])
+        findings = self._findings()
+        affected = lookup_join(paths, findings, "blob", "semi").select(F.xxhash64("path.doc_id").alias("holder"))
+        likely, clean = sift(docs, F.xxhash64("doc_id"), materialize(affected))
+        likely = likely.withColumn(blob, _blob())
+        joined = lookup_join(likely, findings.toDF(blob, found), blob, "left", deal_by=["doc_id"])
         text = F.coalesce(masked(F.when(F.col(found).isNotNull(), F.col("text")), found), "text")
-        return joined.withColumn("text", text).drop(blob, found)
+        return joined.withColumn("text", text).drop(blob, found).unionByName(clean)
 
     def _versions(self) -> Column:
         return F.lit([rule.version for rule in self.rules])

@@ -2,11 +2,12 @@
 
 import hashlib
 import re
+from collections import Counter
 
 from sonolake.llm.queries import secret_findings
 from sonolake.llm.secret_scan import BASE_RULES, RULES, Ledger, Rule
 from tests.llm.corpus import CLASHING, odd_documents, prose, with_clashing_columns
-from tests.support import frame, keyed, records, run_sql, tuples
+from tests.support import frame, keyed, physical_plan, records, run_sql, tuples
 
 HEX = "0123456789abcdef"
 SECRETS = {
@@ -46,6 +47,15 @@ def test_a_much_copied_text_is_masked_in_every_row_and_keeps_its_columns(spark,
     assert tuples(redacted, "doc_id", "text", *CLASHING) == [(no, "key #", *CLASHING) for no in range(200)]
 
 
+def test_clean_texts_are_redacted_without_being_shuffled(spark, at_scale):
+    rows = [(no, f"note {no} {HEX * (no % 50 == 0)}", "en", "web") for no in range(200)]
+    rows += [(0, "clean under a shared id", "en", "web"), (None, f"lost {HEX}", "en", "web"), (None, None, None, None)]
+    redacted = Ledger(spark).redact(with_clashing_columns(spark, rows), "#")
+    assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(redacted))
+    expected = Counter((doc_id, text and text.replace(HEX, "#")) for doc_id, text, *_ in rows)
+    assert Counter(tuples(redacted, "doc_id", "text")) == expected
+
+
 def test_a_few_new_versions_among_many_known_ones_are_all_scanned(spark, tmp_path, at_scale):
     known = [(no, f"note {no}", "en", "web") for no in range(300)]
     new = [(doc_id, f"{doc_id} {HEX}", "en", "web") for doc_id in (None, 7, *range(300, 330))]
