@@ -22,6 +22,17 @@ from sonolake.workspace import scratch, scratch_scope, store
 MIN_LANGUAGE_SCORE = 0.4
 
 _PROGRESS = "finished_stages.txt"
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Bound the session's Arrow batches by bytes, unless it has a bound of its own.
+
+    Ten thousand texts make a batch of tens of megabytes. Executors and their Python workers hold several copies of it
+    outside the heap, and keep that memory from stage to stage. The setting stays, as results are computed lazily.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -34,16 +45,19 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Null texts and those without a letter go, as does everything if no row has a ``lang``. A null ``lang`` is filled in.
     """
+    _use_small_batches(spark)
     return keep_languages(docs, LanguageModel.fit(docs), min_score=MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies. Repeated rows become one; those without id stay."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every credential. All rows stay, and a null text stays null."""
+    _use_small_batches(spark)
     return _recounted(Ledger(spark).redact(docs))
 
 
@@ -60,6 +74,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is one end-of-document token.
     """
+    _use_small_batches(spark)
     return sequence_layout(docs)
 
 
