@@ -27,8 +27,10 @@ from sonolake.operators.skew import lookup_join
 from sonolake.sources import files
 from sonolake.workspace import materialize, scratch, scratch_scope
 
-_ENTRY = "blob binary, scanned array<string>, found array<struct<version: string, start: long, end: long>>"
-_FOUND = pa.list_(pa.struct({"version": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_PLACES = ("start", "end", "match_start", "match_end")
+_SPAN = ", ".join(f"{place}: long" for place in _PLACES)
+_ENTRY = f"blob binary, scanned array<string>, found array<struct<version: string, {_SPAN}>>"
+_FOUND = pa.list_(pa.struct({"version": pa.string(), **dict.fromkeys(_PLACES, pa.int64())}))
 
 
 @dataclass(frozen=True)
@@ -46,13 +48,13 @@ class Rule:
 
     @property
     def version(self) -> str:
-        """Changes whenever the definition does."""
-        return hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:12]
+        """Changes whenever the definition does, or what the ledger records of a match."""
+        return hashlib.sha256(repr((astuple(self), _PLACES)).encode()).hexdigest()[:12]
 
-    def spans(self, text: str) -> list[tuple[int, int]]:
-        """Where the secrets are, in code points with the end excluded."""
-        spans = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+    def spans(self, text: str) -> list[tuple[int, int, int, int]]:
+        """Where each secret and its whole match start and end, in code points with the end excluded."""
+        spans = ((match.span(self.group), match.span()) for match in re.finditer(self.pattern, text, re.ASCII))
+        return [(start, end, *whole) for (start, end), whole in spans if end - start >= self.min_length]
 
 
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -112,8 +114,9 @@ class Ledger:
     def scan(self, versions: DataFrame, path_columns: Sequence[str] = ("doc_id",)) -> DataFrame:
         """Bring the ledger up to date, and return ``path_columns`` and ``findings`` for every row of ``versions``.
 
-        ``findings`` lists ``kind``, ``start`` and ``end`` by start and then in the order of the rules. It is empty for
-        a null or empty text. Null and repeated paths are answered like any others.
+        ``findings`` lists each secret's ``kind``, ``start`` and ``end`` by start and then in the order of the rules.
+        ``match_start`` and ``match_end`` enclose the whole match, such as an assignment with its name. The list is
+        empty for a null or empty text. Null and repeated paths are answered like any others.
         """
         paths = self._update(versions.select(F.struct(*path_columns).alias("path"), "text"))
         joined = lookup_join(paths, self._findings(), "blob", "left")
@@ -173,9 +176,9 @@ class Ledger:
 
         def named(span: Column) -> Column:
             kind = F.element_at(kinds, span["rule"])
-            return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+            return F.struct(kind.alias("kind"), *(span[place].alias(place) for place in _PLACES))
 
-        findings = F.transform(F.sort_array(F.collect_set(F.struct("start", "rule", "end"))), named)
+        findings = F.transform(F.sort_array(F.collect_set(F.struct("start", "rule", *_PLACES[1:]))), named)
         return materialize(spans.where(F.col("rule") > 0).groupBy("blob").agg(findings.alias("findings")))
 
 

@@ -86,7 +86,7 @@ def test_the_sample_documents_match_a_plain_scan(spark, training_dir):
     found = keyed(records(secret_findings(spark, training_dir)), "doc_id")
     for doc in run_sql(training_dir, "FROM documents"):
         spans = sorted(
-            (match.start(group), no, match.end(group))
+            (match.start(), no, match.end())
             for no, (pattern, group, least) in enumerate(patterns)
             for match in re.finditer(pattern, doc["text"], re.ASCII)
             if len(match[group]) >= least
@@ -95,3 +95,12 @@ def test_the_sample_documents_match_a_plain_scan(spark, training_dir):
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
     assert not found
+
+
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    docs = frame(spark, [(1, f'😀 token = "{HEX}" ftp://me:hunter-two@host')], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    base = "assign:2:27,hex:11:27"
+    assert tuples(secret_findings(spark, str(tmp_path)), "n_assign", "n_hex", "base_sha256", "spans") == [
+        (1, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:38:48")
+    ]
