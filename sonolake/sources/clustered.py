@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sonolake.functions.clock import day_of
+from sonolake.workspace import DENSE_PARQUET
 
 # A page is the least that a lookup can read, and one entity has few rows a day. Parquet's default is 20,000.
 _ROWS_PER_PAGE = 2048
@@ -19,7 +20,7 @@ def write_clustered(rows: DataFrame, path: str, entity: str, time_column: str, t
     """
     dated = rows.withColumn("event_date", day_of(time_column))
     order = ["event_date", entity, time_column, tie_breaker]
-    writer = dated.repartitionByRange(*order).sortWithinPartitions(*order).write
+    writer = dated.repartitionByRange(*order).sortWithinPartitions(*order).write.options(**DENSE_PARQUET)
     writer.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(path, "overwrite", partitionBy="event_date")
     return rows.sparkSession.read.schema(dated.schema).parquet(path)
 

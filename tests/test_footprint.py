@@ -4,9 +4,12 @@ from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from sonolake.plans import anomalies
+from sonolake.sources.detections import StoredDetection
 from sonolake.warehouse import Warehouse
-from tests.support import frame, reading
+from tests.support import assert_same_rows, frame, physical_plan, reading
 
 ROWS = 3000
 
@@ -21,9 +24,29 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, f"{tmp_path}/warehouse", rounded=False)
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """The plan of every Parquet write."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 def test_ascending_numbers_take_less_than_a_bit_each_when_staged_and_stored(spark, tmp_path, warehouse):
     warehouse.load_telemetry(warehouse.stage("device_telemetry", feed(spark, range(ROWS)).coalesce(1)))
     groups = [pq.read_metadata(file).row_group(0).to_dict() for file in tmp_path.rglob("part-*.parquet")]
     numbers = [column for group in groups for column in group["columns"] if column["path_in_schema"] == "arrival_no"]
     assert sum(column["num_values"] for column in numbers) == 2 * ROWS
     assert sum(column["total_compressed_size"] for column in numbers) < 2 * ROWS / 8
+
+
+def test_the_lookup_copy_is_written_straight_from_the_export(spark, odd_dir, tmp_path, written):
+    detected = anomalies.detect_anomalies(spark, odd_dir, str(tmp_path))
+    written.clear()
+    assert_same_rows(StoredDetection(spark, str(tmp_path)).readings.drop("event_date"), detected)
+    assert len(written) == 1
