@@ -9,9 +9,10 @@ from pyspark.sql import DataFrameWriter
 from sonolake.plans import anomalies
 from sonolake.sources.detections import StoredDetection
 from sonolake.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, physical_plan, reading
+from tests.support import assert_same_rows, frame, physical_plan, reading, tuples
 
 ROWS = 3000
+LATER = date(2026, 4, 2)
 
 
 def feed(spark, numbers, delivered=date(2026, 3, 2)):
@@ -50,3 +51,17 @@ def test_the_lookup_copy_is_written_straight_from_the_export(spark, odd_dir, tmp
     written.clear()
     assert_same_rows(StoredDetection(spark, str(tmp_path)).readings.drop("event_date"), detected)
     assert len(written) == 1
+
+
+def test_a_merge_shuffles_stored_and_new_rows_once(spark, warehouse, written):
+    warehouse.merge_telemetry(feed(spark, range(3)))
+    warehouse.merge_telemetry(feed(spark, [2 * ROWS + 2, ROWS + 2, ROWS + 3, 3], LATER))
+    assert written[-1].count("Exchange") == 1
+    assert tuples(warehouse.telemetry.read(), "arrival_no", "revision") == [(0, 0), (1, 0), (3, 0), (ROWS + 2, 1)]
+
+
+def test_a_flood_of_one_key_is_thinned_out_before_it_is_merged(spark, warehouse, written, at_scale):
+    warehouse.merge_telemetry(feed(spark, [0]))
+    warehouse.merge_telemetry(feed(spark, [1, *range(ROWS, 500 * ROWS, ROWS)], LATER))
+    assert "Partial" in written[-1].rpartition("Exchange")[2]
+    assert tuples(warehouse.telemetry.read(), "arrival_no", "telemetry_id", "revision") == [(1, 2, 0), (ROWS, 1, 1)]
