@@ -65,3 +65,10 @@ def test_a_flood_of_one_key_is_thinned_out_before_it_is_merged(spark, warehouse,
     warehouse.merge_telemetry(feed(spark, [1, *range(ROWS, 500 * ROWS, ROWS)], LATER))
     assert "Partial" in written[-1].rpartition("Exchange")[2]
     assert tuples(warehouse.telemetry.read(), "arrival_no", "telemetry_id", "revision") == [(1, 2, 0), (ROWS, 1, 1)]
+
+
+def test_the_first_merge_shuffles_once_and_sorts_nothing_before_that(spark, warehouse, written):
+    warehouse.merge_telemetry(feed(spark, []))
+    warehouse.merge_telemetry(feed(spark, [ROWS, 0, 1]))
+    assert written[-1].count("Exchange") == 1 and "Sort" not in written[-1].partition("Exchange")[2]
+    assert tuples(warehouse.telemetry.read(), "arrival_no", "load_no") == [(0, 1), (1, 1)]
