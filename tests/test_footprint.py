@@ -1,11 +1,15 @@
 """Jobs over all readings write and shuffle no more than they need to."""
 
+import csv
+import gzip
 from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
+from sonolake.operators.rolling import ROLLING_FEATURES, device_series, with_rolling_features, within_reach
 from sonolake.plans import anomalies
 from sonolake.sources.detections import StoredDetection
 from sonolake.warehouse import Warehouse
@@ -72,3 +76,20 @@ def test_the_first_merge_shuffles_once_and_sorts_nothing_before_that(spark, ware
     warehouse.merge_telemetry(feed(spark, [ROWS, 0, 1]))
     assert written[-1].count("Exchange") == 1 and "Sort" not in written[-1].partition("Exchange")[2]
     assert tuples(warehouse.telemetry.read(), "arrival_no", "load_no") == [(0, 1), (1, 1)]
+
+
+def test_a_wanted_reading_brings_along_only_the_days_of_its_window(spark):
+    rows = frame(spark, [reading(no, no + 500 * (no > 297)) for no in range(600)], "device_telemetry")
+    series, is_wanted = device_series(rows), F.col("arrival_no") == 300
+    near = within_reach(rows, series, is_wanted)
+    assert near.count() <= 48
+    assert_same_rows(*(with_rolling_features(part, series).where(is_wanted) for part in (near, rows)))
+
+
+def test_scored_readings_are_exported_as_gzipped_headed_csv(spark, odd_dir, tmp_path):
+    detected, lines = anomalies.detect_anomalies(spark, odd_dir, str(tmp_path)), []
+    for path in tmp_path.glob("scored_readings/part-*"):
+        with gzip.open(path, "rt", encoding="utf-8", newline="") as file:
+            lines += csv.DictReader(file)
+    assert sorted((int(line["arrival_no"]),) for line in lines) == tuples(detected, "arrival_no")
+    assert set(lines[0]) == {*detected.columns, *ROLLING_FEATURES}
