@@ -29,6 +29,7 @@ _COEFFICIENTS = schema(position=INT, coefficient=DOUBLE)
 # Per position: the coefficient, the gradient, the curvature, and the curvature shared with each dense coefficient.
 # The dense coefficients themselves have the positions -1, -2, ...
 _SUMS = "position long, coefficient double, sums array<double>"
+_DESIGN_ROWS = 4096
 
 
 class NotConvergedError(RuntimeError):
@@ -95,10 +96,18 @@ def _matrix(batch: pa.RecordBatch, name: str) -> np.ndarray:
     return batch[name].flatten().to_numpy().reshape(batch.num_rows, -1)
 
 
+def _in_level_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices short enough to expand into a dense design. Sorting first keeps a level's rows in few of them."""
+    for batch in map(pa.concat_batches, in_bundles(batches)):
+        order = np.argsort(_matrix(batch, "tabled").max(axis=1, initial=0), kind="stable")
+        for start in range(0, len(order), _DESIGN_ROWS):
+            yield batch.take(order[start : start + _DESIGN_ROWS])
+
+
 def _derivatives(
     batches: Iterator[pa.RecordBatch], dense: np.ndarray, block: np.ndarray, weights: dict[int, float]
 ) -> Iterator[pa.RecordBatch]:
-    for batch in map(pa.concat_batches, in_bundles(batches)):
+    for batch in _in_level_order(batches):
         positions, numbers, target = _matrix(batch, "positions"), _matrix(batch, "numbers"), batch["target"].to_numpy()
         design = np.zeros((len(block), len(target)))
         design[0], design[1 : 1 + numbers.shape[1]] = 1, numbers.T
