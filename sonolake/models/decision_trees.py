@@ -119,8 +119,8 @@ class CodeCounter:
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn batches of ``codes``, ``target`` and ``hash`` into batches of ``COUNT_SCHEMA``."""
         for batch in map(pa.concat_batches, in_bundles(batches)):
-            if lines := list(self._count(batch)):
-                node, code, zeros, ones = np.concatenate(lines, axis=1).astype(np.int64)
+            for lines in in_bundles(self._count(batch)):
+                node, code, zeros, ones = np.concatenate(lines).T.astype(np.int64, order="C")
                 counts = pa.record_batch({"node": node, "code": code, "zeros": zeros, "ones": ones})
                 yield counts.filter(zeros + ones > 0)
 
@@ -147,4 +147,4 @@ class CodeCounter:
                     cells = [first_cell.take(codes[column].take(rows)) + labels for column in trial.columns]
                     first_cell[trial.codes] = 0
                     counts = sum(np.bincount(cell, weights, size) for cell in cells).reshape(-1, 2)[1:]
-                    yield np.vstack([np.full(len(counts), node), trial.codes, counts.T])
+                    yield np.column_stack([np.full(len(counts), node), trial.codes, counts])

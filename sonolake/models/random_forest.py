@@ -129,17 +129,22 @@ def _best_splits(counts: pd.DataFrame, nodes: pd.DataFrame, book: CodeBook, weig
 
 
 def _choose_splits(counts: DataFrame, nodes: pd.DataFrame, book: CodeBook, weights: dict[int, float]) -> pd.DataFrame:
-    """Bring each node's counts to one task, and return its best split."""
+    """Bring each node's counts to one task, and return its best split. A task holds only a few nodes at a time."""
     class_counts = nodes[_CLASS_COUNTS]
 
     def choose(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals = None
         for bundle in in_bundles(parts):
             totals = pd.concat([totals, *bundle]).groupby(["node", "code"], as_index=False).sum()
+            is_complete = totals["node"] < totals["node"].max()
+            if is_complete.any():
+                yield _best_splits(totals[is_complete], class_counts, book, weights)
+                totals = totals[~is_complete]
         if totals is not None:
             yield _best_splits(totals, class_counts, book, weights)
 
-    return counts.repartition("node").mapInPandas(choose, _BEST_SCHEMA).toArrow().sort_by("node").to_pandas()
+    by_node = counts.repartition("node").groupBy("node", "code").sum(*_CLASS_COUNTS).toDF(*counts.columns)
+    return by_node.sortWithinPartitions("node").mapInPandas(choose, _BEST_SCHEMA).toArrow().sort_by("node").to_pandas()
 
 
 def _leaves(tree_no: np.ndarray, depth: int, class_counts: np.ndarray, weights: dict[int, float]) -> pd.DataFrame:

@@ -3,9 +3,11 @@
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from sonolake.models import newton
+from sonolake.models.decision_trees import NO_SPLIT, CodeCounter, Trees, Trial
 
 
 def lists(matrix):
@@ -39,3 +41,16 @@ def test_the_logistic_solver_expands_few_rows_at_a_time():
     (total, lines), peak = with_peak_megabytes(gradients)
     assert (total == 2.5).all() and lines < 1.1 * n_devices
     assert peak < 20
+
+
+def test_the_forest_hands_on_its_counts_while_it_counts():
+    n_trees, codes = 500, np.arange(4000)
+    unsplit = dict.fromkeys(["left_node", "split_column", "split_low", "split_high"], NO_SPLIT)
+    roots = Trees(pd.DataFrame({"tree_no": range(n_trees), "probability": 0.5, **unsplit}))
+    open_nodes, trial = {tree: [tree] for tree in range(n_trees)}, Trial(codes, np.array([0]))
+    count = CodeCounter(roots, open_nodes, lambda _: trial, np.ones(n_trees, np.uint64), len(codes))
+    drawn_once = np.full(len(codes), 2**63 - 1)
+    batch = pa.record_batch({"codes": lists(codes[:, None]), "target": codes % 2, "hash": drawn_once})
+    ones, peak = with_peak_megabytes(lambda: sum(part["ones"].to_numpy().sum() for part in count(iter([batch]))))
+    assert ones == n_trees * len(codes) // 2
+    assert peak < 30
