@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sonolake.operators.rolling import ROLLING_FEATURES, device_series, with_rolling_features, within_reach
-from sonolake.plans import anomalies
+from sonolake.plans import anomalies, stored
 from sonolake.sources.detections import StoredDetection
 from sonolake.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, physical_plan, reading, tuples
@@ -93,3 +93,8 @@ def test_scored_readings_are_exported_as_gzipped_headed_csv(spark, odd_dir, tmp_
             lines += csv.DictReader(file)
     assert sorted((int(line["arrival_no"]),) for line in lines) == tuples(detected, "arrival_no")
     assert set(lines[0]) == {*detected.columns, *ROLLING_FEATURES}
+
+
+def test_reports_before_and_after_a_merge_shuffle_the_readings_once_each(spark, odd_dir, written):
+    stored.warehouse_reports(spark, odd_dir)
+    assert [plan.count("Exchange") for plan in written if "telemetry_id" in plan] == [1, 1]
