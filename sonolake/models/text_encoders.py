@@ -12,9 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.batches import in_slices
 from sonolake.functions.words import topic_words
 from sonolake.schemas import VECTOR
 
+_TEXTS_AT_ONCE = 1024
+
 
 class TextEncoder(Protocol):
     """Gives a text ``dimensions`` floats that depend on nothing else. Only vectors of one ``name`` compare."""
@@ -41,7 +44,6 @@ class HashedWords:
         """Add the ``embedding`` of the non-null text in ``column``."""
         dimensions = self.dimensions
 
-        @F.arrow_udf(VECTOR)
         def scatter(texts: pa.Array) -> pa.Array:
             hashes, text_no = texts.flatten().to_numpy(), texts.value_parent_indices().to_numpy()
             vectors = np.zeros((len(texts), dimensions), np.float32)
@@ -52,9 +54,13 @@ class HashedWords:
             vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
             return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * dimensions, vectors.ravel())
 
+        @F.arrow_udf(VECTOR)
+        def embed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            yield from map(scatter, in_slices(batches, _TEXTS_AT_ONCE))
+
         # A text without words stands for itself: as a zero vector it would be every question's nearest neighbour.
         terms = F.when(F.size("_words") > 0, F.col("_words")).otherwise(F.array(column))
-        embedding = scatter(F.transform(terms, lambda term: F.xxhash64(term)))
+        embedding = embed(F.transform(terms, lambda term: F.xxhash64(term)))
         return rows.withColumn("_words", topic_words(F.col(column))).withColumn("embedding", embedding).drop("_words")
 
 

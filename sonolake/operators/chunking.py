@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sonolake.functions.batches import in_slices
 from sonolake.operators.skew import spread_out
 
 CHUNK_SIZE = 800
@@ -18,6 +19,8 @@ CHUNK_OVERLAP = 100
 # Where a text may be cut, best first: before a section, a subsection, a paragraph, a line, a word.
 SEPARATORS = ("\n## ", "\n### ", "\n\n", "\n", " ")
 
+_DOCUMENTS_AT_ONCE = 128
+
 
 def split_text(text: str, size: int, overlap: int, separators: Sequence[str]) -> list[str]:
     """The chunks of one text, in order.
@@ -47,7 +50,7 @@ def chunked(
     """``source_path``, ``chunk_no`` from 0 and ``chunk_text`` for every document's whole ``body``."""
 
     def chunk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches, _DOCUMENTS_AT_ONCE):
             chunks = [split_text(body.as_py() or "", size, overlap, separators) for body in batch["body"]]
             yield batch.drop_columns("body").append_column("chunks", pa.array(chunks, pa.list_(pa.string())))
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sonolake.functions.batches import in_slices
 from sonolake.functions.literals import array_literal
 from sonolake.schemas import BIGINT, DOUBLE, INT, schema
 from sonolake.workspace import materialize
@@ -27,6 +28,7 @@ BROADCAST_VALUES = 8_000_000
 BLOCK_VALUES = 2_000_000
 
 _QUESTIONS_AT_ONCE = 256
+_ITEMS_AT_ONCE = 2048
 # Far more than the relative error of the matrix product.
 _ROUNDING_SLACK = 1e-10
 
@@ -78,7 +80,7 @@ def _scan_items(questions: pa.Table, items: DataFrame, ties: Sequence[str], k: i
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, cells = shared.value["question_id"].to_numpy(), shared.value["cell"].to_numpy()
         asked = vector_matrix(shared.value)
-        for batch in batches:
+        for batch in in_slices(batches, _ITEMS_AT_ONCE):
             item_cells = batch["cell"].to_numpy()
             for cell in np.intersect1d(item_cells, cells):
                 block = pa.table(batch.filter(item_cells == cell))

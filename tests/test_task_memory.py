@@ -8,6 +8,8 @@ import pyarrow as pa
 
 from sonolake.models import newton
 from sonolake.models.decision_trees import NO_SPLIT, CodeCounter, Trees, Trial
+from sonolake.operators.chunking import chunked
+from tests.support import frame
 
 
 def lists(matrix):
@@ -54,3 +56,19 @@ def test_the_forest_hands_on_its_counts_while_it_counts():
     ones, peak = with_peak_megabytes(lambda: sum(part["ones"].to_numpy().sum() for part in count(iter([batch]))))
     assert ones == n_trees * len(codes) // 2
     assert peak < 30
+
+
+def test_a_long_batch_of_articles_is_chunked_a_few_at_a_time(spark, monkeypatch):
+    articles, tasks = frame(spark, [], "source_path string, body string"), []
+    apply = type(articles).mapInArrow
+
+    def noting(rows, task, schema):
+        tasks.append(task)
+        return apply(rows, task, schema)
+
+    monkeypatch.setattr(type(articles), "mapInArrow", noting)
+    chunked(articles)
+    batch = pa.record_batch({"source_path": ["a.md"] * 4000, "body": ["\n\n".join(["x" * 700] * 8)] * 4000})
+    count, peak = with_peak_megabytes(lambda: sum(len(part["chunks"].flatten()) for part in tasks[0](iter([batch]))))
+    assert count == 4000 * 8
+    assert peak < 5
