@@ -25,7 +25,7 @@ from sonolake.llm.arrays import GOLDEN, as_binary, distinct, mixed, offsets, tex
 from sonolake.llm.groups import first_of_each, keeping_only_result, one_per_id, with_group_totals
 from sonolake.llm.hamming_join import SYMBOL, HammingIndex, hamming_clusters
 from sonolake.llm.linking import matching_components
-from sonolake.llm.sieve import sift
+from sonolake.operators.sieve import sift
 from sonolake.operators.skew import lookup_join
 from sonolake.workspace import materialize
 

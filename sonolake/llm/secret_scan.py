@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sonolake.functions.names import unused_name
-from sonolake.llm.sieve import sift
+from sonolake.operators.sieve import sift
 from sonolake.operators.skew import lookup_join
 from sonolake.sources import files
 from sonolake.workspace import materialize, scratch, scratch_scope

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sonolake.functions.clock import day_of, week_of
 from sonolake.operators.cleaning import clean_readings, keep_first
 from sonolake.operators.rolling import LOAD_FEATURES, WINDOW_READINGS, device_series, with_rolling_features
+from sonolake.operators.sieve import sift
 from sonolake.operators.skew import lookup_join
 from sonolake.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, READING, STRING, schema
 from sonolake.sources.tables import Table
@@ -65,8 +66,11 @@ class FeatureTable:
         self.calendar.compact()
 
     def _corrected(self, weeks: set[str]) -> DataFrame:
-        corrections = keep_first(self.table.read({_CORRECTIONS}), ["arrival_no"], [F.desc("batch_id")])
-        return self.table.read(weeks).join(corrections, "arrival_no", "anti").unionByName(corrections)
+        """Few rows have a correction, so the others are sifted out before the join."""
+        corrections = self.table.read({_CORRECTIONS})
+        latest = keep_first(corrections, ["arrival_no"], [F.desc("batch_id")])
+        likely, others = sift(self.table.read(weeks), F.col("arrival_no"), corrections.select("arrival_no"))
+        return others.unionByName(likely.join(latest, "arrival_no", "anti")).unionByName(latest)
 
     def _add_days(self, new: DataFrame, batch_id: int) -> None:
         if not is_committed(self.calendar, batch_id):

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from sonolake.llm.sieve import sift
+from sonolake.operators.sieve import sift
 from tests.support import frame, physical_plan, tuples
 
 IDS = [None, -(2**63), *range(20_000), 2**63 - 1]

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import re
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from sonolake.operators.rolling import ROLLING_FEATURES, device_series, with_rolling_features, within_reach
 from sonolake.plans import anomalies, stored
 from sonolake.sources.detections import StoredDetection
+from sonolake.streaming.features import FeatureTable
 from sonolake.warehouse import Warehouse
 from tests.support import assert_same_rows, frame, physical_plan, reading, tuples
 
@@ -98,3 +100,12 @@ def test_scored_readings_are_exported_as_gzipped_headed_csv(spark, odd_dir, tmp_
 def test_reports_before_and_after_a_merge_shuffle_the_readings_once_each(spark, odd_dir, written):
     stored.warehouse_reports(spark, odd_dir)
     assert [plan.count("Exchange") for plan in written if "telemetry_id" in plan] == [1, 1]
+
+
+def test_uncorrected_features_are_read_without_a_shuffle(spark, tmp_path, at_scale):
+    table = FeatureTable(spark, str(tmp_path))
+    table.add(feed(spark, range(1, 600)), 0)
+    table.add(feed(spark, [0]), 1)
+    current = table.read()
+    assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(current))
+    assert_same_rows(current, with_rolling_features(feed(spark, range(600))).select(current.columns))
