@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sonolake.operators.rolling import ROLLING_FEATURES, device_series, with_rolling_features, within_reach
-from sonolake.plans import anomalies, stored
+from sonolake.plans import anomalies, exchange, stored
 from sonolake.sources.detections import StoredDetection
 from sonolake.streaming.features import FeatureTable
 from sonolake.warehouse import Warehouse
@@ -109,3 +109,7 @@ def test_uncorrected_features_are_read_without_a_shuffle(spark, tmp_path, at_sca
     current = table.read()
     assert re.search("BroadcastHashJoin .* LeftAnti", physical_plan(current))
     assert_same_rows(current, with_rolling_features(feed(spark, range(600))).select(current.columns))
+
+
+def test_exported_readings_are_not_sorted_again_for_the_caller(spark, odd_dir):
+    assert "Exchange" not in physical_plan(exchange.sorted_readings(spark, odd_dir))
