@@ -44,6 +44,24 @@ def written(monkeypatch):
     return plans
 
 
+@pytest.fixture
+def dealt(spark, monkeypatch):
+    """The number of rows in every shuffle by ranges."""
+    kind = type(spark.range(0))
+    counts, deal = [], kind.repartitionByRange
+
+    def noting(rows, *arguments):
+        counts.append(rows.count())
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(kind, "repartitionByRange", noting)
+    return counts
+
+
+def file_sizes(table):
+    return [count for _, count in table.read().groupBy("_metadata.file_path").count().collect()]
+
+
 def test_ascending_numbers_take_less_than_a_bit_each_when_staged_and_stored(spark, tmp_path, warehouse):
     warehouse.load_telemetry(warehouse.stage("device_telemetry", feed(spark, range(ROWS)).coalesce(1)))
     groups = [pq.read_metadata(file).row_group(0).to_dict() for file in tmp_path.rglob("part-*.parquet")]
@@ -113,3 +131,26 @@ def test_uncorrected_features_are_read_without_a_shuffle(spark, tmp_path, at_sca
 
 def test_exported_readings_are_not_sorted_again_for_the_caller(spark, odd_dir):
     assert "Exchange" not in physical_plan(exchange.sorted_readings(spark, odd_dir))
+
+
+def test_a_merge_shuffles_only_the_stored_rows_that_it_may_correct(spark, warehouse, dealt, at_scale):
+    warehouse.merge_telemetry(feed(spark, range(ROWS - 1)))
+    corrected = [0, 1500, ROWS - 2]
+    warehouse.merge_telemetry(feed(spark, [ROWS - 1, *[ROWS + no for no in corrected]], LATER))
+    assert dealt[-1] < ROWS / 10
+    expected = [(no + 1, no + ROWS, 1) if no in corrected else (no + 1, no, 0) for no in range(ROWS)]
+    assert tuples(warehouse.telemetry.read(), "telemetry_id", "arrival_no", "revision") == expected
+    assert max(file_sizes(warehouse.telemetry)) < 400
+
+
+def test_a_merge_finds_the_first_stored_reading_in_the_hour_that_clocks_skip(spark, warehouse, at_scale):
+    for no, day in enumerate([date(2026, 3, 9), LATER]):
+        warehouse.merge_telemetry(frame(spark, [reading(no, 158.5, delivered=day)], "device_telemetry"))
+    assert tuples(warehouse.telemetry.read(), "arrival_no", "revision") == [(1, 1)]
+
+
+def test_a_merge_still_leaves_one_row_per_key_after_a_load_of_repeats(spark, warehouse, at_scale):
+    warehouse.merge_telemetry(feed(spark, [0]))
+    warehouse.load_telemetry(feed(spark, [1, ROWS + 1]))
+    warehouse.merge_telemetry(feed(spark, [2], LATER))
+    assert tuples(warehouse.telemetry.read(), "arrival_no") == [(0,), (1,), (2,)]
