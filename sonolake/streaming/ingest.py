@@ -45,7 +45,7 @@ def ingest_csv_files(
     spark = warehouse.spark
 
     def load(feed: str, last_day: date) -> None:
-        table, stage = warehouse.table_of(feed), partial(warehouse.stage, feed)
+        table, stage = warehouse.table_of(feed), partial(warehouse.stage_for_loading, feed)
         table.declare()
         if files.matches_any(spark, patterns[feed]):
             listing = list_files(spark, inbox, patterns[feed]).where(F.col("batch_date") <= last_day)

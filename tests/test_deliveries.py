@@ -109,3 +109,24 @@ def test_deliveries_stream_in_by_date_whatever_their_times_and_batches(spark, tm
     stored = warehouse.exams.read().withColumn("record_no", record_no())
     expected = [(1, 2, 0.12345), (10, 3, 0.8), (11, 3, 0.8), (12, 3, 0.8)]
     assert tuples(stored, "exam_id", "record_no", "image_quality_score") == expected
+
+
+def test_only_the_late_readings_of_a_large_delivery_are_shuffled(spark, tmp_path, warehouse, monkeypatch, at_scale):
+    rows = [reading(no, no / 100 - (0 if no % 100 else 480)) for no in range(1, 1001)]
+    write_file(tmp_path / f"inbox/{DAY}/device_telemetry.csv", "device_telemetry", rows)
+    kind = type(spark.range(0))
+    moved, hint = [], kind.hint
+
+    def noting(part, name, *columns):
+        if "telemetry_id" in part.columns:
+            moved.append(part.count())
+        return hint(part, name, *columns)
+
+    monkeypatch.setattr(kind, "hint", noting)
+    before = spark.conf.getAll
+    streams.stream_csv_deliveries(spark, f"{tmp_path}/inbox", warehouse.root).awaitTermination()
+    stored = warehouse.telemetry.read().withColumn("record_no", record_no())
+    assert tuples(stored, "record_no", "reading_ts") == [(row[0], row[3]) for row in rows]
+    assert tuples(stored, "telemetry_id") == tuples(stored, "record_no")
+    assert moved == [10] and len(stored.inputFiles()) == 5
+    assert spark.conf.getAll == before
