@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sonolake.functions.clock import day_of, month_of
 from sonolake.operators.cleaning import clean_readings
+from sonolake.operators.skew import is_small
 from sonolake.schemas import BIGINT, DATE, DOUBLE, STRING, schema
 from sonolake.sources.tables import Table
 from sonolake.streaming.runner import is_committed, keep_current
@@ -44,15 +45,20 @@ class DailyTotals:
             F.col("memory_utilization").alias("memory_sum"),
             F.col("memory_utilization").isNotNull().cast("int").alias("memory_n"),
         )
-        self.table.append(_summed(contributions), batch_id=batch_id)
+        # The sums lie evenly in their tasks already; rebalancing would hand a whole month of them to one.
+        self.table.append(_summed(contributions), rebalance=False, batch_id=batch_id)
 
     def compact(self) -> None:
         """Add up the batches' sums for good, which makes reading cheaper. Run it while the stream is stopped."""
         self.table.compact(_summed)
 
     def read(self) -> DataFrame:
-        """The current totals and means."""
-        return _summed(self.table.read()).select(
+        """The current totals and means. A task holds every sum that it reads, so it is given one large file at most."""
+        parts = self.table.read()
+        if not is_small(parts):
+            large, small = self.table.read_by_size()
+            parts = large.union(small)
+        return _summed(parts).select(
             *_KEY.names,
             "n_readings",
             "total_errors",

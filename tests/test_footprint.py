@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from sonolake.operators.rolling import ROLLING_FEATURES, device_series, with_rolling_features, within_reach
 from sonolake.plans import anomalies, exchange, stored
 from sonolake.sources.detections import StoredDetection
+from sonolake.streaming import daily_totals
+from sonolake.streaming.daily_totals import DailyTotals
 from sonolake.streaming.features import FeatureTable
 from sonolake.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, physical_plan, reading, tuples
+from tests.support import assert_same_rows, frame, physical_plan, reading, settings, tuples
 
 ROWS = 3000
 LATER = date(2026, 4, 2)
@@ -129,6 +131,16 @@ def test_uncorrected_features_are_read_without_a_shuffle(spark, tmp_path, at_sca
     assert_same_rows(current, with_rolling_features(feed(spark, range(600))).select(current.columns))
 
 
+def test_stored_daily_totals_are_read_with_one_file_to_a_task(spark, tmp_path, monkeypatch, at_scale):
+    totals, tasks, summed = DailyTotals(spark, str(tmp_path)), [], daily_totals._summed
+    for batch_id in range(3):
+        totals.add(feed(spark, range(30)), batch_id)
+    monkeypatch.setattr(daily_totals, "_summed", lambda rows: tasks.append(rows.rdd.getNumPartitions()) or summed(rows))
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert tuples(totals.read(), "n_readings") == [(3,)] * 30
+    assert tasks == [3]
+
+
 def test_exported_readings_are_not_sorted_again_for_the_caller(spark, odd_dir):
     assert "Exchange" not in physical_plan(exchange.sorted_readings(spark, odd_dir))
 
@@ -154,3 +166,10 @@ def test_a_merge_still_leaves_one_row_per_key_after_a_load_of_repeats(spark, war
     warehouse.load_telemetry(feed(spark, [1, ROWS + 1]))
     warehouse.merge_telemetry(feed(spark, [2], LATER))
     assert tuples(warehouse.telemetry.read(), "arrival_no") == [(0,), (1,), (2,)]
+
+
+def test_daily_totals_are_stored_by_the_tasks_that_sum_them(spark, tmp_path, written):
+    totals = DailyTotals(spark, str(tmp_path))
+    totals.add(feed(spark, range(ROWS)), 0)
+    assert written[-1].count("Exchange") == 1
+    assert totals.read().agg(F.count("*"), F.sum("n_readings")).first() == (150, ROWS)
