@@ -11,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sonolake.operators.rolling import ROLLING_FEATURES, device_series, with_rolling_features, within_reach
-from sonolake.plans import anomalies, exchange, stored
+from sonolake.plans import anomalies, exchange, stored, streams
 from sonolake.sources.detections import StoredDetection
 from sonolake.streaming import daily_totals
 from sonolake.streaming.daily_totals import DailyTotals
@@ -173,3 +173,10 @@ def test_daily_totals_are_stored_by_the_tasks_that_sum_them(spark, tmp_path, wri
     totals.add(feed(spark, range(ROWS)), 0)
     assert written[-1].count("Exchange") == 1
     assert totals.read().agg(F.count("*"), F.sum("n_readings")).first() == (150, ROWS)
+
+
+def test_no_task_sorts_a_whole_week_of_a_large_batch(spark, tmp_path, warehouse, at_scale):
+    feed(spark, range(ROWS)).coalesce(1).write.parquet(f"{tmp_path}/inbox")
+    streams.stream_ingest(spark, f"{tmp_path}/inbox", warehouse.root).awaitTermination()
+    assert tuples(warehouse.telemetry.read(), "telemetry_id", "arrival_no") == list(enumerate(range(ROWS), 1))
+    assert max(file_sizes(warehouse.telemetry)) < 400
