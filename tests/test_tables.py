@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sonolake.operators.numbering import with_position
 from sonolake.schemas import BIGINT, DOUBLE, STRING, schema
 from sonolake.sources.tables import Table
-from sonolake.workspace import CHECKPOINT_SETTING, concurrently, scratch, scratch_scope
+from sonolake.workspace import CHECKPOINT_SETTING, concurrently, read_by_file, scratch, scratch_scope
 from tests.support import frame, tuples
 
 
@@ -73,6 +73,16 @@ def test_unseen_drops_only_stored_keys(spark, table):
     assert tuples(table.unseen(rows(spark), "id"), "id") == []
 
 
+def test_files_are_read_one_to_a_task_in_a_session_that_carries_application_settings(spark, tmp_path):
+    spark.range(40, numPartitions=20).write.parquet(f"{tmp_path}/rows")
+    spark._jconf.setConfString("spark.task.maxFailures", "7")
+    try:
+        found = read_by_file(spark, [f"{tmp_path}/rows"], schema(id=BIGINT))
+    finally:
+        spark._jconf.unsetConf("spark.task.maxFailures")
+    assert tuples(found.groupBy(F.spark_partition_id()).count(), "count") == [(2,)] * 20
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
